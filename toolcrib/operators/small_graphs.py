@@ -1,0 +1,45 @@
+"""Cycles in a graph that has been checked to fit in one task.
+
+This module imports nothing from the package, so that it can travel to the executors with the task.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+
+
+def _neighbours(pairs: Iterable[tuple[int, int]]) -> dict[int, list[int]]:
+    neighbours = defaultdict(list)
+    for node, other in pairs:
+        neighbours[node].append(other)
+    return neighbours
+
+
+def _finish_order(start: int, neighbours: dict[int, list[int]], seen: set[int]) -> Iterator[int]:
+    """The unseen nodes reachable from ``start``, each after those it leads to."""
+    trail = [(None, iter([start]))]
+    while trail:
+        node, onward = trail[-1]
+        unseen = next((other for other in onward if other not in seen), None)
+        if unseen is not None:
+            seen.add(unseen)
+            trail.append((unseen, iter(neighbours[unseen])))
+            continue
+        trail.pop()
+        if node is not None:
+            yield node
+
+
+def edges_on_cycles(edges: pa.Table) -> pa.Table:
+    """The edges inside a strongly connected component, with its lowest node, by Kosaraju's two searches."""
+    sources, targets = edges["src"].to_pylist(), edges["dst"].to_pylist()
+    forward, backward = _neighbours(zip(sources, targets)), _neighbours(zip(targets, sources))
+    seen: set[int] = set()
+    finished = [node for start in sources for node in _finish_order(start, forward, seen)]
+    seen, component = set(), {}
+    for start in reversed(finished):
+        members = list(_finish_order(start, backward, seen))
+        component.update(dict.fromkeys(members, min(members, default=None)))
+    labelled = edges.append_column("component", pa.array([component[node] for node in sources], pa.int64()))
+    return labelled.filter(pa.array([component[src] == component[dst] for src, dst in zip(sources, targets)]))

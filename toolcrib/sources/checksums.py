@@ -1,0 +1,20 @@
+"""Checksums of source files, for the audit trail."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from toolcrib.sources.constants import local_table
+from toolcrib.sources.files import Files
+from toolcrib.sources.publication import Location
+
+WORKBOOK_FILES = "*.xls*"
+
+
+def file_hashes(spark: SparkSession, folder: Location | None, pattern: str = WORKBOOK_FILES) -> DataFrame:
+    """``file_name``, ``byte_count`` and ``sha256`` of the files in a folder, hashed in parallel where they are read."""
+    if folder is None or not Files(spark).matches(f"{folder}/{pattern}"):
+        return local_table(spark, [], "file_name string, byte_count bigint, sha256 string")
+    return (
+        spark.read.format("binaryFile")
+        .load(f"{folder}/{pattern}")
+        .selectExpr("substring_index(path, '/', -1) AS file_name", "length AS byte_count", "sha2(content, 256) AS sha256")
+    )
