@@ -42,7 +42,7 @@ def _block_offsets(totals: DataFrame, names: Sequence[str]) -> DataFrame:
     """What precedes each block: added up here if blocks are few, else by treating blocks as rows in turn."""
     head = totals.orderBy("_block").limit(MAX_COLLECTED_BLOCKS + 1).collect()
     if len(head) <= MAX_COLLECTED_BLOCKS:
-        offsets = [accumulate((block[f"_total_{name}"] for block in head), initial=0) for name in names]
+        offsets = [accumulate([block[f"_total_{name}"] for block in head], initial=0) for name in names]
         schema = ", ".join(["_block bigint", *[f"_offset_{name} bigint" for name in names]])
         return F.broadcast(local_table(totals.sparkSession, zip([block[0] for block in head], *offsets), schema))
     blocks = materialize(totals.toDF("_key", *[f"_size_{name}" for name in names]), "block-totals")
