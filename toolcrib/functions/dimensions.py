@@ -1,56 +1,53 @@
 """Dimensions written as decimals, fractions or millimetres, read as inches."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from toolcrib.functions.text import column, text_key
+from toolcrib.functions.text import text_key
 
-MILLIMETRES_PER_INCH = 25.4
 TICKS_PER_INCH = 10_000
 
 _DIGITS = "[0-9]{1,9}"
 _DIMENSION = rf'^({_DIGITS}(?:\.{_DIGITS}|(?:[ -]{_DIGITS})?/(?=0*[1-9]){_DIGITS})?) ?(?:"|in|mm)?\z'
 
 
-def _ratio(text: Column) -> Column:
-    number = F.regexp_extract(text, _DIMENSION, 1)
-    digits = F.split(number, "[ ./-]")
-    first, second, third = (F.get(digits, position).cast("bigint") for position in range(3))
-    scale = F.pow(10, F.length(F.get(digits, 1))).cast("bigint")
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
 
-    def ratio(numerator: Column, denominator: Column) -> Column:
-        return F.struct(numerator.alias("numerator"), denominator.alias("denominator"), text.endswith("mm").alias("mm"))
 
-    return (
-        F.when(number == "", None)
-        .when(F.size(digits) == 1, ratio(first, F.lit(1).cast("bigint")))
-        .when(number.contains("."), ratio(first * scale + second, scale))
-        .when(F.size(digits) == 2, ratio(first, second))
-        .otherwise(ratio(first * third + second, third))
-    )
+def _read(text: Column | str, from_ratio: Callable[[Column, Column], Column]) -> Column:
+    """Hand a dimension to ``from_ratio`` as two integers whose quotient is its exact length in inches."""
 
+    def from_digits(key: Column, digits: Column) -> Column:
+        first, second, third = (F.get(digits, position).cast("bigint") for position in range(3))
+        scale = F.pow(10, F.length(F.get(digits, 1))).cast("bigint")
+        is_decimal, is_mixed = key.contains("."), third.isNotNull()
+        numerator = F.when(is_decimal, first * scale + second).when(is_mixed, first * third + second).otherwise(first)
+        denominator = F.when(is_decimal, scale).otherwise(F.coalesce(third, second, F.lit(1)))
+        # An inch is 254 tenths of a millimetre.
+        tenths = F.when(key.endswith("mm"), 254).otherwise(10)
+        return F.when(digits[0] != "", from_ratio(numerator.cast("decimal(19,0)") * 10, denominator * tenths))
 
-def parse_dimension(text: Column | str) -> Column:
-    """A dimension as the exact ratio ``(numerator, denominator, mm)``; null unless the whole text is one.
+    def from_key(key: Column) -> Column:
+        return _with(F.split(F.regexp_extract(key, _DIMENSION, 1), "[ ./-]"), lambda digits: from_digits(key, digits))
 
-    Reads ``4``, ``4.375``, ``3/8``, ``4 3/8`` and ``4-3/8``, with or without ``"``, ``in`` or ``mm``.
-    """
-    return F.transform(F.array(text_key(text)), _ratio)[0]
+    return _with(text_key(text), from_key)
 
 
-def inches(dimension: Column | str) -> Column:
-    """A parsed dimension in inches."""
-    dimension = column(dimension)
-    return dimension["numerator"] / dimension["denominator"] / F.when(dimension["mm"], MILLIMETRES_PER_INCH).otherwise(1)
+def inches(text: Column | str) -> Column:
+    """A dimension in inches; null unless the whole text is one.
+
+    Reads ``4``, ``4.375``, ``3/8``, ``4 3/8`` and ``4-3/8``, with or without ``"``, ``in`` or ``mm``.
+    """
+    return _read(text, lambda numerator, denominator: numerator.cast("double") / denominator)
 
 
-def ticks(dimension: Column | str) -> Column:
-    """A parsed dimension in whole ten-thousandths of an inch, halves going up.
+def ticks(text: Column | str) -> Column:
+    """A dimension in whole ten-thousandths of an inch, halves going up.
 
-    Worked out in integers, because a value such as 1.00005 falls just short of the half as a double.
+    Worked out in integers, because a value such as 1.00005 can fall just short of the half as a double.
     """
-    dimension = column(dimension)
-    tenths = F.when(dimension["mm"], int(MILLIMETRES_PER_INCH * 10)).otherwise(10)
-    numerator = dimension["numerator"].cast("decimal(19,0)") * (TICKS_PER_INCH * 10)
-    denominator = dimension["denominator"] * tenths
-    return F.call_function("div", numerator * 2 + denominator, denominator * 2)
+    return _read(text, lambda above, below: F.call_function("div", above * (2 * TICKS_PER_INCH) + below, below * 2))

@@ -17,7 +17,7 @@ TRUE_FLAGS = ("true", "1", "yes", "y")
 WORD_SEPARATORS = f'[{WHITE_SPACE},;:|()"]+'
 
 # Printable ASCII words with single spaces between them, not starting like an empty word.
-_ALREADY_CLEAN = r"^(?![nN][aAoO][nN])(?:[!-~]++(?: [!-~]++)*+)?\z"
+_ALREADY_CLEAN = r"^(?![nN][aAoO][nN])[!-~]++(?: [!-~]++)*+\z"
 
 
 def column(value: Column | str) -> Column:
@@ -42,14 +42,13 @@ def clean(text: Column | str) -> Column:
     """
     text = column(text)
     rewritten = F.regexp_replace(collapse(text), rf"^{EMPTY_WORDS}\z", "")
-    return F.coalesce(F.when(text.rlike(_ALREADY_CLEAN), text), rewritten, F.lit(""))
+    return F.coalesce(F.when((text == "") | text.rlike(_ALREADY_CLEAN), text), rewritten, F.lit(""))
 
 
 def clean_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Clean many columns through one expression, which keeps plans and generated code small."""
-    cleaned = {name: f"_cleaned[{position}] AS {name}" for position, name in enumerate(names)}
     together = rows.withColumn("_cleaned", F.transform(F.array(*names), clean))
-    return together.selectExpr(*[cleaned.get(name, name) for name in rows.columns])
+    return together.withColumns({name: F.expr(f"_cleaned[{at}]") for at, name in enumerate(names)}).drop("_cleaned")
 
 
 def is_blank(text: Column | str) -> Column:

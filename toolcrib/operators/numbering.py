@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from toolcrib.session import shuffle_partitions
 from toolcrib.sources.constants import local_table
 from toolcrib.sources.scratch import materialize
 
@@ -70,4 +71,5 @@ def positions_within(rows: DataFrame, group: str, block: Column, order: Sequence
     earlier = F.sum(size).over(Window.partitionBy(group).orderBy("_block")) - size
     offsets = rows.groupBy(group, "_block").agg(earlier.alias("_offset"))
     position = F.row_number().over(Window.partitionBy(group, "_block").orderBy(*order))
-    return rows.join(offsets, [group, "_block"]).withColumn(name, F.col("_offset") + position).drop("_block", "_offset")
+    blocks = rows.repartition(shuffle_partitions(rows.sparkSession), group, "_block").join(offsets, [group, "_block"], "left")
+    return blocks.withColumn(name, F.col("_offset") + position).drop("_block", "_offset")

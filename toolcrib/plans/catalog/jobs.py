@@ -7,7 +7,7 @@ A maintenance job writes the new state of one table to ``output`` and leaves its
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toolcrib.functions.dimensions import inches, parse_dimension
+from toolcrib.functions.dimensions import inches
 from toolcrib.model.fields import SEARCH_TEXT_VERSION
 from toolcrib.model.schemas import ITEM_ID, VERSION_ID
 from toolcrib.operators.reshape import conform
@@ -122,5 +122,4 @@ def standardize_descriptions(spark: SparkSession, source: Source) -> DataFrame:
 def normalize_dimensions(spark: SparkSession, source: Source) -> DataFrame:
     """Read attribute values written as fractions, decimals or millimetres as inches; null if they are not."""
     attributes = Tables(spark, source).read_spread("item_attributes")
-    parsed = attributes.withColumn("dimension", parse_dimension("attribute_value_text"))
-    return parsed.select("item_attribute_id", ITEM_ID, "attribute_name", inches("dimension").alias("inches"))
+    return attributes.select("item_attribute_id", ITEM_ID, "attribute_name", inches("attribute_value_text").alias("inches"))

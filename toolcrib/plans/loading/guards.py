@@ -1,53 +1,26 @@
 """The faults that make the loader refuse a version. One faulty record refuses its whole version."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toolcrib.functions.text import clean, cut, is_blank, null_if_empty, parse_row_number
-from toolcrib.model.fields import DATA_SHEET
-from toolcrib.model.rules import MAX_LENGTHS, SOURCE_ROW
+from toolcrib.model.rules import SOURCE_ROW
 from toolcrib.model.schemas import VERSION_ID
 from toolcrib.operators.joins import skew_join
-
-_LENGTHS = MAX_LENGTHS["pricebook_items"]
-
-
-def record_faults() -> Column:
-    """The faults that a record has by itself, whatever the other records are, as a list of names."""
-    faults = {
-        "blank_part_number": is_blank("part_number"),
-        "blank_normalized_number": is_blank("part_number_normalized"),
-        "blank_source_workbook": is_blank("source_workbook"),
-        "bad_row_number": parse_row_number("source_row_number").isNull(),
-    }
-    return F.array_compact(F.array(*[F.when(found, name) for name, found in faults.items()]))
-
-
-def _inspected(records: DataFrame) -> DataFrame:
-    """Each record's own faults, and the source row it would claim once it is stored."""
-    return records.select(
-        "record_id",
-        VERSION_ID,
-        record_faults().alias("faults"),
-        cut(clean("source_workbook"), _LENGTHS["source_workbook"]).alias("source_workbook"),
-        clean("source_sheet").alias("source_sheet"),
-        parse_row_number("source_row_number").alias("source_row_number"),
-    ).withColumn(
-        "source_sheet", F.coalesce(null_if_empty(cut("source_sheet", _LENGTHS["source_sheet"])), F.lit(DATA_SHEET))
-    )
+from toolcrib.plans.loading.prepared import ALL_COLUMNS, GUARD_COLUMNS, prepare
+from toolcrib.sources.catalog import Catalog
+from toolcrib.sources.scratch import materialize
 
 
-def findings(records: DataFrame, versions: DataFrame) -> DataFrame:
+def findings(records: DataFrame, registry: DataFrame) -> DataFrame:
     """Per version and fault, how many records have it and which comes first."""
-    inspected = _inspected(records)
-    own = inspected.select(VERSION_ID, "record_id", F.explode_outer("faults").alias("finding")).dropna()
-    unregistered = skew_join(records.select(VERSION_ID, "record_id"), versions, VERSION_ID, "left_anti")
-    contested = (
-        inspected.groupBy(*SOURCE_ROW)
-        .agg(F.expr("min(record_id) AS owner_id"), F.expr("count_if(source_workbook <> '') AS claims"))
-        .where("claims > 1")
-    )
-    repeats = skew_join(inspected, contested, SOURCE_ROW).where("record_id > owner_id")
+    prepared = materialize(prepare(records).selectExpr(*GUARD_COLUMNS), "inspected-records")
+    own = prepared.select(VERSION_ID, "record_id", F.explode("faults").alias("finding"))
+    unregistered = skew_join(prepared, registry, VERSION_ID, "left_anti")
+    contested = prepared.groupBy(*SOURCE_ROW).agg(F.expr("min(record_id) AS owner_id"), F.expr("count(*) AS claims"))
+    repeats = skew_join(prepared, contested.where("claims > 1"), SOURCE_ROW).where("record_id > owner_id")
     return (
         own.union(unregistered.selectExpr(VERSION_ID, "record_id", "'unknown_version'"))
         .union(repeats.selectExpr(VERSION_ID, "record_id", "'duplicate_source_row'"))
@@ -56,23 +29,33 @@ def findings(records: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def verdicts(records: DataFrame, versions: DataFrame) -> DataFrame:
-    """Per version, its number of records and whether it ``is_accepted``.
-
-    Agrees with ``findings``, but needs only one pass because it does not have to name offenders.
-    """
-    registered = versions.selectExpr(VERSION_ID, "true AS is_registered")
+def _verdicts(prepared: DataFrame, registry: DataFrame) -> DataFrame:
+    """Agrees with ``findings``, but needs only one pass because it does not have to name offenders."""
     return (
-        _inspected(records)
-        .groupBy(*SOURCE_ROW)
+        prepared.groupBy(*SOURCE_ROW)
         .agg(F.expr("count(*) AS claims"), F.expr("max(size(faults)) AS faults"))
         .groupBy(VERSION_ID)
         .agg(F.expr("sum(claims) AS record_count"), F.expr("bool_and(claims = 1 AND faults = 0) AS is_sound"))
-        .join(registered, VERSION_ID, "left")
+        .join(registry.selectExpr(VERSION_ID, "true AS is_registered"), VERSION_ID, "left")
         .selectExpr(VERSION_ID, "record_count", "is_sound AND is_registered IS NOT NULL AS is_accepted")
     )
 
 
-def accepted_records(records: DataFrame, version_verdicts: DataFrame) -> DataFrame:
-    """The records of the versions that may be loaded."""
-    return skew_join(records, version_verdicts.where("NOT is_accepted"), VERSION_ID, "left_anti")
+class Intake(NamedTuple):
+    """The register of versions, each handed-in version's ``record_count`` and verdict, and the prepared rows to load."""
+
+    registry: DataFrame
+    verdicts: DataFrame
+    accepted: DataFrame
+
+    def not_yet_in(self, catalog: Catalog) -> "Intake":
+        """The same intake without the rows of versions that already have items in a catalog."""
+        loaded = catalog.items.select(VERSION_ID).distinct().join(self.verdicts, VERSION_ID, "left_semi")
+        return self._replace(accepted=skew_join(self.accepted, materialize(loaded, "loaded"), VERSION_ID, "left_anti"))
+
+
+def check_in(records: DataFrame, registry: DataFrame, columns: Sequence[str] = ALL_COLUMNS) -> Intake:
+    """Read the records once, keeping the prepared ``columns``, and let the guards have their say."""
+    prepared = materialize(prepare(records).selectExpr(*GUARD_COLUMNS, *columns), "prepared-records")
+    verdicts = materialize(_verdicts(prepared, registry), "verdicts")
+    return Intake(registry, verdicts, skew_join(prepared, verdicts.where("NOT is_accepted"), VERSION_ID, "left_anti"))

@@ -8,7 +8,7 @@ from toolcrib.model.schemas import VERSION_ID
 from toolcrib.operators.joins import skew_join
 from toolcrib.plans.audit import post_load
 from toolcrib.plans.loading import guards, loader, runs
-from toolcrib.plans.loading.jobs import Intake, check_in
+from toolcrib.plans.loading.guards import Intake
 from toolcrib.plans.quality.reports import quality_documents
 from toolcrib.plans.workbooks.jobs import read_field_rows
 from toolcrib.plans.workbooks.records import item_records, with_record_ids
@@ -27,9 +27,21 @@ def _holds_exactly(target: Publication, intake: Intake) -> bool:
     return both.where("record_count IS DISTINCT FROM input_row_count").isEmpty()
 
 
-def _set_aside_refused(draft: Draft, records: DataFrame, intake: Intake) -> None:
-    refused = skew_join(records, intake.verdicts.where("NOT is_accepted"), VERSION_ID, "left_semi")
-    draft.write("load_guard_findings", guards.findings(draft.write("refused_records", refused), intake.registry))
+def _load(draft: Draft, records: DataFrame, registry: DataFrame, options: loader.LoadOptions) -> Intake:
+    """Load the accepted workbooks, unless an earlier run has, and set the refused ones aside."""
+    intake = guards.check_in(records, registry)
+
+    def load() -> None:
+        if not _holds_exactly(draft.target, intake):
+            loader.require_empty(draft.target)
+            loader.write_first_load(draft, intake, options)
+
+    def set_aside() -> None:
+        refused = skew_join(records, intake.verdicts.where("NOT is_accepted"), VERSION_ID, "left_semi")
+        draft.write("load_guard_findings", guards.findings(draft.write("refused_records", refused), registry))
+
+    run_together(records.sparkSession, load, set_aside)
+    return intake
 
 
 def _outcomes(sheet_rows: DataFrame, verdicts: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -73,15 +85,11 @@ def ingest_workbooks(
 
     with target.draft() as draft:
         records = draft.write("item_records", with_record_ids(built))
-        intake = check_in(records, registry)
-        steps = [
+        intake, _ = run_together(
+            spark,
+            lambda: _load(draft, records, registry, options),
             lambda: draft.write("item_quality_report", quality_documents(records), "json"),
-            lambda: _set_aside_refused(draft, records, intake),
-        ]
-        if not _holds_exactly(target, intake):
-            loader.require_empty(target)
-            steps.append(lambda: loader.write_first_load(draft, intake.accepted, registry, options))
-        run_together(spark, *steps)
+        )
 
     validation = post_load.validate(Tables(spark, target.location))
     validation.publish(target)

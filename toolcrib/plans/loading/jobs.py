@@ -1,7 +1,7 @@
 """Entry points of the loader. They read ``item_records`` and the register ``pricebook_versions``."""
 
 import logging
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from toolcrib.errors import JobError, TargetNotEmpty
 from toolcrib.model.fields import SEARCH_TEXT_VERSION
 from toolcrib.model.schemas import ITEM_ID, VERSION_ID
-from toolcrib.operators.joins import skew_join
 from toolcrib.operators.reshape import conform
-from toolcrib.plans.loading import guards, loader, rows, runs
+from toolcrib.plans.loading import guards, loader, prepared, rows, runs
+from toolcrib.plans.loading.guards import Intake
 from toolcrib.plans.loading.loader import LoadOptions
 from toolcrib.plans.loading.merging import merged_parts
 from toolcrib.session import run_together
@@ -25,27 +25,11 @@ from toolcrib.sources.tables import Source, Tables
 log = logging.getLogger(__name__)
 
 
-class Intake(NamedTuple):
-    """What was handed to the loader, after the guards have had their say."""
-
-    registry: DataFrame
-    verdicts: DataFrame
-    accepted: DataFrame
-
-    def not_yet_in(self, catalog: Catalog) -> DataFrame:
-        """The accepted records of the versions that have no items in a catalog."""
-        return skew_join(self.accepted, catalog.items.select(VERSION_ID).distinct(), VERSION_ID, "left_anti")
-
-
-def check_in(records: DataFrame, registry: DataFrame) -> Intake:
-    """Run the guards once, so that every later step can rely on their verdicts."""
-    verdicts = materialize(guards.verdicts(records, registry), "verdicts")
-    return Intake(registry, verdicts, guards.accepted_records(records, verdicts))
-
-
-def _intake(spark: SparkSession, source: Source, records: Location | None = None) -> Intake:
+def _intake(
+    spark: SparkSession, source: Source, columns: Sequence[str] = prepared.ALL_COLUMNS, records: Location | None = None
+) -> Intake:
     tables = Tables(spark, source, item_records=records)
-    return check_in(read_records(tables).complete(), tables.read("pricebook_versions"))
+    return guards.check_in(read_records(tables).complete(), tables.read("pricebook_versions"), columns)
 
 
 def _publish_report(spark: SparkSession, location: Location | None, report: DataFrame, intake: Intake) -> DataFrame:
@@ -57,9 +41,9 @@ def _first_load(
     source: Source, target: Publication, options: LoadOptions, records: Location | None, report: Location | None
 ) -> None:
     loader.require_empty(target)
-    intake = _intake(target.spark, source, records)
+    intake = _intake(target.spark, source, records=records)
     with target.draft() as draft:
-        counts = loader.write_first_load(draft, intake.accepted, intake.registry, options)
+        counts = loader.write_first_load(draft, intake, options)
     outcome = loader.load_report(intake.verdicts, counts, runs.SUCCESS)
     _publish_report(target.spark, report or target.location, outcome, intake)
 
@@ -92,7 +76,7 @@ def load_dry_run(
     spark: SparkSession, source: Source, output: Location | None = None, *, records: Location | None = None
 ) -> DataFrame:
     """Rehearse a load: check each version and count what it would insert. Writes only ``load_report``."""
-    intake = _intake(spark, source, records)
+    intake = _intake(spark, source, prepared.COUNTED_COLUMNS, records)
     outcome = loader.load_report(intake.verdicts, rows.load_counts(intake.accepted), "dry_run_completed")
     return _publish_report(spark, output, outcome, intake)
 
@@ -105,31 +89,36 @@ def load_guard_findings(spark: SparkSession, source: Source, *, records: Locatio
 
 def load_sections(spark: SparkSession, source: Source) -> DataFrame:
     """Derive the section table of a first load: one row per normalized context, first spelling kept."""
-    return rows.sections(_intake(spark, source).accepted)
+    return rows.sections(_intake(spark, source, prepared.SECTION_COLUMNS).accepted)
 
 
 def load_parts(spark: SparkSession, source: Source) -> DataFrame:
     """Derive the part table of a first load: one row per normalized number, first spelling kept."""
-    return rows.parts(_intake(spark, source).accepted)
+    return rows.parts(_intake(spark, source, prepared.PART_COLUMNS).accepted)
 
 
 def load_items(spark: SparkSession, source: Source) -> DataFrame:
     """Derive the item table of a first load: one typed row per accepted record."""
-    accepted = _intake(spark, source).accepted
+    accepted = _intake(spark, source, prepared.ITEM_COLUMNS).accepted
     inputs = run_together(
-        spark, lambda: rows.number_records(accepted), lambda: rows.sections(accepted), lambda: rows.parts(accepted)
+        spark,
+        lambda: rows.number_records(accepted, [ITEM_ID]),
+        lambda: rows.sections(accepted),
+        lambda: rows.parts(accepted),
     )
     return rows.items(*inputs)
 
 
 def load_item_attributes(spark: SparkSession, source: Source) -> DataFrame:
     """Derive the attribute table of a first load: one row per item and filled attribute column."""
-    return rows.attributes(rows.number_records(_intake(spark, source).accepted, [ITEM_ID, "item_attribute_id"]))
+    accepted = _intake(spark, source, prepared.ATTRIBUTE_COLUMNS).accepted
+    return rows.attributes(rows.number_records(accepted, [ITEM_ID, "item_attribute_id"]))
 
 
 def load_search_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Derive the search index of a first load, which holds valid items only."""
-    return rows.search_rows(rows.number_records(_intake(spark, source).accepted, [ITEM_ID, "item_search_index_id"]))
+    accepted = _intake(spark, source, prepared.SEARCH_COLUMNS).accepted
+    return rows.search_rows(rows.number_records(accepted, [ITEM_ID, "item_search_index_id"]))
 
 
 def load_increment(
@@ -148,10 +137,14 @@ def load_increment(
     """
     target = open_output(spark, output, "catalog")
     base = runs.catalog_with_run_table(Tables(spark, target.location if "pricebook_items" in target else source))
-    intake, after = run_together(spark, lambda: _intake(spark, source, records), lambda: loader.highest_ids(base))
-    options = LoadOptions(search_text_version, workbooks)
     with target.draft() as draft:
-        counts = loader.write_increment(draft, base, after, intake.not_yet_in(base), intake.registry, options)
+        intake, after, _ = run_together(
+            spark,
+            lambda: _intake(spark, source, records=records).not_yet_in(base),
+            lambda: loader.highest_ids(base),
+            lambda: loader.copy_catalog(draft, base),
+        )
+        counts = loader.write_increment(draft, intake, LoadOptions(search_text_version, workbooks), base, after)
         outcome = loader.load_report(intake.verdicts, counts, runs.SUCCESS)
         draft.write("load_report", loader.named_report(outcome, intake.registry), "json")
     return (
@@ -164,7 +157,8 @@ def load_increment(
 def merge_parts(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
     """Upsert the part numbers of waiting records, keeping existing ids and spellings. Writes ``catalog_parts``."""
     catalog = Catalog(Tables(spark, source).read)
-    merged = materialize(merged_parts(catalog.parts, _intake(spark, source).not_yet_in(catalog)), "merged-parts")
+    waiting = _intake(spark, source, prepared.PART_COLUMNS).not_yet_in(catalog).accepted
+    merged = materialize(merged_parts(catalog.parts, waiting), "merged-parts")
     open_output(spark, output, "merge_parts").publish("catalog_parts", conform(merged, "catalog_parts"))
     return merged.select("part_number_normalized", "part_id", "part_number", "is_placeholder", "action", "incoming_count")
 

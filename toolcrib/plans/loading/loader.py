@@ -2,19 +2,19 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toolcrib.errors import TargetNotEmpty
 from toolcrib.functions.clock import utc_now
-from toolcrib.model.fields import SEARCH_TEXT_VERSION
+from toolcrib.model.fields import ATTRIBUTES, SEARCH_TEXT_VERSION
 from toolcrib.model.schemas import ITEM_ID, LOADED_TABLES, VERSION_ID, key_of
 from toolcrib.operators.joins import skew_join
 from toolcrib.operators.reshape import conform, union_all
 from toolcrib.plans.catalog.versions import newest_per_family
 from toolcrib.plans.loading import rows, runs
+from toolcrib.plans.loading.guards import Intake
 from toolcrib.session import run_together
 from toolcrib.sources.catalog import Catalog
 from toolcrib.sources.checksums import file_hashes
@@ -22,7 +22,6 @@ from toolcrib.sources.constants import seed_tables
 from toolcrib.sources.publication import Draft, Location, Publication
 from toolcrib.sources.scratch import materialize
 
-RECORD_ORDER_IDS = (ITEM_ID, "item_attribute_id", "item_search_index_id")
 NUMBERED_TABLES = tuple(table for table in LOADED_TABLES if table != "pricebook_versions")
 
 
@@ -61,16 +60,19 @@ def highest_ids(catalog: Catalog) -> dict[str, int]:
     return dict(union_all(highest).collect())
 
 
+def _definition_ids(target: Publication) -> Mapping[str, int]:
+    """The ids that a target gives the record attributes; one without definitions is about to get the seeds."""
+    if "attribute_definitions" not in target:
+        return rows.ATTRIBUTE_IDS
+    defined = target.read("attribute_definitions").where(F.col("attribute_name").isin(*ATTRIBUTES))
+    return dict(defined.groupBy("attribute_name").min("attribute_definition_id").collect())
+
+
 def _append_rows(
-    draft: Draft,
-    records: DataFrame,
-    registry: DataFrame,
-    options: LoadOptions,
-    after: Mapping[str, int],
-    known_parts: DataFrame | None = None,
+    draft: Draft, intake: Intake, options: LoadOptions, after: Mapping[str, int], known_parts: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Append what accepted records add to every table but the versions. Returns their counts and their runs."""
-    spark = records.sparkSession
+    """Append the sections, parts, items, attributes and search rows. Returns each version's counts and run."""
+    records, spark = intake.accepted, draft.target.spark
     started_at = utc_now()
 
     def append(table: str, added: DataFrame) -> DataFrame:
@@ -79,60 +81,64 @@ def _append_rows(
             options.on_written(table)
         return written
 
-    seeds = {table: seed for table, seed in seed_tables(spark, started_at).items() if table not in draft.tables}
-    numbered, sections, parts, counts, _ = run_together(
-        spark,
-        lambda: materialize(rows.number_records(records, RECORD_ORDER_IDS, after), "numbered-records"),
-        lambda: append("pricebook_sections", rows.sections(records, after["section_id"])),
-        lambda: append("catalog_parts", rows.parts(records, known_parts, after["part_id"])),
-        lambda: materialize(rows.load_counts(records), "load-counts"),
-        partial(draft.write_all, seeds),
-    )
-    all_parts = parts if known_parts is None else parts.unionByName(known_parts)
-    run_together(
+    def add_items() -> None:
+        sections, parts = run_together(
+            spark,
+            lambda: append("pricebook_sections", rows.sections(records, after["section_id"])),
+            lambda: append("catalog_parts", rows.parts(records, known_parts, after["part_id"])),
+        )
+        append("pricebook_items", rows.items(numbered, sections, parts if known_parts is None else parts.union(known_parts)))
+
+    def count() -> tuple[DataFrame, DataFrame]:
+        counts = materialize(rows.load_counts(records), "load-counts")
+        hashes = file_hashes(spark, options.workbooks)
+        return counts, runs.new_runs(counts, intake.registry, hashes, after["ingestion_run_id"])
+
+    numbered = rows.number_records(records, after=after)
+    (counts, new_runs), *_ = run_together(
         spark,
-        lambda: append("pricebook_items", rows.items(numbered, sections, all_parts)),
-        lambda: append("item_attributes", rows.attributes(numbered)),
+        count,
+        add_items,
+        lambda: append("item_attributes", rows.attributes(numbered, _definition_ids(draft.target))),
         lambda: append("item_search_index", rows.search_rows(numbered, options.search_text_version)),
+        lambda: draft.write_all({name: seed for name, seed in seed_tables(spark, started_at).items() if name not in draft.target}),
     )
-    hashes = file_hashes(spark, options.workbooks)
-    return counts, append("ingestion_runs", runs.new_runs(counts, registry, hashes, started_at, after["ingestion_run_id"]))
+    return counts, new_runs.withColumns({"started_at": started_at, "finished_at": utc_now()})
+
+
+def _log_runs(draft: Draft, versions: DataFrame, new_runs: DataFrame) -> None:
+    draft.write("pricebook_versions", runs.with_runs_listed(versions, draft.write("ingestion_runs", new_runs, append=True)))
 
 
-def write_first_load(draft: Draft, records: DataFrame, registry: DataFrame, options: LoadOptions) -> DataFrame:
-    """Fill an empty catalog with accepted records, and return the counts per version.
+def write_first_load(draft: Draft, intake: Intake, options: LoadOptions) -> DataFrame:
+    """Fill an empty catalog with the accepted records, and return the counts per version.
 
     Only the loaded versions enter it, and of each product family the newest is active.
     """
-    start = {key_of(table): 0 for table in NUMBERED_TABLES}
-    counts, new_runs = _append_rows(draft, records, registry, options, start)
-    loaded = conform(registry.join(counts, VERSION_ID, "left_semi").drop("ingestion_runs"), "pricebook_versions")
+    counts, new_runs = _append_rows(draft, intake, options, {key_of(table): 0 for table in NUMBERED_TABLES})
+    loaded = conform(intake.registry.join(counts, VERSION_ID, "left_semi").drop("ingestion_runs"), "pricebook_versions")
     flagged = skew_join(loaded, newest_per_family(loaded), "product_family")
-    flagged = flagged.withColumn("is_active", F.col(VERSION_ID) == F.col("newest_version_id"))
-    draft.write("pricebook_versions", runs.with_runs_listed(flagged, new_runs))
+    _log_runs(draft, flagged.withColumn("is_active", F.expr(f"{VERSION_ID} = newest_version_id")), new_runs)
     return counts
 
 
-def write_increment(
-    draft: Draft,
-    base: Catalog,
-    after: Mapping[str, int],
-    records: DataFrame,
-    registry: DataFrame,
-    options: LoadOptions,
-) -> DataFrame:
-    """Add accepted records to the catalog ``base``, and return the counts per version.
+def write_increment(draft: Draft, intake: Intake, options: LoadOptions, base: Catalog, after: Mapping[str, int]) -> DataFrame:
+    """Add the accepted records to the catalog ``base``, whose highest ids are ``after``; returns counts per version.
 
-    A draft that already holds the catalog only gains files, apart from the small version table. One that
-    does not gets a copy first. No active flag changes.
+    The draft must hold ``base`` or a copy of it. It only gains files, apart from the small version table, and no
+    active flag changes.
     """
-    draft.write_all({table: base.read(table) for table in NUMBERED_TABLES if table not in draft.tables})
-    counts, new_runs = _append_rows(draft, records, registry, options, after, base.parts_by_number)
-    arriving = registry.join(counts, VERSION_ID, "left_semi").join(base.versions, VERSION_ID, "left_anti")
-    draft.write("pricebook_versions", runs.with_runs_listed(base.versions.unionByName(arriving), new_runs))
+    counts, new_runs = _append_rows(draft, intake, options, after, base.parts_by_number)
+    arriving = intake.registry.join(counts, VERSION_ID, "left_semi").join(base.versions, VERSION_ID, "left_anti")
+    _log_runs(draft, base.versions.unionByName(arriving), new_runs)
     return counts
 
 
+def copy_catalog(draft: Draft, base: Catalog) -> None:
+    """Copy those tables that an increment appends to and the target does not have yet."""
+    draft.write_all({table: base.read(table) for table in NUMBERED_TABLES if table not in draft.target})
+
+
 def load_report(verdicts: DataFrame, counts: DataFrame, status: str) -> DataFrame:
     """One row per version that was handed in: refused, counted under ``status``, or skipped as already loaded."""
     outcome = (

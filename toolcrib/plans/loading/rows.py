@@ -1,4 +1,4 @@
-"""The rows that accepted records add to each catalog table.
+"""The rows that accepted, prepared records add to each catalog table.
 
 Ids are dense and follow the order of the records, as if they were inserted one at a time. Where several
 records describe one section or part, the first supplies the spelling.
@@ -6,82 +6,46 @@ records describe one section or part, the first supplies the spelling.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toolcrib.errors import ChecksFailed
 from toolcrib.functions.numbers import is_placeholder, squeeze
-from toolcrib.functions.text import clean, clean_columns, cut, is_blank, is_true_flag, strings
-from toolcrib.model.fields import ATTRIBUTES, SEARCH_TEXT_VERSION, SECTION_DEFAULTS
+from toolcrib.functions.text import strings
+from toolcrib.model.fields import ATTRIBUTES, SEARCH_TEXT_VERSION
 from toolcrib.model.rules import MAX_LENGTHS, SECTION_CONTEXT
 from toolcrib.model.schemas import ITEM_ID, VERSION_ID
 from toolcrib.operators.joins import skew_join
 from toolcrib.operators.numbering import dense_ids, running_totals
+from toolcrib.plans.loading.prepared import ITEM_TEXTS, SECTION_COLUMNS, SECTION_NAMES
 from toolcrib.sources.scratch import materialize
 
-SECTION_NAMES = ("section_number", "sheet_number", "title")
-ITEM_TEXTS = ("description", "logan_part_number", "logan_description", "complete_assembly_number")
 ATTRIBUTE_IDS = {name: number for number, name in enumerate(ATTRIBUTES, 1)}
 
-
-def is_valid() -> Column:
-    """Whether a record's sender flagged it as a candidate."""
-    return is_true_flag(clean("is_valid_candidate"))
-
-
-def attribute_count() -> Column:
-    """How many attribute rows a record gives."""
-    return F.size(F.filter(F.array(*ATTRIBUTES), lambda value: (value != "") & ~is_blank(value)))
-
-
-def is_searchable() -> Column:
-    """Whether a record gives a search row. Invalid ones stay auditable but cannot be found."""
-    return is_valid() & ~is_blank("search_text")
-
-
-def with_section_context(records: DataFrame) -> DataFrame:
-    """Bring the section fields to their stored form, and add the normalized forms that identify a section."""
-    lengths = MAX_LENGTHS["pricebook_sections"]
-    stored = {
-        name: F.expr(f"IF({name} = '', '{default}', left({name}, {lengths[name]}))")
-        for name, default in SECTION_DEFAULTS.items()
-    }
-    normalized = {f"{name}_normalized": F.expr(f"left(lower(trim({name})), {lengths[name]})") for name in SECTION_NAMES}
-    return clean_columns(records, list(SECTION_DEFAULTS)).withColumns(stored).withColumns(normalized)
-
-
-def stored_number(name: str) -> Column:
-    """``part_number`` or ``part_number_normalized`` as the part table holds it."""
-    return cut(clean(name), MAX_LENGTHS["catalog_parts"][name])
+# The ids that follow record order, and how many of each a record uses up.
+IDS_PER_RECORD = {ITEM_ID: "1", "item_attribute_id": "attribute_count", "item_search_index_id": "INT(is_searchable)"}
 
 
 def sections(records: DataFrame, after: int = 0) -> DataFrame:
     """One row per section context, numbered from ``after + 1``."""
-    first = F.min_by(F.struct(*SECTION_NAMES), "record_id")
-    found = (
-        with_section_context(records)
-        .groupBy(*SECTION_CONTEXT)
-        .agg(first.alias("first"), F.expr("min(record_id) AS first_record_id"))
-    )
-    spellings = [column for name in SECTION_NAMES for column in (f"first.{name}", f"{name}_normalized")]
+    spellings = [F.expr(f"min_by({name}, record_id) AS {name}") for name in SECTION_NAMES]
+    found = records.groupBy(*SECTION_CONTEXT).agg(*spellings, F.expr("min(record_id) AS first_record_id"))
     numbered = dense_ids(materialize(found, "sections"), "first_record_id", "section_id", after)
-    return numbered.selectExpr("section_id", VERSION_ID, *spellings, "source_sheet", "first_record_id")
+    return numbered.selectExpr("section_id", VERSION_ID, *SECTION_COLUMNS, "source_sheet", "first_record_id")
 
 
 def distinct_parts(records: DataFrame) -> DataFrame:
     """One row per normalized number, still without an id."""
-    placeholder = (clean("first.invalid_reason") == "placeholder_part_number") | is_placeholder(squeeze("part_number"))
+    placeholder = F.expr("invalid_reason <=> 'placeholder_part_number'") | is_placeholder(squeeze("part_number"))
     return (
-        records.groupBy(stored_number("part_number_normalized").alias("part_number_normalized"))
+        records.groupBy("part_number_normalized")
         .agg(
-            F.expr("min_by(struct(part_number, invalid_reason), record_id) AS first"),
+            F.expr("min_by(part_number, record_id) AS part_number"),
+            F.expr("min_by(invalid_reason, record_id) AS invalid_reason"),
             F.expr("min(record_id) AS first_record_id"),
             F.expr("count(*) AS incoming_count"),
         )
-        .withColumn("part_number", F.col("first.part_number"))
-        .withColumn("part_number", stored_number("part_number"))
         .withColumn("is_placeholder", placeholder)
-        .drop("first")
     )
 
 
@@ -95,36 +59,18 @@ def parts(records: DataFrame, known: DataFrame | None = None, after: int = 0) ->
 
 
 def number_records(
-    records: DataFrame, ids: Sequence[str] = (ITEM_ID,), after: Mapping[str, int] | None = None
+    records: DataFrame, ids: Sequence[str] = tuple(IDS_PER_RECORD), after: Mapping[str, int] | None = None
 ) -> DataFrame:
-    """Give each record the last of each of ``ids`` that its rows use.
-
-    Items, attributes and search rows are all numbered in record order, so one pass serves the three.
-    """
-    rows_per_record = {
-        ITEM_ID: lambda: F.lit(1),
-        "item_attribute_id": attribute_count,
-        "item_search_index_id": lambda: is_searchable().cast("int"),
-    }
-    numbered = running_totals(records, "record_id", {name: rows_per_record[name]() for name in ids})
-    return numbered.withColumns({name: F.col(name) + after[name] for name in ids}) if after else numbered
+    """Give each record the last of each of ``ids`` that its rows use; one counting pass serves them all."""
+    numbered = running_totals(records, "record_id", {name: F.expr(IDS_PER_RECORD[name]) for name in ids})
+    return numbered.withColumns({name: F.expr(f"{name} + {after[name]}") for name in ids}) if after else numbered
 
 
 def items(numbered: DataFrame, section_table: DataFrame, part_table: DataFrame) -> DataFrame:
-    """One typed row per numbered record, pointing to its section and part. Blank texts become null."""
-    lengths = MAX_LENGTHS["pricebook_items"]
-    texts = (*ITEM_TEXTS, "invalid_reason", "source_workbook")
-    typed = clean_columns(with_section_context(numbered), [*texts, "source_row_number"]).withColumns(
-        {
-            **{name: F.expr(f"nullif(left({name}, {lengths[name]}), '')") for name in texts},
-            "part_number_normalized": stored_number("part_number_normalized"),
-            "is_valid_candidate": is_valid(),
-            "source_row_number": F.expr("try_cast(source_row_number AS INT)"),
-        }
-    )
-    typed = skew_join(typed, section_table.select(*SECTION_CONTEXT, "section_id"), SECTION_CONTEXT, "left")
-    typed = skew_join(typed, part_table.select("part_number_normalized", "part_id"), "part_number_normalized", "left")
-    return typed.selectExpr(
+    """One row per numbered record, pointing to its section and part."""
+    linked = skew_join(numbered, section_table.select(*SECTION_CONTEXT, "section_id"), SECTION_CONTEXT, "left")
+    linked = skew_join(linked, part_table.select("part_number_normalized", "part_id"), "part_number_normalized", "left")
+    return linked.selectExpr(
         ITEM_ID,
         "record_id",
         VERSION_ID,
@@ -147,51 +93,36 @@ def attributes(numbered: DataFrame, definition_ids: Mapping[str, int] = ATTRIBUT
     entries = F.arrays_zip(
         F.lit([definition_ids[name] for name in ATTRIBUTES]).cast("array<bigint>").alias("id"),
         strings(ATTRIBUTES).alias("name"),
-        F.array(*ATTRIBUTES).alias("value"),
+        F.col("attribute_values").alias("value"),
     )
+    filled = F.reverse(F.filter(entries, lambda entry: entry["value"] != ""))
     length = MAX_LENGTHS["item_attributes"]["attribute_value_text"]
-    filled = F.filter(entries, lambda entry: (entry["value"] != "") & ~is_blank(entry["value"]))
-    return (
-        numbered.select(ITEM_ID, "item_attribute_id", F.posexplode(F.reverse(filled)).alias("from_last", "entry"))
-        .withColumn("value", clean("entry.value"))
-        .selectExpr(
-            ITEM_ID,
-            "entry.id AS attribute_definition_id",
-            "item_attribute_id - from_last AS item_attribute_id",
-            "entry.name AS attribute_name",
-            f"left(value, {length}) AS attribute_value_text",
-            f"left(lower(value), {length}) AS attribute_value_normalized",
-        )
+    return numbered.select(ITEM_ID, "item_attribute_id", F.posexplode(filled).alias("from_last", "entry")).selectExpr(
+        ITEM_ID,
+        "entry.id AS attribute_definition_id",
+        "item_attribute_id - from_last AS item_attribute_id",
+        "entry.name AS attribute_name",
+        f"left(entry.value, {length}) AS attribute_value_text",
+        f"left(lower(entry.value), {length}) AS attribute_value_normalized",
     )
 
 
 def search_rows(numbered: DataFrame, search_text_version: str = SEARCH_TEXT_VERSION) -> DataFrame:
     """One row per numbered record that is valid and has a search text."""
-    return numbered.where(is_searchable()).select(
-        ITEM_ID,
-        "item_search_index_id",
-        clean("search_text").alias("search_text"),
-        F.lit(search_text_version).alias("search_text_version"),
-    )
+    version = F.lit(search_text_version).alias("search_text_version")
+    return numbered.where("is_searchable").select(ITEM_ID, "item_search_index_id", "search_text", version)
 
 
 def load_counts(records: DataFrame) -> DataFrame:
     """Per version, what its records would add to each table."""
     length = MAX_LENGTHS["catalog_parts"]["part_number_normalized"]
-    narrow = with_section_context(records).select(
-        VERSION_ID,
-        F.struct(*SECTION_CONTEXT).alias("section"),
-        clean("part_number_normalized").alias("number"),
-        is_valid().alias("is_valid"),
-        attribute_count().alias("attributes"),
-        is_blank("search_text").alias("lacks_text"),
-    )
-    return narrow.groupBy(VERSION_ID).agg(
-        F.expr("count(DISTINCT section) AS unique_section_count"),
-        F.expr(f"count(DISTINCT left(number, {length})) AS unique_part_count"),
-        F.expr("count_if(is_valid) AS valid_candidate_count"),
-        F.expr("count_if(NOT is_valid) AS invalid_candidate_count"),
-        F.expr("count_if(is_valid) - count(DISTINCT IF(is_valid, number, NULL)) AS duplicate_valid_part_context_count"),
-        F.expr("sum(attributes) AS attribute_row_count"),
-        F.expr("count_if(is_valid AND NOT lacks_text) AS search_row_count"),
+    valid_number = "IF(is_valid_candidate, uncut_number, NULL)"
+    return records.groupBy(VERSION_ID).agg(
+        F.expr(f"count(DISTINCT {', '.join(SECTION_CONTEXT[1:])}) AS unique_section_count"),
+        F.expr(f"count(DISTINCT left(uncut_number, {length})) AS unique_part_count"),
+        F.expr("count_if(is_valid_candidate) AS valid_candidate_count"),
+        F.expr("count_if(NOT is_valid_candidate) AS invalid_candidate_count"),
+        F.expr(f"count({valid_number}) - count(DISTINCT {valid_number}) AS duplicate_valid_part_context_count"),
+        F.expr("sum(attribute_count) AS attribute_row_count"),
+        F.expr("count_if(is_searchable) AS search_row_count"),
     )

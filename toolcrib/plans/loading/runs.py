@@ -2,10 +2,9 @@
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toolcrib.functions.clock import utc_now
 from toolcrib.model.schemas import RUN_LOG_ENTRY, VERSION_ID, columns_of
 from toolcrib.operators.numbering import dense_ids, running_totals
 from toolcrib.operators.reshape import conform
@@ -26,8 +25,8 @@ _ENTRY_FIELDS = (
 )
 
 
-def new_runs(counts: DataFrame, versions: DataFrame, hashes: DataFrame, started_at: Column, after: int) -> DataFrame:
-    """One successful run per counted version, with its workbook's checksum if the file was there."""
+def new_runs(counts: DataFrame, versions: DataFrame, hashes: DataFrame, after: int) -> DataFrame:
+    """One successful run per counted version, still without times, with its workbook's checksum if the file is there."""
     workbooks = versions.select(VERSION_ID, "source_workbook_name").join(
         hashes.selectExpr("file_name AS source_workbook_name", "sha256 AS source_file_hash"),
         "source_workbook_name",
@@ -40,8 +39,6 @@ def new_runs(counts: DataFrame, versions: DataFrame, hashes: DataFrame, started_
         "output_row_count": row_count,
         "duplicate_context_count": F.col("duplicate_valid_part_context_count"),
         "status": F.lit(SUCCESS),
-        "started_at": started_at,
-        "finished_at": utc_now(),
     }
     return conform(runs.withColumns(details), "ingestion_runs")
 

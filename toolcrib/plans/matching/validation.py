@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toolcrib.functions.dimensions import TICKS_PER_INCH, inches, parse_dimension
+from toolcrib.functions.dimensions import TICKS_PER_INCH, inches
 from toolcrib.functions.numbers import normalize_number
 from toolcrib.functions.text import words
 from toolcrib.model.schemas import ITEM_ID
@@ -40,11 +40,7 @@ def item_facts(catalog: Catalog) -> DataFrame:
     def spaced(text: Column | str) -> Column:
         return F.concat(F.lit(" "), F.array_join(words(text), " "), F.lit(" "))
 
-    dimensions = (
-        catalog.attributes.withColumn("dimension", parse_dimension("attribute_value_text"))
-        .groupBy(ITEM_ID)
-        .agg(F.collect_set(inches("dimension")).alias("dimensions"))
-    )
+    dimensions = catalog.attributes.groupBy(ITEM_ID).agg(F.collect_set(inches("attribute_value_text")).alias("dimensions"))
     titled = F.when(~F.col("section_title").startswith("UNKNOWN"), spaced("section_title"))
     return (
         catalog.with_section(catalog.candidates)

@@ -7,7 +7,7 @@ resolved through those rules and, failing that, through a single typing mistake.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toolcrib.functions.dimensions import inches, parse_dimension
+from toolcrib.functions.dimensions import inches
 from toolcrib.functions.text import null_if_empty, text_key, words
 from toolcrib.operators.joins import skew_join
 from toolcrib.operators.ranking import ordered_list
@@ -110,11 +110,11 @@ def _sizes() -> Column:
     named = F.create_map(*[F.lit(text) for pair in DIMENSION_WORDS.items() for text in pair])
 
     def read(text: Column, word: Column) -> Column:
-        return F.struct(text.alias("text"), parse_dimension(text).alias("value"), named[word].alias("stated"))
+        return F.struct(text.alias("text"), inches(text).alias("inches"), named[word].alias("stated"))
 
     def explain(size: Column) -> Column:
-        value = inches(size["value"])
-        in_form = F.get(F.filter("form", lambda field: F.abs(inches(field["value"]) - value) < SAME_SIZE), 0)["name"]
+        value = size["inches"]
+        in_form = F.get(F.filter("form", lambda field: F.abs(field["inches"] - value) < SAME_SIZE), 0)["name"]
         basis = F.when(size["stated"].isNotNull(), "stated").when(in_form.isNotNull(), "search_form")
         dimension = F.coalesce(size["stated"], in_form)
         return F.struct(size["text"].alias("text"), value.alias("inches"), dimension.alias("dimension"), basis.alias("basis"))
@@ -127,7 +127,7 @@ def entry_meanings(distinct_lines: DataFrame, synonyms: DataFrame) -> DataFrame:
     """One row per entry with all that could be read from it; ``sizes`` is a list."""
 
     def form_field(wanted: Column) -> Column:
-        return F.struct(null_if_empty(text_key(wanted["name"])).alias("name"), parse_dimension(wanted["value"]).alias("value"))
+        return F.struct(null_if_empty(text_key(wanted["name"])).alias("name"), inches(wanted["value"]).alias("inches"))
 
     lines = distinct_lines.withColumn("form", F.transform("wanted_attributes", form_field))
     entry_rows, phrases = run_together(

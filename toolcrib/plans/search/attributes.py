@@ -5,22 +5,25 @@ item lists each selection of its attributes, at most 2 ** 11 and usually a handf
 the one selection that it asks about.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toolcrib.functions.dimensions import TICKS_PER_INCH, parse_dimension, ticks
+from toolcrib.functions.dimensions import TICKS_PER_INCH, ticks
 from toolcrib.functions.text import null_if_empty, text_key
 from toolcrib.model.schemas import ITEM_ID
 from toolcrib.operators.joins import skew_join
 from toolcrib.operators.ranking import top_k
 from toolcrib.plans.search.answers import DEFAULT_LIMIT, Answers, asked_for, preferred_first
+from toolcrib.sources.scratch import materialize
 
 TOLERANCE_TICKS = TICKS_PER_INCH // 16
 
 _ITEM_COLUMNS = (ITEM_ID, "product_family", "part_number", "is_valid_candidate", "version_created_at")
 
 
-def _conditions(lines: DataFrame, read_value) -> DataFrame:
+def _conditions(lines: DataFrame, read_value: Callable[[Column], Column]) -> DataFrame:
     """Each line's ``query``: its family and its distinct, sorted, usable ``(name, value)`` conditions."""
 
     def condition(wanted: Column) -> Column:
@@ -30,12 +33,8 @@ def _conditions(lines: DataFrame, read_value) -> DataFrame:
         F.transform("wanted_attributes", condition), lambda entry: (entry["name"] != "") & entry["value"].isNotNull()
     )
     query = F.struct("product_family", F.sort_array(F.array_distinct(usable)).alias("conditions"))
-    return (
-        lines.where("product_family IS NOT NULL AND size(wanted_attributes) > 0")
-        .groupBy("line_id")
-        .agg(F.first(query).alias("query"))
-        .where("size(query.conditions) > 0")
-    )
+    asking = lines.where("product_family IS NOT NULL AND size(wanted_attributes) > 0").dropDuplicates(["line_id"])
+    return materialize(asking.select("line_id", query.alias("query")), "asked").where("size(query.conditions) > 0")
 
 
 def _selections(items: DataFrame, values: DataFrame, value_type: str) -> DataFrame:
@@ -57,7 +56,7 @@ def by_attribute_values(lines: DataFrame, items: DataFrame, attributes: DataFram
     asked = _conditions(lines, lambda value: null_if_empty(text_key(value)))
     values = attributes.selectExpr(ITEM_ID, "attribute_name AS name", "attribute_value_normalized AS value")
     wanted = asked.selectExpr("inline(query.conditions)").distinct()
-    selections = _selections(items, skew_join(values, wanted, ["name", "value"]), "STRING")
+    selections = _selections(items, skew_join(values, wanted, ["name", "value"], "left_semi"), "STRING")
     matches = asked_for(selections, F.expr("struct(product_family, selection AS conditions)"), asked)
     return Answers(asked, top_k(matches, ["query"], preferred_first(), limit))
 
@@ -75,16 +74,14 @@ def by_dimensions(
     in at most two cells per attribute. Items of identical dimensions are cut to the limit beforehand.
     """
     width = 2 * tolerance + 1
-    asked = _conditions(lines, lambda value: ticks(parse_dimension(value)))
+    asked = _conditions(lines, ticks)
     names = asked.selectExpr("explode(query.conditions.name) AS name").distinct()
-    values = (
-        skew_join(attributes.withColumnRenamed("attribute_name", "name"), names, "name")
-        .withColumn("dimension", parse_dimension("attribute_value_text"))
-        .select(ITEM_ID, "name", ticks("dimension").alias("value"))
-    )
+    values = skew_join(attributes.withColumnRenamed("attribute_name", "name"), names, "name", "left_semi")
+    values = values.select(ITEM_ID, "name", ticks("attribute_value_text").alias("value"))
     placed = top_k(_selections(items, values, "BIGINT"), ["product_family", "selection"], [ITEM_ID], limit).selectExpr(
         *_ITEM_COLUMNS, "selection", "selection.name AS names", f"transform(selection.value, v -> v DIV {width}) AS cells"
     )
+    placed = materialize(placed, "placed-items")
 
     # Conditions are sorted, so the first one on a name has its lowest value; any match is near that one too.
     wanted_value = "query.conditions.value[CAST(array_position(query.conditions.name, name) AS INT) - 1]"

@@ -8,13 +8,15 @@ from toolcrib.functions.text import is_blank, null_if_empty
 from toolcrib.model.schemas import VERSION_ID
 from toolcrib.operators.joins import skew_join
 from toolcrib.sources.catalog import Catalog
+from toolcrib.sources.scratch import materialize
 
 NORMALIZERS = {"part": normalize_number, "assembly": normalize_assembly_query}
 
 
 def typed_queries(lines: DataFrame, field: str, query: Column) -> DataFrame:
-    """One row per line whose ``field`` gives a non-empty ``query``."""
-    return lines.where(~is_blank(field)).select("line_id", query.alias("query")).distinct().where("query <> ''")
+    """One row per line whose ``field`` gives a non-empty ``query``. A search reads them several times."""
+    typed = lines.where(f"{field} IS NOT NULL").groupBy("line_id").agg(F.first(query).alias("query"))
+    return materialize(typed.where("query <> ''"), "asked")
 
 
 def part_queries(lines: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toolcrib.functions.text import strings
+from toolcrib.functions.text import is_blank, strings
 from toolcrib.model.fields import DATA_SHEET, FURTHER_IMPORTANT_FIELDS, REQUIRED_FIELDS, SHEET_HEADERS
 from toolcrib.model.schemas import VERSION_ID
 from toolcrib.operators.ranking import ordered_list, top_k
-from toolcrib.plans.workbooks.sheets import column_names, field_rows, header_names
+from toolcrib.plans.workbooks.sheets import column_names, data_rows, field_cells, field_positions, header_names
 
 IMPORTANT_FIELDS = (*REQUIRED_FIELDS, *FURTHER_IMPORTANT_FIELDS)
 
@@ -23,9 +23,10 @@ def _present(by_name: Column, names: str) -> Column:
 
 def with_fill_counts(distinct_rows: DataFrame, headers: DataFrame) -> DataFrame:
     """Add to each header its sheet's number of data rows, and the filled cells per important column."""
-    filled = F.array(*[F.expr(f"count_if({field} <> '')") for field in IMPORTANT_FIELDS])
+    filled = F.array(*[F.expr(f"count_if(NOT blanks[{position}])") for position in range(len(IMPORTANT_FIELDS))])
     counts = (
-        field_rows(distinct_rows, headers, IMPORTANT_FIELDS)
+        data_rows(distinct_rows, field_positions(headers, IMPORTANT_FIELDS))
+        .withColumn("blanks", field_cells(len(IMPORTANT_FIELDS), is_blank))
         .groupBy(VERSION_ID)
         .agg(F.expr("count(*) AS row_count"), filled.alias("filled"))
     )
@@ -45,11 +46,11 @@ def fill_counts(distinct_rows: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def _first_rows(distinct_rows: DataFrame, layouts: DataFrame, limit: int) -> DataFrame:
-    rows = top_k(field_rows(distinct_rows, layouts, PREVIEW_FIELDS), [VERSION_ID], ["row_idx"], limit, "data_row")
+    rows = data_rows(distinct_rows, field_positions(layouts, PREVIEW_FIELDS))
+    rows = top_k(rows, [VERSION_ID], ["row_idx"], limit, "data_row")
     lineage = F.array(F.lit(DATA_SHEET), F.expr("CAST(header_row_idx + 1 + data_row AS STRING)"))
-    row = F.map_from_arrays(
-        F.concat(strings(LINEAGE_COLUMNS), header_names(PREVIEW_FIELDS)), F.concat(lineage, F.array(*PREVIEW_FIELDS))
-    )
+    names = F.concat(strings(LINEAGE_COLUMNS), header_names(PREVIEW_FIELDS))
+    row = F.map_from_arrays(names, F.concat(lineage, field_cells(len(PREVIEW_FIELDS))))
     return rows.groupBy(VERSION_ID).agg(ordered_list("data_row", F.map_entries(row)).alias("first_rows"))
 
 

@@ -61,7 +61,7 @@ def with_record_ids(records: DataFrame) -> DataFrame:
     row_number = F.col("source_row_number").cast("bigint")
     workbooks = records.groupBy(VERSION_ID).agg(F.count("*").alias("row_count"), F.max(row_number).alias("last_row"))
     shifts = running_totals(workbooks, VERSION_ID, {"last_id": F.col("row_count")})
-    shifted = skew_join(records, shifts.selectExpr(VERSION_ID, "last_id - last_row AS shift"), VERSION_ID)
+    shifted = skew_join(records, shifts.selectExpr(VERSION_ID, "last_id - last_row AS shift"), VERSION_ID, "left")
     return shifted.withColumn("record_id", row_number + F.col("shift")).selectExpr(*columns_of("item_records"))
 
 

@@ -4,7 +4,7 @@ A sheet's layout is data, not schema. Workbooks with any mix of column orders go
 large sheet is never brought together in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -120,12 +120,21 @@ def parsed_rows(distinct_rows: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def field_rows(distinct_rows: DataFrame, headers: DataFrame, fields: Sequence[str] = tuple(SHEET_HEADERS)) -> DataFrame:
-    """Data rows with one cleaned column per field, taken from the leftmost column with that field's header."""
+def field_positions(headers: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Headers reduced to the ``positions`` of the leftmost column of each field, -1 where there is none."""
     positions = F.transform(header_names(fields), lambda name: F.array_position("header", name).cast("int") - 1)
-    rows = data_rows(distinct_rows, headers.select(VERSION_ID, "header_row_idx", positions.alias("positions")))
-    positions = F.coalesce("positions", F.array_repeat(F.lit(-1), len(fields)))
-    return rows.withColumn("fields", F.transform(positions, lambda at: clean(F.get("cells", at)))).selectExpr(
+    return headers.select(VERSION_ID, "header_row_idx", positions.alias("positions"))
+
+
+def field_cells(count: int, read: Callable[[Column], Column] = clean) -> Column:
+    """A data row's cells at its sheet's ``count`` field positions, each put through ``read``."""
+    return F.transform(F.coalesce("positions", F.array_repeat(F.lit(-1), count)), lambda at: read(F.get("cells", at)))
+
+
+def field_rows(distinct_rows: DataFrame, headers: DataFrame, fields: Sequence[str] = tuple(SHEET_HEADERS)) -> DataFrame:
+    """Data rows with one cleaned column per field; a field that the sheet lacks is ``''``."""
+    rows = data_rows(distinct_rows, field_positions(headers, fields))
+    return rows.withColumn("fields", field_cells(len(fields))).selectExpr(
         VERSION_ID,
         "row_idx",
         "header_row_idx",

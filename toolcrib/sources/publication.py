@@ -114,11 +114,10 @@ class Publication:
 class Draft:
     """The next state of a publication. Tables that are not written carry over."""
 
-    def __init__(self, publication: Publication):
-        self._spark = publication.spark
-        self._location = publication.location
+    def __init__(self, target: Publication):
+        self.target = target
+        self.tables = dict(target.manifest.tables)
         self._lock = threading.Lock()
-        self.tables = dict(publication.manifest.tables)
 
     def clear(self, table: str) -> None:
         """Start a table afresh, so that what is appended next replaces its earlier content."""
@@ -127,23 +126,23 @@ class Draft:
     def write(self, table: str, rows: DataFrame, file_format: str = "parquet", append: bool = False) -> DataFrame:
         """Replace or extend a table, and return the rows just written for further use."""
         folder = f"{table}/{unique_name('run')}"
-        path = f"{self._location}/{folder}"
+        path = f"{self.target.location}/{folder}"
         write_files(rows, path, file_format)
         with self._lock:
             earlier = self.tables[table].folders if append and table in self.tables else []
             self.tables[table] = StoredTable(file_format, [*earlier, folder], rows.schema.jsonValue())
-        return read_files(self._spark, [path], file_format, rows.schema)
+        return read_files(self.target.spark, [path], file_format, rows.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame], append: bool = False) -> dict[str, DataFrame]:
         """Write several Parquet tables side by side."""
         writes = [partial(self.write, table, rows, append=append) for table, rows in tables.items()]
-        return dict(zip(tables, run_together(self._spark, *writes)))
+        return dict(zip(tables, run_together(self.target.spark, *writes)))
 
     def reserve(self, name: str, file_format: str) -> str:
         """A fresh path for something that saves itself, such as a fitted model."""
         folder = f"{name}/{unique_name('run')}"
         self.tables[name] = StoredTable(file_format, [folder], {})
-        return f"{self._location}/{folder}"
+        return f"{self.target.location}/{folder}"
 
 
 def open_output(spark: SparkSession, location: Location | None, job: str) -> Publication:

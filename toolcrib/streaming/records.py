@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from toolcrib.functions.text import is_blank
 from toolcrib.model.schemas import VERSION_ID
-from toolcrib.plans.loading.guards import record_faults
-from toolcrib.plans.loading.rows import is_valid, stored_number
+from toolcrib.plans.loading.prepared import is_valid, record_faults, stored_number
 from toolcrib.sources.publication import Draft
 from toolcrib.streaming.upserts import KeyedTable
 
