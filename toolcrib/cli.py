@@ -80,18 +80,27 @@ def _parsing(annotation: type) -> dict:
     return {"type": annotation}
 
 
+def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    default = COMMAND_LINE_DEFAULTS.get(option.name, option.default)
+    command.add_argument(
+        f"--{option.name.replace('_', '-')}",
+        required=default is option.empty,
+        default=default,
+        help=None if default in (None, option.empty) else "default: %(default)s",
+        **_parsing(option.annotation),
+    )
+
+
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="toolcrib", description="Price books, their catalog, and requests against it.")
+    parser = argparse.ArgumentParser(prog="toolcrib", description="Price books, their catalog, and requests for parts.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("--source", action="append", required=True, help="where input tables are; may be repeated")
         for option in list(inspect.signature(job).parameters.values())[2:]:
-            default = COMMAND_LINE_DEFAULTS.get(option.name, option.default)
-            hint = None if default is None else "default: %(default)s"
-            command.add_argument(f"--{option.name.replace('_', '-')}", default=default, help=hint, **_parsing(option.annotation))
-        command.add_argument("--show", type=int, default=SHOWN_ROWS, help="result rows to print as JSON; default: %(default)s")
+            _add_option(command, option)
+        command.add_argument("--show", type=int, default=SHOWN_ROWS, help="how many result rows to print as JSON")
         command.add_argument("--save", help="where to publish the whole result, under the job's name")
         command.add_argument("--save-format", choices=FORMATS, default="parquet")
     return parser

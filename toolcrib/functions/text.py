@@ -5,8 +5,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Unicode white space and the four ASCII separators, as the inside of a character class.
-WHITE_SPACE = r"\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+# White space, as the inside of a character class: the control characters that count as such, and Unicode's space,
+# line and paragraph separators. Java tests this form several times faster than a list of ranges.
+WHITE_SPACE = r"\t\n\x0B\f\r\x1C\x1D\x1E\x1F\x85\p{Z}"
 
 # What spreadsheet exports write for an empty cell, in any case.
 EMPTY_WORDS = "(?i:nan|none)"
@@ -14,7 +15,7 @@ EMPTY_WORDS = "(?i:nan|none)"
 # The spellings of a set flag, lower-cased.
 TRUE_FLAGS = ("true", "1", "yes", "y")
 
-WORD_SEPARATORS = f'[{WHITE_SPACE},;:|()"]+'
+WORD_SEPARATORS = f'[,;:|()"{WHITE_SPACE}]+'
 
 # Printable ASCII words with single spaces between them, not starting like an empty word.
 _ALREADY_CLEAN = r"^(?![nN][aAoO][nN])[!-~]++(?: [!-~]++)*+\z"
@@ -97,14 +98,10 @@ def parse_row_number(text: Column | str) -> Column:
     return null_if_empty(digits).cast("bigint").try_cast("int")
 
 
-def skeleton(word: Column) -> Column:
-    """A lower-cased word's first letter and next three consonants, which it shares with most abbreviations of it.
+def skeletons(text: Column | str) -> Column:
+    """The distinct words of a text, each cut down to its first letter and next three consonants.
 
-    ``washer`` and ``wshr`` both give ``wshr``. Words with digits or signs stay as they are.
+    That is what a word shares with most abbreviations of it: ``washer`` and ``wshr`` both give ``wshr``.
     """
-    return F.when(word.rlike(r"^[a-z][a-z-]*\z"), cut(F.regexp_replace(word, "(?<=.)[aeiou-]", ""), 4)).otherwise(word)
-
-
-def skeletons(text: Column | str) -> Column:
-    """The distinct skeletons of the words of a text."""
-    return F.array_distinct(F.transform(F.array_distinct(words(text)), skeleton))
+    consonant = "(?:[aeiou-]*+([a-z]))?+"
+    return F.array_distinct(words(F.regexp_replace(F.lower(text), f"([a-z]){consonant * 3}[a-z-]*+", "$1$2$3$4")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from toolcrib.operators import small_graphs
 from toolcrib.operators.joins import skew_join
 from toolcrib.operators.reshape import union_all
-from toolcrib.sources.scratch import materialize
+from toolcrib.sources.scratch import Passes, materialize
 
 cloudpickle.register_pickle_by_value(small_graphs)
 
@@ -27,14 +27,14 @@ def shortest_paths(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     A shortest path longer than n steps starts with a shortest path of exactly n. Extending only those by the
     known paths doubles the covered depth in each pass and derives few pairs twice.
     """
-    pair = [*graph, "src", "dst"]
-    paths = materialize(edges.select(pair).where("src <> dst").distinct().withColumn("depth", F.lit(1)), "paths")
+    pair, passes = [*graph, "src", "dst"], Passes("paths")
+    paths = passes.save(edges.select(pair).where("src <> dst").distinct().withColumn("depth", F.lit(1)))
     covered = 1
     while not (longest := paths.where(F.col("depth") == covered)).isEmpty():
         heads = longest.selectExpr(*graph, "src", "dst AS via")
         tails = paths.selectExpr(*graph, "src AS via", "dst", f"depth + {covered} AS depth")
         extended = skew_join(heads, tails, [*graph, "via"]).where("src <> dst").select(*pair, "depth")
-        paths = materialize(paths.union(extended).groupBy(pair).agg(F.min("depth").alias("depth")), "paths")
+        paths = passes.save(paths.union(extended).groupBy(pair).agg(F.min("depth").alias("depth")))
         covered *= 2
     return paths
 
@@ -58,11 +58,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return degrees.where("lowest < node AND degree > 1").isEmpty()
 
     links = edges.where("src <> dst").selectExpr("greatest(src, dst) AS node", "least(src, dst) AS other")
-    links = materialize(links.distinct(), "links")
+    passes = Passes("links")
+    links = passes.save(links.distinct())
     while not is_star_forest(links):
         large = with_lowest_neighbour(both_ways(links)).where("other > node").selectExpr("other node", "lowest other")
         small = with_lowest_neighbour(large).selectExpr("IF(other = lowest, node, other) AS node", "lowest AS other")
-        links = materialize(small.distinct(), "links")
+        links = passes.save(small.distinct())
     return links.selectExpr("explode(array(node, other)) AS node", "other AS component").distinct()
 
 
@@ -72,6 +73,7 @@ def _first_ancestors(edges: DataFrame, graph: Sequence[str], seed: int) -> DataF
     A node listens to its predecessors and to its current label, a shortcut that speeds up long chains.
     """
     labels = edges.selectExpr(*graph, "explode(array(src, dst)) AS node").distinct().withColumn("label", F.col("node"))
+    passes = Passes("labels")
     while True:
         listeners = edges.select(*graph, "src", "dst").union(labels.select(*graph, "label", "node"))
         heard = skew_join(listeners, labels.withColumnRenamed("node", "src"), [*graph, "src"])
@@ -79,7 +81,7 @@ def _first_ancestors(edges: DataFrame, graph: Sequence[str], seed: int) -> DataF
         chosen = offers.groupBy(*graph, "node").agg(
             F.expr(f"min_by(label, struct(xxhash64(label, {seed}), label)) AS label"), F.expr("max(held) AS held")
         )
-        chosen = materialize(chosen, "labels")
+        chosen = passes.save(chosen)
         labels = chosen.drop("held")
         if chosen.where("label <> held").isEmpty():
             return labels

@@ -64,6 +64,11 @@ def derive_relationships(spark: SparkSession, source: Source, output: Location |
     return open_output(spark, output, "derive_relationships").publish("derived_relationships", links)
 
 
+def unresolved_assembly_numbers(spark: SparkSession, source: Source) -> DataFrame:
+    """List the assembly numbers that items name but the catalog has no part for, and how many items each affects."""
+    return relationships.unresolved_assemblies(_catalog(spark, source))
+
+
 def publish_relationships(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
     """Admit the hand-kept links that meet every rule, and say what became of each id.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toolcrib.functions.numbers import normalize_assembly_query
+from toolcrib.functions.numbers import is_placeholder, normalize_assembly_query, normalize_number
 from toolcrib.model import rules
 from toolcrib.model.fields import CONTAINS_COMPONENT, RELATIONSHIP_TYPES
 from toolcrib.model.schemas import ITEM_ID, SEED_TABLES, VERSION_ID
@@ -16,20 +16,41 @@ TABLE = "part_relationships"
 PUBLISHED = "published"
 
 
+def _components(catalog: Catalog) -> DataFrame:
+    """The valid items that name an assembly, with its number normalized as ``assembly``."""
+    naming = catalog.items.where("is_valid_candidate AND complete_assembly_number IS NOT NULL")
+    return naming.withColumn("assembly", normalize_assembly_query("complete_assembly_number"))
+
+
+def _assemblies(catalog: Catalog) -> DataFrame:
+    """The real parts, under the number by which an item would name them as its ``assembly``."""
+    real = catalog.parts.where("NOT is_placeholder AND part_number_normalized <> ''")
+    return real.groupBy(F.expr("part_number_normalized AS assembly")).agg(F.expr("min(part_id) AS parent_part_id"))
+
+
+def unresolved_assemblies(catalog: Catalog) -> DataFrame:
+    """The assembly numbers on valid items that are no part of the catalog, so that no link can be derived."""
+    named = _components(catalog).where(~is_placeholder(normalize_number("complete_assembly_number")))
+    return (
+        named.groupBy("assembly")
+        .agg(
+            F.min_by("complete_assembly_number", ITEM_ID).alias("first_spelling"),
+            F.min(ITEM_ID).alias("first_item_id"),
+            F.count("*").alias("item_count"),
+            F.count_distinct(VERSION_ID).alias("version_count"),
+        )
+        .join(_assemblies(catalog), "assembly", "left_anti")
+        .withColumnRenamed("assembly", "assembly_number_normalized")
+    )
+
+
 def derived_links(catalog: Catalog) -> DataFrame:
     """One unverified link per valid item whose assembly number is another real part of the catalog."""
     items = catalog.items.where("is_valid_candidate")
-    assemblies = (
-        catalog.parts.where("NOT is_placeholder AND part_number_normalized <> ''")
-        .groupBy(F.col("part_number_normalized").alias("assembly"))
-        .agg(F.min("part_id").alias("parent_part_id"))
-    )
     contexts = items.groupBy(VERSION_ID, F.col("part_id").alias("parent_part_id")).agg(
         F.min(ITEM_ID).alias("parent_pricebook_item_id")
     )
-    components = items.where("complete_assembly_number IS NOT NULL")
-    components = components.withColumn("assembly", normalize_assembly_query("complete_assembly_number"))
-    links = skew_join(components, assemblies, "assembly").where("parent_part_id <> part_id")
+    links = skew_join(_components(catalog), _assemblies(catalog), "assembly").where("parent_part_id <> part_id")
     return skew_join(links, contexts, [VERSION_ID, "parent_part_id"], "left").selectExpr(
         f"{ITEM_ID} AS child_pricebook_item_id",
         VERSION_ID,

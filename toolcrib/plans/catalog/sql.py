@@ -74,6 +74,15 @@ SELECT pricebook_item_id AS child_pricebook_item_id, pricebook_version_id, p.par
 FROM pricebook_items i JOIN catalog_parts p ON part_number_normalized = nullif({assembly_query("complete_assembly_number")}, '')
 WHERE is_valid_candidate AND NOT is_placeholder AND p.part_id <> i.part_id"""
 
+UNRESOLVED_ASSEMBLY_NUMBERS = f"""
+SELECT {assembly_query("complete_assembly_number")} AS assembly_number_normalized,
+       arg_min(complete_assembly_number, pricebook_item_id) AS first_spelling, min(pricebook_item_id) AS first_item_id,
+       count(*) AS item_count, count(DISTINCT pricebook_version_id) AS version_count
+FROM pricebook_items
+WHERE is_valid_candidate AND {number("complete_assembly_number")} NOT IN {PLACEHOLDERS}
+  AND assembly_number_normalized NOT IN (SELECT part_number_normalized FROM catalog_parts WHERE NOT is_placeholder)
+GROUP BY ALL"""
+
 _DANGLES = " OR ".join(
     f"{key.column} IS NOT NULL AND {key.column} NOT IN (SELECT {key.target_column} FROM {key.target})"
     for key in FOREIGN_KEYS

@@ -22,10 +22,11 @@ def _as_points(rows: DataFrame) -> DataFrame:
     return rows.withColumn("point", array_to_vector("features"))
 
 
-def fit(rows: DataFrame, clusters: int, passes: int = 20) -> KMeansModel:
+def fit(rows: DataFrame, clusters: int, passes: int = 15, start: str = "k-means||") -> KMeansModel:
     """At most ``clusters`` centres for the ``features`` of some rows, of which there must be at least one."""
-    kmeans = KMeans(featuresCol="point", predictionCol="cluster_id", k=max(clusters, 2), maxIter=passes, tol=1e-3, seed=SEED)
-    return kmeans.fit(_as_points(rows))
+    # The block solver fails when there are fewer distinct points than clusters.
+    kmeans = KMeans(k=max(clusters, 2), initMode=start, maxIter=passes, tol=1e-3, seed=SEED, solver="row")
+    return kmeans.setFeaturesCol("point").setPredictionCol("cluster_id").fit(_as_points(rows))
 
 
 def assign(rows: DataFrame, clusters: int) -> DataFrame:

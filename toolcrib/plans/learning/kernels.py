@@ -6,24 +6,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from toolcrib.operators.kernels import QUERY_CHUNK, list_column, top_per_row, unit_rows
+from toolcrib.operators.kernels import QUERY_CHUNK, list_column, top_per_row, unit_rows, word_cells
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def _term_cells(term_lists: pa.Array, terms: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the vocabulary position of every known term."""
-    codes = np.asarray(pc.index_in(pc.list_flatten(term_lists), pa.array(terms, pa.string())).fill_null(-1))
-    return np.asarray(pc.list_parent_indices(term_lists))[codes >= 0], codes[codes >= 0]
-
-
 def term_products(terms: list[str], weights: np.ndarray):
     """Sums, over a partition's texts as weighted unit rows, the product of each pair of terms."""
 
     def partial_sums(batches: Batches) -> Batches:
         products = np.zeros((len(terms), len(terms)))
         for batch in batches:
-            rows, codes = _term_cells(batch["terms"], terms)
+            rows, codes = word_cells(batch["terms"], pa.array(terms, pa.string()))
             norms = np.sqrt(np.bincount(rows, weights[codes] ** 2, minlength=batch.num_rows))
             texts = np.zeros((batch.num_rows, len(terms)), dtype=np.float32)
             texts[rows, codes] = weights[codes] / norms[rows]
@@ -39,7 +33,7 @@ def text_embedder(terms: list[str], term_vectors: np.ndarray):
 
     def embed(batches: Batches) -> Batches:
         for batch in batches:
-            rows, codes = _term_cells(batch["terms"], terms)
+            rows, codes = word_cells(batch["terms"], pa.array(terms, pa.string()))
             vectors = np.zeros((batch.num_rows, term_vectors.shape[1]), dtype=np.float32)
             filled, starts = np.unique(rows, return_index=True)
             if len(filled):
@@ -61,7 +55,7 @@ def cell_finder(centres: np.ndarray, cells_per_row: int):
         for batch in batches:
             for start in range(0, batch.num_rows, QUERY_CHUNK):
                 chunk = batch.slice(start, QUERY_CHUNK)
-                rows, cells = top_per_row(closeness(unit_rows(chunk["features"]), centres), cells_per_row)
+                rows, cells, _ = top_per_row(closeness(unit_rows(chunk["features"]), centres), cells_per_row)
                 yield chunk.take(rows).append_column("cell", pa.array(cells, pa.int32()))
 
     return find

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toolcrib.functions.numbers import normalize_assembly_query, normalize_number, normalize_numbers
-from toolcrib.functions.text import null_if_empty, skeletons
+from toolcrib.functions.text import null_if_empty, skeletons, words
 from toolcrib.functions.vectors import EMBEDDING_LENGTH, cosine, is_usable
 from toolcrib.model.schemas import ITEM_ID
 from toolcrib.operators.joins import skew_join
@@ -57,18 +57,20 @@ def options(distinct_lines: DataFrame, catalog: Catalog) -> DataFrame:
         "golden_set",
         F.when(is_usable("embedding"), F.col("embedding")).alias("embedding"),
         skeletons("line_text").alias("asked_as"),
+        words("line_text").alias("quoted"),
         null_if_empty(normalize_number("part_query")).alias("typed"),
         null_if_empty(normalize_assembly_query("assembly_query")).alias("typed_assembly"),
         normalize_number("expected_part_number").alias("expected"),
         F.array_distinct(normalize_numbers("retrieved_numbers")).alias("numbers"),
     ).select("*", F.posexplode_outer("numbers").alias("logged_position", "number"))
+    retrieved = retrieved.withColumn("quoted", F.expr("array_contains(quoted, lower(number))"))
     offered = catalog.candidates.selectExpr("part_id", "part_number_normalized AS number").where("number <> ''").distinct()
     rows = skew_join(skew_join(retrieved, offered, "number"), _part_profiles(catalog), ["part_id", "product_family"], "left")
     values = {
         "logged_order": F.expr("1 / (logged_position + 1)"),
         "typed_number": F.expr("typed = number"),
         "mistyped_number": is_one_edit("number", "typed"),
-        "quoted_number": F.expr("array_contains(asked_as, lower(number))"),
+        "quoted_number": F.col("quoted"),
         "typed_cross_reference": F.expr("typed = cross_reference"),
         "typed_assembly": F.expr("typed_assembly = assembly"),
         "in_family": F.expr("described_as IS NOT NULL"),

@@ -49,7 +49,7 @@ class VectorIndex(NamedTuple):
         centres = np.zeros((0, 0))
         if count:
             training = vectors.sample(min(TRAINING_POINTS_PER_CELL * cells / count, 1.0), clusters.SEED)
-            model = clusters.fit(clusters.with_unit_vector(training, "features"), cells, TRAINING_PASSES)
+            model = clusters.fit(clusters.with_unit_vector(training, "features"), cells, TRAINING_PASSES, "random")
             centres = np.array(model.clusterCenters())
         table = local_table(target.spark, enumerate(centres.tolist()), "cell int, centre array<double>").coalesce(1)
         with target.draft() as draft:

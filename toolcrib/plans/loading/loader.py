@@ -17,10 +17,10 @@ from toolcrib.plans.loading import rows, runs
 from toolcrib.plans.loading.guards import Intake
 from toolcrib.session import run_together
 from toolcrib.sources.catalog import Catalog
-from toolcrib.sources.checksums import file_hashes
 from toolcrib.sources.constants import seed_tables
 from toolcrib.sources.publication import Draft, Location, Publication
 from toolcrib.sources.scratch import materialize
+from toolcrib.sources.workbooks import file_hashes
 
 NUMBERED_TABLES = tuple(table for table in LOADED_TABLES if table != "pricebook_versions")
 

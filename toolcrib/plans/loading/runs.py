@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toolcrib.model.schemas import RUN_LOG_ENTRY, VERSION_ID, columns_of
+from toolcrib.operators.joins import skew_join
 from toolcrib.operators.numbering import dense_ids, running_totals
 from toolcrib.operators.reshape import conform
 from toolcrib.sources.catalog import Catalog
@@ -27,11 +28,8 @@ _ENTRY_FIELDS = (
 
 def new_runs(counts: DataFrame, versions: DataFrame, hashes: DataFrame, after: int) -> DataFrame:
     """One successful run per counted version, still without times, with its workbook's checksum if the file is there."""
-    workbooks = versions.select(VERSION_ID, "source_workbook_name").join(
-        hashes.selectExpr("file_name AS source_workbook_name", "sha256 AS source_file_hash"),
-        "source_workbook_name",
-        "left",
-    )
+    workbooks = versions.select(VERSION_ID, "source_workbook_name")
+    workbooks = skew_join(workbooks, hashes, "source_workbook_name", "left")
     row_count = F.expr("valid_candidate_count + invalid_candidate_count")
     runs = dense_ids(counts, VERSION_ID, "ingestion_run_id", after).join(workbooks, VERSION_ID)
     details = {

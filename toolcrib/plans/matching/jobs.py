@@ -44,7 +44,7 @@ def validate_candidates(spark: SparkSession, source: Source) -> DataFrame:
     ranking, meanings, facts = run_together(
         spark,
         lambda: retrieve(lines, catalog).ranking(),
-        lambda: materialize(entry_meanings(lines, catalog.read("domain_synonyms")), "meanings"),
+        lambda: entry_meanings(lines, catalog.read("domain_synonyms")),
         lambda: materialize(validation.item_facts(catalog), "item-facts"),
     )
     return validation.verdicts(ranking, lines, meanings, facts)

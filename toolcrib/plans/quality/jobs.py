@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from toolcrib.plans.quality import reports
+from toolcrib.plans.quality import hand_edits, reports
 from toolcrib.sources.publication import Location, open_output
 from toolcrib.sources.records import HandedRecords, read_records
 from toolcrib.sources.tables import Source, Tables
@@ -41,6 +41,11 @@ def invalid_row_samples(spark: SparkSession, source: Source, *, records: Locatio
     return reports.invalid_samples(_read(spark, source, records).rows)
 
 
+def stale_record_values(spark: SparkSession, source: Source, *, records: Location | None = None) -> DataFrame:
+    """Find edited records whose normalized number, flag, reason or search text no longer fits their fields."""
+    return hand_edits.stale_values(_read(spark, source, records).complete())
+
+
 def item_records_csv_roundtrip(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
     """Hand the record table over as CSV files, and return what the receiving side reads from them.
 

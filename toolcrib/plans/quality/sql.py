@@ -1,7 +1,9 @@
 """What the quality jobs return, in DuckDB SQL."""
 
-from toolcrib.functions.sql import collapse
+from toolcrib.functions.sql import PLACEHOLDERS, collapse, number
 from toolcrib.model.fields import RECORD_COLUMNS
+from toolcrib.plans.loading.sql import checked_records
+from toolcrib.plans.workbooks.sql import SEARCH_TEXT
 
 
 def _texts(*columns: str) -> str:
@@ -50,4 +52,20 @@ SELECT record_id, pricebook_version_id,
 FROM item_records WHERE is_valid_candidate = 'false'
 QUALIFY sample_rank <= 25"""
 
+STALE_RECORD_VALUES = f"""
+WITH derived AS (
+    SELECT *, {number("part_number")} AS normalized,
+           CASE WHEN normalized = '' THEN 'blank_part_number'
+                WHEN normalized IN {PLACEHOLDERS} THEN 'placeholder_part_number'
+                WHEN description = '' THEN 'blank_description' ELSE '' END AS reason
+    FROM {checked_records()}
+)
+SELECT record_id, pricebook_version_id, pair[1] AS column_name, pair[2] AS stated_value, pair[3] AS derived_value
+FROM (SELECT record_id, pricebook_version_id, unnest([
+          ['part_number_normalized', part_number_normalized, normalized],
+          ['is_valid_candidate', is_valid::VARCHAR, (reason = '')::VARCHAR],
+          ['invalid_reason', invalid_reason, reason],
+          ['search_text', search_text, {SEARCH_TEXT}]]) AS pair FROM derived)
+WHERE pair[2] <> pair[3]"""
+
 ITEM_RECORDS_CSV_ROUNDTRIP = f"SELECT record_id, pricebook_version_id, {_texts(*RECORD_COLUMNS)} FROM item_records"

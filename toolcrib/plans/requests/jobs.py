@@ -30,7 +30,7 @@ def extract_request_meaning(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = Tables(spark, source)
     meanings = meaning.entry_meanings(tables.read_distinct("request_lines"), tables.read("domain_synonyms"))
-    return meaning.with_size_rows(materialize(meanings, "meanings"))
+    return meaning.with_size_rows(meanings)
 
 
 def mine_synonyms(

@@ -34,6 +34,10 @@ DIMENSION_WORDS = {
     "LONG": "total_length",
 }
 
+# How often a word must be seen, and how seldom beside a component, to count as a component.
+MIN_MENTIONS = 3
+MAX_SHARE_BESIDE_COMPONENT = 0.2
+
 # A size in the text and a value in the search form are the same if they differ by less than this many inches.
 SAME_SIZE = 0.005
 
@@ -105,6 +109,20 @@ def _product_intent(resolved: DataFrame, phrases: DataFrame) -> DataFrame:
     )
 
 
+def _with_inferred_components(meanings: DataFrame) -> DataFrame:
+    """An entry names one component, so a supposed quality that hardly ever stands beside one is a component itself."""
+    mentions = meanings.select(*ENTRY, "component", F.posexplode("qualities").alias("at", "phrase"))
+    stands_alone = f"count(*) >= {MIN_MENTIONS} AND count(component) < {MAX_SHARE_BESIDE_COMPONENT} * count(*)"
+    loners = mentions.groupBy("phrase").agg(F.expr(stands_alone).alias("stands_alone")).where("stands_alone")
+    inferred = skew_join(mentions.where("component IS NULL"), loners, "phrase")
+    inferred = inferred.groupBy(ENTRY).agg(F.expr("min_by(phrase, at) AS inferred"))
+    corrected = {
+        "component": F.coalesce("component", "inferred"),
+        "qualities": F.expr("array_except(qualities, array(inferred))"),
+    }
+    return meanings.join(inferred, ENTRY, "left").withColumns(corrected).drop("inferred")
+
+
 def _sizes() -> Column:
     """An entry's sizes, each with the attribute that its own words, or the line's search form, give it."""
     named = F.create_map(*[F.lit(text) for pair in DIMENSION_WORDS.items() for text in pair])
@@ -136,7 +154,7 @@ def entry_meanings(distinct_lines: DataFrame, synonyms: DataFrame) -> DataFrame:
         lambda: materialize(lexicon(synonyms), "lexicon"),
     )
     intent = _product_intent(_resolved_words(entry_rows, synonyms, phrases), phrases)
-    return entry_rows.join(intent, ENTRY, "left").selectExpr(
+    meanings = entry_rows.join(intent, ENTRY, "left").selectExpr(
         *ENTRY,
         "entry_text",
         "component",
@@ -147,6 +165,7 @@ def entry_meanings(distinct_lines: DataFrame, synonyms: DataFrame) -> DataFrame:
         "assembly_ref",
         "sizes",
     )
+    return _with_inferred_components(materialize(meanings, "meanings"))
 
 
 def with_size_rows(meanings: DataFrame) -> DataFrame:

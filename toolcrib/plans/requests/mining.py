@@ -81,7 +81,8 @@ def synonym_proposals(
 def alias_proposals(confirmed: DataFrame, catalog: Catalog, aliases: DataFrame, min_confidence: float) -> DataFrame:
     """What customers typed for a part that is no catalog number, no slip of its number, and no alias of it yet."""
     typed = confirmed.withColumns({"term": text_key("part_query"), "typed": normalize_number("part_query")})
-    typed = typed.where(~is_placeholder("typed") & ~is_one_edit("part_number_normalized", "typed"))
+    is_name = F.col("typed").rlike(r"[\p{L}\p{N}]") & ~is_placeholder("typed")
+    typed = typed.where(is_name & ~is_one_edit("part_number_normalized", "typed"))
     typed = skew_join(typed, catalog.parts.selectExpr("part_number_normalized AS typed"), "typed", "left_anti")
     pairs = _support(typed.withColumnRenamed("part_number", "canonical_term"), "canonical_term", "part_id")
     item_parts = catalog.items.selectExpr("pricebook_item_id", "part_id AS item_part_id")

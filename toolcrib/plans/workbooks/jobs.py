@@ -1,4 +1,4 @@
-"""Entry points that read landed workbooks, as the table ``sheet_rows``."""
+"""Entry points that land workbooks as the table ``sheet_rows``, and those that read it."""
 
 from collections.abc import Sequence
 
@@ -12,20 +12,36 @@ from toolcrib.session import run_together
 from toolcrib.sources.publication import Location, open_output
 from toolcrib.sources.scratch import materialize
 from toolcrib.sources.tables import Source, Tables
+from toolcrib.sources.workbooks import read_workbooks
 
 ROW = [VERSION_ID, "row_idx"]
 
 
+def _data_headers(tables: Tables) -> DataFrame:
+    """Copies of a row cannot sway the choice of header, so they need not be removed for it."""
+    return sheets.found_headers(sheets.data_sheets(tables.read("sheet_rows")))
+
+
 def read_field_rows(tables: Tables, fields: Sequence[str] = tuple(SHEET_HEADERS)) -> DataFrame:
-    """The data rows of all Data sheets as cleaned fields. Copies of a row cannot sway the choice of header."""
-    headers = sheets.found_headers(sheets.data_sheets(tables.read("sheet_rows")))
-    return sheets.field_rows(tables.read_distinct("sheet_rows"), headers, fields)
+    """The data rows of all Data sheets as cleaned fields."""
+    return sheets.field_rows(tables.read_distinct("sheet_rows"), _data_headers(tables), fields)
 
 
 def _data_layouts(tables: Tables) -> DataFrame:
     return sheets.sheet_layouts(sheets.data_sheets(tables.read("sheet_rows")))
 
 
+def land_workbooks(
+    spark: SparkSession, source: Source, output: Location | None = None, *, workbooks: Location
+) -> DataFrame:
+    """Decode the Excel files in the folder ``workbooks`` into ``sheet_rows``, the input of all other workbook jobs.
+
+    A file belongs to the newest version in ``pricebook_versions`` that names it; one that none names is an error.
+    """
+    rows = read_workbooks(spark, workbooks, Tables(spark, source).read("pricebook_versions"))
+    return open_output(spark, output, "land_workbooks").publish("sheet_rows", rows)
+
+
 def profile_workbooks(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
     """Profile every sheet of every workbook: extent, visibility and the likely header of the Data sheet.
 
@@ -98,8 +114,13 @@ def build_search_text(spark: SparkSession, source: Source) -> DataFrame:
 def column_fill_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Show how well each important column of each Data sheet is filled."""
     tables = Tables(spark, source)
-    headers = sheets.found_headers(sheets.data_sheets(tables.read("sheet_rows")))
-    return previews.fill_counts(tables.read_distinct("sheet_rows"), headers)
+    return previews.fill_counts(tables.read_distinct("sheet_rows"), _data_headers(tables))
+
+
+def misnamed_sheet_columns(spark: SparkSession, source: Source) -> DataFrame:
+    """Find columns whose values are lost because the header is slightly off, such as ``PART#`` for ``Part #``."""
+    tables = Tables(spark, source)
+    return previews.misnamed_columns(tables.read_distinct("sheet_rows"), materialize(_data_headers(tables), "headers"))
 
 
 def item_build_report(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:

@@ -6,8 +6,16 @@ from pyspark.sql import functions as F
 from toolcrib.functions.text import is_blank, strings
 from toolcrib.model.fields import DATA_SHEET, FURTHER_IMPORTANT_FIELDS, REQUIRED_FIELDS, SHEET_HEADERS
 from toolcrib.model.schemas import VERSION_ID
+from toolcrib.operators.joins import skew_join
 from toolcrib.operators.ranking import ordered_list, top_k
-from toolcrib.plans.workbooks.sheets import column_names, data_rows, field_cells, field_positions, header_names
+from toolcrib.plans.workbooks.sheets import (
+    column_names,
+    data_rows,
+    data_sheets,
+    field_cells,
+    field_positions,
+    header_names,
+)
 
 IMPORTANT_FIELDS = (*REQUIRED_FIELDS, *FURTHER_IMPORTANT_FIELDS)
 
@@ -45,6 +53,31 @@ def fill_counts(distinct_rows: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def misnamed_columns(distinct_rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """The columns that extraction ignores although only case, spacing or punctuation keeps them from being a field."""
+
+    def letters(name: Column) -> Column:
+        return F.regexp_replace(F.lower(name), "[^a-z]+", "")
+
+    expected = header_names(SHEET_HEADERS)
+    look_alikes = (
+        headers.select(VERSION_ID, "header_row_idx", "header", F.posexplode("header").alias("at", "column_name"))
+        .withColumn("expected_name", F.map_from_arrays(F.transform(expected, letters), expected)[letters(F.col("column_name"))])
+        .where("NOT array_contains(header, expected_name)")
+    )
+    suspects = look_alikes.groupBy(VERSION_ID, "header_row_idx").agg(F.collect_list("at").alias("positions"))
+    lost = (
+        skew_join(data_sheets(distinct_rows), suspects, VERSION_ID)
+        .where("row_idx > header_row_idx")
+        .withColumn("at", F.explode("positions"))
+        .groupBy(VERSION_ID, "at")
+        .agg(F.count_if(~is_blank(F.expr("get(cells, at)"))).alias("lost"))
+    )
+    return look_alikes.join(lost, [VERSION_ID, "at"], "left").selectExpr(
+        VERSION_ID, "at + 1 AS col_idx", "column_name", "expected_name", "coalesce(lost, 0) AS lost_value_count"
+    )
+
+
 def _first_rows(distinct_rows: DataFrame, layouts: DataFrame, limit: int) -> DataFrame:
     rows = data_rows(distinct_rows, field_positions(layouts, PREVIEW_FIELDS))
     rows = top_k(rows, [VERSION_ID], ["row_idx"], limit, "data_row")

@@ -112,6 +112,16 @@ FROM (SELECT pricebook_version_id, unnest(list_intersect(header, {_REQUIRED} ||
 LEFT JOIN data_rows USING (pricebook_version_id)
 GROUP BY ALL"""
 
+MISNAMED_SHEET_COLUMNS = f"""{_SHEETS}
+SELECT pricebook_version_id, col_idx::INT AS col_idx, base AS column_name, expected_name,
+       count(*) FILTER (cells[col_idx] <> '') AS lost_value_count
+FROM base_names JOIN (SELECT * FROM headers WHERE sheet_name = 'Data') h USING (pricebook_version_id)
+JOIN (SELECT unnest([{listing(SHEET_HEADERS.values())}]) AS expected_name)
+    ON regexp_replace(lower(base), '[^a-z]', '', 'g') = regexp_replace(lower(expected_name), '[^a-z]', '', 'g')
+LEFT JOIN data_rows USING (pricebook_version_id)
+WHERE expected_name NOT IN h.header
+GROUP BY ALL"""
+
 PREVIEW_DATA_SHEETS = f"""{_SHEETS}, sheets AS (
     SELECT pricebook_version_id, header_row_idx + 1 AS header_row_number,
            (SELECT count(*) FROM fields f WHERE f.pricebook_version_id = h.pricebook_version_id) AS row_count,

@@ -60,3 +60,8 @@ class Files:
         if system.exists(path) or not system.mkdirs(path):
             raise FileExistsError(location)
         system.deleteOnExit(path)
+
+    def remove_folder(self, location: str) -> None:
+        """Remove a scratch folder that this run has made. No path from outside is ever passed here."""
+        system, path = self._resolve(location)
+        system.delete(path, True)

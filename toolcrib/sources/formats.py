@@ -40,7 +40,10 @@ def write_files(rows: DataFrame, path: str, file_format: str = "parquet") -> Non
 def read_files(
     spark: SparkSession, paths: Sequence[str], file_format: str, schema: StructType | str | None = None
 ) -> DataFrame:
-    """Read files with ``schema``, or else with the columns they state. CSV headers must agree with it."""
+    """Read files with ``schema``, or else with the columns they state. CSV headers must agree with it.
+
+    In a CSV file from elsewhere whose lines end in CR LF, a CR LF inside a value is read as a line feed.
+    """
     reader = spark.read.options(**_READ_OPTIONS[file_format], enforceSchema=False).format(file_format)
     return (reader if schema is None else reader.schema(schema)).load(list(paths))
 

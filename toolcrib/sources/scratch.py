@@ -48,9 +48,26 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         return f"{_scratch_folders[shared]}/{unique_name(label)}"
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a scratch table without lineage."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+class Passes:
+    """The state of a loop as scratch tables. Saving a pass frees the one that this loop saved before it."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._latest: str | None = None
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        superseded, self._latest = self._latest, scratch_path(rows.sparkSession, self._label)
+        saved = _written(rows, self._latest)
+        if superseded:
+            Files(rows.sparkSession).remove_folder(superseded)
+        return saved

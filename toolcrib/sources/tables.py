@@ -14,7 +14,8 @@ from toolcrib.sources.publication import Location, Publication
 
 Source = Location | Sequence[Location]
 
-ROW_GROUP_BYTES = 128 * 1024 * 1024
+# With less input than this per core, Spark's own file splits leave most cores idle.
+SMALL_INPUT_BYTES = 2 * 1024 * 1024
 
 # What identifies a row in the tables whose rows may be delivered more than once.
 DELIVERY_KEYS = {"sheet_rows": [VERSION_ID, "sheet_name", "row_idx"], "request_lines": ["line_id"]}
@@ -59,15 +60,11 @@ class Tables:
         return read_files(self.spark, *self.locate(table))
 
     def read_spread(self, table: str) -> DataFrame:
-        """A table that is about to get heavy per-row work.
-
-        A row group is read by one task, so a table with fewer of them than there are cores is dealt
-        out by key first. Larger tables are read in place.
-        """
+        """A table that is about to get heavy per-row work. One too small to occupy the cores is dealt out by key."""
         found = self.locate(table)
         rows = read_files(self.spark, *found, schema_of(table))
         cores = self.spark.sparkContext.defaultParallelism
-        if len(rows.inputFiles()) < cores and sum(map(self._files.size, found.paths)) < cores * ROW_GROUP_BYTES:
+        if len(rows.inputFiles()) < cores and sum(map(self._files.size, found.paths)) < cores * SMALL_INPUT_BYTES:
             return rows.repartition(cores, *DELIVERY_KEYS.get(table, [key_of(table)]))
         return rows
 
