@@ -13,7 +13,9 @@ BLANKS = [None, "", " ", "\N{NO-BREAK SPACE}\t", " NaN ", "none", "\x1f"]
 NUMBERS = ["4711", "4712", "7411", "47110", "471", "007", "K-700", "CA55", "55", "AB\N{WRENCH}1", "N/A", "9" * 100]
 SPELLINGS = [*NUMBERS, " 47 11", "k-700\n", "n / a", "n one", "--", "9" * 100 + "1", "9" * 100 + "2", "ab\N{WRENCH}1"]
 TYPED = [*SPELLINGS, "4713", "4171", "470", "4710", "AB1\N{WRENCH}", "9" * 99, "old name", "LX-1", "lx -1", "%", "47_1"]
-ASSEMBLIES = ["4711", "CA# 4711", "ca-55", "55", "4711/B.1", "4711_2", "CACA55", "CA", "cable", "#", "X" * 13 + "4711" * 5]
+ASSEMBLIES = [
+    "4711", "CA# 4711", "ca-55", "55", "4711/B.1", "4711_2", "CACA55", "CA", "cable", "#", "X" * 13 + "4711" * 5
+]
 ASKED_ASSEMBLIES = [*ASSEMBLIES, "Complete  Assembly Number 47-11", "assembly number", "711", "X" * 13 + "47", "X" * 14]
 TEXTS = [
     "Top Sub",
@@ -28,7 +30,9 @@ TEXTS = [
     "x" * 49 + " tail",
     "\N{WRENCH}" * 254 + " " + "long " * 200,
 ]
-SIZES = ["4 3/8", "4-3/8 IN", '4.375"', "111.1 mm", "4.4375", "4.43755", "4.3125", "3/0", "4\N{VULGAR FRACTION ONE HALF}"]
+SIZES = [
+    "4 3/8", "4-3/8 IN", '4.375"', "111.1 mm", "4.4375", "4.43755", "4.3125", "3/0", "4\N{VULGAR FRACTION ONE HALF}"
+]
 SIZES += ["-", "0", "1/32", "999999999.999999999", "999999999 999999999/999999999mm", "1234567890", "2 - 3", "1/007"]
 REQUESTS = [
     'QTY: 2 wshr, stl 4 3/8" for cutter; P/N k-700\r\n(ca #4711)',
@@ -42,15 +46,27 @@ FAMILIES = ["Tools", "tools", "Spares"]
 
 
 def _sheets(rng: random.Random) -> list[dict]:
-    rows = make.sheet(1, [None, []]) + make.sheet(2, [["Notes"]], "data") + make.sheet(3, [["A", "A", "A__1", "", "nan"]])
+    rows = make.sheet(1, [None, []]) + make.sheet(2, [["Notes"]], "data") + make.sheet(
+        3, [["A", "A", "A__1", "", "nan"]]
+    )
     rows += [{**row, "row_idx": row["row_idx"] + 25} for row in make.sheet(4, [["Part #"], ["4711"]])]
     for workbook in (5, 6, 7, 8, 99):
         header = rng.sample(list(SHEET_HEADERS.values()), 17 if workbook > 6 else 19) + ["Part #", "title", None]
         pools = {"Part #": SPELLINGS if workbook < 8 else SPELLINGS + BLANKS, "Complete Assembly Number": ASSEMBLIES}
         body = [[rng.choice(pools.get(name, TEXTS + SIZES + BLANKS)) for name in header] for _ in range(25)]
-        grid = [["Price list"], BLANKS, [f" {name}" if name else name for name in header], *body[:9], header, BLANKS, *body[9:]]
+        grid = [
+            ["Price list"],
+            BLANKS,
+            [f" {name}" if name else name for name in header],
+            *body[:9],
+            header,
+            BLANKS,
+            *body[9:],
+        ]
         grid += [None, body[0] + ["overlong"]] + [body[1][:3]] * (workbook > 6)
-        rows += [{**row, "row_idx": row["row_idx"] ** (3 if row["row_idx"] > 9 else 1)} for row in make.sheet(workbook, grid)]
+        rows += [
+            {**row, "row_idx": row["row_idx"] ** (3 if row["row_idx"] > 9 else 1)} for row in make.sheet(workbook, grid)
+        ]
         rows += [{**row, "sheet_state": "hidden"} for row in make.sheet(workbook, [["Title", "Part #"]], "Old")]
     return rows + rng.sample(rows, 20)
 
@@ -59,16 +75,22 @@ def _records(rng: random.Random) -> list[dict]:
     rows = []
     ids = [*range(-3, 60), *(rng.randrange(-(2**62), 2**62) for _ in range(100))]
     for row_number, record_id in enumerate(ids):
-        free = ["title", "section_number", "sheet_number", "description", "logan_description", "search_text", *ATTRIBUTES]
+        free = [
+            "title", "section_number", "sheet_number", "description", "logan_description", "search_text", *ATTRIBUTES
+        ]
         changes = {name: rng.choice(TEXTS + BLANKS) for name in free}
         changes["part_number_normalized"] = rng.choice(SPELLINGS)
         changes["source_sheet"] = rng.choice(["Data", "data", None])
         changes["source_row_number"] = rng.choice(["{}", " 000000000000{}\t"]).format(row_number)
-        changes["is_valid_candidate"] = rng.choice(["true", "true", "false", "false", " Yes", "Y", "1", "0", "FALSE", None])
+        changes["is_valid_candidate"] = rng.choice(
+            ["true", "true", "false", "false", " Yes", "Y", "1", "0", "FALSE", None]
+        )
         changes["invalid_reason"] = rng.choice(["", None, "nan", " placeholder_part_number", "blank_description"])
         rows.append(make.record(record_id, rng.choice(SPELLINGS), rng.choice([1, 9, 9, 10, 11]), **changes))
     faults = [{"part_number": "nan"}, {"part_number_normalized": None}, {"source_workbook": " "}, {}]
-    faults += [{"source_row_number": text} for text in ("12.0", "2147483648", "2147483647", "1 2", "+3", None, "9" * 30)]
+    faults += [
+        {"source_row_number": text} for text in ("12.0", "2147483648", "2147483647", "1 2", "+3", None, "9" * 30)
+    ]
     for at, fault in enumerate(faults * 3):
         rows.append({**make.record(1000 - at, "4711", 12 + at % 11 % 3, source_row_number="5"), **fault})
     return [*rows, make.record(2000, "4711", 99), make.record(2001, "NEW", 8, source_row_number="2147483647")]
@@ -76,7 +98,9 @@ def _records(rng: random.Random) -> list[dict]:
 
 def _vector(rng: random.Random) -> list | None:
     plain = [rng.randint(-64, 64) / 64 for _ in range(32)]
-    broken = [None, [], [0.0] * 32, plain[:31], [None, *plain[1:]], [float("nan"), *plain[1:]], [float("-inf"), *plain[1:]]]
+    broken = [
+        None, [], [0.0] * 32, plain[:31], [None, *plain[1:]], [float("nan"), *plain[1:]], [float("-inf"), *plain[1:]]
+    ]
     return rng.choice([plain, plain, [0.5] * 32, rng.choice(broken)])
 
 
@@ -109,20 +133,32 @@ def _catalog(rng: random.Random) -> dict[str, list[dict]]:
         )
         for number in range(1, 300)
     ]
-    described = [(number, name) for number in range(1, 305) for name in (*ATTRIBUTES[:3], "colour") if rng.random() < 0.6]
+    described = [
+        (number, name) for number in range(1, 305) for name in (*ATTRIBUTES[:3], "colour") if rng.random() < 0.6
+    ]
     return {
         "pricebook_versions": versions,
         "pricebook_sections": [
-            make.section(number, rng.choice([1, 2, 97]), title=rng.choice(["UNKNOWN SECTION TITLE", *TEXTS]), sheet_number="UNKNOWN")
+            make.section(
+                number,
+                rng.choice([1, 2, 97]),
+                title=rng.choice(["UNKNOWN SECTION TITLE", *TEXTS]),
+                sheet_number="UNKNOWN",
+            )
             for number in range(6)
         ],
         "catalog_parts": [make.part(number, text, is_placeholder=text == "N/A") for number, text in enumerate(NUMBERS)]
         + [make.part(number, f"P{number}") for number in range(20, 60)],
         "pricebook_items": items,
-        "item_attributes": [make.attribute(at, *target, rng.choice(SIZES[:3] * 4 + SIZES)) for at, target in enumerate(described)],
+        "item_attributes": [
+            make.attribute(at, *target, rng.choice(SIZES[:3] * 4 + SIZES)) for at, target in enumerate(described)
+        ],
         "item_search_index": [
             make.search_row(
-                number, " | ".join(rng.sample(TEXTS, 2)), embedding=_vector(rng), search_text_version=rng.choice(["v1", "v0"])
+                number,
+                " | ".join(rng.sample(TEXTS, 2)),
+                embedding=_vector(rng),
+                search_text_version=rng.choice(["v1", "v0"]),
             )
             for number in rng.sample(range(1, 310), 250)
         ],
@@ -141,7 +177,9 @@ def _hand_kept(rng: random.Random) -> dict[str, list[dict]]:
             pricebook_version_id=rng.choice([1, 1, 1, 2, 3, 97, None]),
             parent_pricebook_item_id=rng.choice([None, None, None, 1, 900]),
             child_pricebook_item_id=rng.choice([None, 1, 2]),
-            relationship_type_code=rng.choice(["assembly_contains_component"] * 8 + ["cross_reference", "x" * 101, None]),
+            relationship_type_code=rng.choice(
+                ["assembly_contains_component"] * 8 + ["cross_reference", "x" * 101, None]
+            ),
             confidence_level=rng.choice(["manual"] * 5 + ["Verified", None]),
             is_verified=rng.choice([True, True, False, False, None]),
         )
@@ -149,7 +187,10 @@ def _hand_kept(rng: random.Random) -> dict[str, list[dict]]:
     ]
     chain = rng.sample(range(20, 60), 40)
     for at, (parent, child) in enumerate(zip(chain, chain[1:] + [chain[30]])):
-        links += [make.link(500 + at, parent, child), make.link(600 + at, parent, child, relationship_type_code="alternate_part")]
+        links += [
+            make.link(500 + at, parent, child),
+            make.link(600 + at, parent, child, relationship_type_code="alternate_part"),
+        ]
     links.append(make.link(700, chain[0], chain[1]))
     aliases = [
         make.alias(
@@ -161,13 +202,23 @@ def _hand_kept(rng: random.Random) -> dict[str, list[dict]]:
         )
         for _ in range(50)
     ]
-    rules = [("wshr", "washer"), ("wshr", "Top  Sub"), ("stl", "steel"), ("od", ""), ("loop", "wshr"), ("for", None), (None, "x")]
+    rules = [
+        ("wshr", "washer"),
+        ("wshr", "Top  Sub"),
+        ("stl", "steel"),
+        ("od", ""),
+        ("loop", "wshr"),
+        ("for", None),
+        (None, "x"),
+    ]
     synonyms = [
         make.synonym(rng.randrange(6), *rule, scope_key=scope, is_active=rng.choice([True, True, True, False, None]))
         for rule in rules
         for scope in ("global", "marine", None)
     ]
-    return {"part_relationships": links + links[:9], "item_aliases": aliases + aliases[:5], "domain_synonyms": synonyms * 2}
+    return {
+        "part_relationships": links + links[:9], "item_aliases": aliases + aliases[:5], "domain_synonyms": synonyms * 2
+    }
 
 
 def _lines(rng: random.Random) -> list[dict]:

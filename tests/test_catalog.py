@@ -29,7 +29,9 @@ def test_activation(spark, catalog, tmp_path):
     source = catalog(pricebook_versions=[make.version(1), newer], pricebook_items=[make.item(1, 1), make.item(2, 1, 2)])
     assert values(jobs.activate_latest_versions(spark, source, tmp_path), "action") == ["activated", "deactivated"]
     again = jobs.activate_latest_versions(spark, [tmp_path, source])
-    assert values(again, "pricebook_version_id", "is_active", "action") == [(1, False, "unchanged"), (2, True, "unchanged")]
+    assert values(again, "pricebook_version_id", "is_active", "action") == [
+        (1, False, "unchanged"), (2, True, "unchanged")
+    ]
 
 
 def test_index_refresh_keeps_ids_and_only_valid_embeddings(spark, catalog, tmp_path):
@@ -40,7 +42,9 @@ def test_index_refresh_keeps_ids_and_only_valid_embeddings(spark, catalog, tmp_p
         make.search_row(5, CURRENT_TEXT),
     ]
     source = catalog(item_search_index=stored)
-    assert values(jobs.refresh_search_index(spark, source, tmp_path), "action") == ["delete", "insert", "update", "update"]
+    assert values(jobs.refresh_search_index(spark, source, tmp_path), "action") == [
+        "delete", "insert", "update", "update"
+    ]
     index = Publication(spark, tmp_path).read("item_search_index")
     assert values(index, "pricebook_item_id", "item_search_index_id", "embedding") == [
         (1, 1, [1.0]),
@@ -85,12 +89,16 @@ def test_export_samples(spark, catalog, tmp_path):
     assert values(jobs.catalog_export(spark, source, tmp_path), "search_text_preview") == ["x" * 500] * 30
     target = Publication(spark, tmp_path)
     assert values(target.read("traceability_sample"), "source_row_number") == list(range(1, 21))
-    assert values(target.read("search_sample"), "pricebook_item_id", "search_text_preview") == [(n, "x" * 300) for n in range(1, 11)]
+    assert values(target.read("search_sample"), "pricebook_item_id", "search_text_preview") == [
+        (n, "x" * 300) for n in range(1, 11)
+    ]
 
 
 def test_validation_can_be_told_what_to_expect(spark, catalog, tmp_path):
     source = catalog(pricebook_versions=[make.version(1, ingestion_runs=[{"status": "done"}])])
-    options = {"expected_counts": {"pricebook_items_count": 5}, "allowed_statuses": ["done"], "expected_workbook": "other"}
+    options = {
+        "expected_counts": {"pricebook_items_count": 5}, "allowed_statuses": ["done"], "expected_workbook": "other"
+    }
     with pytest.raises(ChecksFailed):
         validate_post_load(spark, source, tmp_path, strict=True, **options)
     report = Publication(spark, tmp_path).read("post_load_report").first()
@@ -111,7 +119,9 @@ def test_the_scorecard_finds_exactly_what_is_wrong(spark, catalog):
         item_attributes=[make.attribute(1, 1, "colour", "red")],
         part_relationships=[make.link(1, 2, 2)],
     )
-    assert values(catalog_rule_scorecard(spark, source).where("NOT passed"), "table_name", "kind", "rule", "violation_count") == [
+    assert values(
+        catalog_rule_scorecard(spark, source).where("NOT passed"), "table_name", "kind", "rule", "violation_count"
+    ) == [
         ("catalog_parts", "length", "part_number", 1),
         ("catalog_parts", "not_null", "created_at", 1),
         ("item_attributes", "foreign_key", "attribute_name", 1),

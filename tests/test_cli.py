@@ -13,7 +13,9 @@ from toolcrib.sources.publication import Publication
 def source(spark, make_source, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     items = [make.item(number, 1, is_valid_candidate=number > 1) for number in (1, 2, 3)]
-    return str(make_source(pricebook_versions=[make.version(1)], catalog_parts=[make.part(1, "4711")], pricebook_items=items))
+    return str(
+        make_source(pricebook_versions=[make.version(1)], catalog_parts=[make.part(1, "4711")], pricebook_items=items)
+    )
 
 
 def test_a_search_prints_ranked_json_and_can_save_it(spark, source, tmp_path, capsys):

@@ -34,7 +34,9 @@ def test_frequent_parts(spark, source, numbers):
     rows = jobs.approx_frequent_parts(spark, source).collect()
     assert {number for number, count in exact.items() if count >= 0.002 * total} <= {row[0] for row in rows}
     for number, estimate, total_count in rows:
-        assert exact[number] >= 0.001 * total and abs(estimate - exact[number]) <= 0.001 * total and total_count == total
+        assert exact[number] >= 0.001 * total and abs(
+            estimate - exact[number]
+        ) <= 0.001 * total and total_count == total
 
 
 def test_latency_percentiles(spark, make_source):

@@ -77,7 +77,9 @@ def test_search_text_skips_blanks_and_placeholders(spark):
 
 def test_dimensions(apply):
     readable = dict.fromkeys(["4 3/8", "4-3/8 IN", ' 4.375"', "35/8", "111.125mm"], Fraction(35, 8))
-    readable |= {"1.00005": Fraction(100005, 100000), "1/32": Fraction(1, 32), "0": Fraction(0), "1 mm": Fraction(5, 127)}
+    readable |= {
+        "1.00005": Fraction(100005, 100000), "1/32": Fraction(1, 32), "0": Fraction(0), "1 mm": Fraction(5, 127)
+    }
     unreadable = dict.fromkeys([None, "", "-", "3/0", "3/00", "4 - 5", "-4", "4,5", "4.", "1234567890", "4 ft", "1 2"])
     assert apply(dimensions.inches, readable) == pytest.approx({key: float(value) for key, value in readable.items()})
     assert apply(dimensions.ticks, readable) == {key: (value * 20_000 + 1) // 2 for key, value in readable.items()}

@@ -28,12 +28,16 @@ def test_tool_family_beats_the_commonest_label_and_can_be_reused(spark, tables,
     assert len(predicted) == len(lines)
     assert accuracy > np.mean([line["label"] == commonest for line in held_out]) + 0.3
     assert Publication(spark, tmp_path).read("tool_family_accuracy").first().accuracy == pytest.approx(accuracy)
-    assert dict(values(jobs.learn_tool_family(spark, tables, model=tmp_path), "line_id", "predicted_tool_family")) == predicted
+    assert dict(
+        values(jobs.learn_tool_family(spark, tables, model=tmp_path), "line_id", "predicted_tool_family")
+    ) == predicted
 
 
 def test_tool_family_never_learns_from_test_lines(spark, make_source):
     held_out = [make.line(1, line_text="knife", expected_tool_family="cutter", golden_set="test"), make.line(2)]
-    assert values(jobs.learn_tool_family(spark, make_source(request_lines=held_out)), "predicted_tool_family") == [None, None]
+    assert values(jobs.learn_tool_family(spark, make_source(request_lines=held_out)), "predicted_tool_family") == [
+        None, None
+    ]
     training = make.line(3, line_text="grapple", expected_tool_family="overshot", golden_set="train")
     labelled = jobs.learn_tool_family(spark, make_source(request_lines=[*held_out, training, training]))
     assert values(labelled, "predicted_tool_family", "confidence") == [("overshot", 1.0)] * 3
@@ -44,13 +48,18 @@ def test_ranker_keeps_every_option_and_improves_the_first(spark, tables, tmp_pat
         tables,
         f"""SELECT line_id, part_id, golden_set, part_number_normalized = {number("expected_part_number")} AS is_right,
                    list_position({numbers("retrieved_numbers")}, part_number_normalized) AS position
-            FROM (SELECT *, unnest(list_distinct({numbers("retrieved_numbers")})) AS part_number_normalized FROM {DISTINCT_LINES})
+            FROM (SELECT *, unnest(list_distinct({numbers("retrieved_numbers")})) AS part_number_normalized
+                FROM {DISTINCT_LINES})
             JOIN (SELECT DISTINCT part_id, part_number_normalized FROM {CANDIDATES}) USING (part_number_normalized)
             ORDER BY position DESC""",
     )
     ranked = values(jobs.learn_candidate_ranker(spark, tables, tmp_path), "line_id", "part_id", "result_rank")
     assert [row[:2] for row in ranked] == sorted((option["line_id"], option["part_id"]) for option in options)
-    right = {option["line_id"]: option["part_id"] for option in options if option["is_right"] and option["golden_set"] == "test"}
+    right = {
+        option["line_id"]: option["part_id"]
+        for option in options
+        if option["is_right"] and option["golden_set"] == "test"
+    }
     logged_first = {option["line_id"]: option["part_id"] for option in options}
     before = np.mean([logged_first[line] == part for line, part in right.items()])
     after = np.mean([right[line] == part for line, part, rank in ranked if rank == 1 and line in right])
@@ -64,8 +73,10 @@ def test_learned_embeddings_find_the_expected_part_and_can_be_reused(spark, tabl
     lines = run_sql(
         tables,
         f"""SELECT line_id, least(count(*), 5) AS due,
-                   list(pricebook_item_id) FILTER (part_number_normalized = {number("expected_part_number")}) AS right_items
-            FROM {DISTINCT_LINES} JOIN {CANDIDATES} USING (product_family) JOIN item_search_index USING (pricebook_item_id)
+                   list(pricebook_item_id) FILTER (part_number_normalized = {number("expected_part_number")})
+                       AS right_items
+            FROM {DISTINCT_LINES} JOIN {CANDIDATES} USING (product_family)
+            JOIN item_search_index USING (pricebook_item_id)
             WHERE {clean("line_text")} <> '' GROUP BY line_id""",
     )
     assert Counter(line for line, _ in found) == {line["line_id"]: line["due"] for line in lines}
@@ -132,6 +143,8 @@ def test_a_catalog_with_one_usable_vector(spark, make_source):
         request_lines=[make.line(1, embedding=[2.0] * 32, line_text="unheard of"), make.line(2, line_text=" nan ")],
     )
     assert values(jobs.semantic_ann(spark, source), "line_id", "pricebook_item_id", "part_number") == [(1, 0, "4711")]
-    assert values(jobs.cluster_item_vectors(spark, source), "pricebook_item_id", "cluster_size", "distance") == [(0, 1, 0.0)]
+    assert values(jobs.cluster_item_vectors(spark, source), "pricebook_item_id", "cluster_size", "distance") == [
+        (0, 1, 0.0)
+    ]
     by_text = values(jobs.embed_search_text(spark, source), "line_id", "result_rank", "pricebook_item_id", "similarity")
     assert by_text == [(1, at + 1, at, 0.0) for at in range(4)]

@@ -27,7 +27,9 @@ RECORDS = [
 def test_a_first_load_gives_a_sound_searchable_catalog_and_blocks_a_second(spark, make_source, tmp_path):
     source, target = make_source(item_records=RECORDS, pricebook_versions=VERSIONS), tmp_path / "catalog"
     (tmp_path / "book1.xlsx").write_bytes(b"stands in for a workbook")
-    jobs.load_pricebooks(spark, source, target, workbooks=tmp_path, report=tmp_path / "report", search_text_version="v2")
+    jobs.load_pricebooks(
+        spark, source, target, workbooks=tmp_path, report=tmp_path / "report", search_text_version="v2"
+    )
 
     catalog = Publication(spark, target)
     assert list(loader.table_counts(catalog).values()) == [2, 2, 3, 4, 5, 3, 2]
@@ -35,7 +37,9 @@ def test_a_first_load_gives_a_sound_searchable_catalog_and_blocks_a_second(spark
     assert set(values(catalog.read("item_search_index"), "search_text_version")) == {"v2"}
     first, second = catalog.read("ingestion_runs").orderBy("ingestion_run_id").collect()
     assert (first.input_row_count, first.valid_candidate_count, first.duplicate_context_count) == (3, 2, 1)
-    assert (first.source_file_hash, second.source_file_hash) == (hashlib.sha256(b"stands in for a workbook").hexdigest(), None)
+    assert (first.source_file_hash, second.source_file_hash) == (
+        hashlib.sha256(b"stands in for a workbook").hexdigest(), None
+    )
     assert first.started_at < first.finished_at
     report = Publication(spark, tmp_path / "report").read("load_report")
     assert values(report, "version_code", "status") == [("v1", "success"), ("v2", "success"), ("v3", "refused")]
@@ -72,7 +76,9 @@ def test_increments_copy_once_then_append_and_never_repeat(spark, make_source, t
     assert jobs.load_increment(spark, source, target).collect() == [(101, 2, 31, 7, False)]
     first_files = Publication(spark, target).paths("pricebook_items")
 
-    later = make_source(item_records=[*RECORDS, make.record(9, "9", 4)], pricebook_versions=[*VERSIONS, make.version(4)])
+    later = make_source(
+        item_records=[*RECORDS, make.record(9, "9", 4)], pricebook_versions=[*VERSIONS, make.version(4)]
+    )
     assert jobs.load_increment(spark, later, target).collect() == [(102, 4, 32, 8, True)]
     catalog = Publication(spark, target)
     assert catalog.paths("pricebook_items")[:-1] == first_files
@@ -93,7 +99,9 @@ def test_merging_the_same_parts_again_inserts_nothing(spark, make_source, tmp_pa
 
 def test_ingestion_sets_bad_workbooks_aside_and_survives_a_stop(spark, make_source, tmp_path, monkeypatch):
     header = ["Part #", "Description", "Size"]
-    sheets = make.sheet(1, [header, ["4711", "Bowl", "4"], ["-", "Bowl"]]) + make.sheet(2, [header, ["", "Bowl"], ["1", "x"]])
+    sheets = make.sheet(1, [header, ["4711", "Bowl", "4"], ["-", "Bowl"]]) + make.sheet(
+        2, [header, ["", "Bowl"], ["1", "x"]]
+    )
     source, target = make_source(sheet_rows=sheets, pricebook_versions=VERSIONS), tmp_path / "catalog"
     with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
         stopped.setattr("toolcrib.plans.audit.post_load.validate", lambda *_: 1 / 0)
@@ -104,7 +112,9 @@ def test_ingestion_sets_bad_workbooks_aside_and_survives_a_stop(spark, make_sour
     assert values(outcome, "status", "record_count", "search_row_count") == [("refused", 2, None), ("success", 2, 1)]
     catalog = Publication(spark, target)
     assert catalog.paths("pricebook_items") == items_before
-    assert values(catalog.read("item_records"), "record_id", "part_number") == [(1, "4711"), (2, "-"), (3, ""), (4, "1")]
+    assert values(catalog.read("item_records"), "record_id", "part_number") == [
+        (1, "4711"), (2, "-"), (3, ""), (4, "1")
+    ]
     assert values(catalog.read("refused_records"), "record_id") == [3, 4]
     assert values(catalog.read("load_guard_findings"), "finding") == ["blank_normalized_number", "blank_part_number"]
     assert values(catalog.read("item_quality_report"), "row_count") == [2, 2]

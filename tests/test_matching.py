@@ -42,7 +42,12 @@ def shop(spark, make_source):
 
 
 @pytest.mark.parametrize(
-    "options, expected", [({}, [1]), ({"include_invalid": True}, [1, 4]), ({"include_invalid": True, "include_inactive": True, "limit": 2}, [1, 5])]
+    "options, expected",
+    [
+        ({}, [1]),
+        ({"include_invalid": True}, [1, 4]),
+        ({"include_invalid": True, "include_inactive": True, "limit": 2}, [1, 5]),
+    ],
 )
 def test_search_options(spark, shop, options, expected):
     results = search.search_exact_part(spark, shop(), query="47 11", **options)
@@ -93,12 +98,21 @@ def test_the_guardrail_separates_display_from_audit(spark, shop, tmp_path):
 def test_request_meaning(spark, shop):
     lines = [
         make.line(1, line_text='need 2 uppr wshr w/ steal 4 3/8" OD, 2 in for liner roller; thanks'),
-        make.line(2, line_text="DIFAT 50.8 mm P/N K-700", scope_key="marine", wanted_attributes=[{"name": "Size", "value": "2"}]),
-        make.line(3, line_text='difat; axle 3"', scope_key="mining", wanted_attributes=[None, {"name": "size", "value": "3"}]),
+        make.line(
+            2,
+            line_text="DIFAT 50.8 mm P/N K-700",
+            scope_key="marine",
+            wanted_attributes=[{"name": "Size", "value": "2"}],
+        ),
+        make.line(
+            3, line_text='difat; axle 3"', scope_key="mining", wanted_attributes=[None, {"name": "size", "value": "3"}]
+        ),
         make.line(4),
     ]
     meaning = requests.extract_request_meaning(spark, shop(*lines, lines[0]))
-    assert values(meaning.where("size_no < 2"), "line_id", "entry_no", "component", "tool_family", "qualities", "quantity") == [
+    assert values(
+        meaning.where("size_no < 2"), "line_id", "entry_no", "component", "tool_family", "qualities", "quantity"
+    ) == [
         (1, 1, "washer", "liner roller", ["upper", "steel"], "2"),
         (1, 2, None, None, [], None),
         (2, 1, "axle", "liner roller", [], None),
@@ -126,7 +140,9 @@ def test_candidates_are_judged_but_never_added(spark, shop):
         (1, "K-700", "does_not_fit", ["component"]),
         (2, "4711", "undecided", []),
     ]
-    assert "Agrees on component, tool, size. Differs in qualities." in judged.where("part_number = '4712'").first().explanation
+    assert "Agrees on component, tool, size. Differs in qualities." in judged.where(
+        "part_number = '4712'"
+    ).first().explanation
 
 
 def test_term_proposals_need_agreeing_evidence_and_skip_what_is_known(spark, shop):

@@ -71,12 +71,20 @@ def test_top_k_below_and_above_sparks_own_limit(spark, k):
 def test_contains_join(spark):
     rng = random.Random(1)
     haystacks = {"".join(rng.choices("ab\N{WRENCH}", k=rng.choice([0, 1, 2, 5, 30, 80]))) for _ in range(40)}
-    needles = {text[start : start + length] for text in haystacks for start, length in ((0, 2), (1, 11), (3, 70), (9, 17))}
+    needles = {
+        text[start : start + length] for text in haystacks for start, length in ((0, 2), (1, 11), (3, 70), (9, 17))
+    }
     needles |= {needle + "a" for needle in needles}
     joined = contains_join(
-        local_table(spark, zip(needles), "needle string"), "needle", local_table(spark, zip(haystacks), "hay string"), "hay", 2
+        local_table(spark, zip(needles), "needle string"),
+        "needle",
+        local_table(spark, zip(haystacks), "hay string"),
+        "hay",
+        2,
+    )
+    assert values(joined, "needle", "hay") == sorted(
+        (n, h) for n, h in product(needles, haystacks) if len(n) >= 2 and n in h
     )
-    assert values(joined, "needle", "hay") == sorted((n, h) for n, h in product(needles, haystacks) if len(n) >= 2 and n in h)
 
 
 def test_one_edit_join(spark):
@@ -90,7 +98,9 @@ def test_one_edit_join(spark):
 
     table = local_table(spark, zip(texts), "typed string")
     joined = one_edit_join(table, "typed", table.toDF("known"), "known")
-    assert values(joined, "typed", "known") == sorted((text, other) for text in texts for other in edits(text) & set(texts))
+    assert values(joined, "typed", "known") == sorted(
+        (text, other) for text in texts for other in edits(text) & set(texts)
+    )
 
 
 def tile_results(spark, queries, items, feature_type, kernel, block_rows):
@@ -119,14 +129,18 @@ def test_cosine_tiles_with_copies_ties_and_zero_vectors(spark, block_rows):
     def cosine(a, b):
         return float(np.dot(a, b) / (np.linalg.norm(a) * np.linalg.norm(b) or 1))
 
-    assert tile_results(spark, queries, items, "float", kernels.cosine_matches, block_rows) == every_pair(queries, items, cosine)
+    assert tile_results(spark, queries, items, "float", kernels.cosine_matches, block_rows) == every_pair(
+        queries, items, cosine
+    )
 
 
 @pytest.mark.parametrize("block_rows", [60, 10_000])
 def test_overlap_tiles_with_empty_and_very_long_texts(spark, block_rows):
     rng = random.Random(3)
     vocabulary = [f"w{number}" for number in range(400)]
-    queries, items = ([rng.sample(vocabulary, rng.choice([0, 1, 3, 9] * 9 + [380])) for _ in range(count)] for count in (200, 500))
+    queries, items = (
+        [rng.sample(vocabulary, rng.choice([0, 1, 3, 9] * 9 + [380])) for _ in range(count)] for count in (200, 500)
+    )
     expected = every_pair(queries, items, lambda a, b: len(set(a) & set(b)) or None)
     assert tile_results(spark, queries, items, "string", kernels.overlap_matches, block_rows) == expected
 

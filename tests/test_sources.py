@@ -47,7 +47,9 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
 
 def test_the_first_location_with_a_table_supplies_it(spark, make_source, tmp_path):
     source = make_source(catalog_parts=[make.part(1, "A"), make.part(2, "B")], pricebook_versions=[make.version(1)])
-    Publication(spark, tmp_path / "newer").publish("catalog_parts", Tables(spark, source).read("catalog_parts").limit(1))
+    Publication(spark, tmp_path / "newer").publish(
+        "catalog_parts", Tables(spark, source).read("catalog_parts").limit(1)
+    )
     tables = Tables(spark, [tmp_path / "newer", source])
     assert (tables.read("catalog_parts").count(), tables.read("pricebook_versions").count()) == (1, 1)
     with pytest.raises(MissingInput, match="sheet_rows"):
@@ -70,9 +72,13 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_any_text_survives_the_csv_files_for_any_reader(spark, make_source, tmp_path):
     # Garbled on purpose: random strings of the characters that CSV dialects stumble over.
     rng = random.Random(0)
-    pieces = [*',"\\\t\r\n #\x00\x85', "\r\n", '""', "nan", "007", "\N{WRENCH}", "\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}"]
+    pieces = [
+        *',"\\\t\r\n #\x00\x85', "\r\n", '""', "nan", "007", "\N{WRENCH}", "\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}"
+    ]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(6))) for _ in range(2000)] + ['5 7/8" ' * 50_000]
-    rows = [make.record(at, text, pricebook_version=text, search_text=text, title=None) for at, text in enumerate(texts)]
+    rows = [
+        make.record(at, text, pricebook_version=text, search_text=text, title=None) for at, text in enumerate(texts)
+    ]
     back = item_records_csv_roundtrip(spark, make_source(item_records=rows), tmp_path / "out")
     expected = [(at, text, text, text, "") for at, text in enumerate(texts)]
     assert values(back, "record_id", "pricebook_version", "part_number", "search_text", "title") == expected
@@ -100,7 +106,9 @@ def test_plain_record_files_get_their_line_order_and_version(spark, make_source,
     spreadsheet_export(tmp_path / "in/a.csv", [make.record(9, "B", description='two\r\nlines 4"'), make.record(1, "A")])
     source = make_source(pricebook_versions=[make.version(1), make.version(2)])
     rows = read_records(Tables(spark, source, item_records=tmp_path / "in")).complete().orderBy("record_id").collect()
-    assert [(row.part_number, row.pricebook_version_id) for row in rows] == [("B", 1), ("A", 1), ("C", 2), ("D", UNREGISTERED_VERSION)]
+    assert [(row.part_number, row.pricebook_version_id) for row in rows] == [
+        ("B", 1), ("A", 1), ("C", 2), ("D", UNREGISTERED_VERSION)
+    ]
     assert len({row.record_id for row in rows} - {None}) == 4
     assert rows[0].description == 'two\nlines 4"'
 

@@ -29,7 +29,9 @@ GRID = [
 
 @pytest.fixture
 def source(spark, make_source):
-    return make_source(sheet_rows=make.sheet(1, GRID) * 2 + make.sheet(1, [["x"]], "Notes"), pricebook_versions=[make.version(1)])
+    return make_source(
+        sheet_rows=make.sheet(1, GRID) * 2 + make.sheet(1, [["x"]], "Notes"), pricebook_versions=[make.version(1)]
+    )
 
 
 def documents(spark, location, name) -> list[dict]:
@@ -51,7 +53,9 @@ def test_preview_document(spark, source, tmp_path):
     assert preview["required_missing"] == ["Sheet #", "Section #"]
     assert preview["fill_counts"] == {"Title": 3, "Description": 2, "Part #": 3, "Size": 2}
     lineage = {"__source_sheet": "Data", "__source_row_number": "4"}
-    assert preview["preview_rows"][1:] == [{**lineage, "Title": "Overshots", "Description": "Bowl", "Part #": "n / a", "Size": ""}]
+    assert preview["preview_rows"][1:] == [
+        {**lineage, "Title": "Overshots", "Description": "Bowl", "Part #": "n / a", "Size": ""}
+    ]
 
 
 def test_record_files_are_replaced_by_a_rerun_and_fit_the_loader(spark, source, tmp_path):
@@ -74,7 +78,14 @@ def test_record_files_are_replaced_by_a_rerun_and_fit_the_loader(spark, source,
 
 
 def test_fingerprints_are_equal_exactly_for_equal_content(spark, make_source):
-    grids = [[["a", "b"], None], [["a", "b"], None], [["a", "b"], []], [None, ["a", "b"]], [["a,b"], None], [["b", "a"], None]]
+    grids = [
+        [["a", "b"], None],
+        [["a", "b"], None],
+        [["a", "b"], []],
+        [None, ["a", "b"]],
+        [["a,b"], None],
+        [["b", "a"], None],
+    ]
     grids += [[[None]], [[""]], [["null"]]]
     rows = [row for workbook, grid in enumerate(grids) for row in make.sheet(workbook, grid)]
     source = make_source(sheet_rows=rows + rows[:1] + make.sheet(20, grids[0], "data"))

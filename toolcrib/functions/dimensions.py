@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from toolcrib.functions.binding import let
 from toolcrib.functions.text import text_key
 
 TICKS_PER_INCH = 10_000
@@ -13,11 +14,6 @@ _DIGITS = "[0-9]{1,9}"
 _DIMENSION = rf'^({_DIGITS}(?:\.{_DIGITS}|(?:[ -]{_DIGITS})?/(?=0*[1-9]){_DIGITS})?) ?(?:"|in|mm)?\z'
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` worked out once, however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _read(text: Column | str, from_ratio: Callable[[Column, Column], Column]) -> Column:
     """Hand a dimension to ``from_ratio`` as two integers whose quotient is its exact length in inches."""
 
@@ -32,9 +28,9 @@ def _read(text: Column | str, from_ratio: Callable[[Column, Column], Column]) ->
         return F.when(digits[0] != "", from_ratio(numerator.cast("decimal(19,0)") * 10, denominator * tenths))
 
     def from_key(key: Column) -> Column:
-        return _with(F.split(F.regexp_extract(key, _DIMENSION, 1), "[ ./-]"), lambda digits: from_digits(key, digits))
+        return let(F.split(F.regexp_extract(key, _DIMENSION, 1), "[ ./-]"), lambda digits: from_digits(key, digits))
 
-    return _with(text_key(text), from_key)
+    return let(text_key(text), from_key)
 
 
 def inches(text: Column | str) -> Column:

@@ -1,9 +1,11 @@
 """The shared text rules and table views in DuckDB SQL, from which each area's ``sql`` module is built.
 
 These statements say in the plainest way what a job returns. They are written for checking, not for scale, and
-share no logic with the Spark code.
+share only word lists and rule tables with the Spark code.
 """
 
+from toolcrib.functions.numbers import ASSEMBLY_QUERY_WORDS
+
 WHITE_SPACE = r"\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 PLACEHOLDERS = "('', 'N/A', 'NA', 'NONE', 'NULL', '-', '--', 'TBD', 'NIL')"
 
@@ -43,7 +45,9 @@ def invents_nothing() -> str:
 
 
 def assembly_query(text: str) -> str:
-    bare = f"replace(replace(replace({upper(clean(text))}, 'COMPLETE ASSEMBLY NUMBER', ''), 'ASSEMBLY NUMBER', ''), 'BOWEN', '')"
+    bare = upper(clean(text))
+    for phrase in ASSEMBLY_QUERY_WORDS:
+        bare = f"replace({bare}, '{phrase}', '')"
     return rf"regexp_replace(regexp_replace({bare}, '[^A-Z0-9]', '', 'g'), '^CA(.*[0-9].*)$', '\1')"
 
 
@@ -58,8 +62,10 @@ def dimension(text: str) -> str:
     forms = rf"""^(?:{digits}(?:\.{digits})?|(?:{digits}[ -])?{digits}/{digits})(?: ?("|in|mm))?$"""
     return f"""(
         SELECT CASE WHEN m.whole <> '' THEN (m.whole || m.decimals)::HUGEINT
-                    ELSE ('0' || m.mixed)::HUGEINT * ('0' || m.below)::HUGEINT + ('0' || m.above)::HUGEINT END * 10 AS top,
-               nullif(CASE WHEN m.whole <> '' THEN (10 ** length(m.decimals))::HUGEINT ELSE ('0' || m.below)::HUGEINT END, 0)
+                    ELSE ('0' || m.mixed)::HUGEINT * ('0' || m.below)::HUGEINT + ('0' || m.above)::HUGEINT END * 10
+                        AS top,
+               nullif(CASE WHEN m.whole <> '' THEN (10 ** length(m.decimals))::HUGEINT
+                   ELSE ('0' || m.below)::HUGEINT END, 0)
                    * CASE WHEN m.unit = 'mm' THEN 254 ELSE 10 END AS bottom
         FROM (SELECT regexp_extract({lower(clean(text))}, '{forms}',
                                     ['whole', 'decimals', 'mixed', 'above', 'below', 'unit']) AS m))"""
@@ -70,6 +76,7 @@ DISTINCT_LINES = "(SELECT DISTINCT ON (line_id) * FROM request_lines)"
 DESCRIBED_ITEMS = """(
     SELECT i.*, p.part_number, p.part_number_normalized,
            v.product_family, v.version_name, v.is_active, v.created_at AS version_created_at
-    FROM pricebook_items i JOIN catalog_parts p USING (part_id) JOIN pricebook_versions v USING (pricebook_version_id))"""
+    FROM pricebook_items i JOIN catalog_parts p USING (part_id)
+    JOIN pricebook_versions v USING (pricebook_version_id))"""
 
 CANDIDATES = f"(SELECT * FROM {DESCRIBED_ITEMS} WHERE is_valid_candidate AND is_active)"

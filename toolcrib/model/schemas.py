@@ -204,3 +204,8 @@ def key_of(table: str) -> str:
 def schema_of(table: str) -> str:
     """The declared schema of a table, as DDL."""
     return ", ".join(f"{column} {kind}" for column, kind in COLUMN_TYPES[table].items())
+
+
+def schema_differences(table: str, found: list[tuple[str, str]]) -> list[str]:
+    """The declared columns of a table that are not, with their declared type, among the ``found`` ones."""
+    return [column for column, kind in COLUMN_TYPES[table].items() if (column, kind) not in found]

@@ -25,7 +25,9 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     """
     keys = _names(on)
     digest = F.xxhash64(*keys)
-    joined = rows.withColumn("_key_hash", digest).join(lookup.withColumn("_key_hash", digest), [*keys, "_key_hash"], how)
+    joined = rows.withColumn("_key_hash", digest).join(
+        lookup.withColumn("_key_hash", digest), [*keys, "_key_hash"], how
+    )
     return joined.drop("_key_hash")
 
 

@@ -71,5 +71,7 @@ def positions_within(rows: DataFrame, group: str, block: Column, order: Sequence
     earlier = F.sum(size).over(Window.partitionBy(group).orderBy("_block")) - size
     offsets = rows.groupBy(group, "_block").agg(earlier.alias("_offset"))
     position = F.row_number().over(Window.partitionBy(group, "_block").orderBy(*order))
-    blocks = rows.repartition(shuffle_partitions(rows.sparkSession), group, "_block").join(offsets, [group, "_block"], "left")
+    blocks = rows.repartition(shuffle_partitions(rows.sparkSession), group, "_block").join(
+        offsets, [group, "_block"], "left"
+    )
     return blocks.withColumn(name, F.col("_offset") + position).drop("_block", "_offset")

@@ -17,5 +17,8 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     """Rows with exactly the declared columns and types of a table; columns they lack become null."""
     present = set(rows.columns)
     return rows.selectExpr(
-        *[f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in COLUMN_TYPES[table].items()]
+        *[
+            f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}"
+            for name, kind in COLUMN_TYPES[table].items()
+        ]
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toolcrib.model.rules import MAX_LENGTHS, Check, ForeignKey, Unique, required_columns
-from toolcrib.model.schemas import COLUMN_TYPES, key_of
+from toolcrib.model.schemas import key_of
 from toolcrib.operators.reshape import union_all
 
 Reader = Callable[[str], DataFrame]
@@ -23,7 +23,8 @@ def null_counts(read: Reader, tables: Iterable[str]) -> DataFrame:
     """For every required column, how many rows leave it null and the lowest key among them."""
 
     def figures(table: str, name: str) -> str:
-        return f"count_if({name} IS NULL) AS violation_count, min(IF({name} IS NULL, {key_of(table)}, NULL)) AS first_id"
+        first_id = f"min(IF({name} IS NULL, {key_of(table)}, NULL))"
+        return f"count_if({name} IS NULL) AS violation_count, {first_id} AS first_id"
 
     return union_all(
         _per_column(read(table), table, {name: figures(table, name) for name in required_columns(table)})
@@ -35,7 +36,8 @@ def overlong_counts(read: Reader, tables: Iterable[str]) -> DataFrame:
     """For every text column with a greatest length, how many values exceed it and how long the longest is."""
 
     def figures(name: str, limit: int) -> str:
-        return f"{limit} AS max_allowed, count_if(length({name}) > {limit}) AS violation_count, max(length({name})) longest"
+        length = f"length({name})"
+        return f"{limit} AS max_allowed, count_if({length} > {limit}) AS violation_count, max({length}) AS longest"
 
     return union_all(
         _per_column(read(table), table, {name: figures(name, limit) for name, limit in MAX_LENGTHS[table].items()})
@@ -68,12 +70,16 @@ def missing_targets(read: Reader, keys: Sequence[ForeignKey]) -> DataFrame:
     found = []
     for (target, target_column), referring in groupby(sorted(keys, key=target_of), target_of):
         values = union_all(
-            read(key.table).selectExpr(f"'{key.table}' table_name", f"'{key.column}' column_name", f"{key.column} value")
+            read(key.table).selectExpr(
+                f"'{key.table}' table_name", f"'{key.column}' column_name", f"{key.column} value"
+            )
             for key in referring
         )
         counted = values.dropna().groupBy("table_name", "column_name", "value").agg(F.count("*").alias("row_count"))
         missing = counted.join(read(target).selectExpr(f"{target_column} AS value"), "value", "left_anti")
-        found.append(missing.selectExpr("table_name", "column_name", "CAST(value AS STRING) missing_value", "row_count"))
+        found.append(
+            missing.selectExpr("table_name", "column_name", "CAST(value AS STRING) missing_value", "row_count")
+        )
     return union_all(found)
 
 
@@ -86,9 +92,3 @@ def offending_rows(rows: DataFrame, key: str, checks: Iterable[Check]) -> DataFr
     """Per value rule and ``key``, the number of rows that break the rule."""
     offences = rows.select(F.explode(broken_checks(checks)).alias("rule"), F.col(key).alias("row_id"))
     return offences.groupBy("rule", "row_id").agg(F.count("*").alias("row_count"))
-
-
-def schema_differences(table: str, stored: DataFrame) -> list[str]:
-    """The declared columns that a table's files lack or hold with another type."""
-    found = dict(stored.dtypes)
-    return [name for name, kind in COLUMN_TYPES[table].items() if found.get(name) != kind]

@@ -189,6 +189,11 @@ def item_findings(catalog: Catalog) -> DataFrame:
         skew_join(catalog.items, versions, VERSION_ID, "left")
         .join(_rows_per_item(catalog.search_index, "index_rows"), ITEM_ID, "left")
         .select(
-            ITEM_ID, F.explode(found).alias("finding"), VERSION_ID, "source_workbook", "source_sheet", "source_row_number"
+            ITEM_ID,
+            F.explode(found).alias("finding"),
+            VERSION_ID,
+            "source_workbook",
+            "source_sheet",
+            "source_row_number",
         )
     )

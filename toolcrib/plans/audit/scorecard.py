@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from toolcrib.model import rules
+from toolcrib.model.schemas import schema_differences
 from toolcrib.operators.reshape import union_all
 from toolcrib.plans.audit import constraints
 from toolcrib.sources.tables import Tables
@@ -26,7 +27,7 @@ def table_scorecard(tables: Tables, read: constraints.Reader, table: str) -> lis
 
     A table whose files do not have the declared columns cannot be judged further.
     """
-    mistyped = constraints.schema_differences(table, tables.read_as_stored(table)) if table in tables else []
+    mistyped = schema_differences(table, tables.read_as_stored(table).dtypes) if table in tables else []
     lines = [(table, "schema", "declared_columns", len(mistyped))]
     if mistyped:
         return lines

@@ -7,7 +7,8 @@ from toolcrib.model.schemas import HAND_KEPT_TABLES, key_of
 
 VALIDATE_POST_LOAD = """
 WITH items AS (
-    SELECT *, (SELECT count(*) FROM item_attributes a WHERE a.pricebook_item_id = i.pricebook_item_id) AS attribute_rows,
+    SELECT *, (SELECT count(*) FROM item_attributes a WHERE a.pricebook_item_id = i.pricebook_item_id)
+               AS attribute_rows,
            (SELECT count(*) FROM item_search_index x WHERE x.pricebook_item_id = i.pricebook_item_id) AS index_rows
     FROM pricebook_items i
 ), measured AS (
@@ -19,9 +20,12 @@ WITH items AS (
            count(*) FILTER (source_workbook <> source_workbook_name) AS mismatched
     FROM items JOIN pricebook_versions USING (pricebook_version_id) GROUP BY ALL
 ), facts AS (
-    SELECT m.*, coalesce(ingestion_runs, []) AS runs, list_filter(ingestion_runs, lambda r: r.status = 'success')[1] AS run,
-           (SELECT count(*) FROM pricebook_sections s WHERE s.pricebook_version_id = m.pricebook_version_id) AS sections,
-           (SELECT count(*) FROM pricebook_versions o WHERE o.is_active AND o.product_family = v.product_family) AS active,
+    SELECT m.*, coalesce(ingestion_runs, []) AS runs,
+           list_filter(ingestion_runs, lambda r: r.status = 'success')[1] AS run,
+           (SELECT count(*) FROM pricebook_sections s WHERE s.pricebook_version_id = m.pricebook_version_id)
+               AS sections,
+           (SELECT count(*) FROM pricebook_versions o WHERE o.is_active AND o.product_family = v.product_family)
+               AS active,
            len(list_filter(runs, lambda r: r.input_row_count = n AND r.output_row_count = n
                AND r.valid_candidate_count = valid AND r.invalid_candidate_count = invalid)) AS matching,
            len(list_filter(runs, lambda r: coalesce(r.status, '') NOT IN ('success', 'succeeded'))) AS disallowed
@@ -47,18 +51,21 @@ FROM (SELECT pricebook_version_id, unnest([
 TRACEABILITY_AUDIT = """
 SELECT * FROM (
     SELECT pricebook_item_id, unnest([
-               CASE WHEN trim(source_workbook, ' ') = '' OR trim(source_sheet, ' ') = '' THEN 'missing_traceability' END,
+               CASE WHEN trim(source_workbook, ' ') = ''
+                   OR trim(source_sheet, ' ') = '' THEN 'missing_traceability' END,
                CASE WHEN source_workbook <> source_workbook_name THEN 'workbook_mismatch' END,
                CASE WHEN version_code IS NULL THEN 'unknown_version' END,
                CASE WHEN NOT is_valid_candidate AND is_indexed THEN 'invalid_but_searchable' END,
                CASE WHEN is_valid_candidate AND NOT is_indexed THEN 'valid_but_unsearchable' END]) AS finding,
            pricebook_version_id, source_workbook, source_sheet, source_row_number
-    FROM (SELECT *, pricebook_item_id IN (SELECT pricebook_item_id FROM item_search_index) AS is_indexed FROM pricebook_items)
+    FROM (SELECT *, pricebook_item_id IN (SELECT pricebook_item_id FROM item_search_index) AS is_indexed
+        FROM pricebook_items)
     LEFT JOIN pricebook_versions USING (pricebook_version_id))
 WHERE finding IS NOT NULL"""
 
 VIOLATIONS_NOT_NULL = "\nUNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS violation_count, min({key_of(table)}) AS first_id
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS violation_count,
+               min({key_of(table)}) AS first_id
         FROM {table} WHERE {column} IS NULL"""
     for table in HAND_KEPT_TABLES
     for column in required_columns(table)
@@ -73,7 +80,8 @@ VIOLATIONS_LENGTH = "\nUNION ALL ".join(
 )
 
 VIOLATIONS_UNIQUE = "\nUNION ALL ".join(
-    f"""SELECT '{name}' AS rule, min({key_of(table)}) AS first_id, max({key_of(table)}) AS last_id, count(*) AS row_count
+    f"""SELECT '{name}' AS rule, min({key_of(table)}) AS first_id, max({key_of(table)}) AS last_id,
+               count(*) AS row_count
         FROM {table} WHERE {among} GROUP BY {", ".join(columns)} HAVING count(*) > 1"""
     for name, table, columns, among in HAND_KEPT_UNIQUE
 )
@@ -85,8 +93,10 @@ relationship_type_definitions AS (
 """
 
 VIOLATIONS_FOREIGN_KEY = SEEDS + "\nUNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, {column}::VARCHAR AS missing_value, count(*) AS row_count
-        FROM {table} WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT {target_column} FROM {target}) GROUP BY ALL"""
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, {column}::VARCHAR AS missing_value,
+               count(*) AS row_count
+        FROM {table} WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT {target_column} FROM {target})
+        GROUP BY ALL"""
     for table, column, target, target_column in FOREIGN_KEYS
     if table != "ingestion_runs"
 )
@@ -98,7 +108,9 @@ SELECT rule, row_id, count(*) AS row_count FROM (
     UNION ALL SELECT 'self_reference', relationship_id FROM part_relationships WHERE parent_part_id = child_part_id
     UNION ALL SELECT 'same_item', relationship_id FROM part_relationships
     WHERE parent_pricebook_item_id = child_pricebook_item_id
-    UNION ALL SELECT 'run_status', pricebook_version_id FROM (SELECT *, unnest(ingestion_runs) AS run FROM pricebook_versions)
+    UNION ALL SELECT 'run_status', pricebook_version_id
+    FROM (SELECT *, unnest(ingestion_runs) AS run FROM pricebook_versions)
     WHERE run.status NOT IN ('started', 'success', 'failed')
-    UNION ALL SELECT 'alias_target', item_alias_id FROM item_aliases WHERE part_id IS NULL AND pricebook_item_id IS NULL)
+    UNION ALL SELECT 'alias_target', item_alias_id FROM item_aliases
+    WHERE part_id IS NULL AND pricebook_item_id IS NULL)
 GROUP BY ALL"""

@@ -33,4 +33,6 @@ def new_workbook_aliases(candidates: DataFrame, aliases: DataFrame) -> DataFrame
 def with_aliases_added(aliases: DataFrame, found: DataFrame) -> DataFrame:
     """The alias table with the ``found`` aliases appended as active rows with unused ids."""
     added = dense_ids(found, "first_item_id", "item_alias_id", highest_id(aliases, "item_alias_id"))
-    return aliases.union(conform(added.withColumns({"is_active": F.lit(True), "created_at": utc_now()}), "item_aliases"))
+    return aliases.union(
+        conform(added.withColumns({"is_active": F.lit(True), "created_at": utc_now()}), "item_aliases")
+    )

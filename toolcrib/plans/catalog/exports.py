@@ -17,7 +17,9 @@ SEARCH_SAMPLE_CHARACTERS = 300
 
 def with_attribute_columns(items: DataFrame, attributes: DataFrame) -> DataFrame:
     """Add one column per attribute, null where the item has no such value."""
-    columns = [F.expr(f"min(IF(attribute_name = '{name}', attribute_value_text, NULL)) AS {name}") for name in ATTRIBUTES]
+    columns = [
+        F.expr(f"min(IF(attribute_name = '{name}', attribute_value_text, NULL)) AS {name}") for name in ATTRIBUTES
+    ]
     return items.join(attributes.groupBy(ITEM_ID).agg(*columns), ITEM_ID, "left")
 
 
@@ -45,7 +47,11 @@ def wide_items(catalog: Catalog) -> DataFrame:
 
 def traceability_sample(wide: DataFrame) -> DataFrame:
     """The first items with their sources, for checking against the workbook by eye."""
-    return wide.select(ITEM_ID, "part_number", "description", *SOURCE_COLUMNS).orderBy(ITEM_ID).limit(TRACEABILITY_SAMPLE_ROWS)
+    return (
+        wide.select(ITEM_ID, "part_number", "description", *SOURCE_COLUMNS)
+        .orderBy(ITEM_ID)
+        .limit(TRACEABILITY_SAMPLE_ROWS)
+    )
 
 
 def search_sample(wide: DataFrame, search_index: DataFrame) -> DataFrame:
@@ -87,9 +93,12 @@ def standard_descriptions(candidates: DataFrame) -> DataFrame:
             F.count("*").alias("support_count"),
         )
     )
-    winner = "max_by(struct(standard_description, source_item_id, support_count), struct(support_count, -source_item_id))"
+    variant = "struct(standard_description, source_item_id, support_count)"
+    winner = f"max_by({variant}, struct(support_count, -source_item_id))"
     return (
         variants.groupBy("part_id", "part_number")
-        .agg(F.expr(f"{winner} AS winner"), F.expr("count(*) variant_count"), F.expr("sum(support_count) context_count"))
+        .agg(
+            F.expr(f"{winner} AS winner"), F.expr("count(*) variant_count"), F.expr("sum(support_count) context_count")
+        )
         .select("part_id", "part_number", "winner.*", "variant_count", "context_count")
     )

@@ -127,4 +127,6 @@ def standardize_descriptions(spark: SparkSession, source: Source) -> DataFrame:
 def normalize_dimensions(spark: SparkSession, source: Source) -> DataFrame:
     """Read attribute values written as fractions, decimals or millimetres as inches; null if they are not."""
     attributes = Tables(spark, source).read_spread("item_attributes")
-    return attributes.select("item_attribute_id", ITEM_ID, "attribute_name", inches("attribute_value_text").alias("inches"))
+    return attributes.select(
+        "item_attribute_id", ITEM_ID, "attribute_name", inches("attribute_value_text").alias("inches")
+    )

@@ -68,7 +68,9 @@ def derived_links(catalog: Catalog) -> DataFrame:
 
 def _with_dangling_flag(links: DataFrame, catalog: Catalog) -> DataFrame:
     """Add ``dangles``: whether any id or code of a link points to nothing."""
-    links = links.withColumn("dangles", ~F.col("relationship_type_code").isin([code for code, *_ in RELATIONSHIP_TYPES]))
+    links = links.withColumn(
+        "dangles", ~F.col("relationship_type_code").isin([code for code, *_ in RELATIONSHIP_TYPES])
+    )
     for key in rules.FOREIGN_KEYS:
         if key.table == TABLE and key.target not in SEED_TABLES:
             known = catalog.read(key.target).selectExpr(f"{key.target_column} AS {key.column}", "true AS found")

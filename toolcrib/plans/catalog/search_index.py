@@ -58,6 +58,8 @@ def apply_changes(catalog: Catalog, changes: DataFrame, version: str) -> DataFra
             }
         )
     )
-    inserted = dense_ids(changes.where("action = 'insert'"), ITEM_ID, INDEX_ID, highest_id(catalog.search_index, INDEX_ID))
+    inserted = dense_ids(
+        changes.where("action = 'insert'"), ITEM_ID, INDEX_ID, highest_id(catalog.search_index, INDEX_ID)
+    )
     merged = surviving.unionByName(inserted.withColumn("created_at", utc_now()), allowMissingColumns=True)
     return conform(merged.withColumn("search_text_version", F.lit(version)), "item_search_index")

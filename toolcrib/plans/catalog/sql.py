@@ -22,7 +22,8 @@ _ATTRIBUTE_COLUMNS = "(SELECT pricebook_item_id, {} FROM item_attributes GROUP B
 _EDITIONS = """
 WITH editions AS (
     SELECT pricebook_version_id, product_family, created_at, row_number() OVER in_order AS edition,
-           lag(pricebook_version_id) OVER in_order AS previous_version_id, lead(created_at) OVER in_order AS next_created_at
+           lag(pricebook_version_id) OVER in_order AS previous_version_id,
+           lead(created_at) OVER in_order AS next_created_at
     FROM pricebook_versions SEMI JOIN pricebook_items USING (pricebook_version_id)
     WINDOW in_order AS (PARTITION BY product_family ORDER BY created_at, pricebook_version_id)
 )"""
@@ -35,7 +36,8 @@ WITH newest AS (
       AND pricebook_version_id IN (SELECT pricebook_version_id FROM pricebook_items WHERE is_valid_candidate)
     GROUP BY ALL
 )
-SELECT *, CASE WHEN is_active = was_active THEN 'unchanged' WHEN is_active THEN 'activated' ELSE 'deactivated' END AS action
+SELECT *, CASE WHEN is_active = was_active THEN 'unchanged' WHEN is_active THEN 'activated'
+           ELSE 'deactivated' END AS action
 FROM (SELECT pricebook_version_id, product_family, v.is_active AS was_active,
              coalesce(pricebook_version_id = chosen, v.is_active) AS is_active
       FROM pricebook_versions v LEFT JOIN newest USING (product_family))"""
@@ -49,10 +51,12 @@ WITH stated AS (
     WHERE is_valid_candidate
 ), wanted AS (
     SELECT pricebook_item_id, {SEARCH_TEXT} AS wanted
-    FROM (SELECT pricebook_item_id, {", ".join(f"{clean(field)} AS {field}" for field in SEARCH_TEXT_LABELS)} FROM stated)
+    FROM (SELECT pricebook_item_id, {", ".join(f"{clean(field)} AS {field}" for field in SEARCH_TEXT_LABELS)}
+        FROM stated)
     WHERE wanted <> ''
 )
-SELECT pricebook_item_id, CASE WHEN wanted IS NULL THEN 'delete' WHEN x.search_text IS NULL THEN 'insert' ELSE 'update' END AS action,
+SELECT pricebook_item_id,
+       CASE WHEN wanted IS NULL THEN 'delete' WHEN x.search_text IS NULL THEN 'insert' ELSE 'update' END AS action,
        wanted AS search_text
 FROM wanted FULL JOIN item_search_index x USING (pricebook_item_id)
 WHERE wanted IS DISTINCT FROM x.search_text OR search_text_version <> 'v1'"""
@@ -66,12 +70,14 @@ ANTI JOIN item_aliases USING (part_id, alias_text_normalized)
 GROUP BY ALL"""
 
 DERIVE_RELATIONSHIPS = f"""
-SELECT pricebook_item_id AS child_pricebook_item_id, pricebook_version_id, p.part_id AS parent_part_id, i.part_id AS child_part_id,
+SELECT pricebook_item_id AS child_pricebook_item_id, pricebook_version_id, p.part_id AS parent_part_id,
+       i.part_id AS child_part_id,
        (SELECT min(pricebook_item_id) FROM pricebook_items o WHERE o.is_valid_candidate AND o.part_id = p.part_id
            AND o.pricebook_version_id = i.pricebook_version_id) AS parent_pricebook_item_id,
        'assembly_contains_component' AS relationship_type_code, 'complete_assembly_number' AS relationship_source,
        source_sheet, source_row_number, 'derived' AS confidence_level, false AS is_verified
-FROM pricebook_items i JOIN catalog_parts p ON part_number_normalized = nullif({assembly_query("complete_assembly_number")}, '')
+FROM pricebook_items i
+JOIN catalog_parts p ON part_number_normalized = nullif({assembly_query("complete_assembly_number")}, '')
 WHERE is_valid_candidate AND NOT is_placeholder AND p.part_id <> i.part_id"""
 
 UNRESOLVED_ASSEMBLY_NUMBERS = f"""
@@ -100,20 +106,24 @@ PUBLISH_RELATIONSHIPS = f"""{SEEDS}, judged AS (
     FROM (SELECT DISTINCT * FROM part_relationships)
 )
 SELECT DISTINCT relationship_id,
-       coalesce(fault, CASE WHEN rank() OVER (PARTITION BY fault, {", ".join(RELATIONSHIP_CONTEXT)} ORDER BY relationship_id) > 1
+       coalesce(fault, CASE WHEN rank() OVER (PARTITION BY fault,
+           {", ".join(RELATIONSHIP_CONTEXT)} ORDER BY relationship_id) > 1
                             THEN 'duplicate_context' ELSE 'published' END) AS outcome, received_count
-FROM judged JOIN (SELECT relationship_id, count(*) AS received_count FROM part_relationships GROUP BY ALL) USING (relationship_id)"""
+FROM judged JOIN (SELECT relationship_id, count(*) AS received_count FROM part_relationships
+    GROUP BY ALL) USING (relationship_id)"""
 
 VERSION_DIFF = f"""{_EDITIONS}, listed AS (
     SELECT pricebook_version_id, part_id, list_sort(list(DISTINCT description)) AS descriptions,
-           list_sort(list(DISTINCT [attribute_name, attribute_value_text]) FILTER (attribute_name IS NOT NULL)) AS attributes
+           list_sort(list(DISTINCT [attribute_name, attribute_value_text]) FILTER (attribute_name IS NOT NULL))
+               AS attributes
     FROM pricebook_items LEFT JOIN item_attributes USING (pricebook_item_id) WHERE is_valid_candidate GROUP BY ALL
 ), earlier AS (
     SELECT e.pricebook_version_id, part_id, descriptions, attributes
     FROM listed l JOIN editions e ON l.pricebook_version_id = e.previous_version_id
 )
 SELECT pricebook_version_id, part_id, previous_version_id, product_family,
-       CASE WHEN earlier.descriptions IS NULL THEN 'added' WHEN later.descriptions IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN earlier.descriptions IS NULL THEN 'added' WHEN later.descriptions IS NULL THEN 'removed'
+           ELSE 'changed' END AS change,
        change = 'changed' AND later.descriptions IS DISTINCT FROM earlier.descriptions AS description_changed,
        change = 'changed' AND later.attributes IS DISTINCT FROM earlier.attributes AS attributes_changed
 FROM listed later FULL JOIN earlier USING (pricebook_version_id, part_id) JOIN editions USING (pricebook_version_id)
@@ -141,8 +151,10 @@ SELECT name, row_count, row_count > 0 AND name NOT LIKE '%valid_items' AS blocks
     UNION ALL SELECT 'invalid_items', count(*) FROM pricebook_items WHERE NOT is_valid_candidate)"""
 
 CATALOG_EXPORT = f"""
-SELECT pricebook_item_id, part_number, description, complete_assembly_number, is_valid_candidate, product_family, version_name,
-       is_active, section_number, sheet_number, title AS section_title, source_workbook, i.source_sheet, source_row_number,
+SELECT pricebook_item_id, part_number, description, complete_assembly_number, is_valid_candidate, product_family,
+       version_name,
+       is_active, section_number, sheet_number, title AS section_title, source_workbook, i.source_sheet,
+       source_row_number,
        i.created_at AS loaded_at, {", ".join(ATTRIBUTES)}, left(search_text, 500) AS search_text_preview
 FROM {DESCRIBED_ITEMS} i LEFT JOIN pricebook_sections USING (section_id)
 LEFT JOIN {_ATTRIBUTE_COLUMNS} USING (pricebook_item_id) LEFT JOIN item_search_index USING (pricebook_item_id)"""

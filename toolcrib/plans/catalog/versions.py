@@ -14,7 +14,9 @@ FAMILY = "product_family"
 
 def newest_per_family(versions: DataFrame) -> DataFrame:
     """Each family's ``newest_version_id``: the latest created, and of those the highest id."""
-    return versions.groupBy(FAMILY).agg(F.max(F.struct("created_at", VERSION_ID))[VERSION_ID].alias("newest_version_id"))
+    return versions.groupBy(FAMILY).agg(
+        F.max(F.struct("created_at", VERSION_ID))[VERSION_ID].alias("newest_version_id")
+    )
 
 
 def with_latest_activated(catalog: Catalog) -> DataFrame:
@@ -24,7 +26,9 @@ def with_latest_activated(catalog: Catalog) -> DataFrame:
     """
     stocked = catalog.items.where("is_valid_candidate").select(VERSION_ID).distinct()
     usable = catalog.versions.where("array_contains(ingestion_runs.status, 'success')").join(stocked, VERSION_ID)
-    flags = {"was_active": F.col("is_active"), "is_active": F.expr(f"coalesce({VERSION_ID} = newest_version_id, is_active)")}
+    flags = {
+        "was_active": F.col("is_active"), "is_active": F.expr(f"coalesce({VERSION_ID} = newest_version_id, is_active)")
+    }
     action = "CASE WHEN is_active = was_active THEN 'unchanged' WHEN is_active THEN 'activated' ELSE 'deactivated' END"
     switched = skew_join(catalog.versions, newest_per_family(usable), FAMILY, "left").withColumns(flags)
     return switched.withColumn("action", F.expr(action))
@@ -55,7 +59,9 @@ def changes(catalog: Catalog) -> DataFrame:
     """
     sequence = editions(catalog)
     items = catalog.items.where("is_valid_candidate")
-    descriptions = items.selectExpr(VERSION_ID, "part_id", "CAST(NULL AS STRING) AS attribute_name", "description AS value")
+    descriptions = items.selectExpr(
+        VERSION_ID, "part_id", "CAST(NULL AS STRING) AS attribute_name", "description AS value"
+    )
     values = skew_join(catalog.attributes, items.select(ITEM_ID, VERSION_ID, "part_id"), ITEM_ID)
     facts = descriptions.union(values.select(VERSION_ID, "part_id", "attribute_name", "attribute_value_text"))
     sides = skew_join(facts, sequence, VERSION_ID).selectExpr(
@@ -63,7 +69,8 @@ def changes(catalog: Catalog) -> DataFrame:
         "part_id",
         "attribute_name",
         "value",
-        f"stack(2, previous_version_id, {VERSION_ID}, true, {VERSION_ID}, next_version_id, false) AS (earlier, later, is_new)",
+        f"""stack(2, previous_version_id, {VERSION_ID}, true,
+                     {VERSION_ID}, next_version_id, false) AS (earlier, later, is_new)""",
     )
     part = [FAMILY, "earlier", "later", "part_id"]
     return (

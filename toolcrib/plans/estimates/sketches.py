@@ -51,7 +51,9 @@ def latency_percentiles(lines: DataFrame, percentiles: Sequence[int] = (50, 95,
         .dropna(subset=["latency_ms"])
         .distinct()
         .groupBy("retrieval_version")
-        .agg(F.count("*").alias("line_count"), F.percentile_approx("latency_ms", shares, PERCENTILE_ACCURACY).alias("at"))
+        .agg(
+            F.count("*").alias("line_count"), F.percentile_approx("latency_ms", shares, PERCENTILE_ACCURACY).alias("at")
+        )
         .select("*", F.explode(F.map_from_arrays(F.lit(list(percentiles)), "at")).alias("percentile", "latency_ms"))
         .select("retrieval_version", "percentile", "line_count", "latency_ms")
     )
@@ -66,7 +68,9 @@ def frequent_parts(records: DataFrame) -> DataFrame:
         .groupBy("shard")
         .agg(F.expr("count(*) AS total_count"), F.expr(f"approx_top_k_accumulate(number, {TRACKED_NUMBERS}) AS sketch"))
         .groupBy(F.lit(True))
-        .agg(F.expr("sum(total_count) total_count"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_NUMBERS}) AS sketch"))
+        .agg(
+            F.expr("sum(total_count) total_count"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_NUMBERS}) AS sketch")
+        )
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * most}))", "total_count")
         .where(F.col("count") >= F.col("total_count") * REPORTED_SHARE)
         .selectExpr("item AS part_number_normalized", "count AS count_estimate", "total_count")

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toolcrib.functions.vectors import EMBEDDING_LENGTH, dot
+from toolcrib.functions.vectors import EMBEDDING_LENGTH, dot, unit
 
 CLUSTERS = 64
 SEED = 7
@@ -13,9 +13,7 @@ SEED = 7
 
 def with_unit_vector(rows: DataFrame, vector: str) -> DataFrame:
     """Replace a column of usable vectors by ``features``, the same vectors at length 1."""
-    scaled = F.transform(vector, lambda value: value / F.col("norm"))
-    kept = [name for name in rows.columns if name != vector]
-    return rows.withColumn("norm", F.explode(F.array(F.sqrt(dot(vector, vector))))).select(*kept, scaled.alias("features"))
+    return rows.select(*[name for name in rows.columns if name != vector], unit(vector).alias("features"))
 
 
 def _as_points(rows: DataFrame) -> DataFrame:
@@ -31,7 +29,9 @@ def fit(rows: DataFrame, clusters: int, passes: int = 15, start: str = "k-means|
 
 def assign(rows: DataFrame, clusters: int) -> DataFrame:
     """The rows with their ``cluster_id``."""
-    return rows.withColumn("cluster_id", F.lit(0)) if rows.isEmpty() else fit(rows, clusters).transform(_as_points(rows))
+    if rows.isEmpty():
+        return rows.withColumn("cluster_id", F.lit(0))
+    return fit(rows, clusters).transform(_as_points(rows))
 
 
 def centres_of(assigned: DataFrame) -> DataFrame:
@@ -42,5 +42,5 @@ def centres_of(assigned: DataFrame) -> DataFrame:
 
 def with_distances(assigned: DataFrame, centres: DataFrame) -> DataFrame:
     """Add each point's ``cluster_size`` and ``distance`` to its centre. There is one centre row per cluster."""
-    squares = "aggregate(zip_with(features, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, square) -> total + square)"
-    return assigned.join(F.broadcast(centres), "cluster_id").withColumn("distance", F.sqrt(F.expr(squares)))
+    offset = F.zip_with("features", "centre", lambda value, mean: value - mean)
+    return assigned.join(F.broadcast(centres), "cluster_id").withColumn("distance", F.sqrt(dot(offset, offset)))

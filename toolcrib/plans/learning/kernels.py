@@ -4,7 +4,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from toolcrib.operators.kernels import QUERY_CHUNK, list_column, top_per_row, unit_rows, word_cells
 

@@ -64,8 +64,12 @@ def options(distinct_lines: DataFrame, catalog: Catalog) -> DataFrame:
         F.array_distinct(normalize_numbers("retrieved_numbers")).alias("numbers"),
     ).select("*", F.posexplode_outer("numbers").alias("logged_position", "number"))
     retrieved = retrieved.withColumn("quoted", F.expr("array_contains(quoted, lower(number))"))
-    offered = catalog.candidates.selectExpr("part_id", "part_number_normalized AS number").where("number <> ''").distinct()
-    rows = skew_join(skew_join(retrieved, offered, "number"), _part_profiles(catalog), ["part_id", "product_family"], "left")
+    offered = (
+        catalog.candidates.selectExpr("part_id", "part_number_normalized AS number").where("number <> ''").distinct()
+    )
+    rows = skew_join(
+        skew_join(retrieved, offered, "number"), _part_profiles(catalog), ["part_id", "product_family"], "left"
+    )
     values = {
         "logged_order": F.expr("1 / (logged_position + 1)"),
         "typed_number": F.expr("typed = number"),
@@ -78,7 +82,9 @@ def options(distinct_lines: DataFrame, catalog: Catalog) -> DataFrame:
         "similarity": cosine("embedding", "centre"),
     }
     features = [F.coalesce(values[name].cast("double"), F.lit(0.0)).alias(name) for name in FEATURES]
-    return rows.select("line_id", "part_id", "logged_position", "golden_set", F.expr("number = expected is_right"), *features)
+    return rows.select(
+        "line_id", "part_id", "logged_position", "golden_set", F.expr("number = expected is_right"), *features
+    )
 
 
 def _answerable(rows: DataFrame, golden_set: str) -> DataFrame:
@@ -92,7 +98,9 @@ def fit(option_rows: DataFrame) -> dict[str, float]:
     training = _answerable(option_rows, "train")
     if training.where("NOT is_right").isEmpty():
         return LOGGED_ORDER_WEIGHTS
-    examples = training.select(array_to_vector(F.array(*FEATURES)).alias("features"), F.expr("DOUBLE(is_right) AS label"))
+    examples = training.select(
+        array_to_vector(F.array(*FEATURES)).alias("features"), F.expr("DOUBLE(is_right) AS label")
+    )
     model = LogisticRegression(maxIter=20, regParam=0.001, tol=1e-4).fit(examples)
     return dict(zip(FEATURES, map(float, model.coefficients)))
 
@@ -108,5 +116,7 @@ def held_out_accuracy(ranked: DataFrame) -> DataFrame:
         _answerable(ranked, "test")
         .groupBy("line_id")
         .agg(F.expr("min_by(is_right, logged_position) AS before"), F.expr("min_by(is_right, result_rank) AS after"))
-        .selectExpr("count(*) test_line_count", "avg(DOUBLE(before)) accuracy_before", "avg(DOUBLE(after)) accuracy_after")
+        .selectExpr(
+            "count(*) test_line_count", "avg(DOUBLE(before)) accuracy_before", "avg(DOUBLE(after)) accuracy_after"
+        )
     )

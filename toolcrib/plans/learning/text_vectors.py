@@ -29,7 +29,9 @@ class TextModel(NamedTuple):
     vectors: np.ndarray
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        return local_table(spark, zip(self.terms, self.vectors.tolist()), "term string, vector array<double>").coalesce(1)
+        return local_table(
+            spark, zip(self.terms, self.vectors.tolist()), "term string, vector array<double>"
+        ).coalesce(1)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "TextModel":

@@ -17,7 +17,9 @@ SMOOTHING = 0.05
 def _with_terms(lines: DataFrame) -> DataFrame:
     """A line's words without digits, their skeletons for the abbreviated ones, and the attributes it asks about."""
     spoken = F.filter(F.array_union(words("line_text"), skeletons("line_text")), lambda word: ~word.rlike("[0-9]"))
-    return lines.withColumn("terms", F.concat(spoken, F.expr("coalesce(array_compact(wanted_attributes.name), array())")))
+    return lines.withColumn(
+        "terms", F.concat(spoken, F.expr("coalesce(array_compact(wanted_attributes.name), array())"))
+    )
 
 
 def labelled(lines: DataFrame, golden_set: str) -> DataFrame:
@@ -41,7 +43,9 @@ def fit(lines: DataFrame) -> PipelineModel | None:
 def predict(model: PipelineModel | None, lines: DataFrame) -> DataFrame:
     """The most probable tool family of every line, and that probability; both null without a model."""
     if model is None:
-        return lines.selectExpr("line_id", "CAST(NULL AS STRING) predicted_tool_family", "CAST(NULL AS DOUBLE) confidence")
+        return lines.selectExpr(
+            "line_id", "CAST(NULL AS STRING) predicted_tool_family", "CAST(NULL AS DOUBLE) confidence"
+        )
     return model.transform(_with_terms(lines).select("line_id", "terms")).select(
         "line_id",
         F.get(strings(model.stages[0].labels), F.col("prediction").cast("int")).alias("predicted_tool_family"),

@@ -73,13 +73,17 @@ class VectorIndex(NamedTuple):
         trial_queries = queries.sparkSession.createDataFrame(trial).withColumn("cell", whole)
         exact = best_matches(trial_queries, self.entries.withColumn("cell", whole), "cell", cosine_matches, k)
         neighbours = exact.join(self.entries, "item_id").select("query_id", "cell").collect()
-        nearness = dict(zip(trial["query_id"].to_pylist(), kernels.closeness(unit_rows(trial["features"]), self.centres)))
+        nearness = dict(
+            zip(trial["query_id"].to_pylist(), kernels.closeness(unit_rows(trial["features"]), self.centres))
+        )
         needed = [np.count_nonzero(nearness[query] >= nearness[query][cell]) for query, cell in neighbours]
         return int(np.quantile(needed, recall, method="higher"))
 
     def search(self, queries: DataFrame, k: int, recall: float = TARGET_RECALL) -> DataFrame:
         """About the ``k`` nearest entries for each row of ``query_id`` and usable ``features``, with true cosines."""
         if not len(self.centres):
-            return local_table(queries.sparkSession, [], "query_id bigint, item_id bigint, score double, result_rank int")
+            return local_table(
+                queries.sparkSession, [], "query_id bigint, item_id bigint, score double, result_rank int"
+            )
         probes = _in_cells(queries, self.centres, self.cells_needed(queries, k, recall))
         return best_matches(probes, self.entries, "cell", cosine_matches, k)

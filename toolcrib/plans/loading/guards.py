@@ -42,7 +42,7 @@ def _verdicts(prepared: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 class Intake(NamedTuple):
-    """The register of versions, each handed-in version's ``record_count`` and verdict, and the prepared rows to load."""
+    """The register of versions, each version's ``record_count`` and verdict, and the prepared rows to load."""
 
     registry: DataFrame
     verdicts: DataFrame

@@ -17,7 +17,7 @@ from toolcrib.plans.loading.merging import merged_parts
 from toolcrib.session import run_together
 from toolcrib.sources.catalog import Catalog
 from toolcrib.sources.constants import local_table
-from toolcrib.sources.publication import Location, Publication, open_output
+from toolcrib.sources.publication import Draft, Location, Publication, open_output
 from toolcrib.sources.records import read_records
 from toolcrib.sources.scratch import materialize
 from toolcrib.sources.tables import Source, Tables
@@ -32,9 +32,8 @@ def _intake(
     return guards.check_in(read_records(tables).complete(), tables.read("pricebook_versions"), columns)
 
 
-def _publish_report(spark: SparkSession, location: Location | None, report: DataFrame, intake: Intake) -> DataFrame:
-    named = loader.named_report(report, intake.registry)
-    return open_output(spark, location, "load_report").publish("load_report", named, "json").select(report.columns)
+def _write_report(draft: Draft, intake: Intake, counts: DataFrame, status: str) -> DataFrame:
+    return draft.write("load_report", loader.load_report(intake, counts, status), "json")
 
 
 def _first_load(
@@ -44,8 +43,9 @@ def _first_load(
     intake = _intake(target.spark, source, records=records)
     with target.draft() as draft:
         counts = loader.write_first_load(draft, intake, options)
-    outcome = loader.load_report(intake.verdicts, counts, runs.SUCCESS)
-    _publish_report(target.spark, report or target.location, outcome, intake)
+        written = _write_report(draft, intake, counts, runs.SUCCESS)
+    if report:
+        Publication(target.spark, report).publish("load_report", written, "json")
 
 
 def load_pricebooks(
@@ -62,8 +62,8 @@ def load_pricebooks(
     """Load item records into an empty catalog at ``output``: all seven tables, or nothing.
 
     A version with any faulty record is refused and the others go ahead. The workbook files in the folder
-    ``workbooks`` are checksummed for the run log. The JSON ``load_report`` goes to ``report``, or beside
-    the catalog. Returns the items as read back; a ``dry_run`` returns the report and writes no table.
+    ``workbooks`` are checksummed for the run log. The JSON ``load_report`` is published with the catalog and
+    copied to ``report``. Returns the items as read back; a ``dry_run`` returns the report and writes no table.
     """
     if dry_run:
         return load_dry_run(spark, source, report, records=records)
@@ -77,8 +77,9 @@ def load_dry_run(
 ) -> DataFrame:
     """Rehearse a load: check each version and count what it would insert. Writes only ``load_report``."""
     intake = _intake(spark, source, prepared.COUNTED_COLUMNS, records)
-    outcome = loader.load_report(intake.verdicts, rows.load_counts(intake.accepted), "dry_run_completed")
-    return _publish_report(spark, output, outcome, intake)
+    with open_output(spark, output, "load_dry_run").draft() as draft:
+        report = _write_report(draft, intake, rows.load_counts(intake.accepted), "dry_run_completed")
+    return report.drop(*loader.VERSION_NAMES)
 
 
 def load_guard_findings(spark: SparkSession, source: Source, *, records: Location | None = None) -> DataFrame:
@@ -145,12 +146,13 @@ def load_increment(
             lambda: loader.copy_catalog(draft, base),
         )
         counts = loader.write_increment(draft, intake, LoadOptions(search_text_version, workbooks), base, after)
-        outcome = loader.load_report(intake.verdicts, counts, runs.SUCCESS)
-        draft.write("load_report", loader.named_report(outcome, intake.registry), "json")
+        _write_report(draft, intake, counts, runs.SUCCESS)
     return (
         target.read("pricebook_items")
         .where(F.col(ITEM_ID) > after[ITEM_ID])
-        .select(ITEM_ID, VERSION_ID, "section_id", "part_id", (F.col("part_id") > after["part_id"]).alias("is_new_part"))
+        .select(
+            ITEM_ID, VERSION_ID, "section_id", "part_id", (F.col("part_id") > after["part_id"]).alias("is_new_part")
+        )
     )
 
 
@@ -160,7 +162,9 @@ def merge_parts(spark: SparkSession, source: Source, output: Location | None = N
     waiting = _intake(spark, source, prepared.PART_COLUMNS).not_yet_in(catalog).accepted
     merged = materialize(merged_parts(catalog.parts, waiting), "merged-parts")
     open_output(spark, output, "merge_parts").publish("catalog_parts", conform(merged, "catalog_parts"))
-    return merged.select("part_number_normalized", "part_id", "part_number", "is_placeholder", "action", "incoming_count")
+    return merged.select(
+        "part_number_normalized", "part_id", "part_number", "is_placeholder", "action", "incoming_count"
+    )
 
 
 class LoadInterrupted(JobError):

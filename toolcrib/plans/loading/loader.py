@@ -22,6 +22,7 @@ from toolcrib.sources.publication import Draft, Location, Publication
 from toolcrib.sources.scratch import materialize
 from toolcrib.sources.workbooks import file_hashes
 
+VERSION_NAMES = ("product_family", "version_code", "version_name", "source_workbook_name")
 NUMBERED_TABLES = tuple(table for table in LOADED_TABLES if table != "pricebook_versions")
 
 
@@ -87,13 +88,15 @@ def _append_rows(
             lambda: append("pricebook_sections", rows.sections(records, after["section_id"])),
             lambda: append("catalog_parts", rows.parts(records, known_parts, after["part_id"])),
         )
-        append("pricebook_items", rows.items(numbered, sections, parts if known_parts is None else parts.union(known_parts)))
+        all_parts = parts if known_parts is None else parts.union(known_parts)
+        append("pricebook_items", rows.items(numbered, sections, all_parts))
 
     def count() -> tuple[DataFrame, DataFrame]:
         counts = materialize(rows.load_counts(records), "load-counts")
         hashes = file_hashes(spark, options.workbooks)
         return counts, runs.new_runs(counts, intake.registry, hashes, after["ingestion_run_id"])
 
+    seeds = {name: seed for name, seed in seed_tables(spark, started_at).items() if name not in draft.target}
     numbered = rows.number_records(records, after=after)
     (counts, new_runs), *_ = run_together(
         spark,
@@ -101,13 +104,14 @@ def _append_rows(
         add_items,
         lambda: append("item_attributes", rows.attributes(numbered, _definition_ids(draft.target))),
         lambda: append("item_search_index", rows.search_rows(numbered, options.search_text_version)),
-        lambda: draft.write_all({name: seed for name, seed in seed_tables(spark, started_at).items() if name not in draft.target}),
+        lambda: draft.write_all(seeds),
     )
     return counts, new_runs.withColumns({"started_at": started_at, "finished_at": utc_now()})
 
 
 def _log_runs(draft: Draft, versions: DataFrame, new_runs: DataFrame) -> None:
-    draft.write("pricebook_versions", runs.with_runs_listed(versions, draft.write("ingestion_runs", new_runs, append=True)))
+    logged = draft.write("ingestion_runs", new_runs, append=True)
+    draft.write("pricebook_versions", runs.with_runs_listed(versions, logged))
 
 
 def write_first_load(draft: Draft, intake: Intake, options: LoadOptions) -> DataFrame:
@@ -122,7 +126,9 @@ def write_first_load(draft: Draft, intake: Intake, options: LoadOptions) -> Data
     return counts
 
 
-def write_increment(draft: Draft, intake: Intake, options: LoadOptions, base: Catalog, after: Mapping[str, int]) -> DataFrame:
+def write_increment(
+    draft: Draft, intake: Intake, options: LoadOptions, base: Catalog, after: Mapping[str, int]
+) -> DataFrame:
     """Add the accepted records to the catalog ``base``, whose highest ids are ``after``; returns counts per version.
 
     The draft must hold ``base`` or a copy of it. It only gains files, apart from the small version table, and no
@@ -139,24 +145,19 @@ def copy_catalog(draft: Draft, base: Catalog) -> None:
     draft.write_all({table: base.read(table) for table in NUMBERED_TABLES if table not in draft.target})
 
 
-def load_report(verdicts: DataFrame, counts: DataFrame, status: str) -> DataFrame:
+def load_report(intake: Intake, counts: DataFrame, status: str) -> DataFrame:
     """One row per version that was handed in: refused, counted under ``status``, or skipped as already loaded."""
     outcome = (
         F.when(F.expr("NOT is_accepted"), "refused")
         .when(F.col("valid_candidate_count").isNull(), "already_loaded")
         .otherwise(status)
     )
-    return verdicts.join(counts, VERSION_ID, "left").select(
-        VERSION_ID, outcome.alias("status"), F.col("record_count").alias("csv_row_count"), *counts.columns[1:]
+    known = intake.verdicts.join(counts, VERSION_ID, "left").join(intake.registry, VERSION_ID, "left")
+    return known.withColumn("status", outcome).selectExpr(
+        VERSION_ID, "status", "record_count AS csv_row_count", *counts.columns[1:], *VERSION_NAMES
     )
 
 
-def named_report(report: DataFrame, registry: DataFrame) -> DataFrame:
-    """A load report with the names by which people know each version."""
-    names = registry.select(VERSION_ID, "product_family", "version_code", "version_name", "source_workbook_name")
-    return report.join(names, VERSION_ID, "left")
-
-
 def loaded_items(catalog: Catalog) -> DataFrame:
     """One row per item that shows how it is tied to each of the other six tables."""
     attribute_counts = catalog.attributes.groupBy(ITEM_ID).agg(F.expr("count(*) AS attribute_count"))

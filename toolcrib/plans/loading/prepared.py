@@ -68,7 +68,10 @@ def prepare(records: DataFrame) -> DataFrame:
         *RECORD_KEYS,
         "faults",
         "source_row_number",
-        *[f"IF({name} = '', '{blank}', left({name}, {_LENGTHS[name]})) AS {name}" for name, blank in SECTION_DEFAULTS.items()],
+        *[
+            f"IF({name} = '', '{blank}', left({name}, {_LENGTHS[name]})) AS {name}"
+            for name, blank in SECTION_DEFAULTS.items()
+        ],
         *[f"nullif(left({name}, {_LENGTHS[name]}), '') AS {name}" for name in item_texts],
         *[f"left({name}, {length}) AS {name}" for name, length in MAX_LENGTHS["catalog_parts"].items()],
         "part_number_normalized AS uncut_number",

@@ -27,7 +27,7 @@ _ENTRY_FIELDS = (
 
 
 def new_runs(counts: DataFrame, versions: DataFrame, hashes: DataFrame, after: int) -> DataFrame:
-    """One successful run per counted version, still without times, with its workbook's checksum if the file is there."""
+    """One successful run per counted version, still without times, with its workbook's checksum if known."""
     workbooks = versions.select(VERSION_ID, "source_workbook_name")
     workbooks = skew_join(workbooks, hashes, "source_workbook_name", "left")
     row_count = F.expr("valid_candidate_count + invalid_candidate_count")
@@ -59,7 +59,9 @@ def with_runs_listed(versions: DataFrame, runs: DataFrame) -> DataFrame:
     entry = F.struct(*_ENTRY_FIELDS).try_cast(RUN_LOG_ENTRY)
     added = runs.select(VERSION_ID, entry.alias("run"), F.col("source_file_hash").alias("found_hash"))
     updates = {
-        "ingestion_runs": F.expr("IF(run IS NULL, ingestion_runs, array_append(coalesce(ingestion_runs, array()), run))"),
+        "ingestion_runs": F.expr(
+            "IF(run IS NULL, ingestion_runs, array_append(coalesce(ingestion_runs, array()), run))"
+        ),
         "source_file_hash": F.coalesce("found_hash", "source_file_hash"),
     }
     return versions.join(added, VERSION_ID, "left").withColumns(updates).select(columns_of("pricebook_versions"))

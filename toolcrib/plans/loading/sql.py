@@ -11,7 +11,8 @@ def checked_records(records: str = "item_records") -> str:
     """Cleaned records, with their flag and row number read."""
     return f"""(
         SELECT *, lower(is_valid_candidate) IN ('true', '1', 'yes', 'y') AS is_valid,
-               CASE WHEN regexp_full_match(source_row_number, '[0-9]+') THEN TRY_CAST(source_row_number AS INT) END AS row_no,
+               CASE WHEN regexp_full_match(source_row_number, '[0-9]+') THEN TRY_CAST(source_row_number AS INT) END
+                   AS row_no,
                left(coalesce(nullif(source_sheet, ''), 'Data'), 255) AS sheet
         FROM (SELECT record_id, pricebook_version_id, {_CLEANED} FROM {records}))"""
 
@@ -20,30 +21,35 @@ def _load(records: str = "item_records", among: str = "true") -> str:
     return f"""
 WITH checked AS MATERIALIZED {checked_records(records)}, faults AS (
     SELECT pricebook_version_id, record_id, unnest([
-        CASE WHEN pricebook_version_id NOT IN (SELECT pricebook_version_id FROM pricebook_versions) THEN 'unknown_version' END,
+        CASE WHEN pricebook_version_id NOT IN (SELECT pricebook_version_id FROM pricebook_versions)
+            THEN 'unknown_version' END,
         CASE WHEN part_number = '' THEN 'blank_part_number' END,
         CASE WHEN part_number_normalized = '' THEN 'blank_normalized_number' END,
         CASE WHEN source_workbook = '' THEN 'blank_source_workbook' END,
         CASE WHEN row_no IS NULL THEN 'bad_row_number' END,
-        CASE WHEN source_workbook <> '' AND row_no IS NOT NULL AND claim > 1 THEN 'duplicate_source_row' END]) AS finding
+        CASE WHEN source_workbook <> '' AND row_no IS NOT NULL AND claim > 1 THEN 'duplicate_source_row' END])
+            AS finding
     FROM (SELECT *, row_number() OVER (PARTITION BY pricebook_version_id, left(source_workbook, 255), sheet, row_no
                                        ORDER BY record_id) AS claim FROM checked)
 ), findings AS (
     SELECT pricebook_version_id, finding, count(*) AS record_count, min(record_id) AS first_record_id
     FROM faults WHERE finding IS NOT NULL GROUP BY ALL
 ), accepted AS MATERIALIZED (
-    SELECT *, row_number() OVER (ORDER BY record_id) AS pricebook_item_id, left(part_number_normalized, 100) AS part_key,
+    SELECT *, row_number() OVER (ORDER BY record_id) AS pricebook_item_id,
+           left(part_number_normalized, 100) AS part_key,
            left(coalesce(nullif(section_number, ''), 'UNKNOWN'), 50) AS stored_section,
            left(coalesce(nullif(sheet_number, ''), 'UNKNOWN'), 50) AS stored_sheet,
            left(coalesce(nullif(title, ''), 'UNKNOWN SECTION TITLE'), 255) AS stored_title,
            [pricebook_version_id::VARCHAR, left({lower("trim(stored_section, ' ')")}, 50),
-            left({lower("trim(stored_sheet, ' ')")}, 50), left({lower("trim(stored_title, ' ')")}, 255), sheet] AS section_key
+            left({lower("trim(stored_sheet, ' ')")}, 50), left({lower("trim(stored_title, ' ')")}, 255), sheet]
+                AS section_key
     FROM checked WHERE pricebook_version_id NOT IN (SELECT pricebook_version_id FROM findings) AND {among}
 ), sections AS (
     SELECT row_number() OVER (ORDER BY record_id) AS section_id, pricebook_version_id,
            stored_section AS section_number, section_key[2] AS section_number_normalized,
            stored_sheet AS sheet_number, section_key[3] AS sheet_number_normalized,
-           stored_title AS title, section_key[4] AS title_normalized, sheet AS source_sheet, record_id AS first_record_id, section_key
+           stored_title AS title, section_key[4] AS title_normalized, sheet AS source_sheet,
+           record_id AS first_record_id, section_key
     FROM (SELECT * FROM accepted QUALIFY row_number() OVER (PARTITION BY section_key ORDER BY record_id) = 1)
 ), parts AS (
     SELECT row_number() OVER (ORDER BY record_id) AS part_id, left(part_number, 100) AS part_number, part_key,
@@ -57,9 +63,12 @@ WITH checked AS MATERIALIZED {checked_records(records)}, faults AS (
            len(list_filter([{", ".join(ATTRIBUTES)}], lambda value: value <> '')) AS attribute_count
     FROM accepted JOIN sections USING (section_key) JOIN parts USING (part_key)
 ), counts AS (
-    SELECT pricebook_version_id, count(DISTINCT section_id) AS unique_section_count, count(DISTINCT part_id) AS unique_part_count,
-           count(*) FILTER (is_valid) AS valid_candidate_count, count(*) FILTER (NOT is_valid) AS invalid_candidate_count,
-           valid_candidate_count - count(DISTINCT part_number_normalized) FILTER (is_valid) AS duplicate_valid_part_context_count,
+    SELECT pricebook_version_id, count(DISTINCT section_id) AS unique_section_count,
+           count(DISTINCT part_id) AS unique_part_count,
+           count(*) FILTER (is_valid) AS valid_candidate_count,
+           count(*) FILTER (NOT is_valid) AS invalid_candidate_count,
+           valid_candidate_count - count(DISTINCT part_number_normalized) FILTER (is_valid)
+               AS duplicate_valid_part_context_count,
            sum(attribute_count)::BIGINT AS attribute_row_count, count(*) FILTER (is_searchable) AS search_row_count
     FROM items GROUP BY pricebook_version_id
 )"""
@@ -67,12 +76,15 @@ WITH checked AS MATERIALIZED {checked_records(records)}, faults AS (
 
 _LOAD = _load()
 
-_INCREMENT = f"""{_load(among="pricebook_version_id NOT IN (SELECT pricebook_version_id FROM pricebook_items)")}, merged AS (
+_INCREMENT = f"""{_load(among="pricebook_version_id NOT IN (SELECT pricebook_version_id FROM pricebook_items)")},
+merged AS (
     SELECT part_number_normalized, known.part_id, known.part_number, known.is_placeholder,
-           CASE WHEN part_key IS NULL THEN 'kept' ELSE 'matched' END AS action, coalesce(incoming_count, 0) AS incoming_count
+           CASE WHEN part_key IS NULL THEN 'kept' ELSE 'matched' END AS action,
+           coalesce(incoming_count, 0) AS incoming_count
     FROM catalog_parts known LEFT JOIN parts ON part_key = part_number_normalized
     UNION ALL
-    SELECT part_key, (SELECT coalesce(max(part_id), 0) FROM catalog_parts) + row_number() OVER (ORDER BY first_record_id),
+    SELECT part_key,
+           (SELECT coalesce(max(part_id), 0) FROM catalog_parts) + row_number() OVER (ORDER BY first_record_id),
            part_number, is_placeholder, 'inserted', incoming_count
     FROM parts WHERE part_key NOT IN (SELECT part_number_normalized FROM catalog_parts)
 )"""
@@ -86,7 +98,8 @@ SELECT part_id, part_number, part_key AS part_number_normalized, is_placeholder,
 
 LOAD_ITEMS = f"""{_LOAD}
 SELECT pricebook_item_id, record_id, pricebook_version_id, section_id, part_id,
-       nullif(left(description, 1000), '') AS description, nullif(left(logan_part_number, 100), '') AS logan_part_number,
+       nullif(left(description, 1000), '') AS description,
+       nullif(left(logan_part_number, 100), '') AS logan_part_number,
        nullif(left(logan_description, 1000), '') AS logan_description,
        nullif(left(complete_assembly_number, 100), '') AS complete_assembly_number, is_valid AS is_valid_candidate,
        nullif(left(invalid_reason, 100), '') AS invalid_reason, left(source_workbook, 255) AS source_workbook,
@@ -98,11 +111,13 @@ SELECT pricebook_item_id, attribute_definition_id,
        row_number() OVER (ORDER BY pricebook_item_id, attribute_definition_id) AS item_attribute_id, attribute_name,
        left(value, 500) AS attribute_value_text, left({lower("value")}, 500) AS attribute_value_normalized
 FROM (SELECT pricebook_item_id, unnest(range(1, 12)) AS attribute_definition_id,
-             unnest([{listing(ATTRIBUTES)}]) AS attribute_name, unnest([{", ".join(ATTRIBUTES)}]) AS value FROM accepted)
+             unnest([{listing(ATTRIBUTES)}]) AS attribute_name, unnest([{", ".join(ATTRIBUTES)}]) AS value
+             FROM accepted)
 WHERE value <> ''"""
 
 LOAD_SEARCH_ROWS = f"""{_LOAD}
-SELECT pricebook_item_id, row_number() OVER (ORDER BY record_id) AS item_search_index_id, search_text, 'v1' AS search_text_version
+SELECT pricebook_item_id, row_number() OVER (ORDER BY record_id) AS item_search_index_id, search_text,
+       'v1' AS search_text_version
 FROM items WHERE is_searchable"""
 
 LOAD_DRY_RUN = f"""{_LOAD}
@@ -113,7 +128,8 @@ LEFT JOIN counts USING (pricebook_version_id)"""
 
 LOAD_PRICEBOOKS = f"""{_LOAD}, versions AS (
     SELECT pricebook_version_id, version_code,
-           row_number() OVER (PARTITION BY product_family ORDER BY created_at DESC, pricebook_version_id DESC) = 1 AS is_active
+           row_number() OVER (PARTITION BY product_family ORDER BY created_at DESC, pricebook_version_id DESC) = 1
+               AS is_active
     FROM pricebook_versions SEMI JOIN counts USING (pricebook_version_id)
 )
 SELECT pricebook_item_id, version_code, is_active, section_id, sections.title, part_id, parts.part_number,
@@ -132,7 +148,8 @@ RESUME_FAILED_LOAD = f"""{_LOAD}, loaded (table_name, row_count) AS (
 )
 SELECT 1 AS attempt, table_name, 'failed' AS status, 0::BIGINT AS row_count FROM loaded
 UNION ALL SELECT 2, table_name, 'success', row_count FROM loaded
-UNION ALL SELECT 3, table_name, CASE WHEN EXISTS (FROM counts) THEN 'refused' ELSE 'success' END, row_count FROM loaded"""
+UNION ALL SELECT 3, table_name, CASE WHEN EXISTS (FROM counts) THEN 'refused' ELSE 'success' END, row_count
+FROM loaded"""
 
 MERGE_PARTS = f"{_INCREMENT} SELECT * FROM merged"
 
@@ -142,7 +159,8 @@ SELECT (SELECT coalesce(max(pricebook_item_id), 0) FROM pricebook_items) + price
        merged.part_id, action = 'inserted' AS is_new_part
 FROM items JOIN merged ON merged.part_number_normalized = part_key"""
 
-_BUILT = f"(SELECT *, row_number() OVER (ORDER BY pricebook_version_id, row_idx) AS record_id FROM ({BUILD_ITEM_RECORDS}))"
+_BUILT = f"""(
+    SELECT *, row_number() OVER (ORDER BY pricebook_version_id, row_idx) AS record_id FROM ({BUILD_ITEM_RECORDS}))"""
 
 INGEST_WORKBOOKS = f"""{_load(_BUILT)}
 SELECT pricebook_version_id,

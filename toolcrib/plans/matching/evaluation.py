@@ -58,7 +58,9 @@ def method_metrics(golden: DataFrame, retrieval: Retrieval) -> DataFrame:
         skew_join(results, retrieval.candidates.select(ITEM_ID, "part_number_normalized"), ITEM_ID)
         .join(golden.select("line_id", "expected"), "line_id")
         .groupBy("line_id", "retrieval_method")
-        .agg(F.expr("min(IF(part_number_normalized = expected, method_rank, NULL)) AS rank"), F.expr("count(*) results"))
+        .agg(
+            F.expr("min(IF(part_number_normalized = expected, method_rank, NULL)) AS rank"), F.expr("count(*) results")
+        )
     )
     metrics = (
         golden.select("line_id", methods)

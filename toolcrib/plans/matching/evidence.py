@@ -46,7 +46,9 @@ class Retrieval(NamedTuple):
         totals = self.evidence.groupBy("line_id", ITEM_ID).agg(
             F.expr("CAST(sum(rank_contribution) AS DECIMAL(10, 4)) AS total_score"),
             F.array_compact(
-                F.array(*[F.expr(f"IF(bool_or(retrieval_method = '{name}'), '{name}', NULL)") for name in sorted(METHODS)])
+                F.array(
+                    *[F.expr(f"IF(bool_or(retrieval_method = '{name}'), '{name}', NULL)") for name in sorted(METHODS)]
+                )
             ).alias("methods"),
         )
         ranked = top_k(totals, ["line_id"], [F.desc("total_score"), ITEM_ID], limit)

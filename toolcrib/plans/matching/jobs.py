@@ -78,7 +78,9 @@ def output_guardrail(spark: SparkSession, source: Source, output: Location | Non
     verdicts = materialize(recommendations.proposal_verdicts(lines, catalog.candidates), "verdicts")
     accepted = F.col("verdict") == recommendations.ACCEPTED
     with open_output(spark, output, "output_guardrail").draft() as draft:
-        draft.write_all({"accepted_proposals": verdicts.where(accepted), "rejected_proposals": verdicts.where(~accepted)})
+        draft.write_all(
+            {"accepted_proposals": verdicts.where(accepted), "rejected_proposals": verdicts.where(~accepted)}
+        )
     return verdicts
 
 

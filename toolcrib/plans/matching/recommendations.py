@@ -14,7 +14,9 @@ RECOMMENDATIONS = 5
 ACCEPTED = "accepted"
 
 
-def review_table(lines: DataFrame, ranking: DataFrame, candidates: DataFrame, limit: int = RECOMMENDATIONS) -> DataFrame:
+def review_table(
+    lines: DataFrame, ranking: DataFrame, candidates: DataFrame, limit: int = RECOMMENDATIONS
+) -> DataFrame:
     """Each line's best parts, one traceable item per part. A line left with none gets a ``no_match`` row."""
     traceable = candidates.where(f"NOT ({LACKS_SOURCE})").drop("part_id", "part_number")
     best_of_part = F.min("result_rank").over(Window.partitionBy("line_id", "part_id"))

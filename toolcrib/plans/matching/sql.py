@@ -20,7 +20,8 @@ _RANK_METRICS = """count(*) FILTER (hit <= 1) / nullif(count(line_id), 0) AS acc
     coalesce(sum(1 / hit), 0) / nullif(count(line_id), 0) AS mean_reciprocal_rank"""
 
 CANDIDATE_EVIDENCE = "\nUNION ALL ".join(
-    f"""SELECT line_id, pricebook_item_id, '{method}' AS retrieval_method, '{field}' AS matched_field, result_rank AS method_rank,
+    f"""SELECT line_id, pricebook_item_id, '{method}' AS retrieval_method, '{field}' AS matched_field,
+               result_rank AS method_rank,
                ((({weight} * 20000 + result_rank) // (2 * result_rank)) * 0.0001)::DECIMAL(10, 4) AS rank_contribution,
                'The item {finding}, and is result ' || result_rank || ' of the {method} search.' AS explanation
         FROM ({statement})"""
@@ -29,22 +30,27 @@ CANDIDATE_EVIDENCE = "\nUNION ALL ".join(
 
 CANDIDATE_RANKING = f"""
 SELECT line_id, pricebook_item_id,
-       row_number() OVER (PARTITION BY line_id ORDER BY sum(rank_contribution) DESC, pricebook_item_id)::INT AS result_rank,
-       sum(rank_contribution)::DECIMAL(10, 4) AS total_score, list(retrieval_method ORDER BY retrieval_method) AS methods,
+       row_number() OVER (PARTITION BY line_id ORDER BY sum(rank_contribution) DESC, pricebook_item_id)::INT
+           AS result_rank,
+       sum(rank_contribution)::DECIMAL(10, 4) AS total_score,
+       list(retrieval_method ORDER BY retrieval_method) AS methods,
        part_id, part_number
 FROM ({CANDIDATE_EVIDENCE}) JOIN {CANDIDATES} USING (pricebook_item_id)
 GROUP BY line_id, pricebook_item_id, part_id, part_number QUALIFY result_rank <= 10"""
 
 MATCH_REQUESTS = f"""
 WITH per_part AS (
-    SELECT line_id, result_rank, total_score, c.* FROM ({CANDIDATE_RANKING}) JOIN {CANDIDATES} c USING (pricebook_item_id)
+    SELECT line_id, result_rank, total_score, c.* FROM ({CANDIDATE_RANKING})
+    JOIN {CANDIDATES} c USING (pricebook_item_id)
     WHERE trim(source_workbook, ' ') <> '' AND trim(source_sheet, ' ') <> ''
     QUALIFY row_number() OVER (PARTITION BY line_id, c.part_id ORDER BY result_rank) = 1
 ), chosen AS (
-    SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY result_rank)::INT AS place FROM per_part QUALIFY place <= 5
+    SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY result_rank)::INT AS place FROM per_part
+    QUALIFY place <= 5
 )
 SELECT line_id, coalesce(place, 0) AS recommendation_rank, request_id,
-       CASE WHEN place IS NULL THEN 'no_match' ELSE 'for_review' END AS status, pricebook_item_id, part_number, total_score,
+       CASE WHEN place IS NULL THEN 'no_match' ELSE 'for_review' END AS status, pricebook_item_id, part_number,
+       total_score,
        description, version_name, source_workbook, source_sheet, source_row_number, created_at AS loaded_at
 FROM {DISTINCT_LINES} LEFT JOIN chosen USING (line_id)"""
 
@@ -52,7 +58,8 @@ OUTPUT_GUARDRAIL = f"""
 SELECT line_id, position, proposed_number,
        CASE WHEN {number("proposed_number")} = '' THEN 'blank'
             WHEN NOT list_contains({numbers("retrieved_numbers")}, {number("proposed_number")}) THEN 'not_retrieved'
-            WHEN {number("proposed_number")} NOT IN (SELECT part_number_normalized FROM {CANDIDATES}) THEN 'not_approved'
+            WHEN {number("proposed_number")} NOT IN (SELECT part_number_normalized FROM {CANDIDATES})
+                THEN 'not_approved'
             ELSE 'accepted' END AS verdict
 FROM (SELECT *, generate_subscripts(proposed_numbers, 1)::INT AS position, unnest(proposed_numbers) AS proposed_number
       FROM {DISTINCT_LINES})"""
@@ -60,7 +67,8 @@ FROM (SELECT *, generate_subscripts(proposed_numbers, 1)::INT AS position, unnes
 RETRIEVAL_METRICS = f"""
 SELECT retrieval_version, coalesce(level, 'all') AS difficulty, level IS NULL AS is_total, count(*) AS line_count,
        {_RANK_METRICS}, avg(invents_nothing::INT) AS no_invention_rate
-FROM (SELECT line_id, retrieval_version, coalesce(difficulty, 'unrated') AS level, {invents_nothing()} AS invents_nothing,
+FROM (SELECT line_id, retrieval_version, coalesce(difficulty, 'unrated') AS level,
+    {invents_nothing()} AS invents_nothing,
              list_position({numbers("proposed_numbers")}, expected) AS hit FROM {_GOLDEN})
 GROUP BY retrieval_version, ROLLUP (level)"""
 
@@ -71,7 +79,8 @@ WITH results AS (
 ), tried AS (
     SELECT retrieval_method, line_id, count(method_rank) > 0 AS is_answered,
            min(method_rank) FILTER (part_number_normalized = expected) AS hit
-    FROM (SELECT unnest(['exact', 'assembly', 'alias', 'attribute', 'keyword', 'semantic', 'combined']) AS retrieval_method)
+    FROM (SELECT unnest(['exact', 'assembly', 'alias', 'attribute', 'keyword', 'semantic', 'combined'])
+        AS retrieval_method)
     LEFT JOIN {_GOLDEN} ON true
     LEFT JOIN (results JOIN {CANDIDATES} USING (pricebook_item_id)) USING (line_id, retrieval_method)
     GROUP BY retrieval_method, line_id

@@ -17,16 +17,17 @@ POINTS = {
     "part number": "IF(part_number_normalized IN (typed, part_ref), true, NULL)",
     "component": "contains(described, ' ' || component || ' ')",
     "tool": "IF(contains(described, ' ' || tool_family || ' '), true, contains(titled, ' ' || tool_family || ' '))",
-    "qualities": "IF(size(qualities) > 0, forall(qualities, quality -> contains(described, ' ' || quality || ' ')), NULL)",
+    "qualities": "IF(size(qualities) > 0, forall(qualities, word -> contains(described, ' ' || word || ' ')), NULL)",
     "size": f"""IF(size(sizes) > 0 AND size(dimensions) > 0, forall(sizes.inches, wanted ->
                    exists(dimensions, held -> abs(held - wanted) <= {TOLERANCE_TICKS / TICKS_PER_INCH})), NULL)""",
 }
 
-_VERDICT = """CASE WHEN size(agreements) = 0 AND size(conflicts) = 0 THEN 'undecided'
-                   WHEN size(conflicts) = 0 AND arrays_overlap(agreements, array('part number', 'component')) THEN 'fits'
-                   WHEN size(conflicts) = 0 OR array_contains(agreements, 'part number') THEN 'doubtful'
-                   WHEN array_contains(agreements, 'component') AND size(conflicts) = 1 THEN 'doubtful'
-                   ELSE 'does_not_fit' END"""
+_VERDICT = """CASE
+    WHEN size(agreements) = 0 AND size(conflicts) = 0 THEN 'undecided'
+    WHEN size(conflicts) = 0 AND arrays_overlap(agreements, array('part number', 'component')) THEN 'fits'
+    WHEN size(conflicts) = 0 OR array_contains(agreements, 'part number') THEN 'doubtful'
+    WHEN array_contains(agreements, 'component') AND size(conflicts) = 1 THEN 'doubtful'
+    ELSE 'does_not_fit' END"""
 
 _EXPLANATION = """coalesce(nullif(concat_ws(' ',
         'Agrees on ' || nullif(array_join(agreements, ', '), '') || '.',
@@ -40,11 +41,19 @@ def item_facts(catalog: Catalog) -> DataFrame:
     def spaced(text: Column | str) -> Column:
         return F.concat(F.lit(" "), F.array_join(words(text), " "), F.lit(" "))
 
-    dimensions = catalog.attributes.groupBy(ITEM_ID).agg(F.collect_set(inches("attribute_value_text")).alias("dimensions"))
+    dimensions = catalog.attributes.groupBy(ITEM_ID).agg(
+        F.collect_set(inches("attribute_value_text")).alias("dimensions")
+    )
     titled = F.when(~F.col("section_title").startswith("UNKNOWN"), spaced("section_title"))
     return (
         catalog.with_section(catalog.candidates)
-        .select(ITEM_ID, "part_number_normalized", "description", spaced("description").alias("described"), titled.alias("titled"))
+        .select(
+            ITEM_ID,
+            "part_number_normalized",
+            "description",
+            spaced("description").alias("described"),
+            titled.alias("titled"),
+        )
         .join(dimensions, ITEM_ID, "left")
     )
 
@@ -55,7 +64,9 @@ def verdicts(ranking: DataFrame, distinct_lines: DataFrame, meanings: DataFrame,
     def points(outcome: str) -> str:
         return f"map_keys(map_filter(points, (point, agrees) -> agrees IS {outcome}))"
 
-    asked = distinct_lines.select("line_id", normalize_number("part_query").alias("typed")).join(meanings, "line_id", "left")
+    asked = distinct_lines.select("line_id", normalize_number("part_query").alias("typed")).join(
+        meanings, "line_id", "left"
+    )
     outcomes = ", ".join(f"'{point}', {agrees}" for point, agrees in POINTS.items())
     compared = (
         skew_join(ranking, facts, ITEM_ID)

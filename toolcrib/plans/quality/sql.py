@@ -24,7 +24,8 @@ GROUP BY pricebook_version_id"""
 
 QUALITY_TOP_VALUES = f"""
 SELECT pricebook_version_id, field_name,
-       row_number() OVER (PARTITION BY pricebook_version_id, field_name ORDER BY count(*) DESC, min(record_id))::INT AS value_rank,
+       row_number() OVER (PARTITION BY pricebook_version_id, field_name ORDER BY count(*) DESC, min(record_id))::INT
+           AS value_rank,
        value, count(*) AS row_count
 FROM (UNPIVOT item_records ON invalid_reason, section_number, title INTO NAME field_name VALUE value)
 WHERE {collapse("value")} <> ''
@@ -34,7 +35,8 @@ QUALIFY value_rank <= 20"""
 DUPLICATE_PART_EXAMPLES = f"""
 WITH repeated AS (
     SELECT pricebook_version_id, part_number_normalized, count(*) AS context_count,
-           row_number() OVER (PARTITION BY pricebook_version_id ORDER BY count(*) DESC, min(record_id))::INT AS group_rank
+           row_number() OVER (PARTITION BY pricebook_version_id ORDER BY count(*) DESC, min(record_id))::INT
+               AS group_rank
     FROM item_records WHERE {collapse("part_number_normalized")} <> ''
     GROUP BY pricebook_version_id, part_number_normalized HAVING count(*) > 1
     QUALIFY group_rank <= 25

@@ -23,6 +23,8 @@ MARKED_FIELDS = {
 def entries(distinct_lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per non-blank piece of a line between line breaks and semicolons, with its marked fields."""
     pieces = F.transform(F.split("line_text", "[\n\r;]"), lambda piece: F.upper(clean(piece)))
-    fields = [null_if_empty(F.regexp_extract("entry_text", found, 1)).alias(name) for name, found in MARKED_FIELDS.items()]
+    fields = [
+        null_if_empty(F.regexp_extract("entry_text", found, 1)).alias(name) for name, found in MARKED_FIELDS.items()
+    ]
     split = distinct_lines.select("line_id", *keep, F.posexplode(F.array_remove(pieces, "")).alias("at", "entry_text"))
     return split.select("line_id", F.expr("at + 1 AS entry_no"), "entry_text", *fields, *keep)

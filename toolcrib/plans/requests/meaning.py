@@ -56,7 +56,8 @@ def lexicon(synonyms: DataFrame) -> DataFrame:
         "synonym_type",
     )
     mentions = rules.selectExpr(
-        "stack(2, tool, true, NULL, term, false, tool) AS (phrase, is_tool, tool)", "synonym_type = 'domain_term' is_trade"
+        "stack(2, tool, true, NULL, term, false, tool) AS (phrase, is_tool, tool)",
+        "synonym_type = 'domain_term' is_trade",
     )
     is_component = F.expr("count(tool) > 0 OR bool_or(is_trade)") | F.col("phrase").isin(*WHOLE_TOOL_WORDS)
     return (
@@ -73,7 +74,9 @@ def _resolved_words(entry_rows: DataFrame, synonyms: DataFrame, phrases: DataFra
     """Each entry's ``resolved`` words, in order."""
     word_rows = entry_rows.select(*ENTRY, "scope_key", F.posexplode(words("entry_text")).alias("at", "word"))
     known = phrases.selectExpr("explode(split(phrase, ' ')) AS known").distinct()
-    unknown = word_rows.select("word").distinct().where(F.col("word").rlike(rf"^[a-z-]{{{SHORTEST_CORRECTED_WORD},}}\z"))
+    unknown = (
+        word_rows.select("word").distinct().where(F.col("word").rlike(rf"^[a-z-]{{{SHORTEST_CORRECTED_WORD},}}\z"))
+    )
     corrections = (
         one_edit_join(unknown.join(known.toDF("word"), "word", "left_anti"), "word", known, "known")
         .groupBy("word")
@@ -100,10 +103,11 @@ def _product_intent(resolved: DataFrame, phrases: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(start, stop, phrase, role, home_tool))) AS found"))
         .withColumn("found", F.expr(outermost))
         .withColumn("component", F.expr("get(filter(found, mention -> mention.role = 'component'), 0)"))
+        .withColumn("tool", F.expr("get(filter(found, mention -> mention.role = 'tool'), 0)"))
         .selectExpr(
             *ENTRY,
             "component.phrase AS component",
-            "coalesce(get(filter(found, mention -> mention.role = 'tool'), 0).phrase, component.home_tool) AS tool_family",
+            "coalesce(tool.phrase, component.home_tool) AS tool_family",
             "array_distinct(filter(found, mention -> mention.role = 'quality').phrase) AS qualities",
         )
     )
@@ -135,7 +139,9 @@ def _sizes() -> Column:
         in_form = F.get(F.filter("form", lambda field: F.abs(field["inches"] - value) < SAME_SIZE), 0)["name"]
         basis = F.when(size["stated"].isNotNull(), "stated").when(in_form.isNotNull(), "search_form")
         dimension = F.coalesce(size["stated"], in_form)
-        return F.struct(size["text"].alias("text"), value.alias("inches"), dimension.alias("dimension"), basis.alias("basis"))
+        return F.struct(
+            size["text"].alias("text"), value.alias("inches"), dimension.alias("dimension"), basis.alias("basis")
+        )
 
     texts, dimension_words = (F.regexp_extract_all("entry_text", F.lit(_SIZE_PHRASE), group) for group in (1, 3))
     return F.transform(F.zip_with(texts, dimension_words, read), explain)
@@ -150,7 +156,9 @@ def entry_meanings(distinct_lines: DataFrame, synonyms: DataFrame) -> DataFrame:
     lines = distinct_lines.withColumn("form", F.transform("wanted_attributes", form_field))
     entry_rows, phrases = run_together(
         lines.sparkSession,
-        lambda: materialize(entries(lines, ["scope_key", "form"]).withColumn("sizes", _sizes()).drop("form"), "entries"),
+        lambda: materialize(
+            entries(lines, ["scope_key", "form"]).withColumn("sizes", _sizes()).drop("form"), "entries"
+        ),
         lambda: materialize(lexicon(synonyms), "lexicon"),
     )
     intent = _product_intent(_resolved_words(entry_rows, synonyms, phrases), phrases)

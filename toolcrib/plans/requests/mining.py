@@ -24,8 +24,12 @@ def confirmed_lines(distinct_lines: DataFrame, catalog: Catalog) -> DataFrame:
     accepted = F.expr("IF(feedback = 'accepted', get(proposed_numbers, 0), NULL)")
     answer = F.when(is_blank("expected_part_number"), accepted).otherwise(F.col("expected_part_number"))
     lines = distinct_lines.select("line_id", "scope_key", "line_text", "part_query", answer.alias("answer"))
-    parts = catalog.parts_by_number.where("NOT is_placeholder").select("part_number_normalized", "part_id", "part_number")
-    return skew_join(lines.withColumn("part_number_normalized", normalize_number("answer")), parts, "part_number_normalized")
+    parts = catalog.parts_by_number.where("NOT is_placeholder").select(
+        "part_number_normalized", "part_id", "part_number"
+    )
+    return skew_join(
+        lines.withColumn("part_number_normalized", normalize_number("answer")), parts, "part_number_normalized"
+    )
 
 
 def _best_supported(pairs: DataFrame, uses: DataFrame, kind: str, min_support: int, min_confidence: float) -> DataFrame:
@@ -44,7 +48,9 @@ def _best_supported(pairs: DataFrame, uses: DataFrame, kind: str, min_support: i
 
 
 def _support(rows: DataFrame, *meaning: str) -> DataFrame:
-    return rows.groupBy("term", *meaning).agg(F.count("*").alias("support_count"), F.min("line_id").alias("example_line_id"))
+    return rows.groupBy("term", *meaning).agg(
+        F.count("*").alias("support_count"), F.min("line_id").alias("example_line_id")
+    )
 
 
 def _uses(rows: DataFrame) -> DataFrame:
@@ -57,17 +63,26 @@ def synonym_proposals(
     confirmed: DataFrame, catalog: Catalog, synonyms: DataFrame, min_support: int, min_confidence: float
 ) -> DataFrame:
     """Words that neither catalog nor rules know, each with the description word that is missing wherever it is used."""
-    items = skew_join(catalog.items.where("is_valid_candidate"), catalog.parts.select("part_id", "part_number"), "part_id")
+    items = skew_join(
+        catalog.items.where("is_valid_candidate"), catalog.parts.select("part_id", "part_number"), "part_id"
+    )
     described = F.array_distinct(F.filter(words("standard_description"), lambda word: word.rlike(_PLAIN_WORD)))
-    descriptions = materialize(standard_descriptions(items).select("part_id", described.alias("described")), "descriptions")
+    descriptions = materialize(
+        standard_descriptions(items).select("part_id", described.alias("described")), "descriptions"
+    )
     vocabulary = descriptions.selectExpr("explode(described) AS word", "true AS is_known").distinct()
 
-    word_rows = confirmed.select("line_id", "scope_key", "part_id", F.explode(F.array_distinct(words("line_text"))).alias("word"))
+    word_rows = confirmed.select(
+        "line_id", "scope_key", "part_id", F.explode(F.array_distinct(words("line_text"))).alias("word")
+    )
     is_new = F.expr("replacement IS NULL AND is_known IS NULL") & F.col("word").rlike(_PLAIN_WORD)
     lines = (
         skew_join(with_replacement(word_rows, synonyms), vocabulary, "word", "left")
         .groupBy("line_id", "scope_key", "part_id")
-        .agg(F.collect_list(F.when(is_new, F.col("word"))).alias("new"), F.expr("collect_list(coalesce(replacement, word)) said"))
+        .agg(
+            F.collect_list(F.when(is_new, F.col("word"))).alias("new"),
+            F.expr("collect_list(coalesce(replacement, word)) said"),
+        )
     )
     terms = skew_join(lines, descriptions, "part_id").selectExpr(
         "line_id", "scope_key", "explode(new) AS term", "array_except(described, said) AS unsaid"

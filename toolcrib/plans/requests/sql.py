@@ -4,7 +4,8 @@ from toolcrib.functions.sql import DISTINCT_LINES, clean, upper, words
 
 PARSE_REQUEST_TEXT = rf"""
 WITH split AS (
-    SELECT line_id, list_filter(list_transform(regexp_split_to_array(line_text, '[\n\r;]'), lambda piece: {upper(clean("piece"))}),
+    SELECT line_id, list_filter(list_transform(regexp_split_to_array(line_text, '[\n\r;]'),
+               lambda piece: {upper(clean("piece"))}),
                                 lambda piece: piece <> '') AS pieces
     FROM {DISTINCT_LINES}
 )

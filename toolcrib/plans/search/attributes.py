@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from toolcrib.functions.dimensions import TICKS_PER_INCH, ticks
 from toolcrib.functions.text import null_if_empty, text_key
+from toolcrib.model.fields import ATTRIBUTES
 from toolcrib.model.schemas import ITEM_ID
 from toolcrib.operators.joins import skew_join
 from toolcrib.operators.ranking import top_k
@@ -51,11 +52,13 @@ def _selections(items: DataFrame, values: DataFrame, value_type: str) -> DataFra
     )
 
 
-def by_attribute_values(lines: DataFrame, items: DataFrame, attributes: DataFrame, limit: int = DEFAULT_LIMIT) -> Answers:
-    """The items that have every wanted attribute value, compared as text."""
+def by_attribute_values(
+    lines: DataFrame, items: DataFrame, attributes: DataFrame, limit: int = DEFAULT_LIMIT
+) -> Answers:
+    """The items that have every wanted attribute value, compared as text. An unknown name matches nothing."""
     asked = _conditions(lines, lambda value: null_if_empty(text_key(value)))
     values = attributes.selectExpr(ITEM_ID, "attribute_name AS name", "attribute_value_normalized AS value")
-    wanted = asked.selectExpr("inline(query.conditions)").distinct()
+    wanted = asked.selectExpr("inline(query.conditions)").where(F.col("name").isin(*ATTRIBUTES)).distinct()
     selections = _selections(items, skew_join(values, wanted, ["name", "value"], "left_semi"), "STRING")
     matches = asked_for(selections, F.expr("struct(product_family, selection AS conditions)"), asked)
     return Answers(asked, top_k(matches, ["query"], preferred_first(), limit))
@@ -79,13 +82,16 @@ def by_dimensions(
     values = skew_join(attributes.withColumnRenamed("attribute_name", "name"), names, "name", "left_semi")
     values = values.select(ITEM_ID, "name", ticks("attribute_value_text").alias("value"))
     placed = top_k(_selections(items, values, "BIGINT"), ["product_family", "selection"], [ITEM_ID], limit).selectExpr(
-        *_ITEM_COLUMNS, "selection", "selection.name AS names", f"transform(selection.value, v -> v DIV {width}) AS cells"
+        *_ITEM_COLUMNS,
+        "selection",
+        "selection.name AS names",
+        f"transform(selection.value, v -> v DIV {width}) AS cells",
     )
     placed = materialize(placed, "placed-items")
 
     # Conditions are sorted, so the first one on a name has its lowest value; any match is near that one too.
-    wanted_value = "query.conditions.value[CAST(array_position(query.conditions.name, name) AS INT) - 1]"
-    nearby = f"sequence(greatest({wanted_value} - {tolerance}, 0) DIV {width}, ({wanted_value} + {tolerance}) DIV {width})"
+    lowest = "query.conditions.value[CAST(array_position(query.conditions.name, name) AS INT) - 1]"
+    nearby = f"sequence(greatest({lowest} - {tolerance}, 0) DIV {width}, ({lowest} + {tolerance}) DIV {width})"
     cells = f"""aggregate(names, array(CAST(array() AS ARRAY<BIGINT>)), (found, name) ->
         flatten(transform({nearby}, cell -> transform(found, earlier -> array_append(earlier, cell)))))"""
     shape = ["product_family", "names"]
@@ -93,7 +99,7 @@ def by_dimensions(
     probes = probes.selectExpr("query", "query.product_family", "array_distinct(query.conditions.name) AS names")
     probes = skew_join(probes, placed.select(shape).distinct(), shape).withColumn("cells", F.explode(F.expr(cells)))
 
-    gaps = "transform(query.conditions, c -> abs(c.value - selection.value[CAST(array_position(names, c.name) AS INT) - 1]))"
+    gaps = "transform(query.conditions, wanted -> abs(wanted.value - map_from_entries(selection)[wanted.name]))"
     matches = (
         skew_join(placed, probes, [*shape, "cells"])
         .withColumn("gaps", F.expr(gaps))

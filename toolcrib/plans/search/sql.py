@@ -8,11 +8,13 @@ from toolcrib.functions.sql import (
     assembly_query,
     clean,
     dimension,
+    listing,
     lower,
     number,
     upper,
     words,
 )
+from toolcrib.model.fields import ATTRIBUTES
 from toolcrib.plans.requests.sql import APPLY_SYNONYMS
 
 PART_QUERIES = f"(SELECT *, {number('part_query')} AS q FROM {DISTINCT_LINES} WHERE q <> '')"
@@ -22,7 +24,8 @@ _PREFERRED = "is_valid_candidate DESC, version_created_at DESC, pricebook_item_i
 
 _TRACEABLE = """part_id, part_number, part_number_normalized, description, logan_part_number, logan_description,
     complete_assembly_number, is_valid_candidate, product_family, version_name, section_number, sheet_number,
-    title AS section_title, source_workbook, m.source_sheet, source_row_number, left(search_text, 500) AS search_text_preview"""
+    title AS section_title, source_workbook, m.source_sheet, source_row_number,
+    left(search_text, 500) AS search_text_preview"""
 _DETAILS = "LEFT JOIN pricebook_sections USING (section_id) LEFT JOIN item_search_index USING (pricebook_item_id)"
 
 
@@ -42,7 +45,8 @@ def _assembly(items: str, limit: int) -> str:
         WITH stored AS (SELECT *, {stored} AS s FROM {items}), pairs AS MATERIALIZED (
             SELECT line_id, q, s FROM {ASSEMBLY_QUERIES} JOIN (SELECT DISTINCT s FROM stored)
                 ON s = q OR s = 'CA' || q OR length(q) >= 4 AND contains(s, q))
-        SELECT *, CASE s WHEN q THEN 0 WHEN 'CA' || q THEN 1 ELSE 2 END AS match_rank, {_rank(f"match_rank, {_PREFERRED}")}
+        SELECT *, CASE s WHEN q THEN 0 WHEN 'CA' || q THEN 1 ELSE 2 END AS match_rank,
+               {_rank(f"match_rank, {_PREFERRED}")}
         FROM pairs JOIN stored USING (s)
         QUALIFY result_rank <= {limit})"""
 
@@ -56,10 +60,12 @@ def _ticks(text: str) -> str:
     return f"(SELECT ((top * 20000 + bottom) // (2 * bottom))::BIGINT FROM {dimension(text)})"
 
 
-SEARCH_EXACT_PART = f"SELECT line_id, pricebook_item_id, result_rank, {_TRACEABLE} FROM {_exact(CANDIDATES)} m {_DETAILS}"
+SEARCH_EXACT_PART = f"""
+SELECT line_id, pricebook_item_id, result_rank, {_TRACEABLE} FROM {_exact(CANDIDATES)} m {_DETAILS}"""
 
 SEARCH_EXACT_PART_HISTORY = f"""
-SELECT line_id, pricebook_item_id, result_rank, part_number, is_valid_candidate, invalid_reason, version_name, is_active, match_count
+SELECT line_id, pricebook_item_id, result_rank, part_number, is_valid_candidate, invalid_reason, version_name,
+       is_active, match_count
 FROM {_exact(DESCRIBED_ITEMS)}"""
 
 SEARCH_ASSEMBLY_NUMBER = f"""
@@ -89,7 +95,8 @@ FROM {PART_QUERIES} WHERE q NOT IN (SELECT part_number_normalized FROM {CANDIDAT
 
 ALIAS_LOOKUP = f"""
 WITH hits AS (
-    SELECT line_id, a.* FROM {DISTINCT_LINES} JOIN item_aliases a ON alias_text_normalized = nullif({lower(clean("part_query"))}, '')
+    SELECT line_id, a.* FROM {DISTINCT_LINES}
+    JOIN item_aliases a ON alias_text_normalized = nullif({lower(clean("part_query"))}, '')
     WHERE a.is_active
 ), found AS (
     SELECT line_id, pricebook_item_id, min(way) AS matched_by FROM (
@@ -109,7 +116,8 @@ WHERE q NOT IN {PLACEHOLDERS} QUALIFY result_rank <= 50"""
 
 FUZZY_PART_SEARCH = f"""
 SELECT line_id, part_id, {_rank("item_count DESC, part_id")}, part_number, item_count
-FROM (SELECT line_id, q FROM {PART_QUERIES} WHERE length(q) >= 4 AND q NOT IN (SELECT part_number_normalized FROM catalog_parts))
+FROM (SELECT line_id, q FROM {PART_QUERIES}
+    WHERE length(q) >= 4 AND q NOT IN (SELECT part_number_normalized FROM catalog_parts))
 JOIN (SELECT part_id, part_number, part_number_normalized AS p, count(*) AS item_count FROM {CANDIDATES} GROUP BY ALL)
     ON abs(length(q) - length(p)) <= 1 AND (q[1] = p[1] OR q[-1] = p[-1])
 WHERE list_bool_or(list_transform(range(1, length(q) + 2), lambda i:
@@ -129,18 +137,22 @@ WITH conditions AS (
 SELECT line_id, pricebook_item_id, {_rank("version_created_at DESC, pricebook_item_id")}, part_number
 FROM {CANDIDATES} JOIN item_attributes USING (pricebook_item_id)
 JOIN conditions USING (product_family, attribute_name, attribute_value_normalized)
-GROUP BY line_id, pricebook_item_id, version_created_at, part_number, needed HAVING count(DISTINCT attribute_name) = needed
+WHERE attribute_name IN ({listing(ATTRIBUTES)})
+GROUP BY line_id, pricebook_item_id, version_created_at, part_number, needed
+HAVING count(DISTINCT attribute_name) = needed
 QUALIFY result_rank <= 50"""
 
 DIMENSION_RANGE_SEARCH = f"""
 WITH conditions AS (
     SELECT *, count(*) OVER (PARTITION BY line_id) AS needed FROM (
-        SELECT DISTINCT line_id, product_family, {lower(clean("wanted.name"))} AS attribute_name, {_ticks("wanted.value")} AS asked
+        SELECT DISTINCT line_id, product_family, {lower(clean("wanted.name"))} AS attribute_name,
+               {_ticks("wanted.value")} AS asked
         FROM {_WANTED})
     WHERE attribute_name <> '' AND asked IS NOT NULL
 ), met AS (
     SELECT line_id, pricebook_item_id, part_number, needed, attribute_name, asked, min(abs(held - asked)) AS gap
-    FROM {CANDIDATES} JOIN (SELECT *, {_ticks("attribute_value_text")} AS held FROM item_attributes) USING (pricebook_item_id)
+    FROM {CANDIDATES} JOIN (SELECT *, {_ticks("attribute_value_text")} AS held
+        FROM item_attributes) USING (pricebook_item_id)
     JOIN conditions USING (product_family, attribute_name) WHERE abs(held - asked) <= 625 GROUP BY ALL
 )
 SELECT line_id, pricebook_item_id, {_rank("sum(gap), pricebook_item_id")}, sum(gap)::BIGINT AS deviation, part_number
@@ -157,7 +169,8 @@ GROUP BY line_id, pricebook_item_id, part_number QUALIFY result_rank <= 10"""
 
 def _nearest(condition: str) -> str:
     return f"""
-SELECT line_id, pricebook_item_id, {_rank("similarity DESC, pricebook_item_id")}, similarity, part_number, description FROM (
+SELECT line_id, pricebook_item_id, {_rank("similarity DESC, pricebook_item_id")}, similarity, part_number, description
+FROM (
     SELECT line_id, pricebook_item_id, part_number, description,
            list_cosine_similarity(l.embedding::DOUBLE[], c.embedding::DOUBLE[]) AS similarity
     FROM (SELECT * FROM {DISTINCT_LINES} WHERE {_usable("embedding")}) l

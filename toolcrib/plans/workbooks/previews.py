@@ -62,7 +62,9 @@ def misnamed_columns(distinct_rows: DataFrame, headers: DataFrame) -> DataFrame:
     expected = header_names(SHEET_HEADERS)
     look_alikes = (
         headers.select(VERSION_ID, "header_row_idx", "header", F.posexplode("header").alias("at", "column_name"))
-        .withColumn("expected_name", F.map_from_arrays(F.transform(expected, letters), expected)[letters(F.col("column_name"))])
+        .withColumn(
+            "expected_name", F.map_from_arrays(F.transform(expected, letters), expected)[letters(F.col("column_name"))]
+        )
         .where("NOT array_contains(header, expected_name)")
     )
     suspects = look_alikes.groupBy(VERSION_ID, "header_row_idx").agg(F.collect_list("at").alias("positions"))

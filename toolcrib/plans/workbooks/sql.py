@@ -11,7 +11,9 @@ from toolcrib.model.fields import (
 
 _REQUIRED = f"[{listing(SHEET_HEADERS[field] for field in REQUIRED_FIELDS)}]"
 _FURTHER = f"[{listing(SHEET_HEADERS[field] for field in FURTHER_IMPORTANT_FIELDS)}]"
-_FIELDS = ", ".join(f"coalesce(cells[list_position(header, '{name}')], '') AS {field}" for field, name in SHEET_HEADERS.items())
+_FIELDS = ", ".join(
+    f"coalesce(cells[list_position(header, '{name}')], '') AS {field}" for field, name in SHEET_HEADERS.items()
+)
 
 SEARCH_TEXT = "concat_ws(' | ', {})".format(
     ", ".join(
@@ -28,12 +30,14 @@ WITH cleaned AS (
 ), scored AS (
     SELECT *, CASE WHEN row_idx >= 25 THEN 0
                    ELSE len(list_filter(cells, lambda cell: cell <> ''))
-                        + 13 * len(list_intersect(cells, {_REQUIRED})) + 3 * len(list_intersect(cells, {_FURTHER})) END AS score,
+                        + 13 * len(list_intersect(cells, {_REQUIRED})) + 3 * len(list_intersect(cells, {_FURTHER})) END
+                            AS score,
            max(len(cells)) OVER (PARTITION BY pricebook_version_id, sheet_name) AS width
     FROM cleaned
 ), headers AS (
     SELECT pricebook_version_id, sheet_name, score, width,
-           CASE WHEN score > 0 THEN row_idx ELSE 0 END AS header_row_idx, CASE WHEN score > 0 THEN cells ELSE [] END AS header
+           CASE WHEN score > 0 THEN row_idx ELSE 0 END AS header_row_idx,
+           CASE WHEN score > 0 THEN cells ELSE [] END AS header
     FROM scored
     QUALIFY row_number() OVER (PARTITION BY pricebook_version_id, sheet_name ORDER BY score DESC, row_idx) = 1
 ), base_names AS (
@@ -44,7 +48,8 @@ WITH cleaned AS (
                row_number() OVER (PARTITION BY pricebook_version_id, base ORDER BY col_idx) - 1, 0), '') AS column_name
     FROM base_names
 ), data_rows AS (
-    SELECT *, header_row_idx + 1 + row_number() OVER (PARTITION BY pricebook_version_id ORDER BY row_idx) AS source_row_number
+    SELECT *, header_row_idx + 1 + row_number() OVER (PARTITION BY pricebook_version_id ORDER BY row_idx)
+               AS source_row_number
     FROM cleaned JOIN headers USING (pricebook_version_id, sheet_name)
     WHERE sheet_name = 'Data' AND row_idx > header_row_idx AND len(list_filter(cells, lambda cell: cell <> '')) > 0
 ), fields AS (
@@ -59,10 +64,12 @@ WITH cleaned AS (
 
 PROFILE_WORKBOOKS = f"""
 WITH filled AS (
-    SELECT *, list_filter(list_transform(coalesce(cells, []), lambda cell: {collapse("cell")}), lambda cell: cell <> '') AS texts
+    SELECT *, list_filter(list_transform(coalesce(cells, []), lambda cell: {collapse("cell")}), lambda cell: cell <> '')
+               AS texts
     FROM sheet_rows
 ), sheets AS (
-    SELECT pricebook_version_id, sheet_name, max(row_idx) + 1 AS max_row, max(coalesce(len(cells), 0))::INT AS max_column,
+    SELECT pricebook_version_id, sheet_name, max(row_idx) + 1 AS max_row,
+           max(coalesce(len(cells), 0))::INT AS max_column,
            bool_and(sheet_state = 'visible') AS is_visible,
            first(texts ORDER BY len(texts) DESC, row_idx) FILTER (sheet_name = 'Data' AND row_idx < 20) AS fullest
     FROM filled GROUP BY ALL
@@ -78,7 +85,8 @@ SELECT DISTINCT pricebook_version_id, sheet_name, row_idx, col_idx::INT AS col_i
 FROM (SELECT *, unnest(cells) AS cell, generate_subscripts(cells, 1) AS col_idx FROM sheet_rows)
 WHERE collapsed <> ''"""
 
-DETECT_HEADER_ROWS = f"{_SHEETS} SELECT pricebook_version_id, sheet_name, header_row_idx, score::INT AS score FROM headers"
+DETECT_HEADER_ROWS = f"""{_SHEETS}
+SELECT pricebook_version_id, sheet_name, header_row_idx, score::INT AS score FROM headers"""
 
 NAME_SHEET_COLUMNS = f"{_SHEETS} SELECT * FROM names"
 
@@ -106,7 +114,8 @@ SELECT pricebook_version_id, row_idx, {", ".join(RECORD_COLUMNS)} FROM records""
 
 COLUMN_FILL_COUNTS = f"""{_SHEETS}
 SELECT pricebook_version_id, column_name,
-       count(*) FILTER (cells[list_position(data_rows.header, column_name)] <> '') AS non_empty_count, count(row_idx) AS row_count
+       count(*) FILTER (cells[list_position(data_rows.header, column_name)] <> '') AS non_empty_count,
+       count(row_idx) AS row_count
 FROM (SELECT pricebook_version_id, unnest(list_intersect(header, {_REQUIRED} || {_FURTHER})) AS column_name
       FROM headers WHERE sheet_name = 'Data')
 LEFT JOIN data_rows USING (pricebook_version_id)
@@ -125,7 +134,8 @@ GROUP BY ALL"""
 PREVIEW_DATA_SHEETS = f"""{_SHEETS}, sheets AS (
     SELECT pricebook_version_id, header_row_idx + 1 AS header_row_number,
            (SELECT count(*) FROM fields f WHERE f.pricebook_version_id = h.pricebook_version_id) AS row_count,
-           list_concat(['__source_sheet', '__source_row_number'], (SELECT list(column_name ORDER BY col_idx) FROM names n
+           list_concat(['__source_sheet', '__source_row_number'],
+               (SELECT list(column_name ORDER BY col_idx) FROM names n
                WHERE n.pricebook_version_id = h.pricebook_version_id)) AS column_names,
            (SELECT list(part_number ORDER BY row_idx)[:10] FROM fields f
             WHERE f.pricebook_version_id = h.pricebook_version_id) AS first_numbers

@@ -4,7 +4,6 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from toolcrib.model.fields import ATTRIBUTE_DEFINITIONS, RELATIONSHIP_TYPES
@@ -13,7 +12,8 @@ from toolcrib.model.fields import ATTRIBUTE_DEFINITIONS, RELATIONSHIP_TYPES
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows as a DataFrame. Handed over as Arrow, they become part of the plan and need no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    rows = list(rows)
+    table = pa.table({name: [row[at] for row in rows] for at, name in enumerate(struct.names)})
     return spark.createDataFrame(table, struct)
 
 
@@ -30,6 +30,6 @@ def seed_tables(spark: SparkSession, created_at: Column) -> dict[str, DataFrame]
         "relationship_type_code string, display_name string, description string, is_active boolean",
     )
     return {
-        "attribute_definitions": attributes.withColumn("created_at", created_at),
-        "relationship_type_definitions": relationship_types.withColumn("created_at", created_at),
+        "attribute_definitions": attributes.withColumn("created_at", created_at).coalesce(1),
+        "relationship_type_definitions": relationship_types.withColumn("created_at", created_at).coalesce(1),
     }

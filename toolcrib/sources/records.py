@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from toolcrib.errors import MissingColumns
 from toolcrib.functions.text import clean
 from toolcrib.model.fields import RECORD_COLUMNS, RECORD_KEYS
-from toolcrib.model.schemas import VERSION_ID
+from toolcrib.model.schemas import VERSION_ID, schema_differences
 from toolcrib.operators.joins import skew_join
 from toolcrib.operators.reshape import conform
 from toolcrib.sources.constants import local_table
@@ -41,12 +41,12 @@ def read_records(tables: Tables) -> HandedRecords:
     stored = tables.read_as_stored("item_records")
     columns = [column for column in stored.columns if column not in RECORD_KEYS]
     missing = [column for column in RECORD_COLUMNS if column not in columns]
-    if set(RECORD_KEYS) <= set(stored.columns) and tables.locate("item_records").file_format != "csv":
+    if set(schema_differences("item_records", stored.dtypes)) == set(missing):
         return HandedRecords(tables.read_spread("item_records"), missing, len(columns))
     if "record_id" not in stored.columns:
         stored = _with_line_order(stored)
     if VERSION_ID not in stored.columns:
-        stored = _with_version_ids(stored, tables.read("pricebook_versions"))
+        stored = _with_version_ids(stored, tables)
     return HandedRecords(materialize(conform(stored, "item_records"), "records"), missing, len(columns))
 
 
@@ -58,11 +58,14 @@ def _with_line_order(lines: DataFrame) -> DataFrame:
     return placed.withColumn("record_id", F.shiftleft("_file_no", _LINE_BITS) + F.col("_line") + 1)
 
 
-def _with_version_ids(records: DataFrame, versions: DataFrame) -> DataFrame:
+def _with_version_ids(records: DataFrame, tables: Tables) -> DataFrame:
     """Find each record's version by the label that the record builder gave it."""
-    label = clean("pricebook_version") if "pricebook_version" in records.columns else F.lit("")
+    if "pricebook_versions" not in tables or "pricebook_version" not in records.columns:
+        return records.withColumn(VERSION_ID, F.lit(UNREGISTERED_VERSION))
+    label = clean("pricebook_version")
     named = (
-        versions.groupBy(clean("version_name").alias("_label"))
+        tables.read("pricebook_versions")
+        .groupBy(clean("version_name").alias("_label"))
         .agg(F.min(VERSION_ID).alias(VERSION_ID), F.count("*").alias("_namesakes"))
         .where("_namesakes = 1 AND _label <> ''")
     )

@@ -48,7 +48,9 @@ def _value(cell: ElementTree.Element, shared_texts: list[str]) -> str | None:
 def _cells(row: ElementTree.Element, shared_texts: list[str]) -> list[str | None]:
     cells: list[str | None] = []
     for cell in row.iterfind("{*}c"):
-        column = reduce(lambda number, letter: number * 26 + ord(letter) - 64, cell.get("r", "").rstrip("0123456789"), 0)
+        column = reduce(
+            lambda number, letter: number * 26 + ord(letter) - 64, cell.get("r", "").rstrip("0123456789"), 0
+        )
         cells += [None] * (column - 1 - len(cells)) + [_value(cell, shared_texts)]
     return cells
 

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from toolcrib.model.schemas import VERSION_ID
+from toolcrib.model.schemas import VERSION_ID, columns_of
 from toolcrib.session import run_together
 from toolcrib.sources.catalog import Catalog
 from toolcrib.sources.constants import local_table
@@ -33,11 +33,12 @@ def stream_part_lookups(
     Appends to ``part_lookups``.
     """
     tables, target = Tables(spark, source), open_output(spark, output, "stream_part_lookups")
-    lookups, book = run_together(
+    lines, book = run_together(
         spark,
-        lambda: service.part_lookups(read_stream(tables, "request_lines", target, files_per_batch)),
+        lambda: read_stream(tables, "request_lines", service.LOOKUP_INPUTS, target, files_per_batch),
         lambda: materialize(service.answer_book(Catalog(tables.read).candidates), "answer-book"),
     )
+    lookups = service.part_lookups(lines)
 
     def answer(draft: Draft, batch: DataFrame) -> None:
         draft.write("part_lookups", service.answered(batch, book), append=True)
@@ -61,7 +62,7 @@ def stream_record_quality(
     Appends sound records to ``staged_records``, and the others, with reasons, to ``quarantined_records``.
     """
     target = open_output(spark, output, "stream_record_quality")
-    arriving = read_stream(Tables(spark, source), "item_records", target, files_per_batch)
+    arriving = read_stream(Tables(spark, source), "item_records", columns_of("item_records"), target, files_per_batch)
     quality = KeyedTable(target, "record_quality", [VERSION_ID], records.QUALITY_SCHEMA)
     run_stream(arriving, target, quality.name, partial(records.route_and_count, quality), poll_seconds)
     return quality.fold()
@@ -77,7 +78,8 @@ def stream_parts_upsert(
 ) -> DataFrame:
     """Keep ``part_numbers`` current from arriving records; the first spelling wins even if it arrives late."""
     target = open_output(spark, output, "stream_parts_upsert")
-    totals = records.part_totals(read_stream(Tables(spark, source), "item_records", target, files_per_batch))
+    arriving = read_stream(Tables(spark, source), "item_records", records.PART_INPUTS, target, files_per_batch)
+    totals = records.part_totals(arriving)
     parts = KeyedTable(target, "part_numbers", ["part_number_normalized"], totals.schema)
     run_stream(totals, target, parts.name, parts.upsert, poll_seconds)
     return parts.fold()
@@ -93,7 +95,8 @@ def stream_service_metrics(
 ) -> DataFrame:
     """Monitor the matching service hour by hour in ``service_metrics``; late lines correct their hour."""
     target = open_output(spark, output, "stream_service_metrics")
-    hours = service.hourly_metrics(read_stream(Tables(spark, source), "request_lines", target, files_per_batch))
+    arriving = read_stream(Tables(spark, source), "request_lines", service.METRIC_INPUTS, target, files_per_batch)
+    hours = service.hourly_metrics(arriving)
     metrics = KeyedTable(target, "service_metrics", ["retrieval_version", "hour_start"], hours.schema)
     run_stream(hours, target, metrics.name, metrics.upsert, poll_seconds)
     return metrics.fold()
@@ -109,7 +112,8 @@ def stream_search_sessions(
 ) -> DataFrame:
     """Group each customer's lines into ``search_sessions``; a late line may extend a session or join two."""
     target = open_output(spark, output, "stream_search_sessions")
-    lines = sessions.customer_lines(read_stream(Tables(spark, source), "request_lines", target, files_per_batch))
+    arriving = read_stream(Tables(spark, source), "request_lines", sessions.INPUTS, target, files_per_batch)
+    lines = service.once_per_line(arriving.where("customer_id IS NOT NULL"))
     stored = KeyedTable(target, "search_sessions", sessions.SESSION_KEY, sessions.SESSION_SCHEMA)
     run_stream(lines, target, stored.name, partial(sessions.merge_batch, stored), poll_seconds)
     return stored.fold()

@@ -9,6 +9,7 @@ from toolcrib.plans.loading.prepared import is_valid, record_faults, stored_numb
 from toolcrib.sources.publication import Draft
 from toolcrib.streaming.upserts import KeyedTable
 
+PART_INPUTS = ("record_id", VERSION_ID, "part_number", "part_number_normalized")
 COUNTS = ("record_count", "quarantined_count", "valid_count", "invalid_count")
 QUALITY_SCHEMA = ", ".join(f"{name} bigint" for name in (VERSION_ID, *COUNTS, "last_record_id"))
 
@@ -17,7 +18,9 @@ def route_and_count(quality: KeyedTable, draft: Draft, batch: DataFrame) -> None
     """Stage a batch's sound records, quarantine the others, and add both to their versions' counts."""
     judged = batch.withColumn("quarantine_reasons", record_faults())
     sound = F.size("quarantine_reasons") == 0
-    routes = {"staged_records": judged.where(sound).drop("quarantine_reasons"), "quarantined_records": judged.where(~sound)}
+    routes = {
+        "staged_records": judged.where(sound).drop("quarantine_reasons"), "quarantined_records": judged.where(~sound)
+    }
     staged, quarantined = draft.write_all(routes, append=True).values()
     added = (
         staged.select(VERSION_ID, "record_id", is_valid().alias("is_valid"))

@@ -1,7 +1,7 @@
 """Reading a table as a stream, and applying each of its micro-batches exactly once."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -25,8 +25,10 @@ STATE_SETTINGS = {
 }
 
 
-def read_stream(tables: Tables, table: str, target: Publication, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream of files, with its declared schema.
+def read_stream(
+    tables: Tables, table: str, columns: Sequence[str], target: Publication, files_per_batch: int | None = None
+) -> DataFrame:
+    """Some columns of a table as a stream of files, with their declared types.
 
     A folder is followed where it is, so files that land later are picked up. Any other table is first cut
     into deliveries, once, which are kept with the job's output so that a restart finds the same files.
@@ -34,7 +36,7 @@ def read_stream(tables: Tables, table: str, target: Publication, files_per_batch
     spark = tables.spark
     apply_defaults(spark, STATE_SETTINGS)
     paths, file_format = tables.locate(table)
-    backlog = tables.read(table)
+    backlog = tables.read(table).select(*columns)
     if len(paths) > 1 or not Files(spark).is_folder(paths[0]):
         deliveries = f"{table}_deliveries"
         if deliveries not in target:
@@ -42,7 +44,8 @@ def read_stream(tables: Tables, table: str, target: Publication, files_per_batch
         paths, file_format, backlog = target.paths(deliveries), "parquet", target.read(deliveries)
     if files_per_batch is None:
         files_per_batch = min(math.ceil(len(backlog.inputFiles()) / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
-    return stream_files(spark, paths[0], file_format, schema_of(table), files_per_batch or MAX_FILES_PER_BATCH)
+    stream = stream_files(spark, paths[0], file_format, schema_of(table), files_per_batch or MAX_FILES_PER_BATCH)
+    return stream.select(*columns)
 
 
 def run_stream(

@@ -7,6 +7,18 @@ from toolcrib.functions.numbers import invents_nothing, normalize_number
 from toolcrib.model.schemas import ITEM_ID
 from toolcrib.operators.joins import skew_join
 
+LOOKUP_INPUTS = ("line_id", "part_query")
+METRIC_INPUTS = (
+    "line_id",
+    "retrieval_version",
+    "received_at",
+    "latency_ms",
+    "cost_micros",
+    "feedback",
+    "proposed_numbers",
+    "retrieved_numbers",
+)
+
 
 def once_per_line(lines: DataFrame) -> DataFrame:
     """Each line the first time it arrives. Only its id is remembered."""
@@ -41,7 +53,7 @@ def answered(lookups: DataFrame, book: DataFrame) -> DataFrame:
 
 
 def hourly_metrics(lines: DataFrame) -> DataFrame:
-    """Volume, latency, cost, feedback and invention per retrieval version and hour. No text gets past the first step."""
+    """Volume, latency, cost, feedback and invention per retrieval version and hour; no request text is kept."""
     facts = lines.select(
         "line_id",
         "retrieval_version",

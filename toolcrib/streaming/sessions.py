@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from toolcrib.operators.joins import skew_join
 from toolcrib.sources.publication import Draft
-from toolcrib.streaming.service import once_per_line
 from toolcrib.streaming.upserts import KeyedTable
 
 PAUSE = "30 minutes"
+INPUTS = ("line_id", "customer_id", "request_id", "received_at", "feedback")
 ACTIVITY = "search_activity"
 SESSION_KEY = ("customer_id", "session_start")
 SESSION_SCHEMA = (
@@ -22,12 +22,6 @@ SESSION_SCHEMA = (
 )
 
 
-def customer_lines(lines: DataFrame) -> DataFrame:
-    """What sessions need of each line that has a customer."""
-    known = lines.where("customer_id IS NOT NULL")
-    return once_per_line(known.selectExpr("line_id", "customer_id", "request_id", "received_at", "feedback"))
-
-
 def slot_activity(lines: DataFrame) -> DataFrame:
     """Lines summed up per customer, slot and request."""
     return lines.groupBy("customer_id", F.window("received_at", PAUSE)["start"].alias("slot"), "request_id").agg(

@@ -15,19 +15,23 @@ GROUP BY line_id, q"""
 
 STREAM_RECORD_QUALITY = f"""
 SELECT pricebook_version_id, count(*) AS record_count, count(*) FILTER (is_faulty) AS quarantined_count,
-       count(*) FILTER (NOT is_faulty AND is_valid) AS valid_count, count(*) FILTER (NOT is_faulty AND NOT is_valid) AS invalid_count,
+       count(*) FILTER (NOT is_faulty AND is_valid) AS valid_count,
+       count(*) FILTER (NOT is_faulty AND NOT is_valid) AS invalid_count,
        max(record_id) AS last_record_id
-FROM (SELECT *, '' IN (part_number, part_number_normalized, source_workbook) OR row_no IS NULL AS is_faulty FROM {checked_records()})
+FROM (SELECT *, '' IN (part_number, part_number_normalized, source_workbook) OR row_no IS NULL AS is_faulty
+    FROM {checked_records()})
 GROUP BY ALL"""
 
 STREAM_PARTS_UPSERT = f"""
-SELECT left(part_number_normalized, 100) AS part_number_normalized, arg_min(left(part_number, 100), record_id) AS part_number,
+SELECT left(part_number_normalized, 100) AS part_number_normalized,
+       arg_min(left(part_number, 100), record_id) AS part_number,
        arg_min(pricebook_version_id, record_id) AS first_version_id, min(record_id) AS first_record_id,
        max(record_id) AS last_record_id, count(*) AS context_count
 FROM {checked_records()} WHERE part_number <> '' AND part_number_normalized <> '' GROUP BY 1"""
 
 STREAM_SERVICE_METRICS = f"""
-SELECT retrieval_version, date_trunc('hour', received_at) AS hour_start, count(*) AS line_count, avg(latency_ms) AS mean_latency_ms,
+SELECT retrieval_version, date_trunc('hour', received_at) AS hour_start, count(*) AS line_count,
+       avg(latency_ms) AS mean_latency_ms,
        coalesce(sum(cost_micros), 0)::BIGINT AS cost_micros,
        count(*) FILTER (feedback IN ('accepted', 'rejected')) / count(*) AS feedback_rate,
        count(*) FILTER ({invents_nothing()}) / count(*) AS no_invention_rate
@@ -35,7 +39,8 @@ FROM {DISTINCT_LINES} GROUP BY 1, 2"""
 
 STREAM_SEARCH_SESSIONS = f"""
 WITH gaps AS (
-    SELECT *, received_at > lag(received_at) OVER (PARTITION BY customer_id ORDER BY received_at) + INTERVAL 30 MINUTE AS opens
+    SELECT *, received_at > lag(received_at) OVER (PARTITION BY customer_id ORDER BY received_at) + INTERVAL 30 MINUTE
+               AS opens
     FROM {DISTINCT_LINES} WHERE customer_id IS NOT NULL
 )
 SELECT customer_id, min(received_at) AS session_start, max(received_at) AS session_end, count(*) AS line_count,

@@ -56,7 +56,9 @@ class KeyedTable:
         return self._folded()
 
     def _folded(self) -> DataFrame:
-        return self.target.read(self.name) if self.name in self.target else local_table(self.target.spark, [], self.schema)
+        return (
+            self.target.read(self.name) if self.name in self.target else local_table(self.target.spark, [], self.schema)
+        )
 
     def _with_changes(self, changes: DataFrame) -> DataFrame:
         rows = changes.unionByName(self._folded(), allowMissingColumns=True)
