@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from functools import partial
 from itertools import accumulate, product
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import values
 from toolcrib.operators import graph, kernels, numbering
 from toolcrib.operators.joins import fan_out, skew_join
+from toolcrib.operators.overlap import best_overlaps
 from toolcrib.operators.ranking import top_k
 from toolcrib.operators.string_joins import contains_join, one_edit_join
 from toolcrib.operators.tiles import best_matches
@@ -103,13 +105,13 @@ def test_one_edit_join(spark):
     )
 
 
-def tile_results(spark, queries, items, feature_type, kernel, block_rows):
-    tables = [
-        local_table(spark, [(at % 7 // 5, at, features) for at, features in enumerate(rows)], schema)
-        for rows, side in ((queries, "query"), (items, "item"))
-        for schema in [f"family int, {side}_id bigint, features array<{feature_type}>"]
-    ]
-    return values(best_matches(*tables, "family", kernel, 4, block_rows), "query_id", "result_rank", "item_id", "score")
+def tile_results(spark, queries, items, feature_type, search):
+    def table(rows, side):
+        schema = f"family int, {side}_id bigint, features array<{feature_type}>"
+        return local_table(spark, [(at % 7 // 5, at, features) for at, features in enumerate(rows)], schema)
+
+    matches = search(table(queries, "query"), table(items, "item"), "family", k=4)
+    return values(matches, "query_id", "result_rank", "item_id", "score")
 
 
 def every_pair(queries, items, score):
@@ -129,20 +131,28 @@ def test_cosine_tiles_with_copies_ties_and_zero_vectors(spark, block_rows):
     def cosine(a, b):
         return float(np.dot(a, b) / (np.linalg.norm(a) * np.linalg.norm(b) or 1))
 
-    assert tile_results(spark, queries, items, "float", kernels.cosine_matches, block_rows) == every_pair(
-        queries, items, cosine
-    )
-
-
-@pytest.mark.parametrize("block_rows", [60, 10_000])
-def test_overlap_tiles_with_empty_and_very_long_texts(spark, block_rows):
+    search = partial(best_matches, kernel=kernels.cosine_matches, block_rows=block_rows)
+    assert tile_results(spark, queries, items, "float", search) == every_pair(queries, items, cosine)
+
+
+@pytest.mark.parametrize(
+    "search",
+    [
+        best_overlaps,
+        partial(best_matches, kernel=kernels.overlap_matches, block_rows=200),
+        partial(best_overlaps, large_group_rows=1000),
+    ],
+    ids=["one tile", "many tiles", "by rarer words"],
+)
+def test_overlap_tiles_with_empty_and_very_long_texts(spark, monkeypatch, search):
+    monkeypatch.setattr("toolcrib.operators.overlap.ITEMS_PER_SHELF", 4)
     rng = random.Random(3)
     vocabulary = [f"w{number}" for number in range(400)]
     queries, items = (
-        [rng.sample(vocabulary, rng.choice([0, 1, 3, 9] * 9 + [380])) for _ in range(count)] for count in (200, 500)
+        [rng.sample(vocabulary, rng.choice([0, 1, 3, 9] * 9 + [380])) for _ in range(count)] for count in (200, 2000)
     )
     expected = every_pair(queries, items, lambda a, b: len(set(a) & set(b)) or None)
-    assert tile_results(spark, queries, items, "string", kernels.overlap_matches, block_rows) == expected
+    assert tile_results(spark, queries, items, "string", search) == expected
 
 
 def tangled_edges() -> list[tuple[int, int]]:

@@ -1,7 +1,7 @@
-"""Reordering the numbers that were retrieved for a line, by a logistic model whose weights a person can read."""
+"""Reordering the numbers that were retrieved for a line, by a linear model whose weights a person can read."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,14 +94,14 @@ def _answerable(rows: DataFrame, golden_set: str) -> DataFrame:
 
 
 def fit(option_rows: DataFrame) -> dict[str, float]:
-    """A weight for each feature, learned from the training lines only."""
+    """A weight for each feature, by least squares over the training lines only, which needs no iteration."""
     training = _answerable(option_rows, "train")
     if training.where("NOT is_right").isEmpty():
         return LOGGED_ORDER_WEIGHTS
     examples = training.select(
         array_to_vector(F.array(*FEATURES)).alias("features"), F.expr("DOUBLE(is_right) AS label")
     )
-    model = LogisticRegression(maxIter=20, regParam=0.001, tol=1e-4).fit(examples)
+    model = LinearRegression(solver="normal", regParam=0.001).fit(examples)
     return dict(zip(FEATURES, map(float, model.coefficients)))
 
 

@@ -27,7 +27,7 @@ def preferred_first() -> list[Column]:
 
 def asked_for(rows: DataFrame, query: Column, asked: DataFrame) -> DataFrame:
     """The rows whose value of ``query`` some line asks for, with that value as the column ``query``."""
-    return skew_join(rows.withColumn("query", query), asked.select("query").distinct(), "query")
+    return skew_join(rows.withColumn("query", query), asked.select("query").distinct(), "query", "left_semi")
 
 
 class Answers(NamedTuple):

@@ -15,13 +15,25 @@ DEFAULT_SETTINGS = {
 }
 
 
-def apply_defaults(spark: SparkSession, settings: Mapping[str, str] = DEFAULT_SETTINGS) -> None:
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str | int]) -> None:
     """Set each of ``settings`` that the owner of the session has not set."""
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
 
+def apply_defaults(spark: SparkSession) -> None:
+    """Fill in the settings that the jobs count on. On a single machine a shuffle gets one partition per core."""
+    set_where_unset(spark, DEFAULT_SETTINGS)
+    if is_single_machine(spark):
+        set_where_unset(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism})
+
+
 def build_session(name: str = "toolcrib") -> SparkSession:
     """A session for the command line; master and resources come from ``spark-submit``."""
     spark = (

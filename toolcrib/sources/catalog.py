@@ -68,6 +68,16 @@ class Catalog:
         numbers = self.parts.select("part_id", "part_number", "part_number_normalized")
         return skew_join(skew_join(items, versions, VERSION_ID), numbers, "part_id")
 
+    def narrowed_to(self, items: DataFrame) -> "Catalog":
+        """This catalog with only the sections and search rows of a few items, so that the rest is never shuffled."""
+        keys = {"pricebook_sections": "section_id", "item_search_index": ITEM_ID}
+
+        def read(table: str) -> DataFrame:
+            rows = self.read(table)
+            return rows.join(items.select(keys[table]).distinct(), keys[table], "left_semi") if table in keys else rows
+
+        return Catalog(read)
+
     def with_section(self, items: DataFrame) -> DataFrame:
         """Add ``section_number``, ``sheet_number`` and ``section_title``, null where the section is missing."""
         sections = self.sections.selectExpr("section_id", "section_number", "sheet_number", "title AS section_title")

@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from toolcrib.errors import InvalidOption
+from toolcrib.session import is_single_machine
 from toolcrib.sources.files import Files
 
 _lock = threading.RLock()
@@ -29,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_single_machine(spark):
         raise InvalidOption("set spark.checkpoint.dir to a folder that every executor can reach")
     with _lock:
         if context.applicationId not in _local_folders:

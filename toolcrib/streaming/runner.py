@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from toolcrib.model.schemas import schema_of
-from toolcrib.session import apply_defaults
+from toolcrib.session import set_where_unset
 from toolcrib.sources.files import Files
 from toolcrib.sources.formats import stream_files
 from toolcrib.sources.publication import Draft, Publication
@@ -34,7 +34,7 @@ def read_stream(
     into deliveries, once, which are kept with the job's output so that a restart finds the same files.
     """
     spark = tables.spark
-    apply_defaults(spark, STATE_SETTINGS)
+    set_where_unset(spark, STATE_SETTINGS)
     paths, file_format = tables.locate(table)
     backlog = tables.read(table).select(*columns)
     if len(paths) > 1 or not Files(spark).is_folder(paths[0]):
