@@ -11,6 +11,7 @@ from toolcrib.errors import ChecksFailed, TargetNotEmpty
 from toolcrib.plans.audit.jobs import catalog_rule_scorecard, validate_post_load
 from toolcrib.plans.loading import jobs, loader, rows
 from toolcrib.plans.loading.ingest import ingest_workbooks
+from toolcrib.plans.matching.jobs import match_requests
 from toolcrib.plans.search.jobs import search_exact_part
 from toolcrib.sources.publication import Publication
 
@@ -49,6 +50,8 @@ def test_a_first_load_gives_a_sound_searchable_catalog_and_blocks_a_second(spark
     assert values(seeds, "actual", "passed") == [(3, True), (11, True)]
     catalog_rule_scorecard(spark, target, strict=True)
     assert values(search_exact_part(spark, target, query=" 47 12"), "pricebook_item_id") == [4]
+    inbox = make_source(request_lines=[make.line(1, part_query="4712")])
+    assert values(match_requests(spark, target, requests=inbox), "part_number", "source_row_number") == [("4712", 4)]
     with pytest.raises(TargetNotEmpty, match="catalog_parts=3, pricebook_items=4"):
         jobs.load_pricebooks(spark, source, target)
 

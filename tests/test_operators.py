@@ -64,6 +64,13 @@ def test_fan_out_spreads_a_popular_key_and_loses_nothing(spark):
     assert largest_share(answered) < 0.5
 
 
+def test_fan_out_spreads_a_key_with_very_many_answers(spark):
+    askers = local_table(spark, [(1, 0), (2, 0), (3, 9)], "line int, key int")
+    answered = fan_out(askers, spark.range(3000).withColumn("key", F.lit(0)), "key", shard_size=50, unbounded=True)
+    assert values(answered, "line", "id") == list(product([1, 2], range(3000)))
+    assert largest_share(answered) < 0.5
+
+
 @pytest.mark.parametrize("k", [3, 1200])
 def test_top_k_below_and_above_sparks_own_limit(spark, k):
     ranked = top_k(spark.range(5000).withColumn("half", F.col("id") % 2), ["half"], [F.desc("id")], k)

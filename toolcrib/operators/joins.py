@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toolcrib.session import shuffle_partitions
+from toolcrib.sources.scratch import materialize
 
-ASKERS_PER_SHARD = 500
+ROWS_PER_SHARD = 500
 
 
 def _names(on: str | Sequence[str]) -> list[str]:
@@ -31,27 +32,37 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     return joined.drop("_key_hash")
 
 
+def _cut(rows: DataFrame, partners: DataFrame, keys: list[str], size: int, name: str) -> tuple[DataFrame, DataFrame]:
+    """Deal each key's ``rows`` into pieces of about ``size``, numbered in ``name``; ``partners`` go to every piece."""
+    pieces = rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).alias("_pieces")).where("_pieces > 1")
+    count = F.coalesce("_pieces", F.lit(1))
+
+    def placed(side: DataFrame, piece: Column) -> DataFrame:
+        return skew_join(side, pieces, keys, "left").withColumn(name, piece).drop("_pieces")
+
+    own_piece, every_piece = F.pmod(F.xxhash64(*rows.columns), count), F.explode(F.sequence(F.lit(0), count - 1))
+    return placed(rows, own_piece), placed(partners, every_piece)
+
+
 def fan_out(
     askers: DataFrame,
     answers: DataFrame,
     on: str | Sequence[str],
-    how: str = "inner",
-    shard_size: int = ASKERS_PER_SHARD,
+    shard_size: int = ROWS_PER_SHARD,
+    unbounded: bool = False,
 ) -> DataFrame:
     """Give each of the distinct rows in ``askers`` all answers to its key, salting the popular keys.
 
     Such a join multiplies rows, so its input bytes say little about the work and adaptive execution
     would not split it. A key gets one shard per ``shard_size`` askers; only then are its answers copied.
+    If the number of answers per key is ``unbounded``, they are cut up in the same way.
     """
     keys = _names(on)
-    shards = askers.groupBy(*keys).agg(F.ceil(F.count("*") / shard_size).alias("_shards")).where("_shards > 1")
-    shard_count = F.coalesce("_shards", F.lit(1))
+    salts = ["_shard"]
+    if unbounded:
+        answers, askers = _cut(materialize(answers, "answers"), askers, keys, shard_size, "_slice")
+        keys, salts = [*keys, "_slice"], [*salts, "_slice"]
     partitions = shuffle_partitions(askers.sparkSession)
-
-    def sharded(rows: DataFrame, shard: Column) -> DataFrame:
-        salted = skew_join(rows, shards, keys, "left").withColumn("_shard", shard).drop("_shards")
-        return salted.repartition(partitions, *keys, "_shard")
-
-    left = sharded(askers, F.pmod(F.xxhash64(*askers.columns), shard_count))
-    right = sharded(answers, F.explode(F.sequence(F.lit(0), shard_count - 1)))
-    return left.join(right.hint("merge"), [*keys, "_shard"], how).drop("_shard")
+    sides = _cut(askers, answers, keys, shard_size, "_shard")
+    left, right = (side.repartition(partitions, *keys, "_shard") for side in sides)
+    return left.join(right.hint("merge"), [*keys, "_shard"]).drop(*salts)

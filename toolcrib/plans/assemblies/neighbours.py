@@ -25,7 +25,7 @@ def _linked_parts(asked: DataFrame, links: DataFrame, catalog: Catalog, start: s
 def components(lines: DataFrame, links: DataFrame, catalog: Catalog) -> Answers:
     """All parts that each requested assembly contains directly."""
     asked = assembly_queries(lines)
-    return Answers(asked, _linked_parts(asked, links, catalog, "src", "dst"))
+    return Answers(asked, _linked_parts(asked, links, catalog, "src", "dst"), has_limit=False)
 
 
 def assemblies(lines: DataFrame, links: DataFrame, catalog: Catalog, limit: int = DEFAULT_LIMIT) -> Answers:

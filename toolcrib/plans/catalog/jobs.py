@@ -38,7 +38,8 @@ def refresh_search_index(
     search_text_version: str = SEARCH_TEXT_VERSION,
 ) -> DataFrame:
     """Rebuild search texts from the catalog and return what differs. Writes the merged ``item_search_index``."""
-    catalog = _catalog(spark, source)
+    tables = Tables(spark, source)
+    catalog = Catalog(lambda table: tables.read_spread(table) if table == "pricebook_items" else tables.read(table))
     changes = materialize(search_index.index_changes(catalog, search_text_version), "index-changes")
     merged = search_index.apply_changes(catalog, changes, search_text_version)
     open_output(spark, output, "refresh_search_index").publish("item_search_index", merged)

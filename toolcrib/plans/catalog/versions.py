@@ -100,20 +100,30 @@ def changes(catalog: Catalog) -> DataFrame:
 def listing_periods(catalog: Catalog) -> DataFrame:
     """One row per part and unbroken run of a family's versions that list it.
 
-    Within a run, the edition and the part's own count of listings rise in step, so their difference names the run.
+    A listing opens at its edition and closes at the next. Inside a run the two cancel out, so only the ends of
+    runs are left to be put in order.
     """
     listed = catalog.items.where("is_valid_candidate").select(VERSION_ID, "part_id").distinct()
-    run = F.col("edition") - F.row_number().over(Window.partitionBy(FAMILY, "part_id").orderBy("edition"))
+    marks = skew_join(listed, editions(catalog), VERSION_ID).selectExpr(
+        FAMILY,
+        "part_id",
+        VERSION_ID,
+        "stack(2, true, edition, created_at, false, edition + 1, next_created_at) AS (opens, boundary, at)",
+    )
+    in_order = Window.partitionBy(FAMILY, "part_id").orderBy("boundary")
     return (
-        skew_join(listed, editions(catalog), VERSION_ID)
-        .withColumn("run", run)
-        .groupBy(FAMILY, "part_id", "run")
-        .agg(
-            F.min_by(VERSION_ID, "edition").alias("first_version_id"),
-            F.max_by(VERSION_ID, "edition").alias("last_version_id"),
-            F.count("*").alias("version_count"),
-            F.min("created_at").alias("valid_from"),
-            F.max_by("next_created_at", "edition").alias("valid_to"),
+        marks.groupBy(FAMILY, "part_id", "boundary")
+        .agg(F.expr("count(*) AS marks"), F.expr(f"min(struct(opens, boundary, {VERSION_ID}, at)) AS start"))
+        .where("marks = 1")
+        .withColumn("stop", F.lead("start").over(in_order))
+        .where("start.opens")
+        .selectExpr(
+            "part_id",
+            f"start.{VERSION_ID} AS first_version_id",
+            FAMILY,
+            f"stop.{VERSION_ID} AS last_version_id",
+            "stop.boundary - start.boundary AS version_count",
+            "start.at AS valid_from",
+            "stop.at AS valid_to",
         )
-        .select("part_id", "first_version_id", FAMILY, "last_version_id", "version_count", "valid_from", "valid_to")
     )

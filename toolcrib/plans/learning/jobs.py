@@ -17,8 +17,8 @@ from toolcrib.plans.learning.text_vectors import TextModel
 from toolcrib.plans.learning.vector_index import TARGET_RECALL, VectorIndex
 from toolcrib.plans.search.answers import check_limit
 from toolcrib.plans.search.similarity import FAMILY, SIMILAR_ITEMS, indexed, named_matches, with_details
-from toolcrib.session import run_together
-from toolcrib.sources.catalog import Catalog
+from toolcrib.session import run_together, shuffle_partitions
+from toolcrib.sources.catalog import Catalog, one_row_per_item
 from toolcrib.sources.constants import local_table
 from toolcrib.sources.publication import Location, Publication, open_output
 from toolcrib.sources.scratch import materialize
@@ -98,7 +98,7 @@ def embed_search_text(
         fitted = TextModel.from_table(Publication(spark, model).read("text_model"))
     with open_output(spark, output, "embed_search_text").draft() as draft:
         stored = draft.write_all({"text_model": fitted.to_table(spark), "item_vectors": fitted.embed(item_terms)})
-    vectors = Catalog({"item_search_index": stored["item_vectors"]}.get).search_rows
+    vectors = one_row_per_item(stored["item_vectors"])
     items = catalog.candidates.join(vectors, ITEM_ID).selectExpr(FAMILY, f"{ITEM_ID} AS item_id", "vector AS features")
     queries = fitted.embed(line_terms).selectExpr(FAMILY, "line_id AS query_id", "vector AS features")
     return named_matches(best_matches(queries, items, FAMILY, cosine_matches, check_limit(limit)))
@@ -108,8 +108,8 @@ def cluster_item_vectors(
     spark: SparkSession, source: Source, output: Location | None = None, *, cluster_count: int = clusters.CLUSTERS
 ) -> DataFrame:
     """Group the item embeddings into cells of similar items. Writes ``cluster_centres`` and ``cluster_members``."""
-    index = Catalog(Tables(spark, source).read).search_rows
-    usable = index.where(is_usable("embedding")).select(ITEM_ID, "embedding")
+    index = Tables(spark, source).read("item_search_index").repartition(shuffle_partitions(spark), ITEM_ID)
+    usable = one_row_per_item(index).where(is_usable("embedding")).select(ITEM_ID, "embedding")
     assigned = clusters.assign(materialize(clusters.with_unit_vector(usable, "embedding"), "points"), cluster_count)
     with open_output(spark, output, "cluster_item_vectors").draft() as draft:
         members = clusters.with_distances(assigned, draft.write("cluster_centres", clusters.centres_of(assigned)))

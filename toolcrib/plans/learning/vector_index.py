@@ -28,6 +28,9 @@ TRAINING_PASSES = 5
 CALIBRATION_QUERIES = 512
 TARGET_RECALL = 0.96
 
+# The centre of a cell that stayed empty is moved here, so that every query's nearest cell holds something.
+OUT_OF_REACH = 10.0
+
 
 def _in_cells(rows: DataFrame, centres: np.ndarray, cells_per_row: int) -> DataFrame:
     schema = StructType([*rows.schema, StructField("cell", IntegerType())])
@@ -51,10 +54,13 @@ class VectorIndex(NamedTuple):
             training = vectors.sample(min(TRAINING_POINTS_PER_CELL * cells / count, 1.0), clusters.SEED)
             model = clusters.fit(clusters.with_unit_vector(training, "features"), cells, TRAINING_PASSES, "random")
             centres = np.array(model.clusterCenters())
-        table = local_table(target.spark, enumerate(centres.tolist()), "cell int, centre array<double>").coalesce(1)
         with target.draft() as draft:
-            stored = draft.write_all({"vector_index_centres": table, "vector_index": _in_cells(vectors, centres, 1)})
-        return cls(centres, stored["vector_index"])
+            entries = draft.write("vector_index", _in_cells(vectors, centres, 1))
+            occupied = [row.cell for row in entries.select("cell").distinct().collect()]
+            centres[~np.isin(np.arange(len(centres)), occupied)] = OUT_OF_REACH
+            table = local_table(target.spark, enumerate(centres.tolist()), "cell int, centre array<double>")
+            draft.write("vector_index_centres", table.coalesce(1))
+        return cls(centres, entries)
 
     @classmethod
     def load(cls, stored: Publication) -> "VectorIndex":

@@ -82,36 +82,44 @@ def _append_rows(
             options.on_written(table)
         return written
 
-    def add_items() -> None:
-        sections, parts = run_together(
+    def number_and_add_details() -> DataFrame:
+        numbered = rows.number_records(records, after=after)
+        run_together(
             spark,
-            lambda: append("pricebook_sections", rows.sections(records, after["section_id"])),
-            lambda: append("catalog_parts", rows.parts(records, known_parts, after["part_id"])),
+            lambda: append("item_attributes", rows.attributes(numbered, _definition_ids(draft.target))),
+            lambda: append("item_search_index", rows.search_rows(numbered, options.search_text_version)),
         )
-        all_parts = parts if known_parts is None else parts.union(known_parts)
-        append("pricebook_items", rows.items(numbered, sections, all_parts))
+        return numbered
 
-    def count() -> tuple[DataFrame, DataFrame]:
-        counts = materialize(rows.load_counts(records), "load-counts")
-        hashes = file_hashes(spark, options.workbooks)
-        return counts, runs.new_runs(counts, intake.registry, hashes, after["ingestion_run_id"])
-
-    seeds = {name: seed for name, seed in seed_tables(spark, started_at).items() if name not in draft.target}
-    numbered = rows.number_records(records, after=after)
-    (counts, new_runs), *_ = run_together(
+    sections, parts, numbered, counts = run_together(
+        spark,
+        lambda: append("pricebook_sections", rows.sections(records, after["section_id"])),
+        lambda: append("catalog_parts", rows.parts(records, known_parts, after["part_id"])),
+        number_and_add_details,
+        lambda: materialize(rows.load_counts(records), "load-counts"),
+    )
+    all_parts = parts if known_parts is None else parts.union(known_parts)
+    new_runs, *_ = run_together(
         spark,
-        count,
-        add_items,
-        lambda: append("item_attributes", rows.attributes(numbered, _definition_ids(draft.target))),
-        lambda: append("item_search_index", rows.search_rows(numbered, options.search_text_version)),
-        lambda: draft.write_all(seeds),
+        lambda: runs.new_runs(
+            counts, intake.registry, file_hashes(spark, options.workbooks), after["ingestion_run_id"]
+        ),
+        lambda: append("pricebook_items", rows.items(numbered, sections, all_parts)),
+        lambda: _add_missing(draft, seed_tables(spark, started_at)),
     )
     return counts, new_runs.withColumns({"started_at": started_at, "finished_at": utc_now()})
 
 
+def _add_missing(draft: Draft, tables: Mapping[str, DataFrame]) -> None:
+    draft.write_all({name: table for name, table in tables.items() if name not in draft.target})
+
+
 def _log_runs(draft: Draft, versions: DataFrame, new_runs: DataFrame) -> None:
-    logged = draft.write("ingestion_runs", new_runs, append=True)
-    draft.write("pricebook_versions", runs.with_runs_listed(versions, logged))
+    run_together(
+        draft.target.spark,
+        lambda: draft.write("ingestion_runs", new_runs, append=True),
+        lambda: draft.write("pricebook_versions", runs.with_runs_listed(versions, new_runs)),
+    )
 
 
 def write_first_load(draft: Draft, intake: Intake, options: LoadOptions) -> DataFrame:
@@ -142,7 +150,7 @@ def write_increment(
 
 def copy_catalog(draft: Draft, base: Catalog) -> None:
     """Copy those tables that an increment appends to and the target does not have yet."""
-    draft.write_all({table: base.read(table) for table in NUMBERED_TABLES if table not in draft.target})
+    _add_missing(draft, {table: base.read(table) for table in NUMBERED_TABLES})
 
 
 def load_report(intake: Intake, counts: DataFrame, status: str) -> DataFrame:

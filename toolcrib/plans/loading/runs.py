@@ -10,6 +10,7 @@ from toolcrib.operators.joins import skew_join
 from toolcrib.operators.numbering import dense_ids, running_totals
 from toolcrib.operators.reshape import conform
 from toolcrib.sources.catalog import Catalog
+from toolcrib.sources.scratch import materialize
 from toolcrib.sources.tables import Tables
 
 SUCCESS = "success"
@@ -38,7 +39,7 @@ def new_runs(counts: DataFrame, versions: DataFrame, hashes: DataFrame, after: i
         "duplicate_context_count": F.col("duplicate_valid_part_context_count"),
         "status": F.lit(SUCCESS),
     }
-    return conform(runs.withColumns(details), "ingestion_runs")
+    return materialize(conform(runs.withColumns(details), "ingestion_runs"), "new-runs")
 
 
 def runs_listed_on(versions: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from toolcrib.sources.tables import Source, Tables
 
 def _open(spark: SparkSession, source: Source, requests: Location | None = None) -> tuple[DataFrame, Catalog]:
     tables = Tables(spark, source, request_lines=requests)
-    return tables.read_distinct("request_lines"), Catalog(tables.read)
+    return tables.read_distinct("request_lines"), Catalog(tables.read_if_kept)
 
 
 def candidate_evidence(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:

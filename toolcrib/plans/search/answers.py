@@ -35,7 +35,9 @@ class Answers(NamedTuple):
 
     asked: DataFrame
     ranked: DataFrame
+    has_limit: bool = True
 
     def per_line(self, *columns: str) -> DataFrame:
         """``line_id`` and the given columns or expressions of ``ranked``, for every line and result."""
-        return fan_out(self.asked, self.ranked.selectExpr("query", *columns), "query").drop("query")
+        results = self.ranked.selectExpr("query", *columns)
+        return fan_out(self.asked, results, "query", unbounded=not self.has_limit).drop("query")

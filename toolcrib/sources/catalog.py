@@ -10,6 +10,11 @@ from toolcrib.operators.joins import skew_join
 from toolcrib.operators.ranking import first_row
 
 
+def one_row_per_item(search_index: DataFrame) -> DataFrame:
+    """Search rows without an item's later ones, should there be any."""
+    return first_row(search_index, [ITEM_ID], ["item_search_index_id"])
+
+
 class Catalog:
     """The catalog's tables and the joins between them that many jobs need.
 
@@ -45,8 +50,7 @@ class Catalog:
 
     @cached_property
     def search_rows(self) -> DataFrame:
-        """The search index with one row per item, the oldest should there be several."""
-        return first_row(self.search_index, [ITEM_ID], ["item_search_index_id"])
+        return one_row_per_item(self.search_index)
 
     @cached_property
     def parts_by_number(self) -> DataFrame:

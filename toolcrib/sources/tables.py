@@ -1,17 +1,21 @@
 """Finding a job's input tables and reading them with their declared schemas."""
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from toolcrib.errors import MissingInput
-from toolcrib.model.schemas import VERSION_ID, key_of, schema_of
+from toolcrib.model.schemas import HAND_KEPT_TABLES, VERSION_ID, key_of, schema_of
 from toolcrib.session import apply_defaults
+from toolcrib.sources.constants import local_table
 from toolcrib.sources.files import Files
 from toolcrib.sources.formats import FORMATS, read_files
 from toolcrib.sources.publication import Location, Publication
 
+log = logging.getLogger(__name__)
+
 Source = Location | Sequence[Location]
 
 # With less input than this per core, Spark's own file splits leave most cores idle.
@@ -55,6 +59,13 @@ class Tables:
         """A table with its declared schema."""
         return read_files(self.spark, *self.locate(table), schema_of(table))
 
+    def read_if_kept(self, table: str) -> DataFrame:
+        """Like ``read``, but a hand-kept table that nobody has started yet is empty rather than an error."""
+        if table in HAND_KEPT_TABLES and table not in self:
+            log.warning("found no %s; going on without it", table)
+            return local_table(self.spark, [], schema_of(table))
+        return self.read(table)
+
     def read_as_stored(self, table: str) -> DataFrame:
         """A table with the columns that its files really have."""
         return read_files(self.spark, *self.locate(table))

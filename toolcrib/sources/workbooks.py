@@ -24,7 +24,8 @@ NAMED_OFFENDERS = 10
 def _workbook_files(spark: SparkSession, folder: Location | None) -> DataFrame | None:
     if folder is None or not Files(spark).matches(f"{folder}/{WORKBOOK_FILES}"):
         return None
-    return spark.read.format("binaryFile").load(f"{folder}/{WORKBOOK_FILES}").withColumn(NAME, base_name("path"))
+    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter=WORKBOOK_FILES)
+    return files.withColumn(NAME, base_name("path"))
 
 
 def file_hashes(spark: SparkSession, folder: Location | None) -> DataFrame:
