@@ -61,7 +61,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = Passes("links")
     links = passes.save(links.distinct())
     while not is_star_forest(links):
-        large = with_lowest_neighbour(both_ways(links)).where("other > node").selectExpr("other node", "lowest other")
+        large = (
+            with_lowest_neighbour(both_ways(links)).where("other > node").selectExpr("other AS node", "lowest AS other")
+        )
         small = with_lowest_neighbour(large).selectExpr("IF(other = lowest, node, other) AS node", "lowest AS other")
         links = passes.save(small.distinct())
     return links.selectExpr("explode(array(node, other)) AS node", "other AS component").distinct()

@@ -71,14 +71,14 @@ def missing_targets(read: Reader, keys: Sequence[ForeignKey]) -> DataFrame:
     for (target, target_column), referring in groupby(sorted(keys, key=target_of), target_of):
         values = union_all(
             read(key.table).selectExpr(
-                f"'{key.table}' table_name", f"'{key.column}' column_name", f"{key.column} value"
+                f"'{key.table}' AS table_name", f"'{key.column}' AS column_name", f"{key.column} AS value"
             )
             for key in referring
         )
         counted = values.dropna().groupBy("table_name", "column_name", "value").agg(F.count("*").alias("row_count"))
         missing = counted.join(read(target).selectExpr(f"{target_column} AS value"), "value", "left_anti")
         found.append(
-            missing.selectExpr("table_name", "column_name", "CAST(value AS STRING) missing_value", "row_count")
+            missing.selectExpr("table_name", "column_name", "CAST(value AS STRING) AS missing_value", "row_count")
         )
     return union_all(found)
 

@@ -98,7 +98,9 @@ def standard_descriptions(candidates: DataFrame) -> DataFrame:
     return (
         variants.groupBy("part_id", "part_number")
         .agg(
-            F.expr(f"{winner} AS winner"), F.expr("count(*) variant_count"), F.expr("sum(support_count) context_count")
+            F.expr(f"{winner} AS winner"),
+            F.expr("count(*) AS variant_count"),
+            F.expr("sum(support_count) AS context_count"),
         )
         .select("part_id", "part_number", "winner.*", "variant_count", "context_count")
     )

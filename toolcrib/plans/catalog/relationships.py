@@ -85,7 +85,9 @@ def admission(links: DataFrame, catalog: Catalog) -> DataFrame:
     A link is judged by itself first. Of the sound links that share a context, the lowest id is published.
     """
     distinct = links.groupBy(*links.columns).agg(F.count("*").alias("copies"))
-    ids = distinct.groupBy("relationship_id").agg(F.expr("count(*) variants"), F.expr("sum(copies) received_count"))
+    ids = distinct.groupBy("relationship_id").agg(
+        F.expr("count(*) AS variants"), F.expr("sum(copies) AS received_count")
+    )
     lacks_value = " OR ".join(f"{name} IS NULL" for name in rules.required_columns(TABLE))
     too_long = " OR ".join(f"length({name}) > {limit}" for name, limit in rules.MAX_LENGTHS[TABLE].items())
     fault = (

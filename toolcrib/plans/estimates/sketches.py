@@ -69,7 +69,8 @@ def frequent_parts(records: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS total_count"), F.expr(f"approx_top_k_accumulate(number, {TRACKED_NUMBERS}) AS sketch"))
         .groupBy(F.lit(True))
         .agg(
-            F.expr("sum(total_count) total_count"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_NUMBERS}) AS sketch")
+            F.expr("sum(total_count) AS total_count"),
+            F.expr(f"approx_top_k_combine(sketch, {TRACKED_NUMBERS}) AS sketch"),
         )
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * most}))", "total_count")
         .where(F.col("count") >= F.col("total_count") * REPORTED_SHARE)

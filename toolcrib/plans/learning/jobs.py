@@ -4,8 +4,7 @@ The option ``model`` names the output of an earlier run, whose model is then app
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from toolcrib.functions.text import is_blank
 from toolcrib.functions.vectors import is_usable
@@ -61,10 +60,7 @@ def learn_candidate_ranker(
     tables = Tables(spark, source)
     options = materialize(ranker.options(tables.read_distinct("request_lines"), Catalog(tables.read)), "options")
     weights = ranker.fit(options) if model is None else dict(Publication(spark, model).read("ranker_weights").collect())
-    best_first = Window.partitionBy("line_id").orderBy(F.desc("score"), "part_id")
-    ranked = options.withColumn("score", ranker.score(weights)).withColumn(
-        "result_rank", F.row_number().over(best_first)
-    )
+    ranked = ranker.rank(options, weights)
     with open_output(spark, output, "learn_candidate_ranker").draft() as draft:
         draft.write("ranker_weights", local_table(spark, weights.items(), "feature string, weight double").coalesce(1))
         draft.write("ranker_accuracy", ranker.held_out_accuracy(ranked), "json")
@@ -140,10 +136,8 @@ def semantic_ann(
         target = open_output(spark, output, "semantic_ann")
         return VectorIndex.build(vectors.selectExpr("item_id", "embedding AS features"), target)
 
-    lines = (
-        tables.read_distinct("request_lines").where(usable).selectExpr("line_id AS query_id", "embedding AS features")
-    )
-    index, queries = run_together(spark, open_index, lambda: materialize(lines, "queries"))
-    return with_details(
-        named_matches(index.search(queries, check_limit(limit), recall)), catalog.candidates, "part_number"
-    )
+    lines = tables.read_distinct("request_lines").where(usable)
+    asking = lines.selectExpr("line_id AS query_id", "embedding AS features")
+    index, queries = run_together(spark, open_index, lambda: materialize(asking, "queries"))
+    matches = named_matches(index.search(queries, check_limit(limit), recall))
+    return with_details(matches, catalog.candidates, "part_number")

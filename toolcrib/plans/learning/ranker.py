@@ -2,7 +2,7 @@
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from toolcrib.functions.numbers import normalize_assembly_query, normalize_number, normalize_numbers
@@ -64,12 +64,9 @@ def options(distinct_lines: DataFrame, catalog: Catalog) -> DataFrame:
         F.array_distinct(normalize_numbers("retrieved_numbers")).alias("numbers"),
     ).select("*", F.posexplode_outer("numbers").alias("logged_position", "number"))
     retrieved = retrieved.withColumn("quoted", F.expr("array_contains(quoted, lower(number))"))
-    offered = (
-        catalog.candidates.selectExpr("part_id", "part_number_normalized AS number").where("number <> ''").distinct()
-    )
-    rows = skew_join(
-        skew_join(retrieved, offered, "number"), _part_profiles(catalog), ["part_id", "product_family"], "left"
-    )
+    offered = catalog.candidates.selectExpr("part_id", "part_number_normalized AS number").distinct()
+    rows = skew_join(retrieved, offered.where("number <> ''"), "number")
+    rows = skew_join(rows, _part_profiles(catalog), ["part_id", "product_family"], "left")
     values = {
         "logged_order": F.expr("1 / (logged_position + 1)"),
         "typed_number": F.expr("typed = number"),
@@ -83,7 +80,7 @@ def options(distinct_lines: DataFrame, catalog: Catalog) -> DataFrame:
     }
     features = [F.coalesce(values[name].cast("double"), F.lit(0.0)).alias(name) for name in FEATURES]
     return rows.select(
-        "line_id", "part_id", "logged_position", "golden_set", F.expr("number = expected is_right"), *features
+        "line_id", "part_id", "logged_position", "golden_set", F.expr("number = expected AS is_right"), *features
     )
 
 
@@ -105,9 +102,11 @@ def fit(option_rows: DataFrame) -> dict[str, float]:
     return dict(zip(FEATURES, map(float, model.coefficients)))
 
 
-def score(weights: dict[str, float]) -> Column:
-    """The weighted sum of an option's features."""
-    return sum(F.col(name) * weights[name] for name in FEATURES)
+def rank(option_rows: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """Add each option's ``score``, the weighted sum of its features, and its ``result_rank`` within the line."""
+    scored = option_rows.withColumn("score", sum(F.col(name) * weights[name] for name in FEATURES))
+    best_first = Window.partitionBy("line_id").orderBy(F.desc("score"), "part_id")
+    return scored.withColumn("result_rank", F.row_number().over(best_first))
 
 
 def held_out_accuracy(ranked: DataFrame) -> DataFrame:
@@ -117,6 +116,8 @@ def held_out_accuracy(ranked: DataFrame) -> DataFrame:
         .groupBy("line_id")
         .agg(F.expr("min_by(is_right, logged_position) AS before"), F.expr("min_by(is_right, result_rank) AS after"))
         .selectExpr(
-            "count(*) test_line_count", "avg(DOUBLE(before)) accuracy_before", "avg(DOUBLE(after)) accuracy_after"
+            "count(*) AS test_line_count",
+            "avg(DOUBLE(before)) AS accuracy_before",
+            "avg(DOUBLE(after)) AS accuracy_after",
         )
     )

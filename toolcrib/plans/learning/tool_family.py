@@ -44,7 +44,7 @@ def predict(model: PipelineModel | None, lines: DataFrame) -> DataFrame:
     """The most probable tool family of every line, and that probability; both null without a model."""
     if model is None:
         return lines.selectExpr(
-            "line_id", "CAST(NULL AS STRING) predicted_tool_family", "CAST(NULL AS DOUBLE) confidence"
+            "line_id", "CAST(NULL AS STRING) AS predicted_tool_family", "CAST(NULL AS DOUBLE) AS confidence"
         )
     return model.transform(_with_terms(lines).select("line_id", "terms")).select(
         "line_id",

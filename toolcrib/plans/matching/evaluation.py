@@ -59,7 +59,8 @@ def method_metrics(golden: DataFrame, retrieval: Retrieval) -> DataFrame:
         .join(golden.select("line_id", "expected"), "line_id")
         .groupBy("line_id", "retrieval_method")
         .agg(
-            F.expr("min(IF(part_number_normalized = expected, method_rank, NULL)) AS rank"), F.expr("count(*) results")
+            F.expr("min(IF(part_number_normalized = expected, method_rank, NULL)) AS rank"),
+            F.expr("count(*) AS results"),
         )
     )
     metrics = (

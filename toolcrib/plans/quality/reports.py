@@ -111,7 +111,9 @@ def quality_documents(
 ) -> DataFrame:
     """The whole report as one document per version. Every list in it has a fixed greatest length."""
     values = top_values(records).groupBy(VERSION_ID)
-    values = values.agg(F.expr("sort_array(collect_list(struct(field_name, value_rank, value, row_count))) top_values"))
+    values = values.agg(
+        F.expr("sort_array(collect_list(struct(field_name, value_rank, value, row_count))) AS top_values")
+    )
     duplicates = (
         duplicate_examples(records)
         .groupBy(VERSION_ID, "group_rank", "part_number_normalized", "context_count")

@@ -57,7 +57,7 @@ def lexicon(synonyms: DataFrame) -> DataFrame:
     )
     mentions = rules.selectExpr(
         "stack(2, tool, true, NULL, term, false, tool) AS (phrase, is_tool, tool)",
-        "synonym_type = 'domain_term' is_trade",
+        "synonym_type = 'domain_term' AS is_trade",
     )
     is_component = F.expr("count(tool) > 0 OR bool_or(is_trade)") | F.col("phrase").isin(*WHOLE_TOOL_WORDS)
     return (

@@ -81,7 +81,7 @@ def synonym_proposals(
         .groupBy("line_id", "scope_key", "part_id")
         .agg(
             F.collect_list(F.when(is_new, F.col("word"))).alias("new"),
-            F.expr("collect_list(coalesce(replacement, word)) said"),
+            F.expr("collect_list(coalesce(replacement, word)) AS said"),
         )
     )
     terms = skew_join(lines, descriptions, "part_id").selectExpr(

@@ -64,6 +64,19 @@ def by_attribute_values(
     return Answers(asked, top_k(matches, ["query"], preferred_first(), limit))
 
 
+def _probed_cells(tolerance: int, width: int) -> Column:
+    """Every list of grid cells, one per name of a query, in which a matching item can lie.
+
+    Conditions are sorted, so the first one on a name has its lowest value. Any match is near that one too.
+    """
+    lowest = "query.conditions.value[CAST(array_position(query.conditions.name, name) AS INT) - 1]"
+    nearby = f"sequence(greatest({lowest} - {tolerance}, 0) DIV {width}, ({lowest} + {tolerance}) DIV {width})"
+    return F.expr(
+        f"""aggregate(names, array(CAST(array() AS ARRAY<BIGINT>)), (found, name) ->
+                flatten(transform({nearby}, cell -> transform(found, earlier -> array_append(earlier, cell)))))"""
+    )
+
+
 def by_dimensions(
     lines: DataFrame,
     items: DataFrame,
@@ -76,29 +89,21 @@ def by_dimensions(
     Dimensions are laid on a grid whose cells are as wide as the accepted range, so a request has to look
     in at most two cells per attribute. Items of identical dimensions are cut to the limit beforehand.
     """
-    width = 2 * tolerance + 1
+    width, shape = 2 * tolerance + 1, ["product_family", "names"]
     asked = _conditions(lines, ticks)
-    names = asked.selectExpr("explode(query.conditions.name) AS name").distinct()
-    values = skew_join(attributes.withColumnRenamed("attribute_name", "name"), names, "name", "left_semi")
-    values = values.select(ITEM_ID, "name", ticks("attribute_value_text").alias("value"))
-    placed = top_k(_selections(items, values, "BIGINT"), ["product_family", "selection"], [ITEM_ID], limit).selectExpr(
-        *_ITEM_COLUMNS,
-        "selection",
-        "selection.name AS names",
-        f"transform(selection.value, v -> v DIV {width}) AS cells",
-    )
-    placed = materialize(placed, "placed-items")
-
-    # Conditions are sorted, so the first one on a name has its lowest value; any match is near that one too.
-    lowest = "query.conditions.value[CAST(array_position(query.conditions.name, name) AS INT) - 1]"
-    nearby = f"sequence(greatest({lowest} - {tolerance}, 0) DIV {width}, ({lowest} + {tolerance}) DIV {width})"
-    cells = f"""aggregate(names, array(CAST(array() AS ARRAY<BIGINT>)), (found, name) ->
-        flatten(transform({nearby}, cell -> transform(found, earlier -> array_append(earlier, cell)))))"""
-    shape = ["product_family", "names"]
-    probes = asked.select("query").distinct()
-    probes = probes.selectExpr("query", "query.product_family", "array_distinct(query.conditions.name) AS names")
-    probes = skew_join(probes, placed.select(shape).distinct(), shape).withColumn("cells", F.explode(F.expr(cells)))
-
+    queries = asked.select("query").distinct()
+    queries = queries.selectExpr("query", "query.product_family", "array_distinct(query.conditions.name) AS names")
+
+    values = attributes.withColumns({"name": F.col("attribute_name"), "value": ticks("attribute_value_text")})
+    values = skew_join(values, queries.selectExpr("explode(names) AS name").distinct(), "name", "left_semi")
+    selections = _selections(items, values, "BIGINT").withColumn("names", F.col("selection.name"))
+    wanted = skew_join(selections, queries.select(shape).distinct(), shape, "left_semi")
+    leading = top_k(wanted, ["product_family", "selection"], [ITEM_ID], limit)
+    own_cells = F.expr(f"transform(selection.value, value -> value DIV {width})")
+    placed = materialize(leading.withColumn("cells", own_cells), "placed-items")
+
+    answerable = skew_join(queries, placed.select(shape).distinct(), shape, "left_semi")
+    probes = answerable.withColumn("cells", F.explode(_probed_cells(tolerance, width)))
     gaps = "transform(query.conditions, wanted -> abs(wanted.value - map_from_entries(selection)[wanted.name]))"
     matches = (
         skew_join(placed, probes, [*shape, "cells"])
