@@ -20,16 +20,13 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
 
     Spark splits a skewed partition only if both sides come straight from the join's own shuffle. A side
     that was just grouped or joined by the same key skips that shuffle, and the hot key then stays in one
-    task. Adding the key's hash as a further join column gives both sides their own shuffle, and makes a
-    following aggregation combine rows before it moves them. Spark still broadcasts a side that it
+    task. Adding one bit of the key's hash as a further join column gives both sides their own shuffle, and
+    makes a following aggregation combine rows before it moves them. Spark still broadcasts a side that it
     measures to be small.
     """
     keys = _names(on)
-    digest = F.xxhash64(*keys)
-    joined = rows.withColumn("_key_hash", digest).join(
-        lookup.withColumn("_key_hash", digest), [*keys, "_key_hash"], how
-    )
-    return joined.drop("_key_hash")
+    bit = F.xxhash64(*keys) > 0
+    return rows.withColumn("_bit", bit).join(lookup.withColumn("_bit", bit), [*keys, "_bit"], how).drop("_bit")
 
 
 def _cut(rows: DataFrame, partners: DataFrame, keys: list[str], size: int, name: str) -> tuple[DataFrame, DataFrame]:
