@@ -14,7 +14,7 @@ from toolcrib.operators.tiles import BLOCK_ROWS, rank_matches, stage_sides, tile
 from toolcrib.sources.scratch import materialize
 
 # Below this size, scoring all tiles of a group is cheaper than sorting its items by word.
-LARGE_GROUP_ROWS = 16 * BLOCK_ROWS
+LARGE_GROUP_ROWS = 32 * BLOCK_ROWS
 HEAD_SHARE = 1 / 32
 
 # Rare words share a shelf, so that each does not make a tile of its own. A group has one per this many items.
