@@ -89,6 +89,9 @@ def test_increments_copy_once_then_append_and_never_repeat(spark, make_source, t
     assert values(catalog.read("pricebook_versions").where("NOT is_active"), "pricebook_version_id") == [2]
     assert values(catalog.read("load_report"), "status") == ["already_loaded", "already_loaded", "refused", "success"]
 
+    assert jobs.load_increment(spark, later, target).isEmpty()
+    assert loader.table_counts(Publication(spark, target)) == loader.table_counts(catalog)
+
 
 def test_merging_the_same_parts_again_inserts_nothing(spark, make_source, tmp_path):
     source = make_source(item_records=RECORDS, pricebook_versions=VERSIONS, catalog_parts=[make.part(7, "47 12")])

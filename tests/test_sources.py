@@ -13,6 +13,7 @@ from toolcrib.errors import ConcurrentPublish, InvalidOption, MissingColumns, Mi
 from toolcrib.model.fields import RECORD_COLUMNS
 from toolcrib.plans.quality.jobs import item_quality_report, item_records_csv_roundtrip
 from toolcrib.sources import scratch
+from toolcrib.sources.files import Files
 from toolcrib.sources.publication import Publication
 from toolcrib.sources.records import UNREGISTERED_VERSION, read_records
 from toolcrib.sources.tables import Tables
@@ -63,6 +64,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_loop_frees_only_its_own_earlier_pass(spark):
+    other, passes = scratch.materialize(spark.range(3), "numbers"), scratch.Passes("numbers")
+    first = passes.save(other)
+    second = passes.save(first.selectExpr("id + 1 AS id"))
+    assert (values(other, "id"), values(second, "id")) == ([0, 1, 2], [1, 2, 3])
+    assert not any(map(Files(spark).exists, first.inputFiles()))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(InvalidOption, match="spark.checkpoint.dir"):

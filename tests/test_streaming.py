@@ -55,6 +55,12 @@ def test_a_late_line_joins_two_sessions_into_one(spark, tmp_path):
     assert arrive("late", 30, 60) == [(4, 1), (1, 1)]
 
 
+def test_the_metrics_stream_stores_no_request_text(spark, make_source, tmp_path):
+    jobs.stream_service_metrics(spark, make_source(request_lines=[make.line(1, line_text="top sub")]), tmp_path / "out")
+    target = Publication(spark, tmp_path / "out")
+    assert not any("top sub" in str(target.read(table).collect()) for table in target.manifest.tables)
+
+
 def test_a_keyed_table_is_current_before_and_after_folding(spark, tmp_path):
     target, schema = Publication(spark, tmp_path), "key int, value string"
     table, expected = KeyedTable(target, "letters", ["key"], schema, max_pending=2), {}

@@ -35,7 +35,10 @@ def with_latest_activated(catalog: Catalog) -> DataFrame:
 
 
 def editions(catalog: Catalog) -> DataFrame:
-    """The versions that have items, numbered within their family, each with the ones before and after it."""
+    """The versions that have items, numbered within their family, each with the ones before and after it.
+
+    Every version reports to its own edition and to its two neighbours', so a family is never sorted in one task.
+    """
     loaded = catalog.versions.join(catalog.items.select(VERSION_ID).distinct(), VERSION_ID)
     order = ["created_at", VERSION_ID]
     numbered = positions_within(loaded.select(FAMILY, *order), FAMILY, F.to_date("created_at"), order, "edition")
