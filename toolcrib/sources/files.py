@@ -14,6 +14,11 @@ class Files:
         path = self._path(location)
         return path.getFileSystem(self._settings), path
 
+    def uri(self, location: str) -> str:
+        """A location in full, with the scheme and host of the file system that Spark would look on."""
+        system, path = self._resolve(location)
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self, location: str) -> bool:
         system, path = self._resolve(location)
         return system.exists(path)
@@ -40,11 +45,14 @@ class Files:
             stream.close()
 
     def write_text(self, location: str, text: str) -> None:
+        self.write_bytes(location, text.encode())
+
+    def write_bytes(self, location: str, content: bytes) -> None:
         """Write a new file; an existing one is an error."""
         system, path = self._resolve(location)
         stream = system.create(path, False)
         try:
-            stream.write(bytearray(text, "utf-8"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 

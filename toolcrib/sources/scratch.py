@@ -7,6 +7,8 @@ later steps read only the columns they need, and Spark knows their true size whe
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,6 +61,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _written(rows, scratch_path(rows.sparkSession, label))
 
 
+@contextmanager
+def scratch_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table is freed when the block ends. Nothing may read it after that."""
+    path = scratch_path(rows.sparkSession, label)
+    try:
+        yield _written(rows, path)
+    finally:
+        Files(rows.sparkSession).remove_folder(path)
+
+
 class Passes:
     """The state of a loop as scratch tables. Saving a pass frees the one that this loop saved before it."""
 
