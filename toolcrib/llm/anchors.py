@@ -25,7 +25,7 @@ def _widened(values: np.ndarray, covered: int, wanted: int, combine: Callable) -
 def _window_anchors(data: np.ndarray, window_bytes: int, anchor_bytes: int) -> np.ndarray:
     words = np.ndarray(len(data) - WORD_BYTES + 1, "<u8", data, strides=(1,))
     hashes = _widened(scrambled(words), WORD_BYTES, anchor_bytes, lambda front, back: scrambled(front) + back)
-    return _widened(hashes, anchor_bytes, window_bytes, np.minimum)
+    return _widened(hashes, 1, window_bytes - anchor_bytes + 1, np.minimum)
 
 
 def anchored_segments(
