@@ -6,12 +6,14 @@ The reports carry checksums in place of texts and ids, so that two runs or two s
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toolcrib.llm import byte_pairs, packing, secret_scan, substring_dedup
+from toolcrib.llm import byte_pairs, packing, quality_classifier, quotations, secret_scan, substring_dedup, top_k_search
+from toolcrib.llm.corpus import save
 from toolcrib.llm.jaccard_join import similarity_classes
 from toolcrib.llm.minhash import JaccardSettings
 from toolcrib.llm.repetition import judge_repetition
 from toolcrib.llm.token_store import read_token_store, write_token_store
 from toolcrib.llm.tokenizing import vocabulary_path
+from toolcrib.sources.files import Files
 from toolcrib.sources.publication import open_output
 from toolcrib.sources.tables import Source, Tables
 
@@ -58,6 +60,35 @@ def link_similar_documents(
     return similarity_classes(read_documents(spark, source), JaccardSettings(shingle_words, threshold))
 
 
+def classify_quality(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    threshold: float = 0.3,
+    max_training_rows: int = quality_classifier.MAX_TRAINING_ROWS,
+) -> DataFrame:
+    """Learn text quality from ``labels`` and score every document; ``predicted`` is 1 from ``threshold`` up.
+
+    A fifth of the documents is ``held_out``: their labels are never learned from. Of the other labelled documents at
+    most ``max_training_rows`` are used. The model is published in ``output`` as ``quality_model``.
+    """
+    described = save(quality_classifier.with_features(read_documents(spark, source).select("doc_id", "text")), "features")
+    held_out = F.coalesce(F.expr("crc32(string(doc_id)) % 5 = 0"), F.lit(False))
+    labels = Tables(spark, source).read_as_stored("labels").where(~held_out)
+    model = quality_classifier.fit_quality_model(described, labels, max_training_rows)
+    with open_output(spark, output, "quality-model").draft() as draft:
+        Files(spark).write_text(f"{draft.reserve('quality_model', 'model')}/model.json", model.to_json())
+    predicted = (F.col("score") >= threshold).cast("int")
+    scored = quality_classifier.with_scores(described, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def search_nearest_vectors(spark: SparkSession, source: Source, k: int = 5, query_every: int = 50) -> DataFrame:
+    """Find the ``k`` exact nearest neighbours of each embedding whose id is divisible by ``query_every``."""
+    vectors = top_k_search.quantized(Tables(spark, source).read_as_stored("embeddings"))
+    return top_k_search.top_k_by_inner_product(vectors, vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
 def scan_secrets(spark: SparkSession, source: Source, example_owners: int = secret_scan.EXAMPLE_OWNERS) -> DataFrame:
     """Count and locate the credentials in each document, and say how many look live and how many are examples.
 
@@ -95,6 +126,11 @@ def byte_pair_round_trip(spark: SparkSession, source: Source, ranks: str | None
     return byte_pairs.decode(encoded, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
+def thread_conversations(spark: SparkSession, source: Source, part_turns: int = quotations.PART_TURNS) -> DataFrame:
+    """Format the conversations as chat text, with quotes removed and each reply after the message it answers."""
+    return quotations.thread_messages(Tables(spark, source).read_as_stored("conversations"), part_turns)
+
+
 def apply_quality_rules(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how much each document repeats itself, and say whether the quality rules keep it."""
     return judge_repetition(read_documents(spark, source).select("doc_id", "text")).select(
