@@ -57,7 +57,7 @@ class RunIndex:
         at the start of a run it is taken from the samples.
         """
         rows = np.argsort(-self._text_sizes)
-        positions, partners, lengths = self._text_ends[rows], np.zeros_like(rows), np.zeros_like(rows)
+        positions, partners, lengths = self._text_ends[rows], self._text_ends[rows - 1], np.zeros_like(rows)
         for live in np.searchsorted(-self._text_sizes[rows], -np.arange(self._text_sizes.max())).tolist():
             run = self._run_of(rows[:live])
             within = rows[:live] - self.run_starts[run]
