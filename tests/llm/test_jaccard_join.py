@@ -80,7 +80,8 @@ def test_pruning_keeps_pairs_at_the_threshold_once_and_drops_those_far_below(kep
     texts = [" ".join(prose(104, seed).split()[:length]) for seed in range(300) for length in (104, kept_words)]
     packed = b"".join(signature_of(own, settings.signature_values) for own in shingle_sets(pa.array(texts), 5))
     signatures, left = np.frombuffer(packed, VALUE).reshape(600, -1), np.arange(0, 600, 2)
-    found = [promising_pairs(signatures, np.full(600, band), left, left + 1, settings) for band in range(settings.bands)]
+    bands = (np.full(600, band) for band in range(settings.bands))
+    found = [promising_pairs(signatures, band, left, left + 1, settings) for band in bands]
     assert sum(len(pairs[0]) for pairs in found) in survivors
 
 

@@ -49,7 +49,7 @@ def test_the_verdict_limits_covered_text_and_the_longest_repeat(spark):
     def interleaved(refrain: str, times: int) -> str:
         return " ".join(f"{refrain} {prose(300 // times, seed)}" for seed in range(times))
 
-    texts = [prose(200, 1), interleaved(prose(10, 50), 3), interleaved(prose(12, 50), 20), interleaved(prose(72, 50), 2)]
+    texts = [prose(200, 1), *(interleaved(prose(words, 50), times) for words, times in ((10, 3), (12, 20), (72, 2)))]
     found = judge_repetition(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
     assert [(row.base_failed, row.kept) for row in found] == [(False, True)] * 2 + [(False, False)] * 2
     assert found[2].covered_fraction > 0.35 and found[2].longest_fraction < 0.05

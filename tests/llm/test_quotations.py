@@ -23,7 +23,7 @@ def test_replies_follow_what_they_quote(spark):
         "How do I free a stuck drill bit?\nIt will not turn at all.\n\nAlso, which oil is best?",
         "On Monday, Kim wrote:\n> Also, which oil is best?\n\nAny light oil.",
         "> how do I free a   stuck drill\r\n> bit? It will not turn at all.\r\nHeat it gently.",
-        "> Kim wrote:\n>> Also, which oil is best?\n>\n> Any light oil.\n\nEven olive oil?\n\n> from a manual, not from here\n\nOK",
+        "> Kim wrote:\n>> Also, which oil is best?\n>\n> Any light oil.\n\nEven olive oil?\n\n> from a manual\n\nOK",
         "Not that one, since 3 > 2.",
         " > Heat it gently.",
     ]
@@ -42,12 +42,13 @@ def test_a_large_random_thread_is_walked_depth_first_and_linked_across_parts(spa
     draw = random.Random(0)
     parents = [None, *[draw.randrange(max(0, turn - 12), turn) for turn in range(1, 300)]]
     rows = [
-        (1, turn, "user", f"> message number {parent}\n> > a signature that all use\nmessage number {turn}\na signature that all use")
+        (1, turn, "user", f"> message number {parent}\n> > kind regards\nmessage number {turn}\nkind regards")
         for turn, parent in enumerate(parents)
     ]
 
     def walk(turn: int) -> list[tuple]:
-        return [(turn, parents[turn])] + [link for child in range(300) if parents[child] == turn for link in walk(child)]
+        replies = (child for child, parent in enumerate(parents) if parent == turn)
+        return [(turn, parents[turn])] + [link for reply in replies for link in walk(reply)]
 
     assert links(threaded(spark, rows)[0]) == walk(0)
     parts = threaded(spark, rows, part_turns=64)

@@ -16,7 +16,10 @@ SHAPES = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
 }
-FRAGMENTS = ["PassWord", "token", "api_key", "toKen", "=", " : ", '"', "'", "AKIA", "Q7" * 4, "0a1b2c3d", "é👧", " ", "\n"]
+FRAGMENTS = [
+    *("PassWord", "token", "api_key", "to\N{KELVIN SIGN}en", "=", " : ", '"', "'"),
+    *("AKIA", "Q7" * 4, "0a1b2c3d", "é👧", " ", "\n"),
+]
 
 
 def base_spans(text: str) -> list[str]:

@@ -89,7 +89,7 @@ def test_neighbouring_windows_mostly_share_a_segment():
 def test_exactly_the_repeated_bytes_go(spark, limits):
     base, passage, line = prose(120, 1), prose(40, 2), prose(10, 3)
     copies = [edited(base, seed % 3, seed) for seed in range(20)]
-    sharing = [f"{prose(20, 10 + seed)} {common} {prose(20, 500 + seed)}" for seed, common in enumerate([passage, line] * 30)]
+    sharing = [f"{prose(20, 10 + n)} {common} {prose(20, 500 + n)}" for n, common in enumerate([passage, line] * 30)]
     digits = "".join(map(str, range(1000, 1100)))
     at_the_limit = [digits, f"<{digits[:99]}>", f"[{digits[200:300]}]", digits[100:160], digits[160:220]]
     periodic = ["ab" * 400, "z" * 100, "z" * 101, f"{prose(30, 4)} " * 3]

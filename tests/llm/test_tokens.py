@@ -125,7 +125,8 @@ def test_the_dictionary_shrinks_short_documents_and_guards_its_shards():
     for doc_id, ids in enumerate(arrays[500:]):
         writer.add(doc_id, ids)
     assert writer.finish()["size"].sum() < 0.75 * sum(len(zstandard.compress(ids.tobytes())) for ids in arrays[500:])
-    assert ShardReader(pa.BufferReader(stream.getvalue()), dictionary).read(slice(7, 8)).tolist() == arrays[507].tolist()
+    reader = ShardReader(pa.BufferReader(stream.getvalue()), dictionary)
+    assert reader.read(slice(7, 8)).tolist() == arrays[507].tolist()
     with pytest.raises(ValueError, match="another dictionary"):
         ShardReader(pa.BufferReader(stream.getvalue()), dictionary[:-1])
     with pytest.raises(ValueError, match="not a complete"):

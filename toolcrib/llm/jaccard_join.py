@@ -58,7 +58,8 @@ def _sketch_texts(texts: pa.Array, settings: JaccardSettings) -> list[list]:
 def _seats(distinct: DataFrame, settings: JaccardSettings, block_shingles: int) -> DataFrame:
     """One row for each text and tile in which it meets others."""
     width = settings.band_values * VALUE.itemsize
-    keys = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(settings.bands)]
+    bands = (F.substring("signature", band * width + 1, width) for band in range(settings.bands))
+    keys = [F.xxhash64(F.lit(number), values) for number, values in enumerate(bands)]
     members = distinct.select("doc_id", "size", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     blocks = F.least(F.count("*"), F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / block_shingles))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("members"), blocks.alias("blocks")).where("members > 1")

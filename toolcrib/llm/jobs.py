@@ -72,7 +72,8 @@ def classify_quality(
     A fifth of the documents is ``held_out``: their labels are never learned from. Of the other labelled documents at
     most ``max_training_rows`` are used. The model is published in ``output`` as ``quality_model``.
     """
-    described = save(quality_classifier.with_features(read_documents(spark, source).select("doc_id", "text")), "features")
+    texts = read_documents(spark, source).select("doc_id", "text")
+    described = save(quality_classifier.with_features(texts), "features")
     held_out = F.coalesce(F.expr("crc32(string(doc_id)) % 5 = 0"), F.lit(False))
     labels = Tables(spark, source).read_as_stored("labels").where(~held_out)
     model = quality_classifier.fit_quality_model(described, labels, max_training_rows)

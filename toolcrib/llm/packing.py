@@ -83,13 +83,14 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     pieces = save(pieces, "pieces")
     histogram = np.zeros(capacity + 1, np.int64)
-    for length, count in pieces.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect():
+    fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
+    for length, count in pieces.groupBy(fitting).count().collect():
         if length is None:
             raise InvalidOption(f"{count} pieces are not 1 to {capacity} tokens long")
         histogram[length] = count
     block = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shuffle_partitions(pieces.sparkSession)))
     numbered = positions_within(pieces, "length", block, ["doc_id", "piece"], "_number")
-    claims = numbered.withColumn("_claim", F.struct("length", "_number")).drop("_number")
+    claims = numbered.select(*pieces.columns, F.struct("length", "_number").alias("_claim"))
     find = partial(_find_places, runs=_place_runs(plan_sequences(histogram)))
     return with_computed(claims, "_claim", find, "sequence_id bigint, offset bigint", budget=None)
 

@@ -35,7 +35,8 @@ def _lines(text: Column) -> Column:
 
     def without_attributions(lines: Column) -> Column:
         def introduces_quote(line: Column, at: Column) -> Column:
-            return (F.coalesce(F.get(lines, at + 1)["level"], F.lit(0)) > line["level"]) & line["body"].rlike(ATTRIBUTION)
+            next_level = F.coalesce(F.get(lines, at + 1)["level"], F.lit(0))
+            return (next_level > line["level"]) & line["body"].rlike(ATTRIBUTION)
 
         return F.filter(lines, lambda line, at: ~introduces_quote(line, at))
 
@@ -136,7 +137,7 @@ def thread_messages(messages: DataFrame, part_turns: int = PART_TURNS, template:
     parts = (
         said.unionByName(links, allowMissingColumns=True)
         .groupBy("conv_id", F.floor(F.col("turn") / part_turns).alias("part"))
-        .agg(F.sort_array(F.collect_list("said")).alias("said"), F.map_from_entries(F.collect_list("link")).alias("links"))
+        .agg(F.expr("sort_array(collect_list(said)) AS said"), F.expr("map_from_entries(collect_list(link)) AS links"))
     )
 
     def linked(message: Column, parents: Column) -> Column:

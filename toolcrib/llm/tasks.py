@@ -7,6 +7,7 @@ from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -97,7 +98,7 @@ def with_computed(
     return map_batches(rows, work, StructType([*(rows.schema[at] for at in kept), *new]))
 
 
-def group_bounds(batch: pa.RecordBatch, keys: Sequence[str]):
+def group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """The bounds of the groups in a batch that is sorted by the integer columns ``keys``."""
     return run_bounds(*[batch[key].to_numpy() for key in keys])
 

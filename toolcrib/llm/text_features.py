@@ -7,7 +7,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-from toolcrib.llm.ragged import binary_array, bounds_of, bytes_of, counts, maxima, owners, python_values, run_bounds, sums
+from toolcrib.llm.ragged import bounds_of, counts, maxima, owners, python_values, run_bounds, sums
 from toolcrib.llm.words import Words, line_counts, split_words
 
 # Classes of characters by the start of their Unicode category. A character is in the first class that fits.
@@ -48,7 +48,7 @@ def _class_table() -> np.ndarray:
 
 
 def _character_shares(texts: pa.Array) -> np.ndarray:
-    decoded = [text.decode(errors="replace") for text in python_values(binary_array(*bytes_of(texts)))]
+    decoded = [text.decode(errors="replace") for text in python_values(texts.cast(pa.binary()).fill_null(b""))]
     lengths, width = np.array([len(text) for text in decoded]), len(CHARACTER_CLASSES)
     classes = _class_table().take(np.frombuffer("".join(decoded).encode("utf-32-le"), "<u4"))
     cells = np.bincount(owners(bounds_of(lengths)) * width + classes, minlength=len(texts) * width)
@@ -65,7 +65,8 @@ def _frequencies(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ordered = pairs // alphabet
     runs = run_bounds(ordered)
     commonest = maxima(np.diff(runs), ordered[runs[:-1]] // alphabet, texts)
-    distinct_words, distinct_pairs = (np.diff(np.searchsorted(edges, words.bounds)) for edges in (runs, run_bounds(pairs)))
+    distinct_words = np.diff(np.searchsorted(runs, words.bounds))
+    distinct_pairs = np.diff(np.searchsorted(run_bounds(pairs), words.bounds))
     return distinct_words, commonest, distinct_pairs
 
 

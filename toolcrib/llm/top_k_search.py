@@ -90,11 +90,13 @@ def top_k_by_inner_product(
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     own_range = F.floor((F.col("number") - 1) / range_vectors)
-    searched = dense_ids(vectors, "vec_id", "number").select(own_range, each_of(groups), F.lit(False), "vec_id", "vector")
+    numbered = dense_ids(vectors, "vec_id", "number")
+    searched = numbered.select(own_range, each_of(groups), F.lit(False), "vec_id", "vector")
     own_group = F.pmod(F.xxhash64("vec_id"), F.lit(groups))
     asking = queries.select(each_of(ranges), own_group, F.lit(True), "vec_id", "vector")
     rows = searched.union(asking).toDF(*_TILE, "is_query", "vec_id", "vector")
     tiles = rows.repartition(shuffle_partitions(rows.sparkSession), *_TILE).sortWithinPartitions(*_TILE)
     search = partial(_search_tiles, k=k, block_size=block_size, skip_own=skip_own)
     hits = map_batches(tiles, search, "query_id bigint, vec_id bigint, score bigint")
-    return top_k(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank").select("query_id", "rank", "vec_id", "score")
+    ranked = top_k(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "score")
