@@ -1,9 +1,11 @@
 """Streams that are stopped at the worst moment, and then get late and repeated rows."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import builders as make
 from tests.builders import values
@@ -11,20 +13,22 @@ from tests.comparison import assert_matches_sql
 from tests.hostile import hostile_tables
 from toolcrib.sources.constants import local_table
 from toolcrib.sources.publication import Publication
+from toolcrib.sources.tables import Tables
 from toolcrib.streaming import jobs, sql
 from toolcrib.streaming.upserts import KeyedTable
 
-STREAMS = {
-    "stream_part_lookups": "request_lines",
-    "stream_record_quality": "item_records",
-    "stream_parts_upsert": "item_records",
-    "stream_service_metrics": "request_lines",
-    "stream_search_sessions": "request_lines",
-}
+# Each stream with the table that it follows and the one that it keeps.
+STREAMS = [
+    ("stream_part_lookups", "request_lines", "part_lookups"),
+    ("stream_record_quality", "item_records", "record_quality"),
+    ("stream_parts_upsert", "item_records", "part_numbers"),
+    ("stream_service_metrics", "request_lines", "service_metrics"),
+    ("stream_search_sessions", "request_lines", "search_sessions"),
+]
 
 
-@pytest.mark.parametrize("name, table", STREAMS.items())
-def test_a_stop_right_after_publishing_neither_loses_nor_doubles(spark, tmp_path, monkeypatch, name, table):
+@pytest.mark.parametrize("name, table, stored", STREAMS)
+def test_a_stop_right_after_publishing_neither_loses_nor_doubles(spark, tmp_path, monkeypatch, name, table, stored):
     job, source, tables = getattr(jobs, name), tmp_path / "source", hostile_tables()
     for fixed in ("pricebook_versions", "catalog_parts", "pricebook_items"):
         make.write_rows(source / f"{fixed}.parquet", fixed, tables[fixed])
@@ -38,6 +42,7 @@ def test_a_stop_right_after_publishing_neither_loses_nor_doubles(spark, tmp_path
     with monkeypatch.context() as stopped, pytest.raises(StreamingQueryException):
         stopped.setattr(Publication, "_commit", commit_and_fail)
         job(spark, source, tmp_path / "out")
+    assert_matches_sql(Publication(spark, tmp_path / "out").read(stored), source, getattr(sql, name.upper()))
 
     make.write_rows(source / f"{table}.parquet/second.parquet", table, tables[table][::2])
     assert_matches_sql(job(spark, source, tmp_path / "out"), source, getattr(sql, name.upper()))
@@ -61,14 +66,49 @@ def test_the_metrics_stream_stores_no_request_text(spark, make_source, tmp_path)
     assert not any("top sub" in str(target.read(table).collect()) for table in target.manifest.tables)
 
 
-def test_a_keyed_table_is_current_before_and_after_folding(spark, tmp_path):
+def test_sessions_may_span_days_and_far_days_are_not_read(spark, tmp_path):
+    def arrive(name: str, *minutes: int) -> Publication:
+        lines = [make.line(at, received_at=make.NEW_YEAR + timedelta(minutes=at)) for at in minutes]
+        make.write_rows(tmp_path / f"request_lines.parquet/{name}.parquet", "request_lines", lines)
+        jobs.stream_search_sessions(spark, tmp_path, tmp_path / "out")
+        return Publication(spark, tmp_path / "out")
+
+    target = arrive("first", *range(60, 6000, 30), 60_000)
+    far_days = [Path(target.paths(table)[-1]) for table in ("search_sessions", "search_activity")]
+    contents = {file: file.read_bytes() for day in far_days for file in day.glob("*.parquet")}
+    # The files are corrupted on purpose for the second run, which would fail if it read them.
+    for file in contents:
+        file.write_bytes(b"unreadable")
+    target = arrive("late", 45)
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert values(target.read("search_sessions"), "line_count") == [1, 199]
+
+
+def test_a_published_source_is_followed_through_appends(spark, make_source, tmp_path):
+    inbox, catalog = Publication(spark, tmp_path / "inbox"), make_source()
+    for count in (1, 2):
+        arrived = make_source(request_lines=[make.line(count, part_query="4711")])
+        with inbox.draft() as draft:
+            draft.write("request_lines", Tables(spark, arrived).read("request_lines"), append=True)
+        answered = jobs.stream_part_lookups(spark, [inbox.location, catalog], tmp_path / "out")
+        assert values(answered, "line_id") == list(range(1, count + 1))
+
+
+def test_a_rewritten_file_delivers_only_its_new_rows(spark, tmp_path):
+    for count in (2, 3, 3):
+        make.write_rows(tmp_path / "item_records.parquet", "item_records", [make.record(n, "A") for n in range(count)])
+        assert values(jobs.stream_parts_upsert(spark, tmp_path, tmp_path / "out"), "context_count") == [count]
+
+
+def test_a_keyed_table_is_current_after_each_batch_and_keeps_untouched_files(spark, tmp_path):
     target, schema = Publication(spark, tmp_path), "key int, value string"
-    table, expected = KeyedTable(target, "letters", ["key"], schema, max_pending=2), {}
-    for rows, removed in [({1: "a", 2: "b"}, []), ({1: "c"}, [1, 2]), ({3: "d"}, []), ({2: "e"}, [3])]:
+    table, expected, files = KeyedTable(target, "letters", ["key"], schema, F.col("key")), {}, set()
+    for rows, removed in [({1: "a", 2: "b", 9: "z"}, []), ({1: "c"}, [1, 2]), ({3: "d"}, []), ({2: "e"}, [3])]:
+        deleted = local_table(spark, [(key, expected.pop(key)) for key in removed], schema)
         with target.draft() as draft:
-            table.upsert(draft, local_table(spark, rows.items(), schema), local_table(spark, zip(removed), "key int"))
-        expected = {key: value for key, value in expected.items() if key not in removed} | rows
-        assert values(table.read(), "key", "value") == sorted(expected.items())
-    assert len(target.paths("letters_changes")) == 1
-    assert values(table.fold(), "key", "value") == sorted(expected.items())
-    assert "letters_changes" not in target
+            table.upsert(draft, local_table(spark, rows.items(), schema), deleted)
+        expected |= rows
+        files |= set(target.paths("letters", [9]))
+        assert values(Publication(spark, tmp_path).read("letters"), "key", "value") == sorted(expected.items())
+    assert len(files) == 1

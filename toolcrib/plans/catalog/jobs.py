@@ -39,7 +39,7 @@ def refresh_search_index(
 ) -> DataFrame:
     """Rebuild search texts from the catalog and return what differs. Writes the merged ``item_search_index``."""
     tables = Tables(spark, source)
-    catalog = Catalog(lambda table: tables.read_spread(table) if table == "pricebook_items" else tables.read(table))
+    catalog = Catalog(tables.read)
     changes = materialize(search_index.index_changes(catalog, search_text_version), "index-changes")
     merged = search_index.apply_changes(catalog, changes, search_text_version)
     open_output(spark, output, "refresh_search_index").publish("item_search_index", merged)
@@ -127,7 +127,7 @@ def standardize_descriptions(spark: SparkSession, source: Source) -> DataFrame:
 
 def normalize_dimensions(spark: SparkSession, source: Source) -> DataFrame:
     """Read attribute values written as fractions, decimals or millimetres as inches; null if they are not."""
-    attributes = Tables(spark, source).read_spread("item_attributes")
+    attributes = Tables(spark, source).read("item_attributes")
     return attributes.select(
         "item_attribute_id", ITEM_ID, "attribute_name", inches("attribute_value_text").alias("inches")
     )

@@ -23,7 +23,7 @@ def item_quality_report(
     handed = _read(spark, source, records)
     documents = reports.quality_documents(handed.rows, handed.missing_columns, handed.column_count)
     stored = open_output(spark, output, "item_quality_report").publish("item_quality_report", documents, "json")
-    return stored.select(reports.summary(handed.rows).columns)
+    return stored.select(reports.summary(reports.number_counts(handed.rows)).columns)
 
 
 def quality_top_values(spark: SparkSession, source: Source, *, records: Location | None = None) -> DataFrame:
@@ -33,7 +33,8 @@ def quality_top_values(spark: SparkSession, source: Source, *, records: Location
 
 def duplicate_part_examples(spark: SparkSession, source: Source, *, records: Location | None = None) -> DataFrame:
     """Show each version's 25 most repeated part numbers, with the first five contexts of each."""
-    return reports.duplicate_examples(_read(spark, source, records).rows)
+    rows = _read(spark, source, records).rows
+    return reports.duplicate_examples(rows, reports.number_counts(rows))
 
 
 def invalid_row_samples(spark: SparkSession, source: Source, *, records: Location | None = None) -> DataFrame:
@@ -51,5 +52,5 @@ def item_records_csv_roundtrip(spark: SparkSession, source: Source, output: Loca
 
     Writes ``item_records``. Text survives character for character; only null becomes ``''``.
     """
-    records = Tables(spark, source).read_spread("item_records")
+    records = Tables(spark, source).read("item_records")
     return open_output(spark, output, "item_records_csv").publish("item_records", records, "csv").fillna("")

@@ -10,6 +10,7 @@ from toolcrib.model.fields import RECORD_COLUMNS
 from toolcrib.model.schemas import VERSION_ID
 from toolcrib.operators.joins import skew_join
 from toolcrib.operators.ranking import ordered_list, top_k
+from toolcrib.sources.scratch import materialize
 
 # The record columns without which a file cannot be judged.
 REQUIRED_COLUMNS = (
@@ -43,22 +44,27 @@ def _as_text(columns: Sequence[str]) -> list[str]:
     return [f"coalesce({column}, '') AS {column}" for column in columns]
 
 
-def summary(records: DataFrame) -> DataFrame:
-    """Per version: valid and invalid records, distinct and repeated valid numbers, and empty search texts."""
-    valid_number = F.when(
-        F.expr("is_valid_candidate = 'true'") & has_text("part_number_normalized"), F.col("part_number_normalized")
+def number_counts(records: DataFrame) -> DataFrame:
+    """The records summed up per version and normalized number, from which the summary and the duplicates follow."""
+    return records.groupBy(VERSION_ID, "part_number_normalized").agg(
+        F.expr("count(*) AS context_count"),
+        F.expr("min(record_id) AS first_seen"),
+        F.expr("count_if(is_valid_candidate = 'true') AS valid"),
+        F.expr("count_if(is_valid_candidate = 'false') AS invalid"),
+        F.count_if(~has_text("search_text")).alias("without_text"),
     )
-    return (
-        records.withColumn("valid_number", valid_number)
-        .groupBy(VERSION_ID)
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count_if(is_valid_candidate = 'true') AS valid_candidate_count"),
-            F.expr("count_if(is_valid_candidate = 'false') AS invalid_candidate_count"),
-            F.expr("count(DISTINCT valid_number) AS unique_valid_part_number_count"),
-            F.expr("count(valid_number) - count(DISTINCT valid_number) AS duplicate_valid_part_context_count"),
-            F.count_if(~has_text("search_text")).alias("empty_search_text_count"),
-        )
+
+
+def summary(counts: DataFrame) -> DataFrame:
+    """Per version: valid and invalid records, distinct and repeated valid numbers, and empty search texts."""
+    is_valid_number = has_text("part_number_normalized") & (F.col("valid") > 0)
+    return counts.groupBy(VERSION_ID).agg(
+        F.sum("context_count").alias("row_count"),
+        F.sum("valid").alias("valid_candidate_count"),
+        F.sum("invalid").alias("invalid_candidate_count"),
+        F.count_if(is_valid_number).alias("unique_valid_part_number_count"),
+        F.sum(F.when(is_valid_number, F.col("valid") - 1).otherwise(0)).alias("duplicate_valid_part_context_count"),
+        F.sum("without_text").alias("empty_search_text_count"),
     )
 
 
@@ -74,21 +80,17 @@ def top_values(records: DataFrame, fields: Sequence[str] = COUNTED_FIELDS, limit
     return ranked.select(VERSION_ID, "field_name", "value_rank", "value", "row_count")
 
 
-def duplicate_groups(records: DataFrame, limit: int = DUPLICATE_GROUPS) -> DataFrame:
+def duplicate_groups(counts: DataFrame, limit: int = DUPLICATE_GROUPS) -> DataFrame:
     """The part numbers that each version repeats most often."""
-    groups = (
-        records.where(has_text("part_number_normalized"))
-        .groupBy(VERSION_ID, "part_number_normalized")
-        .agg(F.expr("count(*) AS context_count"), F.expr("min(record_id) AS first_seen"))
-        .where("context_count > 1")
-    )
-    return top_k(groups, [VERSION_ID], [F.desc("context_count"), "first_seen"], limit, "group_rank").drop("first_seen")
+    groups = counts.where(has_text("part_number_normalized") & (F.col("context_count") > 1))
+    ranked = top_k(groups, [VERSION_ID], [F.desc("context_count"), "first_seen"], limit, "group_rank")
+    return ranked.select(VERSION_ID, "part_number_normalized", "context_count", "group_rank")
 
 
-def duplicate_examples(records: DataFrame, examples: int = EXAMPLES_PER_GROUP) -> DataFrame:
+def duplicate_examples(records: DataFrame, counts: DataFrame, examples: int = EXAMPLES_PER_GROUP) -> DataFrame:
     """The first records of each of the most repeated part numbers."""
     group = [VERSION_ID, "part_number_normalized"]
-    members = skew_join(records, duplicate_groups(records), group)
+    members = skew_join(records, duplicate_groups(counts), group)
     return top_k(members, group, ["record_id"], examples, "example_rank").selectExpr(
         "record_id",
         VERSION_ID,
@@ -110,12 +112,13 @@ def quality_documents(
     records: DataFrame, missing_columns: Sequence[str] = (), column_count: int = len(RECORD_COLUMNS)
 ) -> DataFrame:
     """The whole report as one document per version. Every list in it has a fixed greatest length."""
+    counts = materialize(number_counts(records), "number-counts")
     values = top_values(records).groupBy(VERSION_ID)
     values = values.agg(
         F.expr("sort_array(collect_list(struct(field_name, value_rank, value, row_count))) AS top_values")
     )
     duplicates = (
-        duplicate_examples(records)
+        duplicate_examples(records, counts)
         .groupBy(VERSION_ID, "group_rank", "part_number_normalized", "context_count")
         .agg(ordered_list("example_rank", F.struct(*DUPLICATE_COLUMNS)).alias("examples"))
         .withColumn("group", F.struct("part_number_normalized", "context_count", "examples"))
@@ -126,7 +129,7 @@ def quality_documents(
     invalid = invalid.agg(ordered_list("sample_rank", F.struct(*INVALID_COLUMNS)).alias("invalid_row_samples"))
 
     missing = strings(column for column in REQUIRED_COLUMNS if column in missing_columns)
-    documents = summary(records).withColumns({"column_count": F.lit(column_count), "missing_required_columns": missing})
+    documents = summary(counts).withColumns({"column_count": F.lit(column_count), "missing_required_columns": missing})
     for section in (values, duplicates, invalid):
         name = section.columns[-1]
         documents = documents.join(section, VERSION_ID, "left").withColumn(name, F.coalesce(name, F.array()))

@@ -27,14 +27,20 @@ class Files:
         system, path = self._resolve(location)
         return system.isDirectory(path)
 
-    def size(self, location: str) -> int:
+    def stamp(self, location: str) -> str:
+        """A text that changes whenever a file is rewritten."""
         system, path = self._resolve(location)
-        return system.getContentSummary(path).getLength()
+        status = system.getFileStatus(path)
+        return f"{status.getLen()}-{status.getModificationTime()}"
+
+    def count(self, pattern: str) -> int:
+        """How many paths fit a glob pattern."""
+        system, path = self._resolve(pattern)
+        return len(system.globStatus(path) or ())
 
     def matches(self, pattern: str) -> bool:
         """Whether any path fits a glob pattern."""
-        system, path = self._resolve(pattern)
-        return bool(system.globStatus(path))
+        return self.count(pattern) > 0
 
     def read_text(self, location: str) -> str:
         system, path = self._resolve(location)
@@ -57,7 +63,7 @@ class Files:
             stream.close()
 
     def rename_if_free(self, location: str, new_location: str) -> bool:
-        """Give a file a name that nothing has yet, and tell whether that worked."""
+        """Give a file or folder a name that nothing has yet, and tell whether that worked."""
         system, path = self._resolve(location)
         target = self._path(new_location)
         return not system.exists(target) and system.rename(path, target)

@@ -29,12 +29,15 @@ _WRITE_OPTIONS = {
 FORMATS = tuple(_READ_OPTIONS)
 
 
-def write_files(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Write rows to a new folder. JSON has one document per line; CSV files open correctly in a spreadsheet."""
+def write_files(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+    """Write rows to a new folder. JSON has one document per line; CSV files open correctly in a spreadsheet.
+
+    The columns ``partition_by``, which must come last, are kept in the names of subfolders instead of in the files.
+    """
     if file_format == "csv":
         # The header is the first thing in every file, so its first name can carry the byte-order mark.
         rows = rows.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0])
-    rows.write.options(**_WRITE_OPTIONS[file_format]).format(file_format).save(path)
+    rows.write.save(path, file_format, partitionBy=list(partition_by) or None, **_WRITE_OPTIONS[file_format])
 
 
 def read_files(

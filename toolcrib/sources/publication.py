@@ -13,13 +13,13 @@ by naming other folders; nothing is overwritten or deleted, and running readers
 import json
 import logging
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from toolcrib.errors import ConcurrentPublish, MissingInput
@@ -32,6 +32,13 @@ log = logging.getLogger(__name__)
 
 Location = str | PathLike
 
+_PARTITION = "partition"
+
+
+def _among(folder: str, partitions: Collection[int]) -> bool:
+    _, marked, number = folder.rpartition(f"/{_PARTITION}=")
+    return bool(marked) and int(number) in partitions
+
 
 @dataclass
 class StoredTable:
@@ -48,7 +55,7 @@ class Manifest:
 
     number: int = 0
     tables: dict[str, StoredTable] = field(default_factory=dict)
-    progress: dict[str, int] = field(default_factory=dict)
+    progress: dict[str, int | str] = field(default_factory=dict)
 
 
 class Publication:
@@ -63,14 +70,15 @@ class Publication:
     def __contains__(self, table: str) -> bool:
         return table in self.manifest.tables
 
-    def paths(self, table: str) -> list[str]:
-        """The folders that hold the current files of a table."""
+    def paths(self, table: str, partitions: Collection[int] | None = None) -> list[str]:
+        """The folders that hold the current files of a table, or of some of its partitions."""
         if table not in self:
             raise MissingInput(f"{table} has not been published at {self.location}")
-        return [f"{self.location}/{folder}" for folder in self.manifest.tables[table].folders]
+        folders = self.manifest.tables[table].folders
+        return [f"{self.location}/{folder}" for folder in folders if partitions is None or _among(folder, partitions)]
 
-    def read(self, table: str) -> DataFrame:
-        paths, stored = self.paths(table), self.manifest.tables[table]
+    def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
+        paths, stored = self.paths(table, partitions), self.manifest.tables[table]
         return read_files(self.spark, paths, stored.file_format, StructType.fromJson(stored.schema))
 
     @contextmanager
@@ -78,7 +86,7 @@ class Publication:
         """Write tables that all appear when the block ends, or not at all if it raises."""
         draft = Draft(self)
         yield draft
-        self._commit(Manifest(self.manifest.number + 1, draft.tables, {**self.manifest.progress, **progress}))
+        self._commit(Manifest(self.manifest.number + 1, draft.tables, draft.progress | progress))
 
     def publish(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Publish a single table in place of its earlier content, and return it as stored."""
@@ -117,22 +125,42 @@ class Draft:
     def __init__(self, target: Publication):
         self.target = target
         self.tables = dict(target.manifest.tables)
+        self.progress = dict(target.manifest.progress)
         self._lock = threading.Lock()
 
     def clear(self, table: str) -> None:
         """Start a table afresh, so that what is appended next replaces its earlier content."""
         self.tables.pop(table, None)
 
-    def write(self, table: str, rows: DataFrame, file_format: str = "parquet", append: bool = False) -> DataFrame:
+    def write(
+        self,
+        table: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        append: bool = False,
+        partition_by: Sequence[str] = (),
+    ) -> DataFrame:
         """Replace or extend a table, and return the rows just written for further use."""
         folder = f"{table}/{unique_name('run')}"
         path = f"{self.target.location}/{folder}"
-        write_files(rows, path, file_format)
+        write_files(rows, path, file_format, partition_by)
         with self._lock:
             earlier = self.tables[table].folders if append and table in self.tables else []
             self.tables[table] = StoredTable(file_format, [*earlier, folder], rows.schema.jsonValue())
         return read_files(self.target.spark, [path], file_format, rows.schema)
 
+    def replace_partitions(self, table: str, rows: DataFrame, partition: Column, touched: Collection[int]) -> None:
+        """Make ``rows`` the content of the ``touched`` partitions of a Parquet table; the others keep their files."""
+        run, location = f"{table}/{unique_name('run')}", self.target.location
+        placed = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        write_files(placed, f"{location}/{run}", partition_by=[_PARTITION])
+        folders, files = [f"{run}/{_PARTITION}={number}" for number in sorted(touched)], Files(self.target.spark)
+        filled = [folder for folder in folders if files.exists(f"{location}/{folder}")]
+        with self._lock:
+            earlier = self.tables[table].folders if table in self.tables else []
+            kept = [folder for folder in earlier if not _among(folder, touched)]
+            self.tables[table] = StoredTable("parquet", kept + filled, rows.schema.jsonValue())
+
     def write_all(self, tables: Mapping[str, DataFrame], append: bool = False) -> dict[str, DataFrame]:
         """Write several Parquet tables side by side."""
         writes = [partial(self.write, table, rows, append=append) for table, rows in tables.items()]

@@ -1,5 +1,6 @@
 """Item records as they are handed over: a record table, or CSV files that may have been edited by hand."""
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,8 @@ UNREGISTERED_VERSION = -1
 # ``monotonically_increasing_id`` counts a task's rows in this many low bits.
 _LINE_BITS = 33
 
+_VERSION_FOLDER = re.compile(rf"/{VERSION_ID}=(-?[0-9]+)/")
+
 
 class HandedRecords(NamedTuple):
     """Records with both keys and all 27 columns, and which of those the input did not have."""
@@ -42,7 +45,7 @@ def read_records(tables: Tables) -> HandedRecords:
     columns = [column for column in stored.columns if column not in RECORD_KEYS]
     missing = [column for column in RECORD_COLUMNS if column not in columns]
     if set(schema_differences("item_records", stored.dtypes)) == set(missing):
-        return HandedRecords(tables.read_spread("item_records"), missing, len(columns))
+        return HandedRecords(tables.read("item_records"), missing, len(columns))
     if "record_id" not in stored.columns:
         stored = _with_line_order(stored)
     if VERSION_ID not in stored.columns:
@@ -51,15 +54,16 @@ def read_records(tables: Tables) -> HandedRecords:
 
 
 def _with_line_order(lines: DataFrame) -> DataFrame:
-    """Ids that rise with file name and line. A record file is never split, so one task sees its lines in order."""
-    files = local_table(lines.sparkSession, enumerate(sorted(lines.inputFiles())), "_file_no bigint, _file string")
+    """Ids that rise with version, file name and line. A file is never split, so one task sees its lines in order."""
+    names = sorted(lines.inputFiles(), key=lambda name: (list(map(int, _VERSION_FOLDER.findall(name))), name))
+    files = local_table(lines.sparkSession, enumerate(names), "_file_no bigint, _file string")
     position = F.monotonically_increasing_id().bitwiseAND(2**_LINE_BITS - 1)
     placed = skew_join(lines.withColumns({"_file": F.input_file_name(), "_line": position}), files, "_file", "left")
     return placed.withColumn("record_id", F.shiftleft("_file_no", _LINE_BITS) + F.col("_line") + 1)
 
 
 def _with_version_ids(records: DataFrame, tables: Tables) -> DataFrame:
-    """Find each record's version by the label that the record builder gave it."""
+    """For files outside a version's folder: find each record's version by its label."""
     if "pricebook_versions" not in tables or "pricebook_version" not in records.columns:
         return records.withColumn(VERSION_ID, F.lit(UNREGISTERED_VERSION))
     label = clean("pricebook_version")

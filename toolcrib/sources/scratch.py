@@ -51,9 +51,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         return f"{_scratch_folders[shared]}/{unique_name(label)}"
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -62,11 +62,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the table is freed when the block ends. Nothing may read it after that."""
+def scratch_table(rows: DataFrame, label: str, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like ``materialize``, but freed when the block ends. The table belongs to the session ``reader``, if given."""
     path = scratch_path(rows.sparkSession, label)
     try:
-        yield _written(rows, path)
+        yield _written(rows, path, reader)
     finally:
         Files(rows.sparkSession).remove_folder(path)
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from toolcrib.errors import MissingInput
-from toolcrib.model.schemas import HAND_KEPT_TABLES, VERSION_ID, key_of, schema_of
+from toolcrib.model.schemas import HAND_KEPT_TABLES, VERSION_ID, schema_of
 from toolcrib.session import apply_defaults
 from toolcrib.sources.constants import local_table
 from toolcrib.sources.files import Files
@@ -18,9 +18,6 @@ log = logging.getLogger(__name__)
 
 Source = Location | Sequence[Location]
 
-# With less input than this per core, Spark's own file splits leave most cores idle.
-SMALL_INPUT_BYTES = 2 * 1024 * 1024
-
 # What identifies a row in the tables whose rows may be delivered more than once.
 DELIVERY_KEYS = {"sheet_rows": [VERSION_ID, "sheet_name", "row_idx"], "request_lines": ["line_id"]}
 
@@ -28,6 +25,7 @@ DELIVERY_KEYS = {"sheet_rows": [VERSION_ID, "sheet_name", "row_idx"], "request_l
 class TableFiles(NamedTuple):
     paths: list[str]
     file_format: str
+    publication: Publication | None = None
 
 
 class Tables:
@@ -57,7 +55,8 @@ class Tables:
 
     def read(self, table: str) -> DataFrame:
         """A table with its declared schema."""
-        return read_files(self.spark, *self.locate(table), schema_of(table))
+        paths, file_format, _ = self.locate(table)
+        return read_files(self.spark, paths, file_format, schema_of(table))
 
     def read_if_kept(self, table: str) -> DataFrame:
         """Like ``read``, but a hand-kept table that nobody has started yet is empty rather than an error."""
@@ -67,21 +66,13 @@ class Tables:
         return self.read(table)
 
     def read_as_stored(self, table: str) -> DataFrame:
-        """A table with the columns that its files really have."""
-        return read_files(self.spark, *self.locate(table))
-
-    def read_spread(self, table: str) -> DataFrame:
-        """A table that is about to get heavy per-row work. One too small to occupy the cores is dealt out by key."""
-        found = self.locate(table)
-        rows = read_files(self.spark, *found, schema_of(table))
-        cores = self.spark.sparkContext.defaultParallelism
-        if len(rows.inputFiles()) < cores and sum(map(self._files.size, found.paths)) < cores * SMALL_INPUT_BYTES:
-            return rows.repartition(cores, *DELIVERY_KEYS.get(table, [key_of(table)]))
-        return rows
+        """A table with the columns that it was published with, or else those that its files really have."""
+        paths, file_format, publication = self.locate(table)
+        return publication.read(table) if publication else read_files(self.spark, paths, file_format)
 
     def read_distinct(self, table: str) -> DataFrame:
         """A delivered table with each row once, however often it arrived."""
-        return self.read_spread(table).dropDuplicates(DELIVERY_KEYS[table])
+        return self.read(table).dropDuplicates(DELIVERY_KEYS[table])
 
     def _places(self, table: str) -> list[Publication]:
         return [self._overrides[table]] if table in self._overrides else self._locations
@@ -89,7 +80,7 @@ class Tables:
     def _find(self, table: str) -> TableFiles | None:
         for place in self._places(table):
             if table in place:
-                return TableFiles(place.paths(table), place.manifest.tables[table].file_format)
+                return TableFiles(place.paths(table), place.manifest.tables[table].file_format, place)
             for file_format in FORMATS:
                 path = f"{place.location}/{table}.{file_format}"
                 if self._files.exists(path):

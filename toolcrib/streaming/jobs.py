@@ -7,17 +7,20 @@ where it stopped; with ``poll_seconds`` it keeps running.
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from toolcrib.model.schemas import VERSION_ID, columns_of
-from toolcrib.session import run_together
+from toolcrib.session import run_together, shuffle_partitions
 from toolcrib.sources.catalog import Catalog
 from toolcrib.sources.constants import local_table
 from toolcrib.sources.publication import Draft, Location, open_output
 from toolcrib.sources.scratch import materialize
 from toolcrib.sources.tables import Source, Tables
 from toolcrib.streaming import records, service, sessions
-from toolcrib.streaming.runner import read_stream, run_stream
-from toolcrib.streaming.upserts import KeyedTable
+from toolcrib.streaming.runner import Feed
+from toolcrib.streaming.upserts import KeyedTable, day_of
+
+VERSIONS_PER_PARTITION = 1024
 
 
 def stream_part_lookups(
@@ -33,17 +36,17 @@ def stream_part_lookups(
     Appends to ``part_lookups``.
     """
     tables, target = Tables(spark, source), open_output(spark, output, "stream_part_lookups")
-    lines, book = run_together(
+    feed, book = run_together(
         spark,
-        lambda: read_stream(tables, "request_lines", service.LOOKUP_INPUTS, target, files_per_batch),
+        lambda: Feed(source, "request_lines", service.LOOKUP_INPUTS, target, files_per_batch),
         lambda: materialize(service.answer_book(Catalog(tables.read).candidates), "answer-book"),
     )
-    lookups = service.part_lookups(lines)
+    lookups = service.part_lookups(feed.rows)
 
     def answer(draft: Draft, batch: DataFrame) -> None:
         draft.write("part_lookups", service.answered(batch, book), append=True)
 
-    run_stream(lookups, target, "part_lookups", answer, poll_seconds)
+    feed.run(lookups, "part_lookups", answer, poll_seconds)
     if "part_lookups" not in target:
         target.publish("part_lookups", service.answered(local_table(spark, [], lookups.schema), book))
     return target.read("part_lookups")
@@ -62,10 +65,11 @@ def stream_record_quality(
     Appends sound records to ``staged_records``, and the others, with reasons, to ``quarantined_records``.
     """
     target = open_output(spark, output, "stream_record_quality")
-    arriving = read_stream(Tables(spark, source), "item_records", columns_of("item_records"), target, files_per_batch)
-    quality = KeyedTable(target, "record_quality", [VERSION_ID], records.QUALITY_SCHEMA)
-    run_stream(arriving, target, quality.name, partial(records.route_and_count, quality), poll_seconds)
-    return quality.fold()
+    feed = Feed(source, "item_records", columns_of("item_records"), target, files_per_batch)
+    by_range = F.floor(F.col(VERSION_ID) / VERSIONS_PER_PARTITION)
+    quality = KeyedTable(target, "record_quality", [VERSION_ID], records.QUALITY_SCHEMA, by_range)
+    feed.run(feed.rows, quality.name, partial(records.route_and_count, quality), poll_seconds)
+    return quality.published()
 
 
 def stream_parts_upsert(
@@ -78,11 +82,18 @@ def stream_parts_upsert(
 ) -> DataFrame:
     """Keep ``part_numbers`` current from arriving records; the first spelling wins even if it arrives late."""
     target = open_output(spark, output, "stream_parts_upsert")
-    arriving = read_stream(Tables(spark, source), "item_records", records.PART_INPUTS, target, files_per_batch)
-    totals = records.part_totals(arriving)
-    parts = KeyedTable(target, "part_numbers", ["part_number_normalized"], totals.schema)
-    run_stream(totals, target, parts.name, parts.upsert, poll_seconds)
-    return parts.fold()
+    feed = Feed(source, "item_records", records.PART_INPUTS, target, files_per_batch)
+    totals = records.part_totals(feed.rows)
+    buckets = target.manifest.progress.get("part_number_buckets", shuffle_partitions(spark))
+    by_hash = F.pmod(F.xxhash64("part_number_normalized"), F.lit(buckets))
+    parts = KeyedTable(target, "part_numbers", ["part_number_normalized"], totals.schema, by_hash)
+
+    def upsert(draft: Draft, batch: DataFrame) -> None:
+        draft.progress["part_number_buckets"] = buckets
+        parts.upsert(draft, batch)
+
+    feed.run(totals, parts.name, upsert, poll_seconds)
+    return parts.published()
 
 
 def stream_service_metrics(
@@ -95,11 +106,12 @@ def stream_service_metrics(
 ) -> DataFrame:
     """Monitor the matching service hour by hour in ``service_metrics``; late lines correct their hour."""
     target = open_output(spark, output, "stream_service_metrics")
-    arriving = read_stream(Tables(spark, source), "request_lines", service.METRIC_INPUTS, target, files_per_batch)
-    hours = service.hourly_metrics(arriving)
-    metrics = KeyedTable(target, "service_metrics", ["retrieval_version", "hour_start"], hours.schema)
-    run_stream(hours, target, metrics.name, metrics.upsert, poll_seconds)
-    return metrics.fold()
+    feed = Feed(source, "request_lines", service.METRIC_INPUTS, target, files_per_batch)
+    hours = service.hourly_metrics(feed.rows)
+    key = ["retrieval_version", "hour_start"]
+    metrics = KeyedTable(target, "service_metrics", key, hours.schema, day_of("hour_start"))
+    feed.run(hours, metrics.name, metrics.upsert, poll_seconds)
+    return metrics.published()
 
 
 def stream_search_sessions(
@@ -112,8 +124,8 @@ def stream_search_sessions(
 ) -> DataFrame:
     """Group each customer's lines into ``search_sessions``; a late line may extend a session or join two."""
     target = open_output(spark, output, "stream_search_sessions")
-    arriving = read_stream(Tables(spark, source), "request_lines", sessions.INPUTS, target, files_per_batch)
-    lines = service.once_per_line(arriving.where("customer_id IS NOT NULL"))
-    stored = KeyedTable(target, "search_sessions", sessions.SESSION_KEY, sessions.SESSION_SCHEMA)
-    run_stream(lines, target, stored.name, partial(sessions.merge_batch, stored), poll_seconds)
-    return stored.fold()
+    feed = Feed(source, "request_lines", sessions.INPUTS, target, files_per_batch)
+    lines = service.once_per_line(feed.rows.where("customer_id IS NOT NULL"))
+    stored = KeyedTable(target, "search_sessions", sessions.SESSION_KEY, sessions.SESSION_SCHEMA, day_of("session_end"))
+    feed.run(lines, stored.name, partial(sessions.merge_batch, stored), poll_seconds)
+    return stored.published()

@@ -7,7 +7,7 @@ from toolcrib.functions.text import is_blank
 from toolcrib.model.schemas import VERSION_ID
 from toolcrib.plans.loading.prepared import is_valid, record_faults, stored_number
 from toolcrib.sources.publication import Draft
-from toolcrib.streaming.upserts import KeyedTable
+from toolcrib.streaming.upserts import KeyedTable, distinct_values
 
 PART_INPUTS = ("record_id", VERSION_ID, "part_number", "part_number_normalized")
 COUNTS = ("record_count", "quarantined_count", "valid_count", "invalid_count")
@@ -34,7 +34,8 @@ def route_and_count(quality: KeyedTable, draft: Draft, batch: DataFrame) -> None
             F.expr("max(record_id) AS last_record_id"),
         )
     )
-    earlier = quality.read().select(VERSION_ID, F.struct(*COUNTS, "last_record_id").alias("earlier"))
+    stored = quality.read(distinct_values(batch, quality.partition))
+    earlier = stored.select(VERSION_ID, F.struct(*COUNTS, "last_record_id").alias("earlier"))
     totals = added.join(earlier, VERSION_ID, "left").selectExpr(
         VERSION_ID,
         *[f"{name} + coalesce(earlier.{name}, 0) AS {name}" for name in COUNTS],

@@ -1,6 +1,7 @@
 """Reading a table as a stream, and applying each of its micro-batches exactly once."""
 
 import math
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -8,9 +9,10 @@ from pyspark.sql import DataFrame
 from toolcrib.model.schemas import schema_of
 from toolcrib.session import set_where_unset
 from toolcrib.sources.files import Files
-from toolcrib.sources.formats import stream_files
+from toolcrib.sources.formats import read_files, stream_files, write_files
 from toolcrib.sources.publication import Draft, Publication
-from toolcrib.sources.tables import Tables
+from toolcrib.sources.scratch import scratch_table, unique_name
+from toolcrib.sources.tables import Source, Tables
 
 # A backlog is worked off in this many batches, or in more if they would have too many files.
 BACKLOG_BATCHES = 3
@@ -25,58 +27,79 @@ STATE_SETTINGS = {
 }
 
 
-def read_stream(
-    tables: Tables, table: str, columns: Sequence[str], target: Publication, files_per_batch: int | None = None
-) -> DataFrame:
-    """Some columns of a table as a stream of files, with their declared types.
+class Feed:
+    """Some columns of a table as the stream ``rows``, for a job that publishes at ``target``.
 
-    A folder is followed where it is, so files that land later are picked up. Any other table is first cut
-    into deliveries, once, which are kept with the job's output so that a restart finds the same files.
-    """
-    spark = tables.spark
-    set_where_unset(spark, STATE_SETTINGS)
-    paths, file_format = tables.locate(table)
-    backlog = tables.read(table).select(*columns)
-    if len(paths) > 1 or not Files(spark).is_folder(paths[0]):
-        deliveries = f"{table}_deliveries"
-        if deliveries not in target:
-            target.publish(deliveries, backlog.repartition(BACKLOG_BATCHES * spark.sparkContext.defaultParallelism))
-        paths, file_format, backlog = target.paths(deliveries), "parquet", target.read(deliveries)
-    if files_per_batch is None:
-        files_per_batch = min(math.ceil(len(backlog.inputFiles()) / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
-    stream = stream_files(spark, paths[0], file_format, schema_of(table), files_per_batch or MAX_FILES_PER_BATCH)
-    return stream.select(*columns)
-
-
-def run_stream(
-    stream: DataFrame,
-    target: Publication,
-    name: str,
-    apply_batch: Callable[[Draft, DataFrame], None],
-    poll_seconds: int | None = None,
-) -> None:
-    """Work off what has arrived and stop, or with ``poll_seconds`` keep going.
-
-    What ``apply_batch`` writes is published with the batch's number. If a stop falls between that and
-    Spark's own record of the batch, the batch comes again; it then only rebuilds the stream's state.
+    A plain folder is followed where it is. Spark cannot follow a single file, or a published table whose folders come
+    and go, so what is new in those is copied as deliveries to a folder beside the job's output, which it can follow.
     """
 
-    def once(batch: DataFrame, number: int) -> None:
-        if number <= target.manifest.progress.get(name, -1):
-            batch.write.format("noop").mode("append").save()
+    def __init__(
+        self, source: Source, table: str, columns: Sequence[str], target: Publication, files_per_batch: int | None
+    ):
+        self._source, self._table, self._columns, self._target = source, table, columns, target
+        self._files = Files(target.spark)
+        set_where_unset(target.spark, STATE_SETTINGS)
+        (followed, *_), file_format, publication = Tables(target.spark, source).locate(table)
+        self._inbox = None
+        if publication or not self._files.is_folder(followed):
+            self._inbox = f"{target.location}/{table}_deliveries"
+            followed, file_format = f"{self._inbox}/after-*", "parquet"
+            self._deliver()
+        if files_per_batch is None:
+            backlog = self._files.count(f"{followed}/[^_.]*")
+            files_per_batch = min(math.ceil(backlog / BACKLOG_BATCHES) or MAX_FILES_PER_BATCH, MAX_FILES_PER_BATCH)
+        arriving = stream_files(target.spark, followed, file_format, schema_of(table), files_per_batch)
+        self.rows = arriving.select(*columns)
+
+    def _deliver(self) -> None:
+        """Copy what the table has gained since the last delivery, which is named after the table's state then.
+
+        Appended folders are simply copied. If the table was rewritten, its rows are compared with those delivered.
+        """
+        spark, files = self._target.spark, self._files
+        paths, file_format, publication = Tables(spark, self._source).locate(self._table)
+        states = [path.removeprefix(publication.location) if publication else files.stamp(path) for path in paths]
+        deliveries = [f"{self._inbox}/after-{uuid.uuid5(uuid.NAMESPACE_URL, state).hex}" for state in states]
+        covered = next((count for count in range(len(paths), 0, -1) if files.exists(deliveries[count - 1])), 0)
+        if covered == len(paths):
             return
-        with target.draft(**{name: number}) as draft:
-            apply_batch(draft, batch)
-
-    trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
-    query = (
-        stream.writeStream.foreachBatch(once)
-        .outputMode("update")
-        .option("checkpointLocation", f"{target.location}/_checkpoints/{name}")
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        new = read_files(spark, paths[covered:], file_format, schema_of(self._table)).select(*self._columns)
+        if not covered and files.matches(f"{self._inbox}/after-*"):
+            new = new.exceptAll(read_files(spark, [f"{self._inbox}/after-*"], "parquet", new.schema))
+        pending = f"{self._inbox}/{unique_name('pending')}"
+        write_files(new.repartition(BACKLOG_BATCHES * spark.sparkContext.defaultParallelism), pending)
+        files.rename_if_free(pending, deliveries[-1])
+
+    def run(
+        self, stream: DataFrame, name: str, apply_batch: Callable[[Draft, DataFrame], None], poll_seconds: int | None
+    ) -> None:
+        """Work off what has arrived of a ``stream`` made from ``rows``, and stop or with ``poll_seconds`` keep going.
+
+        What ``apply_batch`` writes is published with the batch's number. If a stop falls between that and
+        Spark's own record of the batch, the batch comes again; it then only rebuilds the stream's state.
+
+        Spark turns adaptive execution off in the session of a stateful stream. So each batch is handed over as a
+        table of the job's own session, where its size is known and skewed joins are split.
+        """
+
+        def once(batch: DataFrame, number: int) -> None:
+            with scratch_table(batch, name, self._target.spark) as rows:
+                if number > self._target.manifest.progress.get(name, -1):
+                    with self._target.draft(**{name: number}) as draft:
+                        apply_batch(draft, rows)
+
+        trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
+        query = (
+            stream.writeStream.foreachBatch(once)
+            .outputMode("update")
+            .option("checkpointLocation", f"{self._target.location}/_checkpoints/{name}")
+            .trigger(**trigger)
+            .start()
+        )
+        try:
+            while poll_seconds and self._inbox and not query.awaitTermination(poll_seconds):
+                self._deliver()
+            query.awaitTermination()
+        finally:
+            query.stop()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from toolcrib.functions.numbers import invents_nothing, normalize_number
 from toolcrib.model.schemas import ITEM_ID
-from toolcrib.operators.joins import skew_join
+from toolcrib.session import shuffle_partitions
 
 LOOKUP_INPUTS = ("line_id", "part_query")
 METRIC_INPUTS = (
@@ -42,8 +42,16 @@ def answer_book(candidates: DataFrame) -> DataFrame:
 
 
 def answered(lookups: DataFrame, book: DataFrame) -> DataFrame:
-    """Lookups with their status and best match."""
-    return skew_join(lookups, book, "normalized_query", "left").selectExpr(
+    """Lookups with their status and best match.
+
+    The book is first narrowed to the numbers asked for. Their answers are then copied once per salt in use, so that
+    the lines of a popular number spread over all tasks.
+    """
+    key = ["normalized_query", "salt"]
+    salted = lookups.withColumn("salt", F.pmod(F.xxhash64("line_id"), F.lit(shuffle_partitions(book.sparkSession))))
+    needed = book.join(lookups.select("normalized_query").distinct(), "normalized_query", "left_semi")
+    answers = salted.select(key).distinct().join(needed, "normalized_query")
+    return salted.join(answers, key, "left").selectExpr(
         "line_id",
         "normalized_query",
         "CASE WHEN normalized_query = '' THEN 'blank' WHEN match_count > 0 THEN 'found' ELSE 'not_found' END AS status",

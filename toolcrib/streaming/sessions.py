@@ -3,18 +3,23 @@
 Spark's session window would take all lines of a customer through one task, and one customer may send a large
 share of them. Here lines are first summed up per half-hour slot. No pause fits inside a slot, so sessions
 follow from the slots alone, of which a customer has at most 48 a day.
+
+Slots are stored by their day and sessions by the day they end, so a batch reads and rewrites only the days near it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toolcrib.operators.joins import skew_join
+from toolcrib.session import run_together
 from toolcrib.sources.publication import Draft
-from toolcrib.streaming.upserts import KeyedTable
+from toolcrib.sources.scratch import scratch_table
+from toolcrib.streaming.upserts import KeyedTable, day_of, distinct_values
 
 PAUSE = "30 minutes"
 INPUTS = ("line_id", "customer_id", "request_id", "received_at", "feedback")
 ACTIVITY = "search_activity"
+LONGEST_SESSION = "longest_session_days"
 SESSION_KEY = ("customer_id", "session_start")
 SESSION_SCHEMA = (
     "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
@@ -54,19 +59,39 @@ def sessions_of(activity: DataFrame) -> DataFrame:
     )
 
 
-def _spans(intervals: DataFrame) -> DataFrame:
-    return intervals.groupBy("customer_id").agg(F.min("first_at").alias("since"), F.max("last_at").alias("until"))
+def _by_day(intervals: DataFrame, since: Column | str, until: Column | str) -> DataFrame:
+    """Each row once for every ``day`` of its interval."""
+    return intervals.withColumn("day", F.explode(F.sequence(day_of(since), day_of(until))))
+
+
+def _sessions_near(sessions: KeyedTable, activity: DataFrame) -> DataFrame:
+    """The stored sessions that run on a day on which, give or take a pause, their customer has new activity."""
+    pause, longest = F.expr(f"INTERVAL {PAUSE}"), sessions.target.manifest.progress.get(LONGEST_SESSION, 0)
+    touched = _by_day(activity, F.col("first_at") - pause, F.col("last_at") + pause).select("customer_id", "day")
+    last_days = {day + more for day in distinct_values(touched, F.col("day")) for more in range(longest + 1)}
+    stored = _by_day(sessions.read(last_days), "session_start", "session_end")
+    return stored.join(touched.distinct(), ["customer_id", "day"], "left_semi").drop("day").distinct()
 
 
 def merge_batch(sessions: KeyedTable, draft: Draft, lines: DataFrame) -> None:
     """Reopen the stored sessions that a batch comes near, and replace them with what they have become."""
-    activity = draft.write(ACTIVITY, slot_activity(lines), append=True)
-    if ACTIVITY not in sessions.target:
-        sessions.upsert(draft, sessions_of(activity))
+    new = slot_activity(lines)
+    activity = KeyedTable(sessions.target, ACTIVITY, (), new.schema, day_of("slot"))
+    if not (days := distinct_values(new, activity.partition)):
         return
-    near = f"session_start <= until + INTERVAL {PAUSE} AND session_end >= since - INTERVAL {PAUSE}"
-    reopened = skew_join(sessions.read(), _spans(activity), "customer_id").where(near)
-    affected = activity.select("customer_id", "first_at", "last_at").union(reopened.select(*SESSION_KEY, "session_end"))
-    earlier = skew_join(sessions.target.read(ACTIVITY), _spans(affected), "customer_id")
-    earlier = earlier.where("first_at BETWEEN since AND until").select(activity.columns)
-    sessions.upsert(draft, sessions_of(activity.union(earlier)), deleted=reopened)
+
+    def store_activity() -> None:
+        draft.replace_partitions(ACTIVITY, new.union(activity.read(days)), activity.partition, days)
+
+    def renew_sessions() -> None:
+        with scratch_table(_sessions_near(sessions, new), "reopened") as reopened:
+            spans = _by_day(reopened.select(*SESSION_KEY, "session_end"), "session_start", "session_end")
+            stored = activity.read(distinct_values(spans, F.col("day"))).withColumn("day", activity.partition)
+            earlier = skew_join(stored, spans, ["customer_id", "day"])
+            earlier = earlier.where("first_at BETWEEN session_start AND session_end").select(new.columns)
+            with scratch_table(sessions_of(new.union(earlier)), "renewed") as renewed:
+                lengths = distinct_values(renewed, day_of("session_end") - day_of("session_start"))
+                draft.progress[LONGEST_SESSION] = max(draft.progress.get(LONGEST_SESSION, 0), *lengths)
+                sessions.upsert(draft, renewed, deleted=reopened)
+
+    run_together(lines.sparkSession, store_activity, renew_sessions)

@@ -1,70 +1,52 @@
-"""A stored table that a stream keeps current at a cost that follows the batch, not the table."""
+"""A published table that a stream keeps current, by rewriting in each batch only the partitions that it touches."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from toolcrib.operators.ranking import first_row
 from toolcrib.sources.constants import local_table
 from toolcrib.sources.publication import Draft, Publication
 
-MAX_PENDING_BATCHES = 16
+
+def day_of(moment: Column | str) -> Column:
+    """The number of a timestamp's day."""
+    return F.unix_date(F.to_date(moment))
+
+
+def distinct_values(rows: DataFrame, partition: Column) -> set[int]:
+    """The partitions that some rows fall in. There are no more of them than a table has folders."""
+    return {value for (value,) in rows.select(partition).distinct().collect()}
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table ``name``, with one row per ``key``, and its pending changes in ``<name>_changes``.
+    """The table ``name`` with one row per ``key``, stored by the integer ``partition`` of its rows.
 
-    A batch appends only the rows it changes. Every few batches, and when the stream stops, they are folded
-    into the table itself. ``read`` is current at all times.
+    It is an ordinary table of its publication, and current after every batch.
     """
 
     target: Publication
     name: str
     key: Sequence[str]
     schema: StructType | str
-    max_pending: int = MAX_PENDING_BATCHES
-
-    @property
-    def _pending(self) -> str:
-        return f"{self.name}_changes"
+    partition: Column
 
-    def read(self) -> DataFrame:
-        """The rows as of the last published batch."""
-        return self._with_changes(self.target.read(self._pending)) if self._pending in self.target else self._folded()
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows as of the last published batch, or those of some partitions, for which no other file is read."""
+        if self.name not in self.target or not self.target.paths(self.name, partitions):
+            return local_table(self.target.spark, [], self.schema)
+        return self.target.read(self.name, partitions)
 
     def upsert(self, draft: Draft, rows: DataFrame, deleted: DataFrame | None = None) -> None:
-        """Replace or add ``rows``, and remove those keys of ``deleted`` that they do not bring back."""
-        sequence = 2 * self.target.manifest.number
-        changes = rows.withColumns({"_sequence": F.lit(sequence + 1), "_deleted": F.lit(False)})
-        if deleted is not None:
-            removals = deleted.select(*self.key, F.lit(sequence).alias("_sequence"), F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        if self._pending in self.target and len(self.target.paths(self._pending)) >= self.max_pending:
-            self._replace(draft, self._with_changes(changes.unionByName(self.target.read(self._pending))))
-        else:
-            draft.write(self._pending, changes, append=True)
-
-    def fold(self) -> DataFrame:
-        """Publish the table with nothing pending, and return it."""
-        if self._pending in self.target or self.name not in self.target:
-            with self.target.draft() as draft:
-                self._replace(draft, self.read())
-        return self._folded()
-
-    def _folded(self) -> DataFrame:
-        return (
-            self.target.read(self.name) if self.name in self.target else local_table(self.target.spark, [], self.schema)
-        )
-
-    def _with_changes(self, changes: DataFrame) -> DataFrame:
-        rows = changes.unionByName(self._folded(), allowMissingColumns=True)
-        latest = first_row(rows, self.key, [F.desc_nulls_last("_sequence")])
-        return latest.where("_deleted IS NOT TRUE").drop("_sequence", "_deleted")
-
-    def _replace(self, draft: Draft, rows: DataFrame) -> None:
-        draft.write(self.name, rows)
-        draft.clear(self._pending)
+        """Replace or add ``rows``, and remove the stored rows ``deleted``. Only so can a key change its partition."""
+        outdated = rows if deleted is None else rows.unionByName(deleted)
+        if touched := distinct_values(outdated, self.partition):
+            kept = self.read(touched).join(outdated.select(*self.key), list(self.key), "left_anti")
+            draft.replace_partitions(self.name, rows.unionByName(kept), self.partition, touched)
+
+    def published(self) -> DataFrame:
+        """The table, which is published empty if no batch has had anything for it."""
+        return self.read() if self.name in self.target else self.target.publish(self.name, self.read())
