@@ -1,6 +1,7 @@
 """Learned models, judged on lines they have not seen and against exact answers."""
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -9,9 +10,11 @@ from tests import builders as make
 from tests.builders import values
 from tests.comparison import run_sql
 from toolcrib.functions.sql import CANDIDATES, DISTINCT_LINES, clean, number, numbers
-from toolcrib.plans.learning import jobs
+from toolcrib.plans.learning import jobs, ranker
 from toolcrib.plans.search.sql import NEAREST_IN_ANY_FAMILY
+from toolcrib.sources.catalog import Catalog
 from toolcrib.sources.publication import Publication
+from toolcrib.sources.tables import Tables
 
 
 @pytest.fixture(scope="module")
@@ -88,6 +91,38 @@ def test_learned_embeddings_find_the_expected_part_and_can_be_reused(spark, tabl
     assert values(jobs.embed_search_text(spark, tables, model=tmp_path), "line_id", "pricebook_item_id") == found
 
 
+def test_a_rare_word_decides_among_thousands_of_terms(spark, make_source):
+    # All these words start alike, so that their skeletons tell nothing.
+    rare = ["locknut" + "".join(letters) for letters in product("abcdefghijklmnopqr", repeat=3)]
+    source = make_source(
+        pricebook_versions=[make.version(1)],
+        catalog_parts=[make.part(1, "4711")],
+        pricebook_items=[make.item(at, 1) for at in range(len(rare))],
+        item_search_index=[make.search_row(at, f"Description: Top Sub {word}") for at, word in enumerate(rare)],
+        request_lines=[make.line(at, line_text=f"{word} sub") for at, word in enumerate(rare)],
+    )
+    first = jobs.embed_search_text(spark, source, limit=1)
+    assert len(rare) > 5000 and first.where("line_id = pricebook_item_id").count() == len(rare)
+
+
+def test_the_ranker_sees_every_item_of_a_part(spark, make_source):
+    second = make.item(2, 1, description="Locknut", logan_part_number="LX-9", complete_assembly_number="CA# 77")
+    typed = {"part_query": "lx-9", "assembly_query": "77"}
+    asking = make.line(1, line_text="locknut", retrieved_numbers=["4711", "4712"], **typed)
+    source = make_source(
+        pricebook_versions=[make.version(1)],
+        catalog_parts=[make.part(1, "4711"), make.part(2, "4712")],
+        pricebook_items=[make.item(1, 1, description="Nut"), second, make.item(3, 2, description="Locking Nut")],
+        request_lines=[asking],
+    )
+    read = Tables(spark, source).read
+    options = ranker.options(read("request_lines"), Catalog(read))
+    assert values(options, "part_id", "typed_cross_reference", "typed_assembly", "shared_words") == [
+        (1, 1.0, 1.0, 0.5),
+        (2, 0.0, 0.0, 0.25),
+    ]
+
+
 def lloyd_cost(points: np.ndarray, clusters: int) -> float:
     """The sum of squared distances of a converged k-means with k-means++ seeding."""
     rng = np.random.default_rng(0)
@@ -105,8 +140,9 @@ def lloyd_cost(points: np.ndarray, clusters: int) -> float:
     return squared(centres).min(axis=1).sum()
 
 
-def test_clusters_are_tight_and_their_distances_true(spark, tables):
-    members = jobs.cluster_item_vectors(spark, tables).toPandas()
+def test_clusters_are_tight_and_their_distances_true(spark, tables, tmp_path):
+    members = jobs.cluster_item_vectors(spark, tables, tmp_path).toPandas()
+    assert Publication(spark, tmp_path).read("cluster_fit").first().converged
     vectors = {row["pricebook_item_id"]: row["embedding"] for row in run_sql(tables, "FROM item_search_index")}
     points = np.array([vectors[item] for item in members.pricebook_item_id])
     points /= np.linalg.norm(points, axis=1, keepdims=True)
@@ -132,6 +168,10 @@ def test_approximate_search_finds_most_true_neighbours_and_reuses_its_index(spar
     assert Publication(spark, tmp_path).read("vector_index").columns == ["item_id", "features", "cell"]
     assert values(jobs.semantic_ann(spark, tables, model=tmp_path), *columns) == found
 
+    lone = Tables(spark, tables).read("request_lines").where(f"line_id = {found[0][0]}")
+    Publication(spark, tmp_path / "lone").publish("request_lines", lone)
+    assert values(jobs.semantic_ann(spark, [tmp_path / "lone", tables], model=tmp_path), *columns) == found[:10]
+
 
 def test_a_catalog_with_one_usable_vector(spark, make_source):
     vectors = [[1.0] * 32, [0.0] * 32, [1.0] * 31, None]

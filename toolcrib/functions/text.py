@@ -105,3 +105,8 @@ def skeletons(text: Column | str) -> Column:
     """
     consonant = "(?:[aeiou-]*+([a-z]))?+"
     return F.array_distinct(words(F.regexp_replace(F.lower(text), f"([a-z]){consonant * 3}[a-z-]*+", "$1$2$3$4")))
+
+
+def terms(text: Column | str) -> Column:
+    """The distinct whole words of a text, and beside them their skeletons, through which abbreviations match."""
+    return F.array_union(words(text), skeletons(text))

@@ -1,13 +1,20 @@
 """Cells of similar vectors, by k-means on the unit sphere."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toolcrib.functions.vectors import EMBEDDING_LENGTH, dot, unit
 
+log = logging.getLogger(__name__)
+
 CLUSTERS = 64
+MAX_PASSES = 200
+# K-means has converged when no centre moves further than this in a pass.
+SETTLED_DISTANCE = 0.01
 SEED = 7
 
 
@@ -20,24 +27,32 @@ def _as_points(rows: DataFrame) -> DataFrame:
     return rows.withColumn("point", array_to_vector("features"))
 
 
-def fit(rows: DataFrame, clusters: int, passes: int = 15, start: str = "k-means||") -> KMeansModel:
+def fit(rows: DataFrame, clusters: int, max_passes: int = MAX_PASSES) -> KMeansModel:
     """At most ``clusters`` centres for the ``features`` of some rows, of which there must be at least one."""
     # The block solver fails when there are fewer distinct points than clusters.
-    kmeans = KMeans(k=max(clusters, 2), initMode=start, maxIter=passes, tol=1e-3, seed=SEED, solver="row")
-    return kmeans.setFeaturesCol("point").setPredictionCol("cluster_id").fit(_as_points(rows))
+    kmeans = KMeans(k=max(clusters, 2), maxIter=max_passes, tol=SETTLED_DISTANCE, seed=SEED, solver="row")
+    model = kmeans.setFeaturesCol("point").setPredictionCol("cluster_id").fit(_as_points(rows))
+    if model.summary.numIter >= max_passes:
+        log.warning("k-means reached its limit of %d passes and may not have converged", max_passes)
+    return model
 
 
-def assign(rows: DataFrame, clusters: int) -> DataFrame:
-    """The rows with their ``cluster_id``."""
+def assign(rows: DataFrame, clusters: int, max_passes: int = MAX_PASSES) -> tuple[DataFrame, int]:
+    """The rows with their ``cluster_id``, and how many passes that took."""
     if rows.isEmpty():
-        return rows.withColumn("cluster_id", F.lit(0))
-    return fit(rows, clusters).transform(_as_points(rows))
+        return rows.withColumn("cluster_id", F.lit(0)), 0
+    model = fit(rows, clusters, max_passes)
+    return model.transform(_as_points(rows)), model.summary.numIter
+
+
+def mean_vector() -> Column:
+    """An aggregate for the mean of ``features``, as ``centre``."""
+    return F.expr(f"array({', '.join(f'avg(features[{at}])' for at in range(EMBEDDING_LENGTH))}) AS centre")
 
 
 def centres_of(assigned: DataFrame) -> DataFrame:
     """Each cluster's size and the mean of its members."""
-    mean = ", ".join(f"avg(features[{position}])" for position in range(EMBEDDING_LENGTH))
-    return assigned.groupBy("cluster_id").agg(F.expr("count(*) AS cluster_size"), F.expr(f"array({mean}) AS centre"))
+    return assigned.groupBy("cluster_id").agg(F.expr("count(*) AS cluster_size"), mean_vector())
 
 
 def with_distances(assigned: DataFrame, centres: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from toolcrib.model.schemas import ITEM_ID
 from toolcrib.operators.kernels import cosine_matches
 from toolcrib.operators.tiles import best_matches
 from toolcrib.plans.learning import clusters, ranker, text_vectors, tool_family
-from toolcrib.plans.learning.text_vectors import TextModel
-from toolcrib.plans.learning.vector_index import TARGET_RECALL, VectorIndex
+from toolcrib.plans.learning.text_vectors import Projection
+from toolcrib.plans.learning.vector_index import BREADTH, VectorIndex
 from toolcrib.plans.search.answers import check_limit
 from toolcrib.plans.search.similarity import FAMILY, SIMILAR_ITEMS, indexed, named_matches, with_details
 from toolcrib.session import run_together, shuffle_partitions
@@ -77,37 +77,56 @@ def embed_search_text(
 ) -> DataFrame:
     """Learn embeddings from search texts and requests, and find each line's nearest items in its family by them.
 
-    Writes ``text_model`` and ``item_vectors``, which has a vector for every row of the search index.
+    Writes the model as ``term_weights`` and ``text_projection``, and ``item_vectors``, which has a vector for every
+    row of the search index.
     """
     tables = Tables(spark, source)
     catalog = Catalog(tables.read)
     written = tables.read_distinct("request_lines").where(~is_blank("line_text")).select("line_id", FAMILY, "line_text")
-    search_texts = tables.read_spread("item_search_index").select("item_search_index_id", ITEM_ID, "search_text")
+    search_texts = tables.read("item_search_index").select("item_search_index_id", ITEM_ID, "search_text")
     line_terms, item_terms = run_together(
         spark,
         lambda: materialize(text_vectors.with_terms(written, "line_text"), "line-terms"),
         lambda: materialize(text_vectors.with_terms(search_texts, "search_text"), "item-terms"),
     )
-    if model is None:
-        fitted = text_vectors.fit(item_terms, line_terms)
-    else:
-        fitted = TextModel.from_table(Publication(spark, model).read("text_model"))
+    earlier = None if model is None else Publication(spark, model)
+    weights = earlier.read("term_weights") if earlier else text_vectors.term_weights(item_terms, line_terms)
     with open_output(spark, output, "embed_search_text").draft() as draft:
-        stored = draft.write_all({"text_model": fitted.to_table(spark), "item_vectors": fitted.embed(item_terms)})
-    vectors = one_row_per_item(stored["item_vectors"])
+        weights = draft.write("term_weights", weights)
+        asked, listed = run_together(
+            spark,
+            lambda: materialize(text_vectors.weighted(line_terms, weights), "weighted-lines"),
+            lambda: materialize(text_vectors.weighted(item_terms, weights), "weighted-items"),
+        )
+        texts = asked.select("terms").union(listed.select("terms"))
+        projection = Projection.load(earlier) if earlier else Projection.fit(texts)
+        projection.save(draft)
+        vectors = one_row_per_item(draft.write("item_vectors", projection.embed(listed)))
     items = catalog.candidates.join(vectors, ITEM_ID).selectExpr(FAMILY, f"{ITEM_ID} AS item_id", "vector AS features")
-    queries = fitted.embed(line_terms).selectExpr(FAMILY, "line_id AS query_id", "vector AS features")
+    queries = projection.embed(asked).selectExpr(FAMILY, "line_id AS query_id", "vector AS features")
     return named_matches(best_matches(queries, items, FAMILY, cosine_matches, check_limit(limit)))
 
 
 def cluster_item_vectors(
-    spark: SparkSession, source: Source, output: Location | None = None, *, cluster_count: int = clusters.CLUSTERS
+    spark: SparkSession,
+    source: Source,
+    output: Location | None = None,
+    *,
+    cluster_count: int = clusters.CLUSTERS,
+    max_passes: int = clusters.MAX_PASSES,
 ) -> DataFrame:
-    """Group the item embeddings into cells of similar items. Writes ``cluster_centres`` and ``cluster_members``."""
+    """Group the item embeddings into cells of similar items.
+
+    Writes ``cluster_centres``, ``cluster_members`` and, as JSON, ``cluster_fit``, which tells whether k-means
+    converged within ``max_passes``.
+    """
     index = Tables(spark, source).read("item_search_index").repartition(shuffle_partitions(spark), ITEM_ID)
     usable = one_row_per_item(index).where(is_usable("embedding")).select(ITEM_ID, "embedding")
-    assigned = clusters.assign(materialize(clusters.with_unit_vector(usable, "embedding"), "points"), cluster_count)
+    points = materialize(clusters.with_unit_vector(usable, "embedding"), "points")
+    assigned, passes = clusters.assign(points, cluster_count, max_passes)
     with open_output(spark, output, "cluster_item_vectors").draft() as draft:
+        fit = local_table(spark, [(passes, passes < max_passes)], "passes int, converged boolean")
+        draft.write("cluster_fit", fit, "json")
         members = clusters.with_distances(assigned, draft.write("cluster_centres", clusters.centres_of(assigned)))
         return draft.write("cluster_members", members.select(ITEM_ID, "cluster_id", "cluster_size", "distance"))
 
@@ -119,12 +138,14 @@ def semantic_ann(
     *,
     model: Location | None = None,
     limit: int = SIMILAR_ITEMS,
-    recall: float = TARGET_RECALL,
+    breadth: float = BREADTH,
+    max_passes: int = clusters.MAX_PASSES,
 ) -> DataFrame:
     """Search the whole catalog by meaning, approximately, for lines whose product family is unknown or wrong.
 
-    Writes ``vector_index`` and ``vector_index_centres``. Item details always come from the catalog, so an
-    item that has left it since a reused index was built is not returned.
+    A greater ``breadth`` finds more of the true neighbours and takes longer. Writes ``vector_index`` with its
+    ``vector_index_regions`` and ``vector_index_cells``. Item details always come from the catalog, so an item that has
+    left it since a reused index was built is not returned.
     """
     tables = Tables(spark, source)
     catalog, usable = Catalog(tables.read), is_usable("embedding")
@@ -134,10 +155,10 @@ def semantic_ann(
             return VectorIndex.load(Publication(spark, model))
         vectors = indexed(catalog.candidates, catalog.search_rows).where(usable)
         target = open_output(spark, output, "semantic_ann")
-        return VectorIndex.build(vectors.selectExpr("item_id", "embedding AS features"), target)
+        return VectorIndex.build(vectors.selectExpr("item_id", "embedding AS features"), target, max_passes)
 
     lines = tables.read_distinct("request_lines").where(usable)
     asking = lines.selectExpr("line_id AS query_id", "embedding AS features")
     index, queries = run_together(spark, open_index, lambda: materialize(asking, "queries"))
-    matches = named_matches(index.search(queries, check_limit(limit), recall))
+    matches = named_matches(index.search(queries, check_limit(limit), breadth))
     return with_details(matches, catalog.candidates, "part_number")

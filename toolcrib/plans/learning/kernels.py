@@ -4,40 +4,53 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from toolcrib.operators.kernels import QUERY_CHUNK, list_column, top_per_row, unit_rows, word_cells
+from toolcrib.operators.kernels import QUERY_CHUNK, list_column, top_per_row, unit_rows
 
 Batches = Iterator[pa.RecordBatch]
 
+HASHED_WIDTH = 1024
+TEXT_CHUNK = 1024
 
-def term_products(terms: list[str], weights: np.ndarray):
-    """Sums, over a partition's texts as weighted unit rows, the product of each pair of terms."""
 
-    def partial_sums(batches: Batches) -> Batches:
-        products = np.zeros((len(terms), len(terms)))
-        for batch in batches:
-            rows, codes = word_cells(batch["terms"], pa.array(terms, pa.string()))
-            norms = np.sqrt(np.bincount(rows, weights[codes] ** 2, minlength=batch.num_rows))
-            texts = np.zeros((batch.num_rows, len(terms)), dtype=np.float32)
-            texts[rows, codes] = weights[codes] / norms[rows]
-            products += texts.T @ texts
-        cells = np.flatnonzero(np.tril(products))
-        yield pa.record_batch({"cell": cells, "product": products.ravel()[cells]})
+def _chunks(batches: Batches, size: int) -> Batches:
+    return (batch.slice(start, size) for batch in batches for start in range(0, batch.num_rows, size))
 
-    return partial_sums
 
+def _coordinates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each weighted term, its row, and the four coordinates and signed values that its hash's quarters give."""
+    terms = pc.list_flatten(texts)
+    quarters = np.asarray(terms.field("hash")).view(np.int16).reshape(-1, 4)
+    values = np.where(quarters < 0, -0.5, 0.5) * np.asarray(terms.field("weight"))[:, None]
+    return np.asarray(pc.list_parent_indices(texts)), quarters % HASHED_WIDTH, values
 
-def text_embedder(terms: list[str], term_vectors: np.ndarray):
-    """Replaces the column ``terms`` by ``vector``, the sum of the vectors of its known terms."""
+
+def coordinate_products(batches: Batches) -> Batches:
+    """Sums, over a partition's texts as unit vectors of the hashed space, the product of each pair of coordinates."""
+    products = np.zeros((HASHED_WIDTH, HASHED_WIDTH))
+    for chunk in _chunks(batches, TEXT_CHUNK):
+        rows, coordinates, values = _coordinates(chunk["terms"])
+        texts = np.zeros((chunk.num_rows, HASHED_WIDTH))
+        np.add.at(texts, (rows[:, None], coordinates), values)
+        texts /= np.maximum(np.linalg.norm(texts, axis=1, keepdims=True), 1e-30)
+        products += texts.T @ texts
+    cells = np.flatnonzero(np.tril(products))
+    yield pa.record_batch({"cell": cells, "product": products.ravel()[cells]})
+
+
+def text_embedder(directions: np.ndarray):
+    """Replaces the column ``terms`` by ``vector``, the sum of the projections of its terms."""
 
     def embed(batches: Batches) -> Batches:
-        for batch in batches:
-            rows, codes = word_cells(batch["terms"], pa.array(terms, pa.string()))
-            vectors = np.zeros((batch.num_rows, term_vectors.shape[1]), dtype=np.float32)
+        for chunk in _chunks(batches, TEXT_CHUNK):
+            rows, coordinates, values = _coordinates(chunk["terms"])
+            vectors = np.zeros((chunk.num_rows, directions.shape[1]), dtype=np.float32)
             filled, starts = np.unique(rows, return_index=True)
             if len(filled):
-                vectors[filled] = np.add.reduceat(term_vectors[codes], starts)
-            yield batch.drop_columns(["terms"]).append_column("vector", list_column(vectors))
+                projected = sum(directions[at] * value[:, None] for at, value in zip(coordinates.T, values.T))
+                vectors[filled] = np.add.reduceat(projected, starts)
+            yield chunk.drop_columns(["terms"]).append_column("vector", list_column(vectors))
 
     return embed
 
@@ -47,14 +60,34 @@ def closeness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return vectors @ centres.T - (centres * centres).sum(axis=1) / 2
 
 
-def cell_finder(centres: np.ndarray, cells_per_row: int):
-    """Repeats each row for each of the cells whose centres are nearest to its ``features``."""
+def region_finder(centres: np.ndarray, numbers: np.ndarray, regions_per_row: int):
+    """Repeats each row for each of the numbered regions whose centres are nearest to its ``features``."""
 
     def find(batches: Batches) -> Batches:
-        for batch in batches:
-            for start in range(0, batch.num_rows, QUERY_CHUNK):
-                chunk = batch.slice(start, QUERY_CHUNK)
-                rows, cells, _ = top_per_row(closeness(unit_rows(chunk["features"]), centres), cells_per_row)
-                yield chunk.take(rows).append_column("cell", pa.array(cells, pa.int32()))
+        for chunk in _chunks(batches, QUERY_CHUNK):
+            rows, nearest, _ = top_per_row(closeness(unit_rows(chunk["features"]), centres), regions_per_row)
+            yield chunk.take(rows).append_column("region", pa.array(numbers[nearest], pa.int32()))
 
     return find
+
+
+def cell_splitter(cell_size: int):
+    """Divides a bounded table of vectors into cells by k-means, run until it stops gaining.
+
+    A ``cell`` is named after its lowest ``item_id``.
+    """
+
+    def split(entries: pa.Table) -> pa.Table:
+        entries = entries.sort_by("item_id")
+        points = unit_rows(entries["features"]).astype(np.float32)
+        centres, fit = points[::cell_size], -np.inf
+        while True:
+            scores = closeness(points, centres)
+            _, firsts, cells = np.unique(scores.argmax(axis=1), return_index=True, return_inverse=True)
+            before, fit = fit, scores.max(axis=1).mean()
+            if fit - before < 1e-5:
+                return entries.append_column("cell", entries["item_id"].take(firsts[cells]))
+            sums = np.column_stack([np.bincount(cells, values) for values in points.T])
+            centres = (sums / np.bincount(cells)[:, None]).astype(np.float32)
+
+    return split

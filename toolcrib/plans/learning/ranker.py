@@ -2,16 +2,19 @@
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toolcrib.functions.numbers import normalize_assembly_query, normalize_number, normalize_numbers
-from toolcrib.functions.text import null_if_empty, skeletons, words
-from toolcrib.functions.vectors import EMBEDDING_LENGTH, cosine, is_usable
+from toolcrib.functions.text import null_if_empty, terms, words
+from toolcrib.functions.vectors import cosine, is_usable
 from toolcrib.model.schemas import ITEM_ID
 from toolcrib.operators.joins import skew_join
 from toolcrib.operators.string_joins import is_one_edit
+from toolcrib.plans.learning.clusters import mean_vector
+from toolcrib.session import run_together
 from toolcrib.sources.catalog import Catalog
+from toolcrib.sources.scratch import materialize
 
 FEATURES = (
     "logged_order",
@@ -28,25 +31,39 @@ FEATURES = (
 # Without anything to learn from, the logged order stands.
 LOGGED_ORDER_WEIGHTS = {name: float(name == "logged_order") for name in FEATURES}
 
+_LISTING = ["part_id", "product_family"]
 
-def _part_profiles(catalog: Catalog) -> DataFrame:
+
+def _clues(text: str, number: str, assembly: str) -> Column:
+    """What a line and an item can have in common, as a list of ``kind`` and ``value``."""
+
+    def clue(kind: str, value: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), value.alias("value"))
+
+    numbers = F.array(clue("number", normalize_number(number)), clue("assembly", normalize_assembly_query(assembly)))
+    found = F.concat(numbers, F.transform(terms(text), lambda term: clue("term", term)))
+    return F.filter(found, lambda entry: entry["value"] != "")
+
+
+def _part_clues(catalog: Catalog) -> DataFrame:
+    """The distinct clues in all items that each offered part has in each family."""
+    clues = _clues("description", "logan_part_number", "complete_assembly_number")
+    return catalog.candidates.select(*_LISTING, F.inline(clues)).distinct()
+
+
+def _part_profiles(catalog: Catalog, part_clues: DataFrame) -> DataFrame:
     """Each offered part summed up per family, so that a line meets one row per option however many items it has."""
-    vectors = catalog.search_rows.where(is_usable("embedding")).select(ITEM_ID, "embedding")
-    centre = ", ".join(f"avg(embedding[{position}])" for position in range(EMBEDDING_LENGTH))
-    first = F.min_by(F.struct("description", "logan_part_number", "complete_assembly_number"), ITEM_ID)
-    return (
-        catalog.candidates.join(vectors, ITEM_ID, "left")
-        .groupBy("part_id", "product_family")
-        .agg(first.alias("first"), F.expr(f"array({centre}) AS centre"))
-        .select(
-            "part_id",
-            "product_family",
-            "centre",
-            skeletons("first.description").alias("described_as"),
-            normalize_number("first.logan_part_number").alias("cross_reference"),
-            normalize_assembly_query("first.complete_assembly_number").alias("assembly"),
-        )
-    )
+    vectors = catalog.search_rows.where(is_usable("embedding")).selectExpr(ITEM_ID, "embedding AS features")
+    centres = catalog.candidates.join(vectors, ITEM_ID, "left").groupBy(_LISTING).agg(mean_vector())
+    term_counts = part_clues.groupBy(_LISTING).agg(F.expr("count_if(kind = 'term') AS term_count"))
+    return centres.join(term_counts, _LISTING, "left")
+
+
+def _shared_clues(option_rows: DataFrame, part_clues: DataFrame) -> DataFrame:
+    """For each line and option, how many clues of each kind they share."""
+    asked = option_rows.select("line_id", *_LISTING, F.inline("clues"))
+    counts = [F.expr(f"count_if(kind = '{kind}') AS shared_{kind}_count") for kind in ("term", "number", "assembly")]
+    return skew_join(asked, part_clues, [*_LISTING, "kind", "value"]).groupBy("line_id", "part_id").agg(*counts)
 
 
 def options(distinct_lines: DataFrame, catalog: Catalog) -> DataFrame:
@@ -56,26 +73,30 @@ def options(distinct_lines: DataFrame, catalog: Catalog) -> DataFrame:
         "product_family",
         "golden_set",
         F.when(is_usable("embedding"), F.col("embedding")).alias("embedding"),
-        skeletons("line_text").alias("asked_as"),
+        _clues("line_text", "part_query", "assembly_query").alias("clues"),
         words("line_text").alias("quoted"),
         null_if_empty(normalize_number("part_query")).alias("typed"),
-        null_if_empty(normalize_assembly_query("assembly_query")).alias("typed_assembly"),
         normalize_number("expected_part_number").alias("expected"),
         F.array_distinct(normalize_numbers("retrieved_numbers")).alias("numbers"),
     ).select("*", F.posexplode_outer("numbers").alias("logged_position", "number"))
     retrieved = retrieved.withColumn("quoted", F.expr("array_contains(quoted, lower(number))"))
     offered = catalog.candidates.selectExpr("part_id", "part_number_normalized AS number").distinct()
-    rows = skew_join(retrieved, offered.where("number <> ''"), "number")
-    rows = skew_join(rows, _part_profiles(catalog), ["part_id", "product_family"], "left")
+    rows, part_clues = run_together(
+        distinct_lines.sparkSession,
+        lambda: materialize(skew_join(retrieved, offered.where("number <> ''"), "number"), "retrieved"),
+        lambda: materialize(_part_clues(catalog), "part-clues"),
+    )
+    rows = rows.drop("clues").join(_shared_clues(rows, part_clues), ["line_id", "part_id"], "left")
+    rows = skew_join(rows, _part_profiles(catalog, part_clues), _LISTING, "left")
     values = {
         "logged_order": F.expr("1 / (logged_position + 1)"),
         "typed_number": F.expr("typed = number"),
         "mistyped_number": is_one_edit("number", "typed"),
         "quoted_number": F.col("quoted"),
-        "typed_cross_reference": F.expr("typed = cross_reference"),
-        "typed_assembly": F.expr("typed_assembly = assembly"),
-        "in_family": F.expr("described_as IS NOT NULL"),
-        "shared_words": F.expr("try_divide(size(array_intersect(asked_as, described_as)), array_size(described_as))"),
+        "typed_cross_reference": F.expr("shared_number_count > 0"),
+        "typed_assembly": F.expr("shared_assembly_count > 0"),
+        "in_family": F.expr("centre IS NOT NULL"),
+        "shared_words": F.expr("try_divide(shared_term_count, term_count)"),
         "similarity": cosine("embedding", "centre"),
     }
     features = [F.coalesce(values[name].cast("double"), F.lit(0.0)).alias(name) for name in FEATURES]

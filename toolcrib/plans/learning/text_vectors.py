@@ -1,73 +1,77 @@
 """Embeddings learned from the catalog's and the customers' own words, by latent semantic analysis.
 
-Spark counts the terms and sums the term-by-term matrix. That matrix has a fixed size, whatever the number of
-texts, and its leading eigenvectors give each term a vector. A text is the sum of its terms.
+Every term of the catalog has a weight, kept in a table, and is hashed to a few coordinates of a space of fixed width.
+Spark sums the products of those coordinates over all texts, and the leading eigenvectors of that matrix are the
+directions that the embedding keeps. Common terms shape the directions; a rare one still has a projection of its own.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
-from toolcrib.functions.text import skeletons
+from toolcrib.functions.text import terms
+from toolcrib.operators.joins import skew_join
 from toolcrib.plans.learning import kernels
 from toolcrib.sources.constants import local_table
+from toolcrib.sources.publication import Draft, Publication
 
 cloudpickle.register_pickle_by_value(kernels)
 
-VOCABULARY_SIZE = 768
 DIMENSIONS = 128
 
+# A term that no request has used yet counts as if this share of one had.
+UNASKED_TERM_USES = 0.3
 
-class TextModel(NamedTuple):
-    """The vocabulary, and a vector for each of its terms."""
 
-    terms: list[str]
-    vectors: np.ndarray
+def with_terms(rows: DataFrame, text: str) -> DataFrame:
+    """Replace a text column by its ``terms``."""
+    return rows.withColumn("terms", terms(text)).drop(text)
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        return local_table(
-            spark, zip(self.terms, self.vectors.tolist()), "term string, vector array<double>"
-        ).coalesce(1)
 
-    @classmethod
-    def from_table(cls, table: DataFrame) -> "TextModel":
-        rows = table.orderBy("term").collect()
-        return cls([row.term for row in rows], np.array([row.vector for row in rows]) if rows else np.zeros((0, 1)))
+def term_weights(item_terms: DataFrame, line_terms: DataFrame) -> DataFrame:
+    """A ``weight`` for every ``term`` of the catalog: higher if few items have it, and if requests use it."""
+    texts = item_terms.selectExpr("terms", "true AS is_item").union(line_terms.selectExpr("terms", "false"))
+    uses = F.count_if(~F.col("is_item")) + UNASKED_TERM_USES
+    rarity = F.log(F.try_divide(F.lit(item_terms.count() + 1), F.count_if("is_item")))
+    by_term = texts.selectExpr("is_item", "explode(terms) AS term").groupBy("term")
+    return by_term.agg((rarity * uses / (uses + 1)).alias("weight")).where("weight IS NOT NULL")
 
-    def embed(self, rows: DataFrame) -> DataFrame:
-        """Replace the column ``terms``, as ``with_terms`` makes it, by ``vector``."""
-        schema = StructType([*rows.drop("terms").schema, StructField("vector", ArrayType(FloatType()))])
-        return rows.mapInArrow(kernels.text_embedder(self.terms, self.vectors), schema)
 
+def weighted(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """Distinct rows with each of their ``terms`` that has a weight as a ``hash`` and that ``weight``."""
+    key = rows.drop("terms").columns
+    found = skew_join(rows.select(*key, F.explode_outer("terms").alias("term")), weights, "term", "left")
+    entry = F.when(F.col("weight").isNotNull(), F.struct(F.xxhash64("term").alias("hash"), "weight"))
+    return found.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias("terms"))
 
-def with_terms(rows: DataFrame, text: str) -> DataFrame:
-    """Replace a text column by its ``terms``, under which a word and its abbreviation are the same."""
-    return rows.withColumn("terms", skeletons(text)).drop(text)
 
+class Projection(NamedTuple):
+    """The learned ``directions``, one row for each coordinate of the hashed space."""
 
-def fit(item_terms: DataFrame, line_terms: DataFrame) -> TextModel:
-    """Learn from search texts and request texts. Terms that both sides use come first, since only they can match."""
-    texts = item_terms.selectExpr("terms", "true AS is_item").union(line_terms.selectExpr("terms", "false"))
-    vocabulary = (
-        texts.selectExpr("is_item", "explode(terms) AS term")
-        .groupBy("term")
-        .agg(F.expr("count_if(is_item) AS in_items"), F.expr("count_if(NOT is_item) AS in_lines"))
-        .where("in_items > 0 AND in_lines > 0")
-        .orderBy(F.least("in_items", "in_lines").desc(), "term")
-        .limit(VOCABULARY_SIZE)
-        .collect()
-    )
-    if not vocabulary:
-        return TextModel([], np.zeros((0, 1)))
-    terms = [row.term for row in vocabulary]
-    rarity = np.log((item_terms.count() + 1) / np.array([row.in_items for row in vocabulary]))
-    partial_sums = texts.select("terms").mapInArrow(kernels.term_products(terms, rarity), "cell bigint, product double")
-    sums = partial_sums.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
-    products = np.zeros(len(terms) ** 2)
-    products[np.asarray(sums["cell"])] = np.asarray(sums["product"])
-    _, directions = np.linalg.eigh(products.reshape(len(terms), len(terms)))
-    return TextModel(terms, directions[:, -DIMENSIONS:] * rarity[:, None])
+    directions: np.ndarray
+
+    @classmethod
+    def fit(cls, texts: DataFrame) -> "Projection":
+        """Learn from the ``weighted`` terms of search texts and requests."""
+        partial_sums = texts.mapInArrow(kernels.coordinate_products, "cell bigint, product double")
+        sums = partial_sums.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
+        products = np.zeros((kernels.HASHED_WIDTH, kernels.HASHED_WIDTH))
+        products.put(np.asarray(sums["cell"]), np.asarray(sums["product"]))
+        return cls(np.linalg.eigh(products).eigenvectors[:, -DIMENSIONS:])
+
+    @classmethod
+    def load(cls, stored: Publication) -> "Projection":
+        return cls(np.array([row.vector for row in stored.read("text_projection").orderBy("coordinate").collect()]))
+
+    def save(self, draft: Draft) -> None:
+        rows = enumerate(self.directions.tolist())
+        draft.write("text_projection", local_table(draft.target.spark, rows, "coordinate int, vector array<double>"))
+
+    def embed(self, rows: DataFrame) -> DataFrame:
+        """Replace the ``weighted`` column ``terms`` by ``vector``."""
+        schema = StructType([*rows.drop("terms").schema, StructField("vector", ArrayType(FloatType()))])
+        return rows.mapInArrow(kernels.text_embedder(self.directions), schema)

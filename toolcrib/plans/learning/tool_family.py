@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toolcrib.functions.text import skeletons, strings, words
+from toolcrib.functions.text import strings, terms
 
 LABEL = "expected_tool_family"
 HASHED_TERMS = 2**14
@@ -16,7 +16,7 @@ SMOOTHING = 0.05
 
 def _with_terms(lines: DataFrame) -> DataFrame:
     """A line's words without digits, their skeletons for the abbreviated ones, and the attributes it asks about."""
-    spoken = F.filter(F.array_union(words("line_text"), skeletons("line_text")), lambda word: ~word.rlike("[0-9]"))
+    spoken = F.filter(terms("line_text"), lambda word: ~word.rlike("[0-9]"))
     return lines.withColumn(
         "terms", F.concat(spoken, F.expr("coalesce(array_compact(wanted_attributes.name), array())"))
     )

@@ -1,7 +1,8 @@
-"""An inverted-file index for approximate search over the whole catalog.
+"""A two-level inverted-file index for approximate search over the whole catalog.
 
-Vectors are filed under the nearest of about the square root of their number of centres. A query is compared
-exactly with the vectors of its nearest cells. How many cells that takes depends on the data, so it is measured.
+All vectors are clustered into regions, and each region into cells of about ``CELL_VECTORS``. A query is compared with
+the regions' centres, then with the cells' centres in its nearest regions, and then exactly with the vectors in its
+nearest cells. How far it looks depends on the index alone, so a line gets the same answer in any batch.
 """
 
 import math
@@ -11,9 +12,10 @@ import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from toolcrib.operators.kernels import cosine_matches, unit_rows
+from toolcrib.operators.joins import skew_join
+from toolcrib.operators.kernels import cosine_matches
 from toolcrib.operators.tiles import best_matches
 from toolcrib.plans.learning import clusters, kernels
 from toolcrib.sources.constants import local_table
@@ -22,74 +24,68 @@ from toolcrib.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(kernels)
 
-MAX_CELLS = 16_384
-TRAINING_POINTS_PER_CELL = 50
-TRAINING_PASSES = 5
-CALIBRATION_QUERIES = 512
-TARGET_RECALL = 0.96
+CELL_VECTORS = 128
+# A region with more vectors than this is dealt into several lots, each of which one task divides into cells.
+LOT_VECTORS = 65_536
+# Of n regions or cells, a query looks into this many times the square root of n.
+BREADTH = 3.0
 
-# The centre of a cell that stayed empty is moved here, so that every query's nearest cell holds something.
-OUT_OF_REACH = 10.0
 
+def _in_regions(rows: DataFrame, centres: dict[int, list[float]], regions_per_row: int) -> DataFrame:
+    find = kernels.region_finder(np.array(list(centres.values())), np.array(list(centres)), regions_per_row)
+    return rows.mapInArrow(find, StructType([*rows.schema, StructField("region", IntegerType())]))
 
-def _in_cells(rows: DataFrame, centres: np.ndarray, cells_per_row: int) -> DataFrame:
-    schema = StructType([*rows.schema, StructField("cell", IntegerType())])
-    return rows.mapInArrow(kernels.cell_finder(centres, cells_per_row), schema)
+
+def _in_cells(placed: DataFrame, cell_vectors: int) -> DataFrame:
+    lots = placed.groupBy("region").agg(F.ceil(F.count("*") / LOT_VECTORS).alias("lots"))
+    dealt = skew_join(placed, lots, "region").selectExpr(*placed.columns, "pmod(xxhash64(item_id), lots) AS lot")
+    schema = StructType([*dealt.schema, StructField("cell", LongType())])
+    return dealt.groupBy("region", "lot").applyInArrow(kernels.cell_splitter(cell_vectors), schema)
 
 
 class VectorIndex(NamedTuple):
-    """The ``centres`` of the cells, and the ``entries``: nothing but ``item_id``, ``features`` and ``cell``."""
+    """The centres of the ``regions`` and of the ``cells``, and the ``entries``: ``item_id``, ``features``, ``cell``."""
 
-    centres: np.ndarray
+    regions: DataFrame
+    cells: DataFrame
     entries: DataFrame
 
     @classmethod
-    def build(cls, vectors: DataFrame, target: Publication) -> "VectorIndex":
+    def build(
+        cls, vectors: DataFrame, target: Publication, max_passes: int, cell_vectors: int = CELL_VECTORS
+    ) -> "VectorIndex":
         """Index rows of ``item_id`` and usable ``features``, and publish the index for reuse."""
         vectors = materialize(vectors, "vectors")
-        count = vectors.count()
-        cells = min(math.isqrt(count), MAX_CELLS)
-        centres = np.zeros((0, 0))
-        if count:
-            training = vectors.sample(min(TRAINING_POINTS_PER_CELL * cells / count, 1.0), clusters.SEED)
-            model = clusters.fit(clusters.with_unit_vector(training, "features"), cells, TRAINING_PASSES, "random")
-            centres = np.array(model.clusterCenters())
+        region_count, centres = math.ceil(math.sqrt(vectors.count() / cell_vectors)), {}
+        if region_count:
+            model = clusters.fit(clusters.with_unit_vector(vectors, "features"), region_count, max_passes)
+            centres = dict(enumerate(np.array(model.clusterCenters()).tolist()))
+        placed = materialize(_in_regions(vectors, centres, 1), "placed")
+        entries = materialize(_in_cells(placed, cell_vectors), "entries")
+        cells = clusters.with_unit_vector(entries, "features").groupBy("region", "cell").agg(clusters.mean_vector())
+        regions = local_table(target.spark, centres.items(), "region int, centre array<double>")
         with target.draft() as draft:
-            entries = draft.write("vector_index", _in_cells(vectors, centres, 1))
-            occupied = [row.cell for row in entries.select("cell").distinct().collect()]
-            centres[~np.isin(np.arange(len(centres)), occupied)] = OUT_OF_REACH
-            table = local_table(target.spark, enumerate(centres.tolist()), "cell int, centre array<double>")
-            draft.write("vector_index_centres", table.coalesce(1))
-        return cls(centres, entries)
+            draft.write("vector_index", entries.select("item_id", "features", "cell"))
+            cells = draft.write("vector_index_cells", cells)
+            draft.write("vector_index_regions", regions.join(cells, "region", "left_semi"))
+        return cls.load(target)
 
     @classmethod
     def load(cls, stored: Publication) -> "VectorIndex":
-        centres = stored.read("vector_index_centres").orderBy("cell").collect()
-        return cls(np.array([row.centre for row in centres]), stored.read("vector_index"))
+        return cls(*map(stored.read, ("vector_index_regions", "vector_index_cells", "vector_index")))
 
-    def cells_needed(self, queries: DataFrame, k: int, recall: float) -> int:
-        """How many cells a query must look in to find the share ``recall`` of its true neighbours.
+    def search(self, queries: DataFrame, k: int, breadth: float = BREADTH) -> DataFrame:
+        """About the ``k`` nearest entries for each row of ``query_id`` and usable ``features``, with true cosines.
 
-        A fixed number of the queries is answered exactly, in one pass over the index, to see where they lie.
+        The regions' centres travel with the tasks. They number the square root of the cells: 28,000 for 10^11 vectors.
         """
-        trial = queries.orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES).toArrow()
-        if not trial.num_rows:
-            return 1
-        whole = F.lit(0)
-        trial_queries = queries.sparkSession.createDataFrame(trial).withColumn("cell", whole)
-        exact = best_matches(trial_queries, self.entries.withColumn("cell", whole), "cell", cosine_matches, k)
-        neighbours = exact.join(self.entries, "item_id").select("query_id", "cell").collect()
-        nearness = dict(
-            zip(trial["query_id"].to_pylist(), kernels.closeness(unit_rows(trial["features"]), self.centres))
-        )
-        needed = [np.count_nonzero(nearness[query] >= nearness[query][cell]) for query, cell in neighbours]
-        return int(np.quantile(needed, recall, method="higher"))
-
-    def search(self, queries: DataFrame, k: int, recall: float = TARGET_RECALL) -> DataFrame:
-        """About the ``k`` nearest entries for each row of ``query_id`` and usable ``features``, with true cosines."""
-        if not len(self.centres):
-            return local_table(
-                queries.sparkSession, [], "query_id bigint, item_id bigint, score double, result_rank int"
-            )
-        probes = _in_cells(queries, self.centres, self.cells_needed(queries, k, recall))
+        regions = dict(self.regions.orderBy("region").collect())
+        if not regions:
+            columns = "query_id bigint, item_id bigint, score double, result_rank int"
+            return local_table(queries.sparkSession, [], columns)
+        region_probes, cell_probes = (max(1, math.ceil(breadth * n**0.5)) for n in (len(regions), self.cells.count()))
+        centres = self.cells.selectExpr("region", "cell AS item_id", "centre AS features")
+        visits = _in_regions(queries, regions, region_probes)
+        near = best_matches(visits, centres, "region", cosine_matches, cell_probes)
+        probes = near.selectExpr("query_id", "item_id AS cell").join(queries, "query_id")
         return best_matches(probes, self.entries, "cell", cosine_matches, k)
