@@ -32,6 +32,10 @@ def values(frame: DataFrame, *columns: str) -> list:
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
+def delivery(number: int, name: str, content: bytes | None, **changes) -> dict:
+    return {"file_id": number, "workbook_path": f"drop/{name}", "received_at": NEW_YEAR, "content": content, **changes}
+
+
 def sheet(workbook: int, rows: list, name: str = "Data") -> list[dict]:
     place = {"pricebook_version_id": workbook, "workbook_path": f"drop/book{workbook}.xlsx", "sheet_name": name}
     return [{**place, "sheet_state": "visible", "row_idx": at, "cells": cells} for at, cells in enumerate(rows)]

@@ -37,5 +37,4 @@ def test_failed_checks_and_missing_input_set_the_exit_status(source, tmp_path, c
 def test_every_job_is_a_command():
     parser = cli.build_parser()
     for name in cli.jobs():
-        required = ["--workbooks", "drop"] if name == "land_workbooks" else []
-        assert parser.parse_args([name, "--source", "somewhere", *required]).job == name
+        assert parser.parse_args([name, "--source", "somewhere"]).job == name

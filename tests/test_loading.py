@@ -44,6 +44,11 @@ def test_a_first_load_gives_a_sound_searchable_catalog_and_blocks_a_second(spark
     assert first.started_at < first.finished_at
     report = Publication(spark, tmp_path / "report").read("load_report")
     assert values(report, "version_code", "status") == [("v1", "success"), ("v2", "success"), ("v3", "refused")]
+    loaded = report.where("status = 'success'")
+    assert values(loaded, "ingestion_run_id", "source_file_hash", *loader.INSERTED_COUNTS) == [
+        (1, first.source_file_hash, 1, 2, 3, 4, 2),
+        (2, None, 1, 1, 1, 1, 1),
+    ]
 
     assert validate_post_load(spark, target, tmp_path / "checks", strict=True).count() == 28
     seeds = Publication(spark, tmp_path / "checks").read("post_load_catalog_checks")
@@ -125,3 +130,15 @@ def test_ingestion_sets_bad_workbooks_aside_and_survives_a_stop(spark, make_sour
     assert values(catalog.read("load_guard_findings"), "finding") == ["blank_normalized_number", "blank_part_number"]
     assert values(catalog.read("item_quality_report"), "row_count") == [2, 2]
     assert values(catalog.read("post_load_report"), "passed") == [True]
+
+
+def test_ingestion_refuses_changed_content_of_the_same_size(spark, make_source, tmp_path):
+    def book_with(number: str):
+        cells = [["Part #", "Description"], [number, "Bowl"]]
+        return make_source(sheet_rows=make.sheet(1, cells), pricebook_versions=VERSIONS)
+
+    ingest_workbooks(spark, book_with("4711"), tmp_path / "catalog")
+    before = Publication(spark, tmp_path / "catalog").manifest
+    with pytest.raises(TargetNotEmpty):
+        ingest_workbooks(spark, book_with("9999"), tmp_path / "catalog")
+    assert Publication(spark, tmp_path / "catalog").manifest == before

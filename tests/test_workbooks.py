@@ -3,16 +3,14 @@
 import csv
 import json
 from pathlib import Path
-from zipfile import ZipFile
 
 import pytest
 
 from tests import builders as make
 from tests.builders import values
 from tests.comparison import assert_matches_sql
-from toolcrib.errors import ChecksFailed
 from toolcrib.model.fields import RECORD_COLUMNS
-from toolcrib.plans.loading.jobs import load_dry_run
+from toolcrib.plans.loading.jobs import load_dry_run, load_items
 from toolcrib.plans.workbooks import jobs
 from toolcrib.plans.workbooks.sql import WORKBOOK_COPIES
 from toolcrib.sources.publication import Publication
@@ -61,7 +59,8 @@ def test_preview_document(spark, source, tmp_path):
 def test_record_files_are_replaced_by_a_rerun_and_fit_the_loader(spark, source, tmp_path):
     for _ in range(2):
         jobs.build_item_records(spark, source, tmp_path / "records", report=tmp_path / "report", sample_limit=2)
-    (path,) = Path(Publication(spark, tmp_path / "records").paths("item_records")[0]).glob("*.csv")
+    folder = Path(Publication(spark, tmp_path / "records").paths("item_records")[0])
+    (path,) = folder.glob("pricebook_version_id=1/*.csv")
     assert path.read_bytes().startswith(b"\xef\xbb\xbf")
     rows = list(csv.DictReader(path.read_text("utf-8-sig").splitlines()))
     assert tuple(rows[0]) == RECORD_COLUMNS
@@ -94,42 +93,9 @@ def test_fingerprints_are_equal_exactly_for_equal_content(spark, make_source):
     assert len(set(values(result.where("fingerprint RLIKE '^[0-9a-f]{64}$'"), "fingerprint"))) == len(grids)
 
 
-def write_workbook(path: Path) -> None:
-    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    members = {
-        "xl/workbook.xml": f"""
-            <workbook {main} xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheets>
-            <sheet name="Old" state="hidden" r:id="b"/><sheet name="Data" r:id="a"/></sheets></workbook>""",
-        "xl/_rels/workbook.xml.rels": """
-            <Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">
-            <Relationship Id="a" Target="worksheets/sheet1.xml"/>
-            <Relationship Id="b" Target="/xl/worksheets/sheet2.xml"/></Relationships>""",
-        "xl/sharedStrings.xml": f"<sst {main}><si><t>Part #</t></si><si><r><t>0</t></r><r><t>07</t></r></si></sst>",
-        "xl/worksheets/sheet1.xml": f"""
-            <worksheet {main}><sheetData>
-            <row r="2"><c r="A2" t="s"><v>0</v></c><c r="C2" t="inlineStr"><is><t>Size</t></is></c></row>
-            <row r="5"><c r="A5" t="s"><v>1</v></c><c r="B5"/><c r="C5"><f>35/8</f><v>4.375</v></c></row>
-            </sheetData></worksheet>""",
-        "xl/worksheets/sheet2.xml": f"""
-            <worksheet {main}><sheetData><row><c r="AB1" t="b"><v>1</v></c></row><row/></sheetData></worksheet>""",
-    }
-    with ZipFile(path, "w") as archive:
-        for name, content in members.items():
-            archive.writestr(name, content)
-
-
-def test_excel_files_land_as_sheet_rows(spark, make_source, tmp_path):
-    source = make_source(pricebook_versions=[make.version(7, source_workbook_name="issue 2, final.xlsx")])
-    write_workbook(tmp_path / "issue 2, final.xlsx")
-    landed = jobs.land_workbooks(spark, source, tmp_path / "landed", workbooks=tmp_path)
-    assert values(landed, "sheet_name", "sheet_state", "row_idx", "cells") == [
-        ("Data", "visible", 1, ["Part #", None, "Size"]),
-        ("Data", "visible", 4, ["007", None, "4.375"]),
-        ("Old", "hidden", 0, [None] * 27 + ["True"]),
-        ("Old", "hidden", 1, []),
-    ]
-    fields = jobs.map_sheet_fields(spark, tmp_path / "landed")
-    assert values(fields, "pricebook_version_id", "part_number", "size") == [(7, "007", "4.375")]
-    write_workbook(tmp_path / "stray.xlsm")
-    with pytest.raises(ChecksFailed, match="stray.xlsm"):
-        jobs.land_workbooks(spark, source, workbooks=tmp_path)
+def test_record_files_keep_their_version_when_versions_share_a_name(spark, make_source, tmp_path):
+    versions = [make.version(number, version_name="2024") for number in (2, 10)]
+    source = make_source(sheet_rows=make.sheet(2, GRID) + make.sheet(10, GRID[:3]), pricebook_versions=versions)
+    jobs.build_item_records(spark, source, tmp_path / "records")
+    items = load_items(spark, [tmp_path / "records", source])
+    assert values(items, "pricebook_item_id", "pricebook_version_id") == [(1, 2), (2, 2), (3, 2), (4, 10)]

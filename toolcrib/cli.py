@@ -5,7 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,7 @@ from toolcrib.plans.learning import jobs as learning
 from toolcrib.plans.loading import ingest
 from toolcrib.plans.loading import jobs as loading
 from toolcrib.plans.matching import jobs as matching
+from toolcrib.plans.onboarding import jobs as onboarding
 from toolcrib.plans.quality import jobs as quality
 from toolcrib.plans.requests import jobs as requests
 from toolcrib.plans.search import jobs as search
@@ -30,6 +31,7 @@ from toolcrib.sources.publication import Publication
 from toolcrib.streaming import jobs as streaming
 
 JOB_MODULES = (
+    onboarding,
     workbooks,
     quality,
     loading,
@@ -50,11 +52,11 @@ COMMAND_LINE_DEFAULTS = {"strict": True}
 SHOWN_ROWS = 50
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The entry points by name: the public functions that take a session and a source."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -91,10 +93,10 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="toolcrib", description="Price books, their catalog, and requests for parts.")
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="toolcrib", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("--source", action="append", required=True, help="where input tables are; may be repeated")
@@ -106,15 +108,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if it refuses its input or a check fails."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
+    """Run one job of ``modules``. The exit status is 1 if it refuses its input or a check fails."""
+    options = vars(build_parser(modules).parse_args(arguments))
     name, shown, save, save_format = (options.pop(key) for key in ("job", "show", "save", "save_format"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("toolcrib").setLevel(logging.INFO)
     spark = build_session(f"toolcrib {name}")
     try:
-        result = jobs()[name](spark, **options)
+        result = jobs(modules)[name](spark, **options)
         if save:
             result = Publication(spark, save).publish(name, result, save_format)
     except JobError as error:

@@ -12,6 +12,15 @@ RUN_LOG_ENTRY = (
 
 # Table -> column -> type. The first column of a catalog table is its key.
 COLUMN_TYPES: dict[str, dict[str, str]] = {
+    "workbook_files": {
+        "file_id": "bigint",
+        "workbook_path": "string",
+        "received_at": "timestamp_ntz",
+        "content": "binary",
+        "product_family": "string",
+        "version_code": "string",
+        "version_name": "string",
+    },
     "sheet_rows": {
         VERSION_ID: "bigint",
         "workbook_path": "string",
@@ -127,6 +136,14 @@ COLUMN_TYPES: dict[str, dict[str, str]] = {
         "is_verified": "boolean",
         "created_at": "timestamp_ntz",
     },
+    "part_alternates": {
+        "alternate_id": "bigint",
+        "part_id": "bigint",
+        "alternate_part_id": "bigint",
+        "source": "string",
+        "is_verified": "boolean",
+        "created_at": "timestamp_ntz",
+    },
     "item_aliases": {
         "item_alias_id": "bigint",
         "part_id": "bigint",

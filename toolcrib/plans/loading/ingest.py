@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from toolcrib.model.fields import DATA_SHEET, SEARCH_TEXT_VERSION
 from toolcrib.model.schemas import VERSION_ID
 from toolcrib.operators.joins import skew_join
+from toolcrib.operators.reshape import union_all
 from toolcrib.plans.audit import post_load
 from toolcrib.plans.loading import guards, loader, runs
 from toolcrib.plans.loading.guards import Intake
@@ -13,28 +14,36 @@ from toolcrib.plans.quality.reports import quality_documents
 from toolcrib.plans.workbooks.jobs import read_field_rows
 from toolcrib.plans.workbooks.records import item_records, with_record_ids
 from toolcrib.session import run_together
-from toolcrib.sources.publication import Draft, Location, Publication, open_output
+from toolcrib.sources.publication import Draft, Location, open_output
 from toolcrib.sources.scratch import materialize
 from toolcrib.sources.tables import Source, Tables
 
+INGESTED = "ingested_content"
 
-def _holds_exactly(target: Publication, intake: Intake) -> bool:
-    """Whether the target is the finished load of these versions and no others."""
-    if "ingestion_runs" not in target:
-        return False
-    logged = target.read("ingestion_runs").select(VERSION_ID, "input_row_count")
-    both = intake.verdicts.where("is_accepted").join(logged, VERSION_ID, "full")
-    return both.where("record_count IS DISTINCT FROM input_row_count").isEmpty()
+
+def _content_digest(intake: Intake, options: loader.LoadOptions) -> str:
+    """A digest of all that decides what a load publishes: the accepted records, their versions and the options."""
+    versions = intake.registry.join(intake.verdicts.where("is_accepted"), VERSION_ID, "left_semi")
+    texts = [rows.selectExpr("to_json(struct(*)) AS row") for rows in (intake.accepted.drop("record_id"), versions)]
+    count, total = union_all(texts).agg(F.count("*"), F.sum(F.xxhash64("row").cast("decimal(38, 0)"))).first()
+    return f"{count}:{total}:{options.search_text_version}"
+
+
+def _load_mark(draft: Draft, digest: str) -> str:
+    """A digest tied to the latest load of a catalog, so that it no longer matches once another load has followed."""
+    return f"{digest}:{draft.tables['ingestion_runs'].folders[-1] if 'ingestion_runs' in draft.tables else ''}"
 
 
 def _load(draft: Draft, records: DataFrame, registry: DataFrame, options: loader.LoadOptions) -> Intake:
-    """Load the accepted workbooks, unless an earlier run has, and set the refused ones aside."""
+    """Load the accepted workbooks, unless an earlier run has loaded the very same, and set the refused ones aside."""
     intake = guards.check_in(records, registry)
 
     def load() -> None:
-        if not _holds_exactly(draft.target, intake):
+        digest = _content_digest(intake, options)
+        if draft.progress.get(INGESTED) != _load_mark(draft, digest):
             loader.require_empty(draft.target)
             loader.write_first_load(draft, intake, options)
+            draft.progress[INGESTED] = _load_mark(draft, digest)
 
     def set_aside() -> None:
         refused = skew_join(records, intake.verdicts.where("NOT is_accepted"), VERSION_ID, "left_semi")
@@ -44,22 +53,26 @@ def _load(draft: Draft, records: DataFrame, registry: DataFrame, options: loader
     return intake
 
 
-def _outcomes(sheet_rows: DataFrame, verdicts: DataFrame, metrics: DataFrame) -> DataFrame:
+def workbook_statuses(sheet_rows: DataFrame, verdicts: DataFrame, passed: str = runs.SUCCESS) -> DataFrame:
+    """Each workbook's ``record_count`` and ``status``, which is ``passed`` if the loader accepts it."""
     workbooks = sheet_rows.groupBy(VERSION_ID).agg(F.bool_or(F.col("sheet_name") == DATA_SHEET).alias("has_data"))
-    return (
-        workbooks.join(verdicts, VERSION_ID, "left")
-        .join(metrics, VERSION_ID, "left")
-        .selectExpr(
-            VERSION_ID,
-            f"""CASE WHEN NOT has_data THEN 'no_data_sheet' WHEN record_count IS NULL THEN 'empty'
-                     WHEN NOT is_accepted THEN 'refused' ELSE '{runs.SUCCESS}' END AS status""",
-            "coalesce(record_count, 0) AS record_count",
-            "pricebook_sections_count AS section_count",
-            "parts_count AS part_count",
-            "valid_candidate_count",
-            "item_attributes_count AS attribute_row_count",
-            "item_search_index_count AS search_row_count",
-        )
+    return workbooks.join(verdicts, VERSION_ID, "left").selectExpr(
+        VERSION_ID,
+        f"""CASE WHEN NOT has_data THEN 'no_data_sheet' WHEN record_count IS NULL THEN 'empty'
+                 WHEN NOT is_accepted THEN 'refused' ELSE '{passed}' END AS status""",
+        "coalesce(record_count, 0) AS record_count",
+    )
+
+
+def _outcomes(sheet_rows: DataFrame, verdicts: DataFrame, metrics: DataFrame) -> DataFrame:
+    statuses = workbook_statuses(sheet_rows, verdicts)
+    return statuses.join(metrics, VERSION_ID, "left").selectExpr(
+        *statuses.columns,
+        "pricebook_sections_count AS section_count",
+        "parts_count AS part_count",
+        "valid_candidate_count",
+        "item_attributes_count AS attribute_row_count",
+        "item_search_index_count AS search_row_count",
     )
 
 
@@ -75,7 +88,7 @@ def ingest_workbooks(
 
     Publishes together at ``output``: the catalog, ``item_records``, ``item_quality_report``, and the
     ``refused_records`` with their ``load_guard_findings``. Then it checks what was published and adds
-    ``post_load_report``. A rerun keeps a catalog that it finds complete, and refuses any other.
+    ``post_load_report``. A rerun with the same content and options keeps the catalog; any other is refused.
     """
     tables = Tables(spark, source)
     registry = tables.read("pricebook_versions")

@@ -26,10 +26,14 @@ log = logging.getLogger(__name__)
 
 
 def _intake(
-    spark: SparkSession, source: Source, columns: Sequence[str] = prepared.ALL_COLUMNS, records: Location | None = None
+    spark: SparkSession,
+    source: Source,
+    columns: Sequence[str] = prepared.ALL_COLUMNS,
+    records: Location | None = None,
+    workbooks: Location | None = None,
 ) -> Intake:
     tables = Tables(spark, source, item_records=records)
-    return guards.check_in(read_records(tables).complete(), tables.read("pricebook_versions"), columns)
+    return guards.check_in(read_records(tables).complete(), runs.read_registry(tables, workbooks), columns)
 
 
 def _write_report(draft: Draft, intake: Intake, counts: DataFrame, status: str) -> DataFrame:
@@ -40,7 +44,7 @@ def _first_load(
     source: Source, target: Publication, options: LoadOptions, records: Location | None, report: Location | None
 ) -> None:
     loader.require_empty(target)
-    intake = _intake(target.spark, source, records=records)
+    intake = _intake(target.spark, source, records=records, workbooks=options.workbooks)
     with target.draft() as draft:
         counts = loader.write_first_load(draft, intake, options)
         written = _write_report(draft, intake, counts, runs.SUCCESS)
@@ -62,24 +66,31 @@ def load_pricebooks(
     """Load item records into an empty catalog at ``output``: all seven tables, or nothing.
 
     A version with any faulty record is refused and the others go ahead. The workbook files in the folder
-    ``workbooks`` are checksummed for the run log. The JSON ``load_report`` is published with the catalog and
-    copied to ``report``. Returns the items as read back; a ``dry_run`` returns the report and writes no table.
+    ``workbooks`` are checksummed for the run log. The JSON ``load_report`` has each version's checksum, run id, and
+    prepared and inserted counts; it is published with the catalog and copied to ``report``. Returns the items as read
+    back; a ``dry_run`` returns the report and writes no table.
     """
     if dry_run:
-        return load_dry_run(spark, source, report, records=records)
+        return load_dry_run(spark, source, report, records=records, workbooks=workbooks)
     target = open_output(spark, output, "catalog")
     _first_load(source, target, LoadOptions(search_text_version, workbooks), records, report)
     return loader.loaded_items(Catalog(target.read))
 
 
 def load_dry_run(
-    spark: SparkSession, source: Source, output: Location | None = None, *, records: Location | None = None
+    spark: SparkSession,
+    source: Source,
+    output: Location | None = None,
+    *,
+    records: Location | None = None,
+    workbooks: Location | None = None,
 ) -> DataFrame:
-    """Rehearse a load: check each version and count what it would insert. Writes only ``load_report``."""
-    intake = _intake(spark, source, prepared.COUNTED_COLUMNS, records)
+    """Rehearse a load: check and checksum each version and count what it would insert. Writes only ``load_report``."""
+    intake = _intake(spark, source, prepared.COUNTED_COLUMNS, records, workbooks)
+    counts = rows.load_counts(intake.accepted)
     with open_output(spark, output, "load_dry_run").draft() as draft:
-        report = _write_report(draft, intake, rows.load_counts(intake.accepted), "dry_run_completed")
-    return report.drop(*loader.VERSION_NAMES)
+        report = _write_report(draft, intake, loader.with_nothing_inserted(counts), runs.REHEARSED)
+    return report.select(VERSION_ID, "status", "csv_row_count", *counts.columns[1:])
 
 
 def load_guard_findings(spark: SparkSession, source: Source, *, records: Location | None = None) -> DataFrame:
@@ -141,7 +152,7 @@ def load_increment(
     with target.draft() as draft:
         intake, after, _ = run_together(
             spark,
-            lambda: _intake(spark, source, records=records).not_yet_in(base),
+            lambda: _intake(spark, source, records=records, workbooks=workbooks).not_yet_in(base),
             lambda: loader.highest_ids(base),
             lambda: loader.copy_catalog(draft, base),
         )

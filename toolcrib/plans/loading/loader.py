@@ -20,9 +20,9 @@ from toolcrib.sources.catalog import Catalog
 from toolcrib.sources.constants import seed_tables
 from toolcrib.sources.publication import Draft, Location, Publication
 from toolcrib.sources.scratch import materialize
-from toolcrib.sources.workbooks import file_hashes
 
 VERSION_NAMES = ("product_family", "version_code", "version_name", "source_workbook_name")
+INSERTED_COUNTS = tuple(f"{kind}_inserted" for kind in ("sections", "parts", "items", "attribute_rows", "search_rows"))
 NUMBERED_TABLES = tuple(table for table in LOADED_TABLES if table != "pricebook_versions")
 
 
@@ -69,10 +69,26 @@ def _definition_ids(target: Publication) -> Mapping[str, int]:
     return dict(defined.groupBy("attribute_name").min("attribute_definition_id").collect())
 
 
+def _inserted_counts(sections: DataFrame, parts: DataFrame, items: DataFrame, *item_details: DataFrame) -> DataFrame:
+    """Per version, the rows found in the files just written. A new part counts for the first version that uses it."""
+    first_users = items.groupBy("part_id").agg(F.min_by(VERSION_ID, ITEM_ID).alias(VERSION_ID))
+    owned = [sections, parts.join(first_users, "part_id"), items, *[own.join(items, ITEM_ID) for own in item_details]]
+    labelled = union_all(own.select(VERSION_ID, F.lit(name).alias("kind")) for name, own in zip(INSERTED_COUNTS, owned))
+    return labelled.groupBy(VERSION_ID).agg(*[F.expr(f"count_if(kind = '{name}') {name}") for name in INSERTED_COUNTS])
+
+
+def with_nothing_inserted(counts: DataFrame) -> DataFrame:
+    """The counts of a rehearsal in the layout of a load's."""
+    return counts.withColumns({name: F.lit(None).cast("bigint") for name in ("ingestion_run_id", *INSERTED_COUNTS)})
+
+
 def _append_rows(
     draft: Draft, intake: Intake, options: LoadOptions, after: Mapping[str, int], known_parts: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Append the sections, parts, items, attributes and search rows. Returns each version's counts and run."""
+    """Append the sections, parts, items, attributes and search rows.
+
+    Returns each version's prepared and inserted counts with its run id, and its run.
+    """
     records, spark = intake.accepted, draft.target.spark
     started_at = utc_now()
 
@@ -82,16 +98,16 @@ def _append_rows(
             options.on_written(table)
         return written
 
-    def number_and_add_details() -> DataFrame:
+    def number_and_add_details() -> list[DataFrame]:
         numbered = rows.number_records(records, after=after)
-        run_together(
+        details = run_together(
             spark,
             lambda: append("item_attributes", rows.attributes(numbered, _definition_ids(draft.target))),
             lambda: append("item_search_index", rows.search_rows(numbered, options.search_text_version)),
         )
-        return numbered
+        return [numbered, *details]
 
-    sections, parts, numbered, counts = run_together(
+    sections, parts, (numbered, *details), counts = run_together(
         spark,
         lambda: append("pricebook_sections", rows.sections(records, after["section_id"])),
         lambda: append("catalog_parts", rows.parts(records, known_parts, after["part_id"])),
@@ -99,14 +115,14 @@ def _append_rows(
         lambda: materialize(rows.load_counts(records), "load-counts"),
     )
     all_parts = parts if known_parts is None else parts.union(known_parts)
-    new_runs, *_ = run_together(
+    new_runs, items, _ = run_together(
         spark,
-        lambda: runs.new_runs(
-            counts, intake.registry, file_hashes(spark, options.workbooks), after["ingestion_run_id"]
-        ),
+        lambda: runs.new_runs(counts, intake.registry, after["ingestion_run_id"]),
         lambda: append("pricebook_items", rows.items(numbered, sections, all_parts)),
         lambda: _add_missing(draft, seed_tables(spark, started_at)),
     )
+    counts = counts.join(new_runs.select(VERSION_ID, "ingestion_run_id"), VERSION_ID)
+    counts = counts.join(_inserted_counts(sections, parts, items, *details), VERSION_ID, "left")
     return counts, new_runs.withColumns({"started_at": started_at, "finished_at": utc_now()})
 
 
@@ -128,23 +144,28 @@ def write_first_load(draft: Draft, intake: Intake, options: LoadOptions) -> Data
     Only the loaded versions enter it, and of each product family the newest is active.
     """
     counts, new_runs = _append_rows(draft, intake, options, {key_of(table): 0 for table in NUMBERED_TABLES})
-    loaded = conform(intake.registry.join(counts, VERSION_ID, "left_semi").drop("ingestion_runs"), "pricebook_versions")
+    loaded = conform(intake.registry.join(new_runs, VERSION_ID, "semi").drop("ingestion_runs"), "pricebook_versions")
     flagged = skew_join(loaded, newest_per_family(loaded), "product_family")
     _log_runs(draft, flagged.withColumn("is_active", F.expr(f"{VERSION_ID} = newest_version_id")), new_runs)
     return counts
 
 
 def write_increment(
-    draft: Draft, intake: Intake, options: LoadOptions, base: Catalog, after: Mapping[str, int]
+    draft: Draft, intake: Intake, options: LoadOptions, base: Catalog, after: Mapping[str, int], activate: bool = False
 ) -> DataFrame:
     """Add the accepted records to the catalog ``base``, whose highest ids are ``after``; returns counts per version.
 
-    The draft must hold ``base`` or a copy of it. It only gains files, apart from the small version table, and no
-    active flag changes.
+    The draft must hold ``base`` or a copy of it. It only gains files, apart from the small version table. With
+    ``activate``, the highest id added to a family becomes its only active version; otherwise no flag changes.
     """
     counts, new_runs = _append_rows(draft, intake, options, after, base.parts_by_number)
-    arriving = intake.registry.join(counts, VERSION_ID, "left_semi").join(base.versions, VERSION_ID, "left_anti")
-    _log_runs(draft, base.versions.unionByName(arriving), new_runs)
+    arriving = intake.registry.join(new_runs, VERSION_ID, "semi").join(base.versions, VERSION_ID, "left_anti")
+    versions = base.versions.unionByName(arriving)
+    if activate:
+        newest = arriving.groupBy("product_family").agg(F.max(VERSION_ID).alias("newest_id"))
+        flag = F.expr(f"coalesce({VERSION_ID} = newest_id, is_active)")
+        versions = skew_join(versions, newest, "product_family", "left").withColumn("is_active", flag)
+    _log_runs(draft, versions, new_runs)
     return counts
 
 
@@ -162,7 +183,7 @@ def load_report(intake: Intake, counts: DataFrame, status: str) -> DataFrame:
     )
     known = intake.verdicts.join(counts, VERSION_ID, "left").join(intake.registry, VERSION_ID, "left")
     return known.withColumn("status", outcome).selectExpr(
-        VERSION_ID, "status", "record_count AS csv_row_count", *counts.columns[1:], *VERSION_NAMES
+        VERSION_ID, "status", "record_count AS csv_row_count", *counts.columns[1:], *VERSION_NAMES, "source_file_hash"
     )
 
 

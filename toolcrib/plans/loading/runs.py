@@ -10,10 +10,13 @@ from toolcrib.operators.joins import skew_join
 from toolcrib.operators.numbering import dense_ids, running_totals
 from toolcrib.operators.reshape import conform
 from toolcrib.sources.catalog import Catalog
+from toolcrib.sources.publication import Location
 from toolcrib.sources.scratch import materialize
 from toolcrib.sources.tables import Tables
+from toolcrib.sources.workbooks import NAME, file_hashes
 
 SUCCESS = "success"
+REHEARSED = "dry_run_completed"
 
 _ENTRY_FIELDS = (
     "status",
@@ -27,10 +30,21 @@ _ENTRY_FIELDS = (
 )
 
 
-def new_runs(counts: DataFrame, versions: DataFrame, hashes: DataFrame, after: int) -> DataFrame:
+def with_hashes(versions: DataFrame, hashes: DataFrame, on: str) -> DataFrame:
+    """The versions with the ``source_file_hash`` that ``hashes`` has for them, or else the one they had."""
+    found = skew_join(versions, hashes.withColumnRenamed("source_file_hash", "found_hash"), on, "left")
+    return found.withColumn("source_file_hash", F.coalesce("found_hash", "source_file_hash")).select(versions.columns)
+
+
+def read_registry(tables: Tables, workbooks: Location | None = None) -> DataFrame:
+    """The register of versions, with the checksums of those of their files that are in the folder ``workbooks``."""
+    registry = tables.read("pricebook_versions")
+    return with_hashes(registry, file_hashes(tables.spark, workbooks), NAME) if workbooks else registry
+
+
+def new_runs(counts: DataFrame, versions: DataFrame, after: int) -> DataFrame:
     """One successful run per counted version, still without times, with its workbook's checksum if known."""
-    workbooks = versions.select(VERSION_ID, "source_workbook_name")
-    workbooks = skew_join(workbooks, hashes, "source_workbook_name", "left")
+    workbooks = versions.select(VERSION_ID, "source_workbook_name", "source_file_hash")
     row_count = F.expr("valid_candidate_count + invalid_candidate_count")
     runs = dense_ids(counts, VERSION_ID, "ingestion_run_id", after).join(workbooks, VERSION_ID)
     details = {

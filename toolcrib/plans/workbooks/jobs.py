@@ -1,4 +1,4 @@
-"""Entry points that land workbooks as the table ``sheet_rows``, and those that read it."""
+"""Entry points that read landed workbooks, the table ``sheet_rows``."""
 
 from collections.abc import Sequence
 
@@ -12,7 +12,6 @@ from toolcrib.session import run_together
 from toolcrib.sources.publication import Location, open_output
 from toolcrib.sources.scratch import materialize
 from toolcrib.sources.tables import Source, Tables
-from toolcrib.sources.workbooks import read_workbooks
 
 ROW = [VERSION_ID, "row_idx"]
 
@@ -31,17 +30,6 @@ def _data_layouts(tables: Tables) -> DataFrame:
     return sheets.sheet_layouts(sheets.data_sheets(tables.read("sheet_rows")))
 
 
-def land_workbooks(
-    spark: SparkSession, source: Source, output: Location | None = None, *, workbooks: Location
-) -> DataFrame:
-    """Decode the Excel files in the folder ``workbooks`` into ``sheet_rows``, the input of all other workbook jobs.
-
-    A file belongs to the newest version in ``pricebook_versions`` that names it; one that none names is an error.
-    """
-    rows = read_workbooks(spark, workbooks, Tables(spark, source).read("pricebook_versions"))
-    return open_output(spark, output, "land_workbooks").publish("sheet_rows", rows)
-
-
 def profile_workbooks(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
     """Profile every sheet of every workbook: extent, visibility and the likely header of the Data sheet.
 
@@ -70,7 +58,7 @@ def preview_data_sheets(
 
 def workbook_fingerprints(spark: SparkSession, source: Source) -> DataFrame:
     """Hash each workbook's content, and spot workbooks that were sent again under a new version."""
-    hashed = profiles.fingerprints(Tables(spark, source).read_spread("sheet_rows"))
+    hashed = profiles.fingerprints(Tables(spark, source).read("sheet_rows"))
     return profiles.with_copies(materialize(hashed, "fingerprints"))
 
 
@@ -140,16 +128,18 @@ def build_item_records(
 ) -> DataFrame:
     """Turn workbooks into 27-column item records with lineage, validity and search text.
 
-    Writes ``item_records`` as CSV for the loader, in sheet order, and ``item_build_report`` as JSON with
-    each workbook's first records. The report goes to ``report`` if given, else beside the records.
+    Writes ``item_records`` as CSV for the loader, in sheet order and in a folder per version, and ``item_build_report``
+    as JSON with each workbook's first records. The report goes to ``report`` if given, else beside the records.
     """
     tables = Tables(spark, source)
     built = materialize(records.item_records(read_field_rows(tables), tables.read("pricebook_versions")), "records")
     target = open_output(spark, output, "build_item_records")
-    _, summary = run_together(
-        spark,
-        lambda: target.publish("item_records", built.orderBy(*ROW).selectExpr(*RECORD_COLUMNS), "csv"),
-        lambda: materialize(records.build_report(built, sample_limit), "build-report"),
-    )
+    in_order = built.orderBy(*ROW).selectExpr(*RECORD_COLUMNS, VERSION_ID)
+    with target.draft() as draft:
+        _, summary = run_together(
+            spark,
+            lambda: draft.write("item_records", in_order, "csv", partition_by=[VERSION_ID]),
+            lambda: materialize(records.build_report(built, sample_limit), "build-report"),
+        )
     open_output(spark, report or target.location, "build_item_records").publish("item_build_report", summary, "json")
     return built

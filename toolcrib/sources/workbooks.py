@@ -1,49 +1,75 @@
 """Workbook files: their checksums and their rows. Spark deals the files out, and each is opened by one task."""
 
+from typing import NamedTuple
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toolcrib.errors import ChecksFailed, MissingInput
+from toolcrib.errors import MissingInput
 from toolcrib.functions.text import base_name
 from toolcrib.model.schemas import VERSION_ID
 from toolcrib.operators.joins import skew_join
 from toolcrib.operators.reshape import conform
+from toolcrib.session import shuffle_partitions
 from toolcrib.sources import xlsx
 from toolcrib.sources.constants import local_table
 from toolcrib.sources.files import Files
 from toolcrib.sources.publication import Location
+from toolcrib.sources.scratch import materialize
+from toolcrib.sources.tables import Tables
 
 cloudpickle.register_pickle_by_value(xlsx)
 
-WORKBOOK_FILES = "*.{xlsx,xlsm}"
-NAME = "source_workbook_name"
-NAMED_OFFENDERS = 10
+NAME, HASH = "source_workbook_name", "source_file_hash"
+WORKBOOK_NAME = r"(?i)\.xls[xm]\z"
+
+
+def _with_name_and_hash(files: DataFrame) -> DataFrame:
+    return files.withColumns({NAME: base_name("workbook_path"), HASH: F.sha2("content", 256)})
+
+
+def _files_at(spark: SparkSession, location: Location) -> DataFrame:
+    found = spark.read.load(str(location), "binaryFile").selectExpr(
+        "xxhash64(path) AS file_id",
+        "path AS workbook_path",
+        "convert_timezone('UTC', modificationTime) AS received_at",
+        "content",
+    )
+    return _with_name_and_hash(conform(found, "workbook_files"))
 
 
-def _workbook_files(spark: SparkSession, folder: Location | None) -> DataFrame | None:
-    if folder is None or not Files(spark).matches(f"{folder}/{WORKBOOK_FILES}"):
-        return None
-    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter=WORKBOOK_FILES)
-    return files.withColumn(NAME, base_name("path"))
+def delivered_files(tables: Tables, location: Location | None = None) -> DataFrame:
+    """The table ``workbook_files``, or in its layout the file or folder at ``location``, with names and SHA-256."""
+    if location is None:
+        return _with_name_and_hash(tables.read("workbook_files"))
+    if not Files(tables.spark).exists(str(location)):
+        raise MissingInput(f"no workbooks at {location}")
+    return _files_at(tables.spark, location)
 
 
 def file_hashes(spark: SparkSession, folder: Location | None) -> DataFrame:
     """The name and SHA-256 of each workbook in a folder, if there is one."""
-    files = _workbook_files(spark, folder)
-    if files is None:
-        return local_table(spark, [], f"{NAME} string, source_file_hash string")
-    return files.selectExpr(NAME, "sha2(content, 256) AS source_file_hash")
-
-
-def read_workbooks(spark: SparkSession, folder: Location, registry: DataFrame) -> DataFrame:
-    """The rows of all sheets of the workbooks in a folder, under the newest version that names each file."""
-    files = _workbook_files(spark, folder)
-    if files is None:
-        raise MissingInput(f"no workbooks in {folder}")
-    versions = registry.groupBy(NAME).agg(F.max_by(VERSION_ID, F.struct("created_at", VERSION_ID)).alias(VERSION_ID))
-    unregistered = files.select(NAME).join(versions, NAME, "left_anti").head(NAMED_OFFENDERS)
-    if unregistered:
-        raise ChecksFailed(f"no version is registered for: {', '.join(row[NAME] for row in unregistered)}")
-    rows = files.select("path", "content").mapInArrow(xlsx.decode_workbooks, xlsx.ROW_SCHEMA)
-    return conform(skew_join(rows.withColumn(NAME, base_name("workbook_path")), versions, NAME, "left"), "sheet_rows")
+    if folder is None or not Files(spark).exists(str(folder)):
+        return local_table(spark, [], f"{NAME} string, {HASH} string")
+    return _files_at(spark, folder).where(F.col(NAME).rlike(WORKBOOK_NAME)).select(NAME, HASH)
+
+
+class Decoded(NamedTuple):
+    """The ``sheet_rows`` of the wholly readable files, and the ``file_id`` and ``problem`` of each other one."""
+
+    sheet_rows: DataFrame
+    problems: DataFrame
+
+
+def decode_for_versions(files: DataFrame, versions: DataFrame) -> Decoded:
+    """Decode the file that each of ``versions`` names by ``file_id``; once, however many versions share it."""
+    wanted = files.join(versions.select("file_id").distinct(), "file_id", "left_semi")
+    is_workbook = F.col(NAME).rlike(WORKBOOK_NAME)
+    contents = wanted.where(is_workbook).select("file_id", "content")
+    dealt = contents.repartition(shuffle_partitions(files.sparkSession), "file_id")
+    decoded = materialize(dealt.mapInArrow(xlsx.decode_workbooks, xlsx.ROW_SCHEMA), "decoded-rows")
+    damaged = decoded.where("problem IS NOT NULL").select("file_id", "problem")
+    sound = versions.select(VERSION_ID, "file_id", "workbook_path").join(damaged, "file_id", "left_anti")
+    foreign = wanted.where(~is_workbook).select("file_id", F.lit("the name ends in neither .xlsx nor .xlsm"))
+    return Decoded(conform(skew_join(decoded, sound, "file_id"), "sheet_rows"), damaged.union(foreign))

@@ -1,75 +1,126 @@
 """The cells of an Office Open XML workbook as text, streamed row by row inside a task.
 
-A number stays the digits that the file holds, and a formula gives its stored result. This module imports nothing
-from the package, so that it can travel to the executors with the task.
+This module imports nothing from the package, so that it can travel to the executors with the task.
 """
 
 import posixpath
+import re
+import zlib
 from collections.abc import Iterator
+from datetime import datetime, timedelta
+from decimal import Decimal
 from functools import reduce
 from io import BytesIO
-from itertools import islice
+from itertools import batched
 from xml.etree import ElementTree
-from zipfile import ZipFile
+from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 
-ROW_SCHEMA = "workbook_path string, sheet_name string, sheet_state string, row_idx bigint, cells array<string>"
+ROW_SCHEMA = (
+    "file_id bigint, problem string, sheet_name string, sheet_state string, row_idx bigint, cells array<string>"
+)
 ROWS_PER_BATCH = 5000
+MAX_COLUMNS = 16_384
+
+# The built-in number formats that show a date or a time, and the last day that Excel can show.
+DATE_FORMAT_IDS = {*range(14, 23), *range(45, 48)}
+LAST_DAY = datetime(9999, 12, 31)
+
+# What reading a damaged, encrypted or foreign file can raise.
+_UNREADABLE = (BadZipFile, ElementTree.ParseError, zlib.error, EOFError, OSError, LookupError, RuntimeError, ValueError)
 
 _ROW_TYPE = pa.struct(
-    [(name, pa.string()) for name in ("workbook_path", "sheet_name", "sheet_state")]
+    [("file_id", pa.int64())]
+    + [(name, pa.string()) for name in ("problem", "sheet_name", "sheet_state")]
     + [("row_idx", pa.int64()), ("cells", pa.list_(pa.string()))]
 )
 
 
-def _elements(archive: ZipFile, member: str, tag: str) -> Iterator[ElementTree.Element]:
-    if member in archive.namelist():
-        for _, element in ElementTree.iterparse(archive.open(member)):
-            if element.tag.rpartition("}")[2] == tag:
-                yield element
-                element.clear()
-
-
 def _text(element: ElementTree.Element) -> str:
     """Plain or formatted text, without pronunciation hints."""
     return "".join(piece.text or "" for path in ("{*}t", "{*}r/{*}t") for piece in element.iterfind(path))
 
 
-def _value(cell: ElementTree.Element, shared_texts: list[str]) -> str | None:
-    if (inline := cell.find("{*}is")) is not None:
-        return _text(inline)
-    stored = cell.findtext("{*}v")
-    if stored and cell.get("t") == "s":
-        return shared_texts[int(stored)]
-    return str(stored == "1") if stored and cell.get("t") == "b" else stored
-
-
-def _cells(row: ElementTree.Element, shared_texts: list[str]) -> list[str | None]:
-    cells: list[str | None] = []
-    for cell in row.iterfind("{*}c"):
-        column = reduce(
-            lambda number, letter: number * 26 + ord(letter) - 64, cell.get("r", "").rstrip("0123456789"), 0
-        )
-        cells += [None] * (column - 1 - len(cells)) + [_value(cell, shared_texts)]
-    return cells
-
-
-def _rows(path: str, content: bytes) -> Iterator[tuple]:
-    with ZipFile(BytesIO(content)) as archive:
-        shared_texts = [_text(entry) for entry in _elements(archive, "xl/sharedStrings.xml", "si")]
-        links = _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship")
-        members = {link.get("Id"): posixpath.join("/xl", link.get("Target"))[1:] for link in links}
-        for sheet in _elements(archive, "xl/workbook.xml", "sheet"):
-            member = members[next(value for name, value in sheet.items() if name.endswith("}id"))]
-            number = 0
-            for row in _elements(archive, member, "row"):
+def _date_styles(styles: ElementTree.Element) -> set[int]:
+    """The cell styles whose number format has a date or time field outside its literal text."""
+    codes = {int(entry.attrib["numFmtId"]): entry.get("formatCode", "") for entry in styles.iterfind("{*}numFmts/*")}
+    dated = DATE_FORMAT_IDS - codes.keys()
+    dated |= {key for key, code in codes.items() if re.search("(?i)[dmyhs]", re.sub(r'".*?"|[\\_*].|\[.*?]', "", code))}
+    return {at for at, style in enumerate(styles.iterfind("{*}cellXfs/*")) if int(style.get("numFmtId", 0)) in dated}
+
+
+class _Workbook:
+    def __init__(self, content: bytes):
+        self._archive = ZipFile(BytesIO(content))
+        self._book, links = self._part("xl/workbook.xml"), self._part("xl/_rels/workbook.xml.rels")
+        self._members = {link.get("Id"): posixpath.join("/xl", link.attrib["Target"]) for link in links}
+        has = self._archive.namelist().__contains__
+        shared = self._elements("xl/sharedStrings.xml", "si") if has("xl/sharedStrings.xml") else ()
+        self._shared_texts = list(map(_text, shared))
+        self._date_styles = _date_styles(self._part("xl/styles.xml")) if has("xl/styles.xml") else set()
+        self._from_1904 = any(entry.get("date1904") in ("1", "true") for entry in self._book.iterfind("{*}workbookPr"))
+
+    def _part(self, member: str) -> ElementTree.Element:
+        return ElementTree.fromstring(self._archive.read(member))
+
+    def _elements(self, member: str, tag: str) -> Iterator[ElementTree.Element]:
+        for _, element in ElementTree.iterparse(self._archive.open(member.lstrip("/"))):
+            if element.tag.rpartition("}")[2] == tag:
+                yield element
+                element.clear()
+
+    def _number(self, value: float, style: int) -> str:
+        # Excel counts a 29 February 1900 as day 60.
+        epoch = datetime(1904, 1, 1) if self._from_1904 else datetime(1899, 12, 31 if value < 60 else 30)
+        if style in self._date_styles and 0 <= value <= (LAST_DAY - epoch).days:
+            return str(epoch + timedelta(seconds=round(value * 86_400)))
+        return str(int(value)) if value.is_integer() else format(Decimal(repr(value)), "f")
+
+    def _value(self, cell: ElementTree.Element) -> str | None:
+        if (inline := cell.find("{*}is")) is not None:
+            return _text(inline)
+        stored, kind = cell.findtext("{*}v"), cell.get("t", "n")
+        if not stored or kind == "e":
+            return None
+        if kind == "s":
+            return self._shared_texts[int(stored)]
+        if kind == "b":
+            return str(stored in ("1", "true"))
+        if kind == "d":
+            return f"{datetime.fromisoformat(stored):%Y-%m-%d %H:%M:%S}"
+        return self._number(float(stored), int(cell.get("s", 0))) if kind == "n" else stored
+
+    def _cells(self, row: ElementTree.Element) -> list[str | None]:
+        filled, column = {}, 0
+        for cell in row.iterfind("{*}c"):
+            letters = cell.get("r", "").rstrip("0123456789").upper()
+            column = reduce(lambda number, letter: number * 26 + ord(letter) - 64, letters, 0) or column + 1
+            if not 0 < column <= MAX_COLUMNS:
+                raise ValueError(f"no such cell: {cell.get('r')}")
+            if value := self._value(cell):
+                filled[column] = value
+        return [filled.get(column) for column in range(1, max(filled, default=0) + 1)]
+
+    def rows(self) -> Iterator[tuple]:
+        for sheet in self._book.iterfind("{*}sheets/*"):
+            member, number = self._members[next(value for name, value in sheet.items() if name.endswith("}id"))], 0
+            for row in self._elements(member, "row"):
                 number = int(row.get("r", number + 1))
-                yield path, sheet.get("name"), sheet.get("state", "visible"), number - 1, _cells(row, shared_texts)
+                if cells := self._cells(row):
+                    yield sheet.attrib["name"], sheet.get("state", "visible"), number - 1, cells
+
+
+def _decoded(file_id: int, content: bytes | None) -> Iterator[tuple]:
+    try:
+        for row in _Workbook(content or b"").rows():
+            yield file_id, None, *row
+    except _UNREADABLE as error:
+        yield file_id, f"{type(error).__name__}: {error}", None, None, None, None
 
 
 def decode_workbooks(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``path`` and ``content`` into batches of sheet rows."""
-    rows = (row for batch in files for file in batch.to_pylist() for row in _rows(file["path"], file["content"]))
-    while chunk := list(islice(rows, ROWS_PER_BATCH)):
+    """Turn batches of ``file_id`` and ``content`` into their filled rows. A file that fails ends in a ``problem``."""
+    rows = (row for batch in files for file in batch.to_pylist() for row in _decoded(**file))
+    for chunk in batched(rows, ROWS_PER_BATCH):
         yield pa.RecordBatch.from_struct_array(pa.array(chunk, _ROW_TYPE))
