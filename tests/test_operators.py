@@ -199,13 +199,27 @@ def test_connected_components(edge_table):
     assert values(graph.connected_components(edge_table), "node", "component") == sorted(expected.items())
 
 
-@pytest.mark.parametrize("max_task_edges", [1000, 4])
-def test_strong_components_inside_a_task_and_across_tasks(edge_table, max_task_edges):
-    reach = distances(tangled_edges())
+def test_strong_components_of_a_tangle_and_of_many_random_graphs(spark):
+    rng = random.Random(5)
+    graphs = [tangled_edges(), *([(rng.randrange(12), rng.randrange(12)) for _ in range(n % 25)] for n in range(60))]
     expected = {
-        (src, dst, min(src, *(other for node, other in reach if node == src and (other, src) in reach)))
-        for src, dst in tangled_edges()
+        (number, src, dst, min(src, *(other for node, other in reach if node == src and (other, src) in reach)))
+        for number, reach in enumerate(map(distances, graphs))
+        for src, dst in graphs[number]
         if (dst, src) in reach
     }
-    found = graph.strong_components(edge_table, "graph", max_task_edges)
-    assert values(found, "src", "dst", "component") == sorted(expected)
+    rows = [(number, *edge) for number, edges in enumerate(graphs) for edge in edges]
+    found = graph.strong_components(local_table(spark, rows, "graph bigint, src bigint, dst bigint"), "graph")
+    assert values(found, "graph", "src", "dst", "component") == sorted(expected)
+
+
+def test_nearest_sources_along_long_chains_and_in_tangles(spark):
+    rng, sources = random.Random(6), [3, 8, 61, 1000, 1301]
+    edges = [(*edge, rng.random() < 0.97) for edge in [*tangled_edges(), *((n, n + 1) for n in range(1000, 1400))]]
+    arcs = [arc for src, dst, sure in edges for arc in ((src, dst, sure), (dst, src, sure))]
+    reach, sure_reach = (distances(arc[:2] for arc in arcs if arc[2] >= sure) for sure in (False, True))
+    ways = sorted(((node, depth, source) for (source, node), depth in reach.items() if source in sources), reverse=True)
+    expected = {node: (node, source, depth, sure_reach.get((source, node)) == depth) for node, depth, source in ways}
+    table = local_table(spark, edges, "src bigint, dst bigint, is_verified boolean")
+    found = graph.nearest_sources(table, local_table(spark, zip(sources), "node bigint"))
+    assert values(found, *found.columns) == sorted(way for node, way in expected.items() if node not in sources)

@@ -1,44 +1,87 @@
 """Reachability on edge tables with the columns ``src`` and ``dst``.
 
-The number of passes grows with the logarithm of a graph's depth, not with the depth. Every pass is written
-to the shared folder, so plans stay short and a lost executor costs one pass at most.
+Where it can, the number of passes grows with the logarithm of a graph's depth rather than with the depth. Every
+pass is written to the shared folder, so plans stay short and a lost executor costs one pass at most.
 """
 
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toolcrib.operators import small_graphs
 from toolcrib.operators.joins import skew_join
-from toolcrib.operators.reshape import union_all
 from toolcrib.sources.scratch import Passes, materialize
 
-cloudpickle.register_pickle_by_value(small_graphs)
-
-MAX_TASK_EDGES = 100_000
+# Stripping loose ends goes on while a pass leaves no more than this share of the edges.
+STRIPPING_SHARE = 0.9
+# Shortcuts around a ring would double for ever. A longer chain merely takes more passes.
+LONGEST_SHORTCUT = 1 << 24
 
 
 def shortest_paths(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Every pair of different nodes with a path between them, and its ``depth``; ``graph`` tells graphs apart.
 
     A shortest path longer than n steps starts with a shortest path of exactly n. Extending only those by the
-    known paths doubles the covered depth in each pass and derives few pairs twice.
+    known paths doubles the covered depth in each pass and derives few pairs twice. A pass writes only its new pairs.
     """
-    pair, passes = [*graph, "src", "dst"], Passes("paths")
-    paths = passes.save(edges.select(pair).where("src <> dst").distinct().withColumn("depth", F.lit(1)))
+    pair = [*graph, "src", "dst"]
+    direct = edges.select(pair).where("src <> dst").distinct()
+    paths = newest = materialize(direct.withColumn("depth", F.lit(1)), "paths")
     covered = 1
-    while not (longest := paths.where(F.col("depth") == covered)).isEmpty():
+    while not (longest := newest.where(F.col("depth") == covered)).isEmpty():
         heads = longest.selectExpr(*graph, "src", "dst AS via")
         tails = paths.selectExpr(*graph, "src AS via", "dst", f"depth + {covered} AS depth")
-        extended = skew_join(heads, tails, [*graph, "via"]).where("src <> dst").select(*pair, "depth")
-        paths = passes.save(paths.union(extended).groupBy(pair).agg(F.min("depth").alias("depth")))
-        covered *= 2
+        extended = skew_join(heads, tails, [*graph, "via"]).where("src <> dst").groupBy(pair)
+        newest = materialize(extended.agg(F.min("depth").alias("depth")).join(paths, pair, "left_anti"), "paths")
+        paths, covered = paths.union(newest), 2 * covered
     return paths
 
 
+def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """For each other ``node`` that edges in any direction connect to one of the nodes ``sources``, the nearest.
+
+    Returns that ``source``, the lowest of equally near ones, its ``depth``, and whether some shortest path to it has
+    ``is_verified`` on all its edges. The search spreads from the sources. Each pass also doubles the reach of the
+    shortcuts along unbranched chains, so that only branchings cost a pass each.
+    """
+    both_ways = edges.where("src <> dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "is_verified")
+    arcs = both_ways.groupBy("src", "dst").agg(F.expr("NOT bool_or(is_verified) AS doubted"))
+    arcs = materialize(arcs.selectExpr("src", "dst", "src AS before", "1 AS steps", "doubted"), "arcs")
+    passable = arcs.groupBy("src").count().where("count = 2").join(sources.toDF("src"), "src", "left_anti")
+    # A shortcut leaves ``src`` for ``after`` and comes to ``dst`` from ``before``.
+    shortcuts = arcs.join(passable, "src", "left_semi").withColumn("after", F.col("dst"))
+    shortcut_passes, passes = Passes("shortcuts"), Passes("nearest")
+    way = "named_struct('depth', 0, 'source', node, 'doubted', false) AS way"
+    known = passes.save(sources.toDF("node").selectExpr("node", way, "true AS improved"))
+    while not (frontier := known.where("improved").withColumnRenamed("node", "src")).isEmpty():
+        way = "named_struct('depth', way.depth + steps, 'source', way.source, 'doubted', way.doubted OR doubted)"
+        reached = skew_join(arcs.unionByName(shortcuts.drop("after")), frontier, "src")
+        offers = reached.selectExpr("dst AS node", f"{way} AS way", "true AS improved")
+        best = offers.union(known.withColumn("improved", F.lit(False))).groupBy("node")
+        best = best.agg(F.min(F.struct("way", "improved")).alias("best")).select("node", "best.*")
+        known, shortcuts = passes.save(best), shortcut_passes.save(_doubled(shortcuts))
+    return known.where("way.depth > 0").selectExpr("node", "way.source", "way.depth", "NOT way.doubted AS is_verified")
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    """Each shortcut followed by the one that goes on from its end without turning back, where there is one."""
+    onward = shortcuts.selectExpr("src AS dst", "struct(after, dst, before, steps, doubted) AS next")
+    return (
+        shortcuts.where(f"steps < {LONGEST_SHORTCUT}")
+        .join(onward, "dst")
+        .where("next.after <> before")
+        .selectExpr(
+            "src",
+            "next.dst",
+            "next.before",
+            "steps + next.steps AS steps",
+            "doubted OR next.doubted AS doubted",
+            "after",
+        )
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each linked ``node`` with the lowest node of its ``component``, ignoring direction.
 
@@ -109,23 +152,32 @@ def _split_pieces(edges: DataFrame, graph: str, seed: int) -> DataFrame:
     )
 
 
-def strong_components(edges: DataFrame, graph: str, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def _without_loose_ends(edges: DataFrame, graph: str) -> DataFrame:
+    """Strip the edges whose source has no parent or whose target has no child, for as long as that pays."""
+    passes, before = Passes("core"), edges.count()
+    while before:
+        entered = edges.selectExpr(graph, "dst AS src").distinct()
+        left = edges.selectExpr(graph, "src AS dst").distinct()
+        edges = passes.save(skew_join(skew_join(edges, entered, [graph, "src"], "semi"), left, [graph, "dst"], "semi"))
+        remaining = edges.count()
+        before = remaining if remaining <= STRIPPING_SHARE * before else 0
+    return edges
+
+
+def strong_components(edges: DataFrame, graph: str) -> DataFrame:
     """The distinct edges that lie on a cycle, each with the lowest node of its strongly connected ``component``.
 
-    ``graph`` is an integer column that tells graphs apart. A graph of up to ``max_task_edges`` edges is settled
-    inside a task. A larger one is split across the cluster until its pieces are settled or that small.
+    ``graph`` is an integer column that tells graphs apart. Most edges of a nearly acyclic graph go as loose ends. The
+    rest is split into pieces until each is strongly connected.
     """
-    pending = edges.where("src <> dst").selectExpr(graph, "'' AS piece", "src", "dst", "false AS is_strong").distinct()
-    piece, found = [graph, "piece"], []
+    distinct = edges.where("src <> dst").selectExpr(graph, "'' AS piece", "src", "dst", "false AS is_strong").distinct()
+    pieces = materialize(distinct, "pieces")
+    strong = pieces.limit(0)
     for seed in count():
-        pending = materialize(pending, "pieces")
-        totals = pending.groupBy(piece).agg(F.count("*").alias("edge_count"), F.min("src").alias("component"))
-        sized = skew_join(pending, totals, piece)
-        small = sized.where(f"NOT is_strong AND edge_count <= {max_task_edges}").select(*piece, "src", "dst")
-        large = sized.where(f"NOT is_strong AND edge_count > {max_task_edges}").select(*piece, "src", "dst")
-        schema = f"{graph} bigint, piece string, src bigint, dst bigint, component bigint"
-        settled = small.groupBy(piece).applyInArrow(small_graphs.edges_on_cycles, schema)
-        found += [part.select(graph, "src", "dst", "component") for part in (settled, sized.where("is_strong"))]
-        if large.isEmpty():
-            return union_all(found)
-        pending = _split_pieces(materialize(large, "large-pieces"), graph, seed)
+        pending = _without_loose_ends(pieces.where("NOT is_strong"), graph)
+        if pending.isEmpty():
+            break
+        pieces = materialize(_split_pieces(pending, graph, seed), "pieces")
+        strong = strong.union(pieces.where("is_strong"))
+    lowest = strong.groupBy(graph, "piece").agg(F.min("src").alias("component"))
+    return skew_join(strong, lowest, [graph, "piece"]).select(graph, "src", "dst", "component")

@@ -3,19 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toolcrib.operators.graph import connected_components
+from toolcrib.model.schemas import ITEM_ID
+from toolcrib.operators.graph import connected_components, nearest_sources
 from toolcrib.operators.joins import skew_join
+from toolcrib.plans.search.lookups import part_queries
 from toolcrib.sources.catalog import Catalog
+from toolcrib.sources.scratch import materialize
 
 INTERCHANGE_TYPES = ("alternate_part", "cross_reference")
 
 
-def alternate_groups(relationships: DataFrame, catalog: Catalog) -> DataFrame:
-    """Each part that has an alternate, with its group and the group's lowest part that is still on offer."""
+def _interchange_links(relationships: DataFrame) -> DataFrame:
     links = relationships.where(F.col("relationship_type_code").isin(*INTERCHANGE_TYPES))
-    links = links.selectExpr("parent_part_id AS src", "child_part_id AS dst")
+    return links.selectExpr("parent_part_id AS src", "child_part_id AS dst", "is_verified IS TRUE AS is_verified")
+
+
+def _between_parts(links: DataFrame, catalog: Catalog) -> DataFrame:
     for end in ("src", "dst"):
         links = skew_join(links, catalog.parts.selectExpr(f"part_id AS {end}"), end, "left_semi")
+    return links
+
+
+def alternate_groups(relationships: DataFrame, catalog: Catalog) -> DataFrame:
+    """Each part that has an alternate, with its group and the group's lowest part that is still on offer."""
+    links = _between_parts(_interchange_links(relationships), catalog)
     listed = catalog.candidates.selectExpr("part_id", "true AS is_listed").distinct()
     members = (
         connected_components(links)
@@ -30,3 +41,31 @@ def alternate_groups(relationships: DataFrame, catalog: Catalog) -> DataFrame:
     return skew_join(members, groups, "group_id").select(
         "part_id", "part_number", "group_id", "group_size", "is_listed", "listed_part_id"
     )
+
+
+def replacements(lines: DataFrame, relationships: DataFrame, alternates: DataFrame, catalog: Catalog) -> DataFrame:
+    """Each real part that is no longer offered, with its demand and its nearest alternate with a traceable offer."""
+    offer = f"""min(IF(trim(source_workbook) <> '' AND trim(source_sheet) <> '',
+        struct({ITEM_ID} AS replacement_item_id, source_workbook, source_sheet, source_row_number), NULL)) AS offer"""
+    offered = materialize(catalog.candidates.groupBy("part_id", "part_number").agg(F.expr(offer)), "offers")
+    quotable = offered.where("offer IS NOT NULL").selectExpr("part_id AS source", "part_number AS number", "offer")
+    noted = alternates.selectExpr("part_id", "alternate_part_id", "is_verified IS TRUE")
+    links = _between_parts(_interchange_links(relationships).union(noted), catalog)
+    nearest = skew_join(nearest_sources(links, quotable.select("source")), quotable, "source")
+    demand = part_queries(lines).groupBy(F.col("query").alias("part_number_normalized")).count()
+    return (
+        catalog.parts.where("NOT is_placeholder")
+        .join(offered, "part_id", "left_anti")
+        .join(nearest.withColumnRenamed("node", "part_id"), "part_id", "left")
+        .join(demand, "part_number_normalized", "left")
+        .selectExpr(
+            "part_id",
+            "part_number",
+            "coalesce(count, 0) AS line_count",
+            "source AS replacement_part_id",
+            "number AS replacement_part_number",
+            "depth AS link_count",
+            "is_verified",
+            "offer.*",
+        )
+    )

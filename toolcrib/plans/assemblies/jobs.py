@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from toolcrib.plans.assemblies import neighbours, structure
-from toolcrib.plans.assemblies.alternates import alternate_groups
+from toolcrib.plans.assemblies.alternates import alternate_groups, replacements
 from toolcrib.plans.search.answers import DEFAULT_LIMIT, check_limit
 from toolcrib.sources.catalog import Catalog
 from toolcrib.sources.tables import Source, Tables
@@ -54,3 +54,13 @@ def alternate_part_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Group parts connected by alternate or cross-reference links, and name a listed member of each group."""
     tables = Tables(spark, source)
     return alternate_groups(tables.read("part_relationships"), Catalog(tables.read))
+
+
+def discontinued_part_replacements(spark: SparkSession, source: Source) -> DataFrame:
+    """For parts that no active price book offers, count the requests and name the nearest alternate that is offered.
+
+    Follows alternate and cross-reference links and the experts' notes in ``part_alternates``, to any depth.
+    """
+    tables = Tables(spark, source)
+    inputs = map(tables.read, ("request_lines", "part_relationships", "part_alternates"))
+    return replacements(*inputs, Catalog(tables.read))

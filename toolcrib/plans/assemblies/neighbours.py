@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toolcrib.model.schemas import VERSION_ID
-from toolcrib.operators.joins import skew_join
+from toolcrib.operators.joins import fan_out, skew_join
 from toolcrib.operators.ranking import top_k
 from toolcrib.plans.search.answers import DEFAULT_LIMIT, Answers, asked_for
 from toolcrib.plans.search.lookups import assembly_queries, part_queries
@@ -34,3 +34,16 @@ def assemblies(lines: DataFrame, links: DataFrame, catalog: Catalog, limit: int
     parents = _linked_parts(asked, links, catalog, "dst", "src")
     counts = parents.groupBy("query").agg(F.count("*").alias("assembly_count"))
     return Answers(asked, top_k(parents, ["query"], [F.desc("is_verified"), "part_id"], limit).join(counts, "query"))
+
+
+def relations(subjects: DataFrame, links: DataFrame, catalog: Catalog) -> DataFrame:
+    """Each row of ``subjects`` with every direct component and assembly that its part has in its version."""
+    key = [VERSION_ID, "part_id"]
+    both_ways = "stack(2, 'component', src, dst, 'assembly', dst, src) AS (relation, part_id, related_part_id)"
+    related = (
+        skew_join(links.selectExpr(VERSION_ID, "is_verified", both_ways), subjects.select(key).distinct(), key)
+        .groupBy(*key, "relation", "related_part_id")
+        .agg(F.bool_or("is_verified").alias("is_verified"))
+    )
+    numbers = catalog.parts.selectExpr("part_id AS related_part_id", "part_number AS related_part_number")
+    return fan_out(subjects, skew_join(related, numbers, "related_part_id"), key, unbounded=True)

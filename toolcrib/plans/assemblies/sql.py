@@ -82,3 +82,29 @@ WITH RECURSIVE arcs AS (
 SELECT part_id, part_number, group_id, group_size, is_listed,
        min(part_id) FILTER (is_listed) OVER (PARTITION BY group_id) AS listed_part_id
 FROM members JOIN catalog_parts USING (part_id)"""
+
+DISCONTINUED_PART_REPLACEMENTS = f"""
+WITH RECURSIVE links (a, b, verified) AS (
+    SELECT parent_part_id, child_part_id, is_verified FROM part_relationships
+    WHERE relationship_type_code IN ('alternate_part', 'cross_reference')
+    UNION SELECT part_id, alternate_part_id, is_verified FROM part_alternates
+), arcs AS (
+    SELECT unnest([a, b]) AS here, unnest([b, a]) AS there, coalesce(verified, false) AS sure FROM links
+    WHERE a <> b AND a IN (SELECT part_id FROM catalog_parts) AND b IN (SELECT part_id FROM catalog_parts)
+), offers AS (
+    SELECT * FROM {CANDIDATES} WHERE trim(source_workbook, ' ') <> '' AND trim(source_sheet, ' ') <> ''
+    QUALIFY row_number() OVER (PARTITION BY part_id ORDER BY pricebook_item_id) = 1
+), reached (node, source, depth, verified) USING KEY (node, source) AS (
+    SELECT part_id, part_id, 0, true FROM offers
+    UNION ALL
+    SELECT there, source, depth + 1, bool_or(verified AND sure) FROM reached JOIN arcs ON here = node
+    WHERE there NOT IN (SELECT node FROM recurring.reached) GROUP BY ALL
+), nearest AS (
+    SELECT * FROM reached QUALIFY row_number() OVER (PARTITION BY node ORDER BY depth, source) = 1
+)
+SELECT p.part_id, p.part_number, (SELECT count(*) FROM {PART_QUERIES} WHERE q = p.part_number_normalized) AS line_count,
+       o.part_id AS replacement_part_id, o.part_number AS replacement_part_number, depth AS link_count,
+       verified AS is_verified, pricebook_item_id AS replacement_item_id, source_workbook, source_sheet,
+       source_row_number
+FROM catalog_parts p LEFT JOIN nearest ON node = p.part_id LEFT JOIN offers o ON o.part_id = source
+WHERE NOT is_placeholder AND p.part_id NOT IN (SELECT part_id FROM {CANDIDATES})"""
