@@ -94,6 +94,12 @@ def test_export_samples(spark, catalog, tmp_path):
     ]
 
 
+def test_the_search_sample_keeps_index_rows_without_an_item(spark, catalog, tmp_path):
+    jobs.catalog_export(spark, catalog(item_search_index=[make.search_row(1, "a"), make.search_row(99, "b")]), tmp_path)
+    sample = Publication(spark, tmp_path).read("search_sample")
+    assert values(sample, "pricebook_item_id", "part_number") == [(1, "4711"), (99, None)]
+
+
 def test_validation_can_be_told_what_to_expect(spark, catalog, tmp_path):
     source = catalog(pricebook_versions=[make.version(1, ingestion_runs=[{"status": "done"}])])
     options = {

@@ -12,10 +12,13 @@ ANCHOR_LENGTHS = (1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 12, 16, 24, 32, 64)
 def contains_join(needles: DataFrame, needle: str, haystacks: DataFrame, haystack: str, shortest: int = 1) -> DataFrame:
     """All pairs in which the text ``haystack`` contains the text ``needle``, of at least ``shortest`` characters.
 
-    Each haystack lists its stretches of the anchor lengths, which is linear in its length. A short needle is
-    its own anchor, so it meets only true matches; the whole of a longer one is verified after the join.
+    Each haystack lists its stretches of the anchor lengths that some needle uses, which is linear in its length. A
+    short needle is its own anchor, so it meets only true matches; the whole of a longer one is verified after the join.
     """
-    lengths = f"array({', '.join(str(n) for n in sorted({shortest, *(n for n in ANCHOR_LENGTHS if n > shortest)}))})"
+    possible = sorted({shortest, *(n for n in ANCHOR_LENGTHS if n > shortest)})
+    needle_lengths = needles.select(F.least(F.length(needle), F.lit(possible[-1]))).distinct().collect()
+    used = {max(n for n in possible if n <= length) for (length,) in needle_lengths if length >= shortest}
+    lengths = f"array({', '.join(map(str, sorted(used) or [shortest]))})"
     anchor = F.expr(f"left({needle}, array_max(filter({lengths}, n -> n <= length({needle}))))")
     stretches = F.expr(
         f"""array_distinct(flatten(transform(filter({lengths}, n -> n <= length({haystack})),

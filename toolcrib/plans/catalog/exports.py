@@ -55,9 +55,9 @@ def traceability_sample(wide: DataFrame) -> DataFrame:
 
 
 def search_sample(wide: DataFrame, search_index: DataFrame) -> DataFrame:
-    """The first rows of the search index, with the items they stand for."""
+    """The first rows of the search index, with the items they stand for, or nulls where there is none."""
     first = search_index.orderBy("item_search_index_id").limit(SEARCH_SAMPLE_ROWS)
-    return first.join(wide, ITEM_ID).selectExpr(
+    return first.join(wide.join(first, ITEM_ID, "left_semi"), ITEM_ID, "left").selectExpr(
         "item_search_index_id",
         ITEM_ID,
         "part_number",

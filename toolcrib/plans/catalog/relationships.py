@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toolcrib.functions.numbers import is_placeholder, normalize_assembly_query, normalize_number
+from toolcrib.functions.numbers import (
+    is_placeholder,
+    normalize_assembly_query,
+    normalize_number,
+    normalize_stored_assembly,
+)
 from toolcrib.model import rules
 from toolcrib.model.fields import CONTAINS_COMPONENT, RELATIONSHIP_TYPES
 from toolcrib.model.schemas import ITEM_ID, SEED_TABLES, VERSION_ID
@@ -22,10 +27,17 @@ def _components(catalog: Catalog) -> DataFrame:
     return naming.withColumn("assembly", normalize_assembly_query("complete_assembly_number"))
 
 
+def _spellings(catalog: Catalog) -> DataFrame:
+    """The lowest real part for each ``spelling`` of a number, with the ``assembly`` that it is without punctuation."""
+    real = catalog.parts.where("NOT is_placeholder").groupBy(F.col("part_number_normalized").alias("spelling"))
+    spelled = real.agg(F.min("part_id").alias("spelled_part_id"))
+    return spelled.withColumn("assembly", normalize_stored_assembly("spelling")).where("assembly <> ''")
+
+
 def _assemblies(catalog: Catalog) -> DataFrame:
-    """The real parts, under the number by which an item would name them as its ``assembly``."""
-    real = catalog.parts.where("NOT is_placeholder AND part_number_normalized <> ''")
-    return real.groupBy(F.expr("part_number_normalized AS assembly")).agg(F.expr("min(part_id) AS parent_part_id"))
+    """The part that each ``assembly`` stands for if no spelling decides: the unpunctuated one, else the lowest."""
+    preferred = "min_by(spelled_part_id, struct(spelling <> assembly, spelled_part_id)) AS usual_part_id"
+    return _spellings(catalog).groupBy("assembly").agg(F.expr(preferred))
 
 
 def unresolved_assemblies(catalog: Catalog) -> DataFrame:
@@ -45,12 +57,18 @@ def unresolved_assemblies(catalog: Catalog) -> DataFrame:
 
 
 def derived_links(catalog: Catalog) -> DataFrame:
-    """One unverified link per valid item whose assembly number is another real part of the catalog."""
+    """One unverified link per valid item whose assembly number is, punctuation apart, another real part."""
     items = catalog.items.where("is_valid_candidate")
     contexts = items.groupBy(VERSION_ID, F.col("part_id").alias("parent_part_id")).agg(
         F.min(ITEM_ID).alias("parent_pricebook_item_id")
     )
-    links = skew_join(_components(catalog), _assemblies(catalog), "assembly").where("parent_part_id <> part_id")
+    named = skew_join(_components(catalog), _assemblies(catalog), "assembly")
+    named = named.withColumn("spelling", normalize_number("complete_assembly_number"))
+    links = (
+        skew_join(named, _spellings(catalog), ["assembly", "spelling"], "left")
+        .withColumn("parent_part_id", F.coalesce("spelled_part_id", "usual_part_id"))
+        .where("parent_part_id <> part_id")
+    )
     return skew_join(links, contexts, [VERSION_ID, "parent_part_id"], "left").selectExpr(
         f"{ITEM_ID} AS child_pricebook_item_id",
         VERSION_ID,

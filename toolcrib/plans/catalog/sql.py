@@ -9,6 +9,7 @@ from toolcrib.functions.sql import (
     dimension,
     lower,
     number,
+    upper,
 )
 from toolcrib.model.fields import ATTRIBUTES, SEARCH_TEXT_LABELS
 from toolcrib.model.rules import FOREIGN_KEYS, RELATIONSHIP_CONTEXT, required_columns
@@ -69,6 +70,8 @@ FROM (SELECT *, {clean("logan_part_number")} AS alias_text, {lower("alias_text")
 ANTI JOIN item_aliases USING (part_id, alias_text_normalized)
 GROUP BY ALL"""
 
+_BARE_NUMBER = rf"regexp_replace({upper('part_number_normalized')}, '[ \t#/.-]', '', 'g')"
+
 DERIVE_RELATIONSHIPS = f"""
 SELECT pricebook_item_id AS child_pricebook_item_id, pricebook_version_id, p.part_id AS parent_part_id,
        i.part_id AS child_part_id,
@@ -77,8 +80,11 @@ SELECT pricebook_item_id AS child_pricebook_item_id, pricebook_version_id, p.par
        'assembly_contains_component' AS relationship_type_code, 'complete_assembly_number' AS relationship_source,
        source_sheet, source_row_number, 'derived' AS confidence_level, false AS is_verified
 FROM pricebook_items i
-JOIN catalog_parts p ON part_number_normalized = nullif({assembly_query("complete_assembly_number")}, '')
-WHERE is_valid_candidate AND NOT is_placeholder AND p.part_id <> i.part_id"""
+JOIN catalog_parts p ON {_BARE_NUMBER} = nullif({assembly_query("complete_assembly_number")}, '')
+WHERE is_valid_candidate AND NOT is_placeholder
+QUALIFY p.part_id <> i.part_id AND 1 = row_number() OVER (PARTITION BY pricebook_item_id ORDER BY
+    part_number_normalized <> {number("complete_assembly_number")},
+    part_number_normalized <> {_BARE_NUMBER}, p.part_id)"""
 
 UNRESOLVED_ASSEMBLY_NUMBERS = f"""
 SELECT {assembly_query("complete_assembly_number")} AS assembly_number_normalized,
@@ -86,7 +92,8 @@ SELECT {assembly_query("complete_assembly_number")} AS assembly_number_normalize
        count(*) AS item_count, count(DISTINCT pricebook_version_id) AS version_count
 FROM pricebook_items
 WHERE is_valid_candidate AND {number("complete_assembly_number")} NOT IN {PLACEHOLDERS}
-  AND assembly_number_normalized NOT IN (SELECT part_number_normalized FROM catalog_parts WHERE NOT is_placeholder)
+  AND assembly_number_normalized NOT IN (
+      SELECT {_BARE_NUMBER} AS bare FROM catalog_parts WHERE NOT is_placeholder AND bare <> '')
 GROUP BY ALL"""
 
 _DANGLES = " OR ".join(

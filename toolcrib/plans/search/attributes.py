@@ -1,8 +1,8 @@
 """Finding the items of a product family that meet all conditions of a request, exactly or within a tolerance.
 
 Joining condition by condition would pair a request with every item that meets just one of them. Instead an
-item lists each selection of its attributes, at most 2 ** 11 and usually a handful, and a request looks up
-the one selection that it asks about.
+item lists its values for each set of attribute names that its family is asked about, and a request looks up
+the one selection of values that it wants.
 """
 
 from collections.abc import Callable
@@ -38,28 +38,42 @@ def _conditions(lines: DataFrame, read_value: Callable[[Column], Column]) -> Dat
     return materialize(asking.select("line_id", query.alias("query")), "asked").where("size(query.conditions) > 0")
 
 
-def _selections(items: DataFrame, values: DataFrame, value_type: str) -> DataFrame:
-    """One row per item and non-empty ``selection`` of its ``(name, value)`` pairs that has each name once."""
-    selections = f"""aggregate(pairs, array(CAST(array() AS ARRAY<STRUCT<name: STRING, value: {value_type}>>)),
-        (found, pair) -> concat(found, transform(filter(found, earlier -> NOT array_contains(earlier.name, pair.name)),
-                                                 earlier -> array_append(earlier, pair))))"""
-    return (
-        skew_join(values, items.select(*_ITEM_COLUMNS), ITEM_ID)
+def _selections(items: DataFrame, values: DataFrame, asked: DataFrame, value_type: str) -> DataFrame:
+    """One row per item, set of ``names`` that its family is asked about, and ``selection`` of one value per name.
+
+    ``pairs`` lists all the item's values for those names, so it equals the selection unless a name has several.
+    """
+    held = (
+        skew_join(values.where("value IS NOT NULL"), items.select(*_ITEM_COLUMNS), ITEM_ID)
         .groupBy(*_ITEM_COLUMNS)
-        .agg(F.expr("sort_array(collect_set(IF(value IS NULL, NULL, struct(name, value)))) AS pairs"))
-        .selectExpr(*_ITEM_COLUMNS, f"explode({selections}) AS selection")
-        .where("size(selection) > 0")
+        .agg(F.expr("sort_array(collect_set(struct(name, value))) AS pairs"))
     )
+    held = materialize(held.withColumn("held_names", F.array_distinct("pairs.name")), "held-values")
+    requested = asked.selectExpr("query.product_family", "array_distinct(query.conditions.name) AS names").distinct()
+    shapes = skew_join(requested, held.select("product_family", "held_names").distinct(), "product_family")
+    selections = f"""aggregate(names, array(CAST(array() AS ARRAY<STRUCT<name: STRING, value: {value_type}>>)),
+        (found, name) -> flatten(transform(filter(pairs, pair -> pair.name = name),
+                                           pair -> transform(found, earlier -> array_append(earlier, pair)))))"""
+    return (
+        skew_join(held, shapes.where("size(array_except(names, held_names)) = 0"), ["product_family", "held_names"])
+        .withColumn("pairs", F.expr("filter(pairs, pair -> array_contains(names, pair.name))"))
+        .selectExpr(*_ITEM_COLUMNS, "names", "pairs", f"explode({selections}) AS selection")
+    )
+
+
+def text_conditions(lines: DataFrame) -> DataFrame:
+    """Each line's ``query`` with the values of its conditions as cleaned, lower-cased text."""
+    return _conditions(lines, lambda value: null_if_empty(text_key(value)))
 
 
 def by_attribute_values(
     lines: DataFrame, items: DataFrame, attributes: DataFrame, limit: int = DEFAULT_LIMIT
 ) -> Answers:
     """The items that have every wanted attribute value, compared as text. An unknown name matches nothing."""
-    asked = _conditions(lines, lambda value: null_if_empty(text_key(value)))
+    asked = text_conditions(lines)
     values = attributes.selectExpr(ITEM_ID, "attribute_name AS name", "attribute_value_normalized AS value")
     wanted = asked.selectExpr("inline(query.conditions)").where(F.col("name").isin(*ATTRIBUTES)).distinct()
-    selections = _selections(items, skew_join(values, wanted, ["name", "value"], "left_semi"), "STRING")
+    selections = _selections(items, skew_join(values, wanted, ["name", "value"], "left_semi"), asked, "STRING")
     matches = asked_for(selections, F.expr("struct(product_family, selection AS conditions)"), asked)
     return Answers(asked, top_k(matches, ["query"], preferred_first(), limit))
 
@@ -67,7 +81,7 @@ def by_attribute_values(
 def _probed_cells(tolerance: int, width: int) -> Column:
     """Every list of grid cells, one per name of a query, in which a matching item can lie.
 
-    Conditions are sorted, so the first one on a name has its lowest value. Any match is near that one too.
+    Conditions are sorted, so the first one on a name has its lowest value. Any match has a value near that one.
     """
     lowest = "query.conditions.value[CAST(array_position(query.conditions.name, name) AS INT) - 1]"
     nearby = f"sequence(greatest({lowest} - {tolerance}, 0) DIV {width}, ({lowest} + {tolerance}) DIV {width})"
@@ -96,15 +110,15 @@ def by_dimensions(
 
     values = attributes.withColumns({"name": F.col("attribute_name"), "value": ticks("attribute_value_text")})
     values = skew_join(values, queries.selectExpr("explode(names) AS name").distinct(), "name", "left_semi")
-    selections = _selections(items, values, "BIGINT").withColumn("names", F.col("selection.name"))
-    wanted = skew_join(selections, queries.select(shape).distinct(), shape, "left_semi")
-    leading = top_k(wanted, ["product_family", "selection"], [ITEM_ID], limit)
+    selections = _selections(items, values, asked, "BIGINT")
+    leading = top_k(selections, ["product_family", "pairs", "selection"], [ITEM_ID], limit)
     own_cells = F.expr(f"transform(selection.value, value -> value DIV {width})")
     placed = materialize(leading.withColumn("cells", own_cells), "placed-items")
 
     answerable = skew_join(queries, placed.select(shape).distinct(), shape, "left_semi")
     probes = answerable.withColumn("cells", F.explode(_probed_cells(tolerance, width)))
-    gaps = "transform(query.conditions, wanted -> abs(wanted.value - map_from_entries(selection)[wanted.name]))"
+    gaps = """transform(query.conditions, wanted -> array_min(
+        transform(filter(pairs, pair -> pair.name = wanted.name), pair -> abs(pair.value - wanted.value))))"""
     matches = (
         skew_join(placed, probes, [*shape, "cells"])
         .withColumn("gaps", F.expr(gaps))

@@ -14,6 +14,7 @@ from toolcrib.operators.ranking import top_k
 from toolcrib.operators.string_joins import contains_join, one_edit_join
 from toolcrib.plans.search.answers import DEFAULT_LIMIT, Answers, asked_for, preferred_first
 from toolcrib.plans.search.lookups import assembly_queries, part_queries, typed_queries
+from toolcrib.sources.scratch import materialize
 
 # Shorter queries would match almost anything as a substring or after an edit.
 SHORTEST_LOOSE_QUERY = 4
@@ -37,8 +38,8 @@ def by_assembly_number(lines: DataFrame, items: DataFrame, limit: int = DEFAULT_
     asked = assembly_queries(lines)
     queries = asked.select("query").distinct()
     stored = items.withColumn("stored", normalize_stored_assembly("complete_assembly_number")).where("stored <> ''")
-    leading = top_k(stored, ["stored"], preferred_first(), limit, "stored_rank")
-    numbers = stored.select("stored").distinct()
+    leading = materialize(top_k(stored, ["stored"], preferred_first(), limit, "stored_rank"), "leading-items")
+    numbers = leading.where("stored_rank = 1").select("stored")
 
     spellings = F.array_distinct(F.array("stored", F.regexp_replace("stored", f"^{ASSEMBLY_PREFIX}", "")))
     short = queries.where(F.length("query") < SHORTEST_LOOSE_QUERY)
