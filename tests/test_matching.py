@@ -5,12 +5,14 @@ import pytest
 from tests import builders as make
 from tests.builders import values
 from toolcrib.errors import ChecksFailed, InvalidOption
+from toolcrib.model.fields import ATTRIBUTES
 from toolcrib.plans.matching import jobs as matching
 from toolcrib.plans.matching.recommendations import require_retrieved
 from toolcrib.plans.requests import jobs as requests
 from toolcrib.plans.search import jobs as search
 from toolcrib.sources.constants import local_table
 from toolcrib.sources.publication import Publication
+from toolcrib.sources.tables import Tables
 
 
 @pytest.fixture
@@ -121,7 +123,7 @@ def test_request_meaning(spark, shop):
     ]
     assert values(meaning.where("size_no > 0"), "line_id", "size_no", "inches", "dimension", "dimension_basis") == [
         (1, 1, 4.375, "overshot_od", "stated"),
-        (1, 2, 2.0, "size", "usual_for_tool"),
+        (1, 2, 2.0, "size", "usual_for_family"),
         (2, 1, 2.0, "size", "search_form"),
         (3, 1, 3.0, "size", "search_form"),
     ]
@@ -145,6 +147,87 @@ def test_candidates_are_judged_but_never_added(spark, shop):
     ).first().explanation
 
 
+@pytest.fixture
+def shoe_shop(spark, make_source):
+    sizes = {"inside_diameter": "2", "total_length": "4", "shoe_od": "5"}
+    catalog = {
+        "pricebook_versions": [make.version(1)],
+        "catalog_parts": [make.part(1, "4711"), make.part(2, "4712")],
+        "pricebook_items": [
+            make.item(1, 1, description="Shoe"),
+            *[make.item(number, 2, description=f"Hopper {number}") for number in (2, 3, 4)],
+        ],
+        "item_attributes": [make.attribute(number, 1, *size) for number, size in enumerate(sizes.items())],
+        "item_search_index": [make.search_row(1, "Shoe")],
+        "domain_synonyms": [
+            make.synonym(1, "boot", "shoe", synonym_type="domain_term"),
+            make.synonym(2, "hppr", "hopper"),
+            make.synonym(3, "lhfc", "left hand full circle releasing"),
+        ],
+    }
+    return lambda *lines: make_source(**catalog, request_lines=list(lines))
+
+
+def asking(number: int, text: str, **form: str) -> dict:
+    return make.line(number, line_text=text, wanted_attributes=[{"name": name, "value": form[name]} for name in form])
+
+
+def test_a_candidate_must_fit_each_named_dimension_the_form_and_the_number(spark, shoe_shop):
+    lines = [
+        asking(1, 'shoe 2" ID 4" long 5" OD'),
+        asking(2, 'shoe 4" ID 2" long'),
+        asking(3, "hello; shoe; thanks", inside_diameter="9"),
+        asking(4, "shoe P/N 4712"),
+        asking(5, 'shoe 4" P/N 0815', hole_size="9"),
+    ]
+    assert values(matching.validate_candidates(spark, shoe_shop(*lines)), "line_id", "verdict", "conflicts") == [
+        (1, "fits", []),
+        (2, "does_not_fit", ["size"]),
+        (3, "does_not_fit", ["size"]),
+        (4, "does_not_fit", ["part number"]),
+        (5, "fits", []),
+    ]
+
+
+def test_a_line_is_read_by_itself_its_form_and_the_catalog_but_not_by_its_batch(spark, shoe_shop):
+    lines = [asking(1, 'left hand full circle releasing hppr 4"'), asking(2, 'shoe 5" OD')]
+    lines += [asking(3, 'boot 5" OD', shoe_od="5"), *[asking(number, 'lhfc 4"', hole_size="4") for number in (4, 5, 6)]]
+    columns = ("line_id", "component", "qualities", "dimension", "dimension_basis")
+    together, alone = (
+        values(requests.extract_request_meaning(spark, shoe_shop(*batch)), *columns) for batch in (lines, lines[:1])
+    )
+    assert together[:4] == [
+        (1, "hopper", ["left hand full circle releasing"], "total_length", "listed_in_family"),
+        (2, "shoe", [], "shoe_od", "stated"),
+        (3, "shoe", [], "shoe_od", "stated"),
+        (4, None, ["left hand full circle releasing"], "hole_size", "search_form"),
+    ]
+    assert alone == together[:1]
+
+
+def test_guessed_dimensions_mostly_agree_with_forms_that_were_held_back(spark, sample_data, tmp_path):
+    tables = sample_data / "sf0.01"
+    without_forms = Tables(spark, tables).read("request_lines").drop("wanted_attributes")
+    Publication(spark, tmp_path).publish("request_lines", without_forms)
+    known = requests.extract_request_meaning(spark, tables).where("dimension_basis = 'search_form'")
+    guessed = requests.extract_request_meaning(spark, [tmp_path, tables])
+    truths, guesses = (set(values(rows, "line_id", "entry_no", "size_no", "dimension")) for rows in (known, guessed))
+    assert len(truths) > 100 and len(truths & guesses) / len(truths) > 0.6
+
+
+def test_each_wanted_dimension_is_judged_on_its_own(spark, make_source):
+    held = [(name, "2") for name in ATTRIBUTES] + [("size", "4")]
+    wanted = [held, [("size", "2.01"), ("size", "4.02")], [("size", "2"), ("size", "3")]]
+    source = make_source(
+        pricebook_versions=[make.version(1)],
+        catalog_parts=[make.part(1, "4711")],
+        pricebook_items=[make.item(1, 1)],
+        item_attributes=[make.attribute(number, 1, *pair) for number, pair in enumerate(held)],
+        request_lines=[make.line(number, wanted_attributes=pairs) for number, pairs in enumerate(wanted)],
+    )
+    assert values(search.dimension_range_search(spark, source), "line_id", "deviation") == [(0, 0), (1, 300)]
+
+
 def test_term_proposals_need_agreeing_evidence_and_skip_what_is_known(spark, shop):
     confirmed = {"feedback": "accepted", "proposed_numbers": ["4712"]}
     lines = [
@@ -153,10 +236,12 @@ def test_term_proposals_need_agreeing_evidence_and_skip_what_is_known(spark, sho
         make.line(3, line_text="gazit, brass", scope_key="mining", part_query="4721", **confirmed),
         make.line(4, line_text="gazit", feedback="rejected", proposed_numbers=["K-700"]),
         make.line(5, line_text="zork", part_query="Long  Pin", expected_part_number="k-700"),
-        make.line(6, part_query="old axle", expected_part_number="K-700"),
+        make.line(6, part_query="long pin", expected_part_number="K-700"),
+        make.line(7, part_query="said once", expected_part_number="K-700"),
+        *[make.line(number, part_query="old axle", expected_part_number="K-700") for number in (8, 9)],
     ]
     proposals = requests.mine_synonyms(spark, shop(*lines, lines[0]))
     assert values(proposals, "kind", "term", "canonical_term", "scope_key", "support_count", "confidence") == [
-        ("alias", "long pin", "K-700", "global", 1, 1.0),
+        ("alias", "long pin", "K-700", "global", 2, 1.0),
         ("synonym", "gazit", "washer", "mining", 3, 1.0),
     ]

@@ -1,6 +1,6 @@
 """Evidence from every retrieval method, and the one transparent ranking that adds it up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ from toolcrib.operators.ranking import top_k
 from toolcrib.operators.reshape import union_all
 from toolcrib.plans.search import attributes, numbers, similarity
 from toolcrib.session import run_together
-from toolcrib.sources.catalog import Catalog
+from toolcrib.sources.catalog import Catalog, one_row_per_item
 from toolcrib.sources.scratch import materialize
 
 RANKED_ITEMS = 10
@@ -23,6 +23,7 @@ class Method(NamedTuple):
     matched_field: str
     weight: int
     finding: str
+    score: str = "NULL"
 
 
 METHODS = {
@@ -30,16 +31,17 @@ METHODS = {
     "assembly": Method("assembly_number", 1, "belongs to the requested assembly"),
     "alias": Method("alias_text", 1, "is known under the requested name"),
     "attribute": Method("attribute_value", 1, "has every requested attribute value"),
-    "keyword": Method("search_text", 1, "shares words with the request"),
-    "semantic": Method("embedding", 1, "is close to the request in meaning"),
+    "keyword": Method("search_text", 1, "shares words with the request", "score"),
+    "semantic": Method("embedding", 1, "is close to the request in meaning", "similarity"),
 }
 
 
 class Retrieval(NamedTuple):
-    """The ``evidence`` rows for a batch of lines, and the ``candidates`` that they point to."""
+    """The ``evidence`` rows for a batch of lines, the ``candidates`` that they point to, and their ``search_rows``."""
 
     evidence: DataFrame
     candidates: DataFrame
+    search_rows: DataFrame
 
     def ranking(self, limit: int = RANKED_ITEMS) -> DataFrame:
         """Each line's best items by the sum of their contributions, with the methods that found them."""
@@ -67,13 +69,17 @@ def _as_evidence(name: str, results: DataFrame) -> DataFrame:
         "result_rank AS method_rank",
         f"CAST(CAST({method.weight} AS DECIMAL(10, 4)) / result_rank AS DECIMAL(10, 4)) AS rank_contribution",
         f"'The item {method.finding}, and is result ' || result_rank || ' of the {name} search.' AS explanation",
+        f"DOUBLE({method.score}) AS score",
     )
 
 
 def retrieve(
-    distinct_lines: DataFrame, catalog: Catalog, store: Callable[[DataFrame], DataFrame] | None = None
+    distinct_lines: DataFrame,
+    catalog: Catalog,
+    store: Callable[[DataFrame], DataFrame] | None = None,
+    methods: Sequence[str] = tuple(METHODS),
 ) -> Retrieval:
-    """Run all six searches side by side on one copy of the candidates.
+    """Run the searches side by side on one copy of the candidates and of their search rows.
 
     ``store`` writes the evidence of one method and returns it as written; by default it goes to scratch.
     """
@@ -85,17 +91,18 @@ def retrieve(
         lambda: materialize(distinct_lines.select(*inputs, "wanted_attributes", "embedding"), "lines"),
         lambda: materialize(catalog.candidates, "candidates"),
     )
+    search_rows = materialize(one_row_per_item(catalog.search_index.join(items, ITEM_ID, "left_semi")), "search-rows")
     ranked = (ITEM_ID, "result_rank")
     searches = {
         "exact": lambda: numbers.by_part_number(lines, items).per_line(*ranked),
         "assembly": lambda: numbers.by_assembly_number(lines, items).per_line(*ranked),
         "alias": lambda: numbers.by_alias(lines, items, catalog.read("item_aliases")).per_line(*ranked),
         "attribute": lambda: attributes.by_attribute_values(lines, items, catalog.attributes).per_line(*ranked),
-        "keyword": lambda: similarity.by_keywords(lines, items, catalog.search_rows, catalog.read("domain_synonyms")),
-        "semantic": lambda: similarity.by_meaning(lines, items, catalog.search_rows),
+        "keyword": lambda: similarity.by_keywords(lines, items, search_rows, catalog.read("domain_synonyms")),
+        "semantic": lambda: similarity.by_meaning(lines, items, search_rows),
     }
 
     def gather(name: str) -> DataFrame:
         return store(_as_evidence(name, searches[name]()))
 
-    return Retrieval(union_all(run_together(spark, *[partial(gather, name) for name in METHODS])), items)
+    return Retrieval(union_all(run_together(spark, *[partial(gather, name) for name in methods])), items, search_rows)

@@ -5,9 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toolcrib.plans.matching import evaluation, recommendations, validation
+from toolcrib.model.schemas import ITEM_ID, VERSION_ID
+from toolcrib.operators.joins import skew_join
+from toolcrib.plans.assemblies import neighbours, structure
+from toolcrib.plans.matching import evaluation, recommendations, tracing, validation
 from toolcrib.plans.matching.evidence import retrieve
-from toolcrib.plans.requests.meaning import entry_meanings
+from toolcrib.plans.requests.meaning import entry_meanings, learn_lexicon
 from toolcrib.session import run_together
 from toolcrib.sources.catalog import Catalog
 from toolcrib.sources.publication import Location, open_output
@@ -23,11 +26,37 @@ def _open(spark: SparkSession, source: Source, requests: Location | None = None)
 def candidate_evidence(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
     """Record which retrieval methods found each item for each line, and what each adds to its rank.
 
-    Writes ``candidate_evidence``.
+    Writes ``candidate_evidence``, which also has the ``score`` of keyword and semantic matches.
     """
     with open_output(spark, output, "candidate_evidence").draft() as draft:
         draft.clear("candidate_evidence")
-        return retrieve(*_open(spark, source), partial(draft.write, "candidate_evidence", append=True)).evidence
+        retrieval = retrieve(*_open(spark, source), partial(draft.write, "candidate_evidence", append=True))
+    return retrieval.evidence.drop("score")
+
+
+def trace_matched_values(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
+    """Show for every retrieved item which term of the request matched which stored value, and in which record.
+
+    Writes ``matched_values``.
+    """
+    lines, catalog = _open(spark, source)
+    traces = tracing.matched_values(retrieve(lines, catalog), lines, catalog)
+    return open_output(spark, output, "trace_matched_values").publish("matched_values", traces)
+
+
+def answer_relationship_questions(spark: SparkSession, source: Source) -> DataFrame:
+    """Work out from a line's wording which part it means, and list what that part contains and belongs to.
+
+    Wording only finds the subject. The answers are links stored for the subject's version; none is guessed.
+    """
+    lines, catalog = _open(spark, source)
+    retrieval = retrieve(lines, catalog, methods=("keyword", "semantic"))
+    subjects = skew_join(retrieval.ranking(1), retrieval.candidates.select(ITEM_ID, VERSION_ID), ITEM_ID)
+    subjects = materialize(subjects.select("line_id", ITEM_ID, VERSION_ID, "part_id"), "subjects")
+    links = structure.containment_links(catalog.read("part_relationships"))
+    return neighbours.relations(subjects, links, catalog).select(
+        "line_id", "relation", "related_part_id", "related_part_number", "is_verified", ITEM_ID, "part_id"
+    )
 
 
 def candidate_ranking(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,13 +70,14 @@ def validate_candidates(spark: SparkSession, source: Source) -> DataFrame:
     The ``verdict`` is ``fits``, ``doubtful``, ``does_not_fit``, or ``undecided`` if nothing can be compared.
     """
     lines, catalog = _open(spark, source)
+    synonyms = catalog.read("domain_synonyms")
     ranking, meanings, facts = run_together(
         spark,
         lambda: retrieve(lines, catalog).ranking(),
-        lambda: entry_meanings(lines, catalog.read("domain_synonyms")),
+        lambda: entry_meanings(lines, synonyms, materialize(learn_lexicon(synonyms, catalog.items), "lexicon")),
         lambda: materialize(validation.item_facts(catalog), "item-facts"),
     )
-    return validation.verdicts(ranking, lines, meanings, facts)
+    return validation.verdicts(ranking, validation.demands(lines, meanings, catalog.parts), facts)
 
 
 def match_requests(

@@ -1,6 +1,16 @@
 """What the matching jobs return, in DuckDB SQL."""
 
-from toolcrib.functions.sql import CANDIDATES, DISTINCT_LINES, invents_nothing, number, numbers
+from toolcrib.functions.sql import (
+    CANDIDATES,
+    DISTINCT_LINES,
+    clean,
+    invents_nothing,
+    lower,
+    number,
+    numbers,
+    words,
+)
+from toolcrib.plans.requests.sql import REPLACED_WORDS
 from toolcrib.plans.search import sql as search
 
 _SEARCHES = (
@@ -87,3 +97,60 @@ WITH results AS (
 )
 SELECT retrieval_method, count(line_id) AS line_count, count(*) FILTER (is_answered) AS answered_count, {_RANK_METRICS}
 FROM tried GROUP BY retrieval_method"""
+
+TRACE_MATCHED_VALUES = f"""{REPLACED_WORDS}, traces (
+    line_id, pricebook_item_id, retrieval_method, query_term, matched_value, source_table, source_record_id,
+    via_synonym, score
+) AS (
+    SELECT line_id, pricebook_item_id, 'exact', part_number_normalized, part_number, 'catalog_parts', part_id, false,
+           NULL::DOUBLE
+    FROM ({search.SEARCH_EXACT_PART})
+    UNION ALL
+    SELECT line_id, pricebook_item_id, 'assembly', matched_assembly_number_normalized, complete_assembly_number,
+           'pricebook_items', pricebook_item_id, false, NULL
+    FROM ({search.SEARCH_ASSEMBLY_NUMBER})
+    UNION ALL
+    SELECT line_id, i.pricebook_item_id, 'alias', alias_text_normalized, alias_text, 'item_aliases', item_alias_id,
+           false, NULL
+    FROM ({search.ALIAS_LOOKUP}) JOIN {DISTINCT_LINES} USING (line_id) JOIN pricebook_items i USING (pricebook_item_id)
+    JOIN item_aliases a ON a.is_active AND alias_text_normalized = {lower(clean("part_query"))}
+    WHERE coalesce(a.pricebook_item_id = i.pricebook_item_id, a.part_id = i.part_id)
+    UNION ALL
+    SELECT line_id, pricebook_item_id, 'attribute', attribute_name || '=' || attribute_value_normalized,
+           attribute_value_text, 'item_attributes', item_attribute_id, false, NULL
+    FROM ({search.ATTRIBUTE_FILTER}) JOIN item_attributes USING (pricebook_item_id)
+    JOIN (SELECT line_id, unnest(wanted_attributes) AS wanted FROM {DISTINCT_LINES}) USING (line_id)
+    WHERE attribute_name = {lower(clean("wanted.name"))}
+      AND attribute_value_normalized = nullif({lower(clean("wanted.value"))}, '')
+    UNION ALL
+    SELECT line_id, pricebook_item_id, 'keyword', spoken,
+           list_filter(yields, lambda piece: list_contains(held, piece))[1] AS shared,
+           'item_search_index', item_search_index_id, replacement IS NOT NULL, score
+    FROM ({search.KEYWORD_SEARCH})
+    JOIN (SELECT *, {words("search_text")} AS held FROM item_search_index) USING (pricebook_item_id)
+    JOIN (SELECT *, word AS spoken, {words("coalesce(replacement, word)")} AS yields FROM replaced) USING (line_id)
+    WHERE shared IS NOT NULL
+    UNION ALL
+    SELECT line_id, pricebook_item_id, 'semantic', '', NULL, 'item_search_index', item_search_index_id, false,
+           similarity
+    FROM ({search.SEMANTIC_TOPK}) JOIN item_search_index USING (pricebook_item_id)
+)
+SELECT * FROM traces QUALIFY 1 = row_number() OVER (
+    PARTITION BY line_id, pricebook_item_id, retrieval_method, query_term ORDER BY source_record_id, matched_value)"""
+
+ANSWER_RELATIONSHIP_QUESTIONS = f"""
+WITH subjects AS (
+    SELECT line_id, pricebook_item_id FROM ({CANDIDATE_EVIDENCE}) WHERE retrieval_method IN ('keyword', 'semantic')
+    GROUP BY line_id, pricebook_item_id
+    QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY sum(rank_contribution) DESC, pricebook_item_id) = 1
+), links AS (
+    SELECT pricebook_version_id, is_verified, unnest(['component', 'assembly']) AS relation,
+           unnest([parent_part_id, child_part_id]) AS part_id,
+           unnest([child_part_id, parent_part_id]) AS related_part_id
+    FROM part_relationships
+    WHERE relationship_type_code = 'assembly_contains_component' AND parent_part_id <> child_part_id
+)
+SELECT line_id, relation, related_part_id, p.part_number AS related_part_number,
+       coalesce(bool_or(is_verified), false) AS is_verified, pricebook_item_id, links.part_id
+FROM subjects JOIN pricebook_items USING (pricebook_item_id) JOIN links USING (pricebook_version_id, part_id)
+JOIN catalog_parts p ON p.part_id = related_part_id GROUP BY ALL"""

@@ -1,6 +1,6 @@
 """Whether a retrieved item really is what was asked for, point by point and in words a person can check."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toolcrib.functions.dimensions import TICKS_PER_INCH, inches
@@ -9,24 +9,29 @@ from toolcrib.functions.text import words
 from toolcrib.model.schemas import ITEM_ID
 from toolcrib.operators.joins import skew_join
 from toolcrib.operators.ranking import first_row
+from toolcrib.plans.requests.sizes import form_sizes
 from toolcrib.plans.search.attributes import TOLERANCE_TICKS
 from toolcrib.sources.catalog import Catalog
 
 # Point of comparison -> whether request and item agree on it; null where either is silent.
 POINTS = {
-    "part number": "IF(part_number_normalized IN (typed, part_ref), true, NULL)",
+    "part number": "IF(part_number_normalized IN (typed, part_ref), true, NOT coalesce(typed_is_real, ref_is_real))",
     "component": "contains(described, ' ' || component || ' ')",
     "tool": "IF(contains(described, ' ' || tool_family || ' '), true, contains(titled, ' ' || tool_family || ' '))",
     "qualities": "IF(size(qualities) > 0, forall(qualities, word -> contains(described, ' ' || word || ' ')), NULL)",
-    "size": f"""IF(size(sizes) > 0 AND size(dimensions) > 0, forall(sizes.inches, wanted ->
-                   exists(dimensions, held -> abs(held - wanted) <= {TOLERANCE_TICKS / TICKS_PER_INCH})), NULL)""",
+    "size": "array_min(size_outcomes)",
 }
 
+# For each wanted size, whether the item has it under a name that it can mean; null if it has no such attribute.
+_SIZE_OUTCOMES = f"""transform(wanted_sizes, wanted -> array_max(transform(
+    filter(dimensions, held -> wanted.names IS NULL OR array_contains(wanted.names, held.name)),
+    held -> abs(held.inches - wanted.inches) <= {TOLERANCE_TICKS / TICKS_PER_INCH})))"""
+
 _VERDICT = """CASE
     WHEN size(agreements) = 0 AND size(conflicts) = 0 THEN 'undecided'
     WHEN size(conflicts) = 0 AND arrays_overlap(agreements, array('part number', 'component')) THEN 'fits'
     WHEN size(conflicts) = 0 OR array_contains(agreements, 'part number') THEN 'doubtful'
-    WHEN array_contains(agreements, 'component') AND size(conflicts) = 1 THEN 'doubtful'
+    WHEN array_contains(agreements, 'component') AND conflicts IN (array('tool'), array('qualities')) THEN 'doubtful'
     ELSE 'does_not_fit' END"""
 
 _EXPLANATION = """coalesce(nullif(concat_ws(' ',
@@ -41,9 +46,8 @@ def item_facts(catalog: Catalog) -> DataFrame:
     def spaced(text: Column | str) -> Column:
         return F.concat(F.lit(" "), F.array_join(words(text), " "), F.lit(" "))
 
-    dimensions = catalog.attributes.groupBy(ITEM_ID).agg(
-        F.collect_set(inches("attribute_value_text")).alias("dimensions")
-    )
+    dimension = F.struct(F.col("attribute_name").alias("name"), inches("attribute_value_text").alias("inches"))
+    dimensions = catalog.attributes.groupBy(ITEM_ID).agg(F.collect_set(dimension).alias("dimensions"))
     titled = F.when(~F.col("section_title").startswith("UNKNOWN"), spaced("section_title"))
     return (
         catalog.with_section(catalog.candidates)
@@ -58,23 +62,42 @@ def item_facts(catalog: Catalog) -> DataFrame:
     )
 
 
-def verdicts(ranking: DataFrame, distinct_lines: DataFrame, meanings: DataFrame, facts: DataFrame) -> DataFrame:
+def demands(distinct_lines: DataFrame, meanings: DataFrame, parts: DataFrame) -> DataFrame:
+    """What each entry asks for, with its ``wanted_sizes`` and whether the numbers that it names are real parts.
+
+    A line's search form goes with the first entry that names a component, or else with its first.
+    """
+    typed = normalize_number("part_query").alias("typed")
+    asked = distinct_lines.select("line_id", typed, form_sizes().alias("form")).join(meanings, "line_id", "left")
+    has_form = F.row_number().over(Window.partitionBy("line_id").orderBy(F.isnull("component"), "entry_no")) == 1
+    wanted = """concat(
+        coalesce(transform(sizes, size -> named_struct('inches', size.inches, 'names', size.dimensions)), array()),
+        transform(filter(form, field -> has_form),
+                  field -> named_struct('inches', field.inches, 'names', array(field.name))))"""
+    asked = asked.withColumn("has_form", has_form).withColumn("wanted_sizes", F.expr(wanted))
+    asked = asked.withColumn("typed", F.when(F.col("has_form"), F.col("typed")))
+    real = parts.where("NOT is_placeholder").selectExpr("nullif(part_number_normalized, '')").distinct()
+    for number, flag in (("typed", "typed_is_real"), ("part_ref", "ref_is_real")):
+        asked = skew_join(asked, real.toDF(number).withColumn(flag, F.lit(True)), number, "left")
+    return asked
+
+
+def verdicts(ranking: DataFrame, asked: DataFrame, facts: DataFrame) -> DataFrame:
     """Exactly the rows of ``ranking``, each judged against the entry of its line that it suits best."""
 
     def points(outcome: str) -> str:
         return f"map_keys(map_filter(points, (point, agrees) -> agrees IS {outcome}))"
 
-    asked = distinct_lines.select("line_id", normalize_number("part_query").alias("typed")).join(
-        meanings, "line_id", "left"
-    )
     outcomes = ", ".join(f"'{point}', {agrees}" for point, agrees in POINTS.items())
     compared = (
         skew_join(ranking, facts, ITEM_ID)
         .join(asked, "line_id")
+        .withColumn("size_outcomes", F.expr(_SIZE_OUTCOMES))
         .withColumn("points", F.expr(f"map({outcomes})"))
         .selectExpr("*", f"{points('TRUE')} AS agreements", f"{points('FALSE')} AS conflicts")
     )
-    best = first_row(compared, ["line_id", ITEM_ID], [F.expr("size(conflicts) - size(agreements)"), "entry_no"])
+    silent, misfit = F.expr("size(conflicts) + size(agreements) = 0"), F.expr("size(conflicts) - size(agreements)")
+    best = first_row(compared, ["line_id", ITEM_ID], [silent, misfit, "entry_no"])
     return best.selectExpr(
         "line_id",
         ITEM_ID,

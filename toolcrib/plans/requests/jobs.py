@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from toolcrib.plans.requests import meaning, mining
+from toolcrib.plans.requests import meaning, mining, sizes
 from toolcrib.plans.requests.entries import entries
 from toolcrib.plans.requests.synonyms import with_normalized_text
 from toolcrib.sources.catalog import Catalog
-from toolcrib.sources.publication import Location, open_output
+from toolcrib.sources.publication import Location, Publication, open_output
 from toolcrib.sources.scratch import materialize
 from toolcrib.sources.tables import Source, Tables
 
@@ -22,15 +22,24 @@ def apply_synonyms(spark: SparkSession, source: Source) -> DataFrame:
     return with_normalized_text(tables.read_distinct("request_lines"), tables.read("domain_synonyms"))
 
 
-def extract_request_meaning(spark: SparkSession, source: Source) -> DataFrame:
+def extract_request_meaning(
+    spark: SparkSession, source: Source, output: Location | None = None, *, model: Location | None = None
+) -> DataFrame:
     """Read from each entry of a request its component, tool, qualities, quantity, quoted numbers and sizes.
 
-    One row per entry and size. ``dimension`` is the attribute that a size means and ``dimension_basis`` why:
-    ``stated`` in the text, equal to a value of the ``search_form``, or ``usual_for_tool``.
+    One row per entry and size. ``dimension`` is the attribute that a size means and ``dimension_basis`` why: ``stated``
+    in the text, equal to a value of the ``search_form``, or a guess from the catalog (``listed_in_family``,
+    ``usual_for_family``). Writes the ``lexicon`` of phrases and roles, unless ``model`` names an output that has one.
     """
     tables = Tables(spark, source)
-    meanings = meaning.entry_meanings(tables.read_distinct("request_lines"), tables.read("domain_synonyms"))
-    return meaning.with_size_rows(meanings)
+    catalog, synonyms = Catalog(tables.read), tables.read("domain_synonyms")
+    if model is None:
+        learned = meaning.learn_lexicon(synonyms, catalog.items)
+        lexicon = open_output(spark, output, "extract_request_meaning").publish("lexicon", learned)
+    else:
+        lexicon = Publication(spark, model).read("lexicon")
+    meanings = meaning.entry_meanings(tables.read_distinct("request_lines"), synonyms, lexicon)
+    return sizes.with_size_rows(meanings, catalog)
 
 
 def mine_synonyms(
@@ -39,15 +48,17 @@ def mine_synonyms(
     output: Location | None = None,
     *,
     min_support: int = mining.MIN_SYNONYM_SUPPORT,
+    min_alias_support: int = mining.MIN_ALIAS_SUPPORT,
     min_confidence: float = mining.MIN_CONFIDENCE,
 ) -> DataFrame:
     """Propose new synonyms and customer aliases from confirmed matches, with the evidence for each.
 
+    A synonym needs ``min_support`` lines that agree on it, and an alias ``min_alias_support``.
     Writes ``term_proposals``; the synonym and alias tables themselves are left to the expert.
     """
     tables = Tables(spark, source)
     catalog = Catalog(tables.read)
     confirmed = materialize(mining.confirmed_lines(tables.read_distinct("request_lines"), catalog), "confirmed")
     synonyms = mining.synonym_proposals(confirmed, catalog, tables.read("domain_synonyms"), min_support, min_confidence)
-    aliases = mining.alias_proposals(confirmed, catalog, tables.read("item_aliases"), min_confidence)
+    aliases = mining.alias_proposals(confirmed, catalog, tables.read("item_aliases"), min_alias_support, min_confidence)
     return open_output(spark, output, "mine_synonyms").publish("term_proposals", synonyms.unionByName(aliases))

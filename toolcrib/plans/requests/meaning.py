@@ -1,51 +1,37 @@
 """What each entry of a request asks for: the component, the tool it is for, its qualities and its sizes.
 
 The vocabulary is the one that the synonym rules already keep, so experts extend both in one place. Words are
-resolved through those rules and, failing that, through a single typing mistake.
+resolved through those rules and, failing that, through a single typing mistake. Nothing is learned from other
+requests, so a line reads the same alone as in any batch.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toolcrib.functions.dimensions import inches
 from toolcrib.functions.text import null_if_empty, text_key, words
 from toolcrib.operators.joins import skew_join
 from toolcrib.operators.ranking import ordered_list
 from toolcrib.operators.string_joins import one_edit_join
-from toolcrib.plans.requests.entries import SIZE, entries
+from toolcrib.plans.requests.entries import entries
+from toolcrib.plans.requests.sizes import entry_sizes, form_sizes
 from toolcrib.plans.requests.synonyms import with_replacement
-from toolcrib.session import run_together
 from toolcrib.sources.scratch import materialize
 
 ENTRY = ["line_id", "entry_no"]
-LONGEST_PHRASE = 3
 SHORTEST_CORRECTED_WORD = 4
 
 # Words that name a whole tool rather than a quality, and words that only connect others.
 WHOLE_TOOL_WORDS = ("unit", "assembly", "kit")
 CONNECTING_WORDS = ("for", "with")
 
-# Words that say, right after a size, which attribute it is.
-DIMENSION_WORDS = {
-    "OD": "overshot_od",
-    "ID": "inside_diameter",
-    "CATCH": "catch_size",
-    "HOLE": "hole_size",
-    "LONG": "total_length",
-}
-
-# How often a word must be seen, and how seldom beside a component, to count as a component.
+# In how many catalog descriptions a word must be seen, and how seldom beside a component, to count as a component.
 MIN_MENTIONS = 3
 MAX_SHARE_BESIDE_COMPONENT = 0.2
 
-# A size in the text and a value in the search form are the same if they differ by less than this many inches.
-SAME_SIZE = 0.005
-
-_SIZE_WITH_UNIT = SIZE + '(?:"| ?(?:IN|MM)(?![A-Z]))'
-_SIZE_PHRASE = f"({_SIZE_WITH_UNIT})(?: ({'|'.join(DIMENSION_WORDS)})(?![A-Z]))?"
 
-
-def lexicon(synonyms: DataFrame) -> DataFrame:
+def _declared_roles(synonyms: DataFrame) -> DataFrame:
     """Each known ``phrase`` with its ``role`` and, for a component of just one kind of tool, its ``home_tool``.
 
     What a rule applies to is a tool. What is tied to a tool or has a trade name is a component.
@@ -70,6 +56,40 @@ def lexicon(synonyms: DataFrame) -> DataFrame:
     )
 
 
+def _mentions(texts: DataFrame, key: Sequence[str], phrases: DataFrame) -> DataFrame:
+    """The phrases ``found`` in each list of ``resolved`` words. One inside a longer one does not count by itself."""
+    longest = phrases.agg(F.max(F.size(F.split("phrase", " ")))).first()[0] or 1
+    stretches = f"""flatten(transform(resolved, (word, at) -> transform(
+        sequence(1, least({longest}, size(resolved) - at)),
+        n -> named_struct('start', at, 'stop', at + n, 'phrase', array_join(slice(resolved, at + 1, n), ' ')))))"""
+    outermost = """filter(found, inner -> NOT exists(found,
+        outer -> outer.start <= inner.start AND inner.stop <= outer.stop AND outer.phrase <> inner.phrase))"""
+    return (
+        skew_join(texts.selectExpr(*key, f"inline({stretches})"), phrases, "phrase")
+        .groupBy(*key)
+        .agg(F.expr("sort_array(collect_list(struct(start, stop, phrase, role, home_tool))) AS found"))
+        .withColumn("found", F.expr(outermost))
+    )
+
+
+def learn_lexicon(synonyms: DataFrame, items: DataFrame) -> DataFrame:
+    """The phrases of the synonym rules with their roles, corrected by the descriptions of the catalog's items.
+
+    A description names one component, so a supposed quality that hardly ever stands beside one is a component itself.
+    """
+    declared = materialize(_declared_roles(synonyms), "declared-roles")
+    descriptions = items.select("description").distinct().withColumn("resolved", words("description"))
+    stands_alone = f"count(*) >= {MIN_MENTIONS} AND count_if(has_component) < {MAX_SHARE_BESIDE_COMPONENT} * count(*)"
+    usage = (
+        _mentions(descriptions, ["description"], declared)
+        .selectExpr("array_contains(found.role, 'component') AS has_component", "explode(found.phrase) AS phrase")
+        .groupBy("phrase")
+        .agg(F.expr(stands_alone).alias("stands_alone"))
+    )
+    role = "IF(role = 'quality' AND stands_alone, 'component', role) AS role"
+    return declared.join(usage, "phrase", "left").selectExpr("phrase", role, "home_tool")
+
+
 def _resolved_words(entry_rows: DataFrame, synonyms: DataFrame, phrases: DataFrame) -> DataFrame:
     """Each entry's ``resolved`` words, in order."""
     word_rows = entry_rows.select(*ENTRY, "scope_key", F.posexplode(words("entry_text")).alias("at", "word"))
@@ -91,17 +111,9 @@ def _resolved_words(entry_rows: DataFrame, synonyms: DataFrame, phrases: DataFra
 
 
 def _product_intent(resolved: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Each entry's component, tool and qualities. A word inside a longer known phrase does not count by itself."""
-    stretches = f"""flatten(transform(resolved, (word, at) -> transform(
-        sequence(1, least({LONGEST_PHRASE}, size(resolved) - at)),
-        n -> named_struct('start', at, 'stop', at + n, 'phrase', array_join(slice(resolved, at + 1, n), ' ')))))"""
-    outermost = """filter(found, inner -> NOT exists(found,
-        outer -> outer.start <= inner.start AND inner.stop <= outer.stop AND outer.phrase <> inner.phrase))"""
+    """Each entry's component, tool and qualities."""
     return (
-        skew_join(resolved.selectExpr(*ENTRY, f"inline({stretches})"), phrases, "phrase")
-        .groupBy(ENTRY)
-        .agg(F.expr("sort_array(collect_list(struct(start, stop, phrase, role, home_tool))) AS found"))
-        .withColumn("found", F.expr(outermost))
+        _mentions(resolved, ENTRY, phrases)
         .withColumn("component", F.expr("get(filter(found, mention -> mention.role = 'component'), 0)"))
         .withColumn("tool", F.expr("get(filter(found, mention -> mention.role = 'tool'), 0)"))
         .selectExpr(
@@ -113,57 +125,14 @@ def _product_intent(resolved: DataFrame, phrases: DataFrame) -> DataFrame:
     )
 
 
-def _with_inferred_components(meanings: DataFrame) -> DataFrame:
-    """An entry names one component, so a supposed quality that hardly ever stands beside one is a component itself."""
-    mentions = meanings.select(*ENTRY, "component", F.posexplode("qualities").alias("at", "phrase"))
-    stands_alone = f"count(*) >= {MIN_MENTIONS} AND count(component) < {MAX_SHARE_BESIDE_COMPONENT} * count(*)"
-    loners = mentions.groupBy("phrase").agg(F.expr(stands_alone).alias("stands_alone")).where("stands_alone")
-    inferred = skew_join(mentions.where("component IS NULL"), loners, "phrase")
-    inferred = inferred.groupBy(ENTRY).agg(F.expr("min_by(phrase, at) AS inferred"))
-    corrected = {
-        "component": F.coalesce("component", "inferred"),
-        "qualities": F.expr("array_except(qualities, array(inferred))"),
-    }
-    return meanings.join(inferred, ENTRY, "left").withColumns(corrected).drop("inferred")
-
-
-def _sizes() -> Column:
-    """An entry's sizes, each with the attribute that its own words, or the line's search form, give it."""
-    named = F.create_map(*[F.lit(text) for pair in DIMENSION_WORDS.items() for text in pair])
-
-    def read(text: Column, word: Column) -> Column:
-        return F.struct(text.alias("text"), inches(text).alias("inches"), named[word].alias("stated"))
-
-    def explain(size: Column) -> Column:
-        value = size["inches"]
-        in_form = F.get(F.filter("form", lambda field: F.abs(field["inches"] - value) < SAME_SIZE), 0)["name"]
-        basis = F.when(size["stated"].isNotNull(), "stated").when(in_form.isNotNull(), "search_form")
-        dimension = F.coalesce(size["stated"], in_form)
-        return F.struct(
-            size["text"].alias("text"), value.alias("inches"), dimension.alias("dimension"), basis.alias("basis")
-        )
-
-    texts, dimension_words = (F.regexp_extract_all("entry_text", F.lit(_SIZE_PHRASE), group) for group in (1, 3))
-    return F.transform(F.zip_with(texts, dimension_words, read), explain)
-
-
-def entry_meanings(distinct_lines: DataFrame, synonyms: DataFrame) -> DataFrame:
-    """One row per entry with all that could be read from it; ``sizes`` is a list."""
-
-    def form_field(wanted: Column) -> Column:
-        return F.struct(null_if_empty(text_key(wanted["name"])).alias("name"), inches(wanted["value"]).alias("inches"))
-
-    lines = distinct_lines.withColumn("form", F.transform("wanted_attributes", form_field))
-    entry_rows, phrases = run_together(
-        lines.sparkSession,
-        lambda: materialize(
-            entries(lines, ["scope_key", "form"]).withColumn("sizes", _sizes()).drop("form"), "entries"
-        ),
-        lambda: materialize(lexicon(synonyms), "lexicon"),
-    )
-    intent = _product_intent(_resolved_words(entry_rows, synonyms, phrases), phrases)
+def entry_meanings(distinct_lines: DataFrame, synonyms: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """One row per entry with all that could be read from it by a stored ``lexicon``; ``sizes`` is a list."""
+    pieces = entries(distinct_lines.withColumn("form", form_sizes()), ["scope_key", "product_family", "form"])
+    entry_rows = materialize(pieces.withColumn("sizes", entry_sizes()).drop("form"), "entries")
+    intent = _product_intent(_resolved_words(entry_rows, synonyms, lexicon), lexicon)
     meanings = entry_rows.join(intent, ENTRY, "left").selectExpr(
         *ENTRY,
+        "product_family",
         "entry_text",
         "component",
         "tool_family",
@@ -173,28 +142,4 @@ def entry_meanings(distinct_lines: DataFrame, synonyms: DataFrame) -> DataFrame:
         "assembly_ref",
         "sizes",
     )
-    return _with_inferred_components(materialize(meanings, "meanings"))
-
-
-def with_size_rows(meanings: DataFrame) -> DataFrame:
-    """One row per entry and size; an entry without sizes has ``size_no`` 0.
-
-    A size that nothing explains is taken to mean what sizes most often mean for that kind of tool.
-    """
-    sized = meanings.selectExpr("*", "posexplode_outer(sizes) AS (at, size)")
-    usual = (
-        sized.where("size.dimension IS NOT NULL")
-        .groupBy("tool_family", "size.dimension")
-        .count()
-        .groupBy("tool_family")
-        .agg(F.expr("min_by(dimension, struct(-count, dimension)) AS usual"))
-    )
-    return skew_join(sized, usual, "tool_family", "left").selectExpr(
-        *ENTRY,
-        "coalesce(at + 1, 0) AS size_no",
-        *[name for name in meanings.columns if name not in (*ENTRY, "sizes")],
-        "size.text AS size_text",
-        "size.inches",
-        "IF(at IS NULL, NULL, coalesce(size.dimension, usual)) AS dimension",
-        "coalesce(size.basis, IF(at IS NULL OR usual IS NULL, NULL, 'usual_for_tool')) AS dimension_basis",
-    )
+    return materialize(meanings, "meanings")

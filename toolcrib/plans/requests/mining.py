@@ -14,6 +14,7 @@ from toolcrib.sources.catalog import Catalog
 from toolcrib.sources.scratch import materialize
 
 MIN_SYNONYM_SUPPORT = 3
+MIN_ALIAS_SUPPORT = 2
 MIN_CONFIDENCE = 0.5
 
 _PLAIN_WORD = r"^\p{L}[\p{L}-]+\z"
@@ -93,7 +94,9 @@ def synonym_proposals(
     return _best_supported(pairs, _uses(terms), "synonym", min_support, min_confidence)
 
 
-def alias_proposals(confirmed: DataFrame, catalog: Catalog, aliases: DataFrame, min_confidence: float) -> DataFrame:
+def alias_proposals(
+    confirmed: DataFrame, catalog: Catalog, aliases: DataFrame, min_support: int, min_confidence: float
+) -> DataFrame:
     """What customers typed for a part that is no catalog number, no slip of its number, and no alias of it yet."""
     typed = confirmed.withColumns({"term": text_key("part_query"), "typed": normalize_number("part_query")})
     is_name = F.col("typed").rlike(r"[\p{L}\p{N}]") & ~is_placeholder("typed")
@@ -104,5 +107,5 @@ def alias_proposals(confirmed: DataFrame, catalog: Catalog, aliases: DataFrame,
     known = skew_join(aliases, item_parts, "pricebook_item_id", "left").selectExpr(
         "alias_text_normalized AS term", "coalesce(part_id, item_part_id) AS part_id"
     )
-    proposals = _best_supported(pairs, _uses(typed), "alias", 1, min_confidence)
+    proposals = _best_supported(pairs, _uses(typed), "alias", min_support, min_confidence)
     return proposals.join(known.distinct(), ["term", "part_id"], "left_anti")

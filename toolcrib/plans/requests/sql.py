@@ -15,7 +15,8 @@ SELECT *, nullif(regexp_extract(entry_text, '(^|[^A-Z0-9])QTY:? ?([0-9]+)', 2),
        nullif(regexp_extract(entry_text, '(\d+|\d+\.\d+|\d+/\d+|\d+[ -]\d+/\d+)"', 1), '') AS size_text
 FROM (SELECT line_id, generate_subscripts(pieces, 1)::INT AS entry_no, unnest(pieces) AS entry_text FROM split)"""
 
-APPLY_SYNONYMS = f"""
+# Each word of each line with its replacement, as the table "replaced".
+REPLACED_WORDS = f"""
 WITH spoken AS (
     SELECT line_id, scope_key, generate_subscripts(all_words, 1) AS place, unnest(all_words) AS word
     FROM (SELECT *, {words("line_text")} AS all_words FROM {DISTINCT_LINES})
@@ -24,7 +25,9 @@ WITH spoken AS (
     FROM spoken w LEFT JOIN (SELECT * FROM domain_synonyms WHERE is_active AND canonical_term_normalized IS NOT NULL) s
         ON term_normalized = word AND (s.scope_key = 'global' OR s.scope_key = w.scope_key)
     QUALIFY row_number() OVER (PARTITION BY line_id, place ORDER BY s.scope_key = 'global', synonym_id, replacement) = 1
-)
+)"""
+
+APPLY_SYNONYMS = f"""{REPLACED_WORDS}
 SELECT line_id, coalesce(string_agg(coalesce(replacement, word), ' ' ORDER BY place), '') AS normalized_text,
        count(replacement)::INT AS replaced_count
 FROM {DISTINCT_LINES} LEFT JOIN replaced USING (line_id) GROUP BY line_id"""
