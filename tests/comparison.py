@@ -37,6 +37,7 @@ def _same(left: dict, right: dict) -> bool:
 def assert_matches_sql(result: DataFrame, folder: Path | str, statement: str) -> None:
     """The same columns in the same order, and the same rows in any order."""
     expected = _evaluate(folder, statement)
+    assert expected.num_rows, "a comparison without rows shows nothing"
     assert result.columns == expected.column_names
     found_rows, expected_rows = (sorted(table.to_pylist(), key=_exact_part) for table in (result.toArrow(), expected))
     differing = next(((a, b) for a, b in zip(found_rows, expected_rows) if not _same(a, b)), None)

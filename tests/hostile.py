@@ -259,12 +259,35 @@ def _lines(rng: random.Random) -> list[dict]:
     return lines + rng.sample(lines, 30)
 
 
+def _submissions(rng: random.Random) -> list[dict]:
+    return [
+        make.delivery(
+            number,
+            rng.choice(["new.xlsx"] * 8 + ["", "x" * 256]),
+            rng.choice([None, b"", b"some bytes"]),
+            received_at=make.NEW_YEAR + timedelta(seconds=40 * rng.randrange(5)),
+            product_family=rng.choice(["Tools"] * 8 + ["\N{WRENCH}" * 100, "x" * 101, None]),
+            version_code=rng.choice([*"abcdeA", "a ", "v1", " nan", None]),
+            version_name=rng.choice(["2025"] * 5 + [None]),
+        )
+        for number in rng.sample(range(200), 60)
+    ]
+
+
+def _alternates(rng: random.Random) -> list[dict]:
+    ends = [None, 500, *range(60)]
+    notes = [(rng.choice(ends), rng.choice(ends), rng.choice([True, True, False, None])) for _ in range(12)] * 2
+    return [{"alternate_id": 1, "part_id": a, "alternate_part_id": b, "is_verified": sure} for a, b, sure in notes]
+
+
 def hostile_tables(seed: int = 1) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     return {
-        "sheet_rows": _sheets(rng),
+        "sheet_rows": _sheets(rng) + make.sheet(999, [["PART#", "Description", "size "], ["4711", "Bowl"]]),
         "item_records": _records(rng),
         **_catalog(rng),
         **_hand_kept(rng),
         "request_lines": _lines(rng),
+        "workbook_files": _submissions(rng),
+        "part_alternates": _alternates(rng),
     }
