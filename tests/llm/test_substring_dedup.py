@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -66,16 +67,18 @@ def test_copies_hardly_grow_the_index():
     assert len(many.run_starts) == len(one.run_starts) + 49
 
 
-@settings(deadline=None)
-@given(REPETITIVE_TEXTS, st.integers(8, 16))
-def test_each_window_is_in_one_segment_and_equal_windows_share_an_anchor(halves, anchor_bytes):
-    texts = [half * 2 for half in halves]
-    data, bounds = bytes_of(pa.array(texts))
-    anchors, starts = {}, []
-    for anchor, start, size in zip(*anchored_segments(data, bounds, 16, anchor_bytes)):
+@settings(deadline=None, max_examples=400)
+@given(st.lists(st.tuples(st.binary(min_size=1, max_size=20), st.integers(16, 60)), min_size=1), st.integers(8, 16))
+def test_each_window_is_in_one_segment_and_one_that_recurs_has_a_shared_anchor(periods, anchor_bytes):
+    data, bounds = bytes_of(pa.array([(period * length)[:length] for period, length in periods]))
+    segments = anchored_segments(data, bounds, 16, anchor_bytes)
+    anchors, uses, starts = {}, Counter(segments[0]), []
+    for anchor, start, size in zip(*segments):
         assert 16 <= size < 32
         for at in range(start, start + size - 15):
-            assert anchors.setdefault(data[at : at + 16].tobytes(), anchor) == anchor
+            window = data[at : at + 16].tobytes()
+            assert window not in anchors or (anchors[window] == anchor and uses[anchor] > 1)
+            anchors[window] = anchor
             starts.append(at)
     assert starts == [at for start, end in zip(bounds, bounds[1:]) for at in range(start, end - 15)]
 
@@ -92,7 +95,7 @@ def test_exactly_the_repeated_bytes_go(spark, limits):
     sharing = [f"{prose(20, 10 + n)} {common} {prose(20, 500 + n)}" for n, common in enumerate([passage, line] * 30)]
     digits = "".join(map(str, range(1000, 1100)))
     at_the_limit = [digits, f"<{digits[:99]}>", f"[{digits[200:300]}]", digits[100:160], digits[160:220]]
-    periodic = ["ab" * 400, "z" * 100, "z" * 101, f"{prose(30, 4)} " * 3]
+    periodic = ["ab" * 400, "z" * 100, "z" * 101, "y" * 101, "again " * 25, f"{prose(30, 4)} " * 3]
     rows, texts = with_odd_rows([*copies, *sharing, *at_the_limit, *periodic, prose(20_000, 5) + passage])
     docs = documents(spark, rows).withColumns({"spans": F.lit("x"), "start": F.lit(None)})
     found = remove_repeats(docs, **limits).collect()

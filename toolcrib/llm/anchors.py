@@ -3,6 +3,10 @@
 A window is a string of a fixed length, and its anchor is the lowest hash of its shorter substrings (Roberts et al.,
 "Reducing storage requirements for biological sequence comparison", 2004). Neighbouring windows mostly share their
 anchor, and such a run of windows is one segment.
+
+Windows that have their anchor from the very same place all differ, since it lies at another offset in each. A run that
+goes on beyond that place, as in periodic text, is cut there. So a window can recur only if its anchor has a second
+segment.
 """
 
 from collections.abc import Callable
@@ -22,10 +26,9 @@ def _widened(values: np.ndarray, covered: int, wanted: int, combine: Callable) -
     return values
 
 
-def _window_anchors(data: np.ndarray, window_bytes: int, anchor_bytes: int) -> np.ndarray:
+def _substring_hashes(data: np.ndarray, size: int) -> np.ndarray:
     words = np.ndarray(len(data) - WORD_BYTES + 1, "<u8", data, strides=(1,))
-    hashes = _widened(scrambled(words), WORD_BYTES, anchor_bytes, lambda front, back: scrambled(front) + back)
-    return _widened(hashes, 1, window_bytes - anchor_bytes + 1, np.minimum)
+    return _widened(scrambled(words), WORD_BYTES, size, lambda front, back: scrambled(front) + back)
 
 
 def anchored_segments(
@@ -35,11 +38,14 @@ def anchored_segments(
 
     Every window starts in exactly one segment. No segment is as long as two windows, even in periodic text.
     """
-    anchors = _window_anchors(data, window_bytes, anchor_bytes)
+    hashes = _substring_hashes(data, anchor_bytes)
+    anchors = _widened(hashes, 1, window_bytes - anchor_bytes + 1, np.minimum)
     after_last_window = bounds[1:] - window_bytes + 1
     changes = np.ones(len(anchors) + 1, bool)
     changes[1:-1] = anchors[1:] != anchors[:-1]
     changes[bounds[:-1]] = changes[after_last_window] = True
+    after_anchor_places = np.append(np.flatnonzero(anchors == hashes[: len(anchors)]) + 1, len(anchors))
+    changes[after_anchor_places[np.searchsorted(after_anchor_places, np.flatnonzero(changes[:-1]), "right")]] = True
     edges = np.flatnonzero(changes)
     within_text = edges[:-1] < after_last_window[np.searchsorted(bounds, edges[:-1], "right") - 1]
     run_starts, run_ends = edges[:-1][within_text], edges[1:][within_text]
