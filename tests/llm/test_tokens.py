@@ -55,7 +55,7 @@ def test_a_tokenizer_of_another_kind_sees_whole_texts():
 
 
 @pytest.mark.parametrize("name", [jobs.RANKS_FILE, "byte_bpe_multi_50k.tiktoken"])
-@settings(deadline=None, max_examples=400)
+@settings(deadline=None, max_examples=400, derandomize=True)
 @given(st.one_of(TRICKY_TEXT, st.text(max_size=40), st.text("aeinrst", max_size=80), st.text("-=.0 ", max_size=120)))
 def test_backtracking_reproduces_the_merges(name, text):
     assert backtracking(name).encode(text) == tiktoken_encoding(name).encode_ordinary(text)

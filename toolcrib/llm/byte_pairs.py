@@ -105,6 +105,8 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
 
     A null or empty text has no ids. Other columns pass through, nulls included, except that ``ids`` replaces a
     namesake. Repeated rows are each encoded, and no rows give no rows. Time is linear even in one very long word.
+    Which characters are letters follows the Unicode version of the installed ``regex`` package, so one that Unicode
+    assigned very recently may split differently than in a tokenizer that was built earlier.
     """
     compute = partial(_encode_texts, path=ranks_path, pattern=pattern)
     return with_computed(docs, "text", compute, "ids array<int>", budget=ENCODING_PORTION_BYTES)
