@@ -1,5 +1,7 @@
 """Streams that are stopped at the worst moment, and then get late and repeated rows."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -95,6 +97,35 @@ def test_a_published_source_is_followed_through_appends(spark, make_source, tmp_
         assert values(answered, "line_id") == list(range(1, count + 1))
 
 
+def test_a_polling_stream_picks_up_new_rows_and_shows_them_while_it_runs(spark, make_source, tmp_path):
+    inbox = Publication(spark, tmp_path / "inbox")
+
+    def append(number: int) -> None:
+        with inbox.draft() as draft:
+            arrived = Tables(spark, make_source(item_records=[make.record(number, "A")])).read("item_records")
+            draft.write("item_records", arrived, append=True)
+
+    def await_count(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while not running.done() and time.monotonic() < deadline:
+            stored = Publication(spark, tmp_path / "out")
+            if "part_numbers" in stored and values(stored.read("part_numbers"), "context_count") == [count]:
+                return
+            time.sleep(0.5)
+        pytest.fail(f"the stored count never became {count}")
+
+    append(1)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_parts_upsert, spark, inbox.location, tmp_path / "out", poll_seconds=1)
+        try:
+            await_count(1)
+            append(2)
+            await_count(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_a_rewritten_file_delivers_only_its_new_rows(spark, tmp_path):
     for count in (2, 3, 3):
         make.write_rows(tmp_path / "item_records.parquet", "item_records", [make.record(n, "A") for n in range(count)])

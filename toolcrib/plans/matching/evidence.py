@@ -20,19 +20,22 @@ RANKED_ITEMS = 10
 
 
 class Method(NamedTuple):
+    """A search as a source of evidence. Its ``finding`` has a place for the value of its result column ``matched``."""
+
     matched_field: str
     weight: int
     finding: str
+    matched: str = "part_number"
     score: str = "NULL"
 
 
 METHODS = {
-    "exact": Method("part_number", 10, "has the requested part number"),
-    "assembly": Method("assembly_number", 1, "belongs to the requested assembly"),
-    "alias": Method("alias_text", 1, "is known under the requested name"),
-    "attribute": Method("attribute_value", 1, "has every requested attribute value"),
-    "keyword": Method("search_text", 1, "shares words with the request", "score"),
-    "semantic": Method("embedding", 1, "is close to the request in meaning", "similarity"),
+    "exact": Method("part_number", 10, "has the requested part number, %s"),
+    "assembly": Method("assembly_number", 1, "belongs to the assembly %s", "complete_assembly_number"),
+    "alias": Method("alias_text", 1, "is part %s, which is known under the requested name"),
+    "attribute": Method("attribute_value", 1, "is part %s with every requested attribute value"),
+    "keyword": Method("search_text", 1, "shares %s of the words in the request", "score", "score"),
+    "semantic": Method("embedding", 1, "is close to the request in meaning", "similarity", "similarity"),
 }
 
 
@@ -61,6 +64,7 @@ class Retrieval(NamedTuple):
 
 def _as_evidence(name: str, results: DataFrame) -> DataFrame:
     method = METHODS[name]
+    sentence = f"The item {method.finding}, and is result %2$s of the {name} search."
     return results.selectExpr(
         "line_id",
         ITEM_ID,
@@ -68,7 +72,7 @@ def _as_evidence(name: str, results: DataFrame) -> DataFrame:
         f"'{method.matched_field}' AS matched_field",
         "result_rank AS method_rank",
         f"CAST(CAST({method.weight} AS DECIMAL(10, 4)) / result_rank AS DECIMAL(10, 4)) AS rank_contribution",
-        f"'The item {method.finding}, and is result ' || result_rank || ' of the {name} search.' AS explanation",
+        f"format_string('{sentence}', {method.matched}, result_rank) AS explanation",
         f"DOUBLE({method.score}) AS score",
     )
 
@@ -92,10 +96,10 @@ def retrieve(
         lambda: materialize(catalog.candidates, "candidates"),
     )
     search_rows = materialize(one_row_per_item(catalog.search_index.join(items, ITEM_ID, "left_semi")), "search-rows")
-    ranked = (ITEM_ID, "result_rank")
+    ranked = (ITEM_ID, "result_rank", "part_number")
     searches = {
         "exact": lambda: numbers.by_part_number(lines, items).per_line(*ranked),
-        "assembly": lambda: numbers.by_assembly_number(lines, items).per_line(*ranked),
+        "assembly": lambda: numbers.by_assembly_number(lines, items).per_line(*ranked, "complete_assembly_number"),
         "alias": lambda: numbers.by_alias(lines, items, catalog.read("item_aliases")).per_line(*ranked),
         "attribute": lambda: attributes.by_attribute_values(lines, items, catalog.attributes).per_line(*ranked),
         "keyword": lambda: similarity.by_keywords(lines, items, search_rows, catalog.read("domain_synonyms")),

@@ -14,13 +14,21 @@ from toolcrib.plans.requests.sql import REPLACED_WORDS
 from toolcrib.plans.search import sql as search
 
 _SEARCHES = (
-    ("exact", "part_number", 10, "has the requested part number", search.SEARCH_EXACT_PART),
-    ("assembly", "assembly_number", 1, "belongs to the requested assembly", search.SEARCH_ASSEMBLY_NUMBER),
-    ("alias", "alias_text", 1, "is known under the requested name", search.ALIAS_LOOKUP),
-    ("attribute", "attribute_value", 1, "has every requested attribute value", search.ATTRIBUTE_FILTER),
-    ("keyword", "search_text", 1, "shares words with the request", search.KEYWORD_SEARCH),
-    ("semantic", "embedding", 1, "is close to the request in meaning", search.SEMANTIC_TOPK),
+    ("exact", "part_number", 10, search.SEARCH_EXACT_PART),
+    ("assembly", "assembly_number", 1, search.SEARCH_ASSEMBLY_NUMBER),
+    ("alias", "alias_text", 1, search.ALIAS_LOOKUP),
+    ("attribute", "attribute_value", 1, search.ATTRIBUTE_FILTER),
+    ("keyword", "search_text", 1, search.KEYWORD_SEARCH),
+    ("semantic", "embedding", 1, search.SEMANTIC_TOPK),
 )
+_FINDINGS = {
+    "exact": "'has the requested part number, ' || part_number",
+    "assembly": "'belongs to the assembly ' || complete_assembly_number",
+    "alias": "'is part ' || part_number || ', which is known under the requested name'",
+    "attribute": "'is part ' || part_number || ' with every requested attribute value'",
+    "keyword": "'shares ' || score || ' of the words in the request'",
+    "semantic": "'is close to the request in meaning'",
+}
 
 _GOLDEN = f"(SELECT *, {number('expected_part_number')} AS expected FROM {DISTINCT_LINES} WHERE expected <> '')"
 
@@ -33,9 +41,10 @@ CANDIDATE_EVIDENCE = "\nUNION ALL ".join(
     f"""SELECT line_id, pricebook_item_id, '{method}' AS retrieval_method, '{field}' AS matched_field,
                result_rank AS method_rank,
                ((({weight} * 20000 + result_rank) // (2 * result_rank)) * 0.0001)::DECIMAL(10, 4) AS rank_contribution,
-               'The item {finding}, and is result ' || result_rank || ' of the {method} search.' AS explanation
+               'The item ' || {_FINDINGS[method]} || ', and is result ' || result_rank || ' of the {method} search.'
+                   AS explanation
         FROM ({statement})"""
-    for method, field, weight, finding, statement in _SEARCHES
+    for method, field, weight, statement in _SEARCHES
 )
 
 CANDIDATE_RANKING = f"""
