@@ -1,8 +1,9 @@
 """The rules for odd rows that all corpus operators share, and their scratch tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toolcrib.operators.ranking import first_row
@@ -57,12 +58,18 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     return thinned.orderBy(draw).limit(size)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, the shuffle files of each action are freed as soon as it ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def save(rows: DataFrame, label: str) -> DataFrame:
     """``rows`` as a scratch table in the shared folder. The shuffle files that led to it are freed at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows, label)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from toolcrib.errors import InvalidOption
 from toolcrib.llm.anchors import WORD_BYTES, anchored_segments
-from toolcrib.llm.corpus import keeping_columns, one_row_per_key, save, texts_by_id, with_text
+from toolcrib.llm.corpus import freeing_shuffles, keeping_columns, one_row_per_key, save, texts_by_id, with_text
 from toolcrib.llm.ragged import bytes_of, list_array, owners, portions, run_bounds
 from toolcrib.llm.run_index import repeated_starts
 from toolcrib.llm.spans import no_spans, replace_spans, span, union_of, whole_characters
@@ -60,32 +60,30 @@ def _anchor_passages(contents: pa.Array, min_length: int, anchor_bytes: int) ->
     return [list_array(pa.StructArray.from_arrays(fields, ["anchor", "offset", "size"]), segment_bounds)]
 
 
-def _digested(passages: DataFrame) -> DataFrame:
-    return passages.withColumns({"end": F.col("start") + F.length("content"), "digest": F.unhex(F.sha2("content", 256))})
+def _later_copies(passages: DataFrame) -> DataFrame:
+    """The spans of the passages that equal an earlier passage."""
+    digests = passages.selectExpr(*_PLACE, "start + length(content) AS end", "unhex(sha2(content, 256)) AS digest")
+    digests, place = save(digests, "digests"), F.struct(*_PLACE)
+    copied = digests.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    copies = skew_join(digests, copied.where("copies > 1"), "digest").where(place > F.col("first"))
+    return save(copies.select(*_PLACE, "end"), "copies")
 
 
-def _later_copies(digested: DataFrame) -> DataFrame:
-    """The spans of the passages that equal an earlier passage."""
-    place = F.struct(*_PLACE)
-    copied = digested.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    copies = skew_join(digested.select(*_PLACE, "end", "digest"), copied.where("copies > 1"), "digest")
-    return copies.where(place > F.col("first")).select(*_PLACE, "end")
-
-
-def _shared_segments(passages: DataFrame, anchored: DataFrame, crowded_bytes: int) -> DataFrame:
-    """The segments whose anchor occurs more than once, with their ``content`` and whether it is ``crowded``."""
-    segments = anchored.select(*_PLACE, F.inline("segments"))
-    totals = segments.groupBy("anchor").agg(F.count("*").alias("uses"), F.sum("size").alias("bytes"))
-    shared = totals.where("uses > 1").select("anchor", (F.col("bytes") > crowded_bytes).alias("crowded"))
-    wanted = F.collect_list(F.struct("anchor", "crowded", "offset", "size")).alias("wanted")
-    by_passage = skew_join(segments, shared, "anchor").groupBy(_PLACE).agg(wanted)
-    return (
-        passages.join(by_passage, _PLACE)
-        .select(*_PLACE, "content", F.inline("wanted"))
-        .selectExpr(
-            "anchor", "crowded", "doc_id", "start + offset AS start", "substring(content, offset + 1, size) AS content"
-        )
-    )
+def _shared_segments(anchoring: DataFrame, crowded_bytes: int) -> DataFrame:
+    """Per passage, only those ``segments`` whose anchor occurs more than once, and whether that is ``crowded``."""
+    with freeing_shuffles(anchoring.sparkSession), scratch_table(anchoring, "anchors") as anchored:
+        segments = anchored.select(*_PLACE, F.inline("segments"))
+        totals = segments.groupBy("anchor").agg(F.count("*").alias("uses"), F.sum("size").alias("bytes"))
+        shared = totals.where("uses > 1").select("anchor", (F.col("bytes") > crowded_bytes).alias("crowded"))
+        listed = F.collect_list(F.struct("anchor", "crowded", "offset", "size")).alias("segments")
+        return save(skew_join(segments, shared, "anchor").groupBy(_PLACE).agg(listed), "shared-segments")
+
+
+def _cut_out(passages: DataFrame, shared: DataFrame) -> DataFrame:
+    """One row per shared segment, with its place and ``content``."""
+    listed = passages.join(shared, _PLACE).select(*_PLACE, "content", F.inline("segments"))
+    content = "substring(content, offset + 1, size) AS content"
+    return save(listed.selectExpr("anchor", "crowded", "doc_id", "start + offset AS start", content), "segments")
 
 
 def _mark_matches(batches: Batches, min_length: int) -> Iterator[list]:
@@ -105,7 +103,8 @@ def _mark_matches(batches: Batches, min_length: int) -> Iterator[list]:
 def _long_matches(segments: DataFrame, min_length: int) -> DataFrame:
     sharded = segments.repartition(shuffle_partitions(segments.sparkSession), "anchor")
     ordered = sharded.sortWithinPartitions("anchor", *_PLACE)
-    return map_batches(ordered, partial(_mark_matches, min_length=min_length), "doc_id bigint, start bigint, end bigint")
+    mark = partial(_mark_matches, min_length=min_length)
+    return map_batches(ordered, mark, "doc_id bigint, start bigint, end bigint")
 
 
 def repeated_spans(
@@ -125,18 +124,16 @@ def repeated_spans(
     passages, found = _passages(texts, min_length, passage_bytes), []
     for anchor_bytes in (max(WORD_BYTES, min(32, min_length // 3)), min_length):
         anchor = partial(_anchor_passages, min_length=min_length, anchor_bytes=anchor_bytes)
-        anchoring = with_computed(_digested(passages), "content", anchor, _SEGMENTS, budget=SHARD_BYTES)
-        with scratch_table(anchoring, "anchors") as anchored:
-            copies = save(_later_copies(anchored), "copies")
-            originals = anchored.join(copies, _PLACE, "left_anti")
-            segments = save(_shared_segments(passages, originals, crowded_bytes), "segments")
+        anchored = with_computed(passages, "content", anchor, _SEGMENTS, budget=SHARD_BYTES)
+        copies = _later_copies(passages)
+        segments = _cut_out(passages, _shared_segments(anchored.join(copies, _PLACE, "left_anti"), crowded_bytes))
         found += [copies, _long_matches(segments.where("NOT crowded").drop("crowded"), min_length)]
         passages = segments.where("crowded").select(*_PLACE, "content")
         if passages.isEmpty():
             break
     else:
         # The anchors now stand for whole strings, so all that still crowds one is copies.
-        copies = save(_later_copies(_digested(passages)), "copies")
+        copies = _later_copies(passages)
         originals = segments.where("crowded").drop("crowded").join(copies, _PLACE, "left_anti")
         found += [copies, _long_matches(originals, min_length)]
     marked = union_all(found).groupBy("doc_id").agg(F.collect_list(span("start", "end")).alias("marked"))
