@@ -28,10 +28,14 @@ def set_where_unset(spark: SparkSession, settings: Mapping[str, str | int]) -> N
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Fill in the settings that the jobs count on. On a single machine a shuffle gets one partition per core."""
+    """Fill in the settings that the jobs count on.
+
+    On a single machine a shuffle gets one partition per core, and folders are listed without starting a job for it.
+    """
     set_where_unset(spark, DEFAULT_SETTINGS)
     if is_single_machine(spark):
         set_where_unset(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism})
+        set_where_unset(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000})
 
 
 def build_session(name: str = "toolcrib") -> SparkSession:
