@@ -17,7 +17,7 @@ import numpy as np
 Pattern = tuple[int, ...]
 
 # The histogram is covered in equal shares, one per phase. Fewer distinct lengths leave time for more phases.
-FEWEST_PHASES, MOST_PHASES, PURCHASES = 4, 200, 30_000
+FEWEST_PHASES, MOST_PHASES, PURCHASES = 4, 16, 30_000
 # By how much, as an exponent, the price of a length falls when one share of it is covered.
 PRICE_STEP = 0.002
 # How far a pattern's value may fall short of the best, as a fraction.
@@ -47,6 +47,7 @@ class Knapsack:
 
     def fill(self, room: int, tolerance: float = PRICING_TOLERANCE) -> list[int]:
         """Lengths that fit in ``room`` and whose value is within ``tolerance`` of the best."""
+        traced = 0
         while True:
             lengths, rooms = [], [room]
             while length := self._choose(rooms[-1]):
@@ -54,7 +55,9 @@ class Knapsack:
                 rooms.append(rooms[-1] - length)
             if sum(map(self._prices.item, lengths)) >= (1 - tolerance) * self._worth[room]:
                 return lengths
-            for outdated in rooms[-2:0:-1]:
+            # Once the failed traces have cost as much as the whole table would, all of it is renewed.
+            traced += 2 * len(rooms)
+            for outdated in range(1, room) if traced > room else rooms[-2:0:-1]:
                 self._choose(outdated)
 
 
