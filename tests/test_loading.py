@@ -13,7 +13,9 @@ from toolcrib.plans.loading import jobs, loader, rows
 from toolcrib.plans.loading.ingest import ingest_workbooks
 from toolcrib.plans.matching.jobs import match_requests
 from toolcrib.plans.search.jobs import search_exact_part
+from toolcrib.plans.workbooks.records import record_table
 from toolcrib.sources.publication import Publication
+from toolcrib.sources.tables import Tables
 
 VERSIONS = [make.version(1), make.version(2, is_active=False, created_at=datetime(2024, 6, 1)), make.version(3)]
 RECORDS = [
@@ -132,6 +134,18 @@ def test_ingestion_sets_bad_workbooks_aside_and_survives_a_stop(spark, make_sour
     assert values(catalog.read("post_load_report"), "passed") == [True]
 
 
+def test_record_ids_have_no_gaps_despite_titles_blank_rows_and_copies(spark, make_source):
+    header = ["Part #", "Description"]
+    titled = make.sheet(1, [["Price book"], header, ["A", "Bowl"], [" ", "nan"], ["B", "Bowl"]])
+    others = make.sheet(2, [header]) + make.sheet(9000, [header, [""], ["C", "Bowl"]])
+    tables = Tables(spark, make_source(sheet_rows=others + titled * 2, pricebook_versions=VERSIONS))
+    sheet_rows, versions = tables.read("sheet_rows"), tables.read("pricebook_versions")
+    built = record_table(sheet_rows, tables.read_distinct("sheet_rows"), versions)
+    assert values(built, "record_id", "source_row_number", "part_number") == [
+        (1, "3", "A"), (2, "4", "B"), (3, "2", "C")
+    ]
+
+
 def test_ingestion_refuses_changed_content_of_the_same_size(spark, make_source, tmp_path):
     def book_with(number: str):
         cells = [["Part #", "Description"], [number, "Bowl"]]

@@ -11,11 +11,9 @@ from toolcrib.plans.audit import post_load
 from toolcrib.plans.loading import guards, loader, runs
 from toolcrib.plans.loading.guards import Intake
 from toolcrib.plans.quality.reports import quality_documents
-from toolcrib.plans.workbooks.jobs import read_field_rows
-from toolcrib.plans.workbooks.records import item_records, with_record_ids
+from toolcrib.plans.workbooks.records import record_table
 from toolcrib.session import run_together
 from toolcrib.sources.publication import Draft, Location, open_output
-from toolcrib.sources.scratch import materialize
 from toolcrib.sources.tables import Source, Tables
 
 INGESTED = "ingested_content"
@@ -91,13 +89,12 @@ def ingest_workbooks(
     ``post_load_report``. A rerun with the same content and options keeps the catalog; any other is refused.
     """
     tables = Tables(spark, source)
-    registry = tables.read("pricebook_versions")
+    sheet_rows, registry = tables.read("sheet_rows"), tables.read("pricebook_versions")
     target = open_output(spark, output, "catalog")
     options = loader.LoadOptions(search_text_version, workbooks)
-    built = materialize(item_records(read_field_rows(tables), registry), "records")
 
     with target.draft() as draft:
-        records = draft.write("item_records", with_record_ids(built))
+        records = draft.write("item_records", record_table(sheet_rows, tables.read_distinct("sheet_rows"), registry))
         intake, _ = run_together(
             spark,
             lambda: _load(draft, records, registry, options),
@@ -106,4 +103,4 @@ def ingest_workbooks(
 
     validation = post_load.validate(Tables(spark, target.location))
     validation.publish(target)
-    return _outcomes(tables.read("sheet_rows"), intake.verdicts, validation.metrics)
+    return _outcomes(sheet_rows, intake.verdicts, validation.metrics)

@@ -9,8 +9,7 @@ from toolcrib.model.schemas import VERSION_ID
 from toolcrib.plans.loading import guards, loader, rows, runs
 from toolcrib.plans.loading.ingest import workbook_statuses
 from toolcrib.plans.onboarding import registration
-from toolcrib.plans.workbooks import sheets
-from toolcrib.plans.workbooks.records import item_records, with_record_ids
+from toolcrib.plans.workbooks.records import record_table
 from toolcrib.session import run_together
 from toolcrib.sources.publication import Location, open_output
 from toolcrib.sources.scratch import materialize
@@ -102,8 +101,7 @@ def onboard_pricebooks(
     versions = registration.new_versions(judged)
     decoded = decode_for_versions(files, judged.where(F.col("outcome") == registration.REGISTERED))
     sheet_rows = materialize(decoded.sheet_rows, "sheet-rows")
-    fields = sheets.field_rows(sheet_rows, sheets.found_headers(sheets.data_sheets(sheet_rows)))
-    intake = guards.check_in(with_record_ids(materialize(item_records(fields, versions), "records")), versions)
+    intake = guards.check_in(record_table(sheet_rows, sheet_rows, versions), versions)
 
     with target.draft() as draft:
         if dry_run:

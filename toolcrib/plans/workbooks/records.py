@@ -11,7 +11,8 @@ from toolcrib.model.schemas import VERSION_ID, columns_of
 from toolcrib.operators.joins import skew_join
 from toolcrib.operators.numbering import running_totals
 from toolcrib.operators.ranking import ordered_list, top_k
-from toolcrib.plans.workbooks.sheets import with_source_row_numbers
+from toolcrib.plans.workbooks import sheets
+from toolcrib.sources.scratch import materialize
 
 CLASSIFYING_FIELDS = ("part_number", "description")
 
@@ -42,7 +43,8 @@ def classify(fields: DataFrame) -> DataFrame:
 def item_records(fields: DataFrame, versions: DataFrame) -> DataFrame:
     """The 27 text columns of every data row, keyed by its workbook and ``row_idx``."""
     labels = versions.select(VERSION_ID, clean("version_name").alias("pricebook_version"))
-    labelled = skew_join(with_source_row_numbers(fields), labels, VERSION_ID, "left").fillna({"pricebook_version": ""})
+    numbered = sheets.with_source_row_numbers(fields)
+    labelled = skew_join(numbered, labels, VERSION_ID, "left").fillna({"pricebook_version": ""})
     texts = {
         "source_workbook": base_name("workbook_path"),
         "source_sheet": F.lit(DATA_SHEET),
@@ -53,16 +55,19 @@ def item_records(fields: DataFrame, versions: DataFrame) -> DataFrame:
     return classify(labelled).withColumns(texts).selectExpr(VERSION_ID, "row_idx", *RECORD_COLUMNS)
 
 
-def with_record_ids(records: DataFrame) -> DataFrame:
-    """Freshly built records as a record table, numbered from 1 by workbook and row.
+def record_table(sheet_rows: DataFrame, distinct_rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """The item records of ``distinct_rows``, which are ``sheet_rows`` without copies, numbered by workbook and row.
 
-    A workbook's source row numbers are already consecutive, so one shift per workbook is all it takes.
+    A workbook's source row numbers are already consecutive, so one shift per workbook is all it takes. The shifts
+    come from counting the sheets' rows, so the records need not be stored before they have their ids.
     """
-    row_number = F.col("source_row_number").cast("bigint")
-    workbooks = records.groupBy(VERSION_ID).agg(F.count("*").alias("row_count"), F.max(row_number).alias("last_row"))
-    shifts = running_totals(workbooks, VERSION_ID, {"last_id": F.col("row_count")})
+    headers = materialize(sheets.found_headers(sheets.data_sheets(sheet_rows)), "headers")
+    extents = materialize(sheets.data_extents(sheet_rows, headers), "extents")
+    shifts = running_totals(extents, VERSION_ID, {"last_id": F.col("row_count")})
+    records = item_records(sheets.field_rows(distinct_rows, headers), versions)
     shifted = skew_join(records, shifts.selectExpr(VERSION_ID, "last_id - last_row AS shift"), VERSION_ID, "left")
-    return shifted.withColumn("record_id", row_number + F.col("shift")).selectExpr(*columns_of("item_records"))
+    record_id = F.col("source_row_number").cast("bigint") + F.col("shift")
+    return shifted.withColumn("record_id", record_id).selectExpr(*columns_of("item_records"))
 
 
 def build_summary(classified: DataFrame) -> DataFrame:

@@ -109,6 +109,16 @@ def with_source_row_numbers(rows: DataFrame) -> DataFrame:
     return numbered.withColumn("source_row_number", F.expr("header_row_idx + 1 + data_row"))
 
 
+def data_extents(sheet_rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each workbook's ``row_count`` of data rows and the source row number of its ``last_row``.
+
+    Copies of a row count once, and no cell is cleaned or shuffled.
+    """
+    count = F.count_distinct("row_idx")
+    workbooks = data_rows(sheet_rows, headers).groupBy(VERSION_ID)
+    return workbooks.agg(count.alias("row_count"), (F.max("header_row_idx") + 1 + count).alias("last_row"))
+
+
 def parsed_rows(distinct_rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """Numbered data rows with their cells cleaned and padded to the width of the sheet."""
     return with_source_row_numbers(data_rows(distinct_rows, layouts)).select(
