@@ -70,11 +70,22 @@ def _definition_ids(target: Publication) -> Mapping[str, int]:
 
 
 def _inserted_counts(sections: DataFrame, parts: DataFrame, items: DataFrame, *item_details: DataFrame) -> DataFrame:
-    """Per version, the rows found in the files just written. A new part counts for the first version that uses it."""
+    """Per version, the rows found in the files just written. A new part counts for the first version that uses it.
+
+    Items and their details meet in one aggregation, so each task sends one row per item however many details it has.
+    """
+
+    def tally(own: DataFrame, counted: str, *keys: str) -> DataFrame:
+        return own.select(*keys, *[F.lit(int(name == counted)).alias(name) for name in INSERTED_COUNTS])
+
+    of_sections, of_parts, *of_items = INSERTED_COUNTS
+    totals = [F.sum(name).alias(name) for name in INSERTED_COUNTS]
+    by_item = [items, *[own.withColumn(VERSION_ID, F.lit(None)) for own in item_details]]
+    tallied = union_all(tally(own, name, ITEM_ID, VERSION_ID) for own, name in zip(by_item, of_items))
+    per_item = tallied.groupBy(ITEM_ID).agg(F.max(VERSION_ID).alias(VERSION_ID), *totals).drop(ITEM_ID)
     first_users = items.groupBy("part_id").agg(F.min_by(VERSION_ID, ITEM_ID).alias(VERSION_ID))
-    owned = [sections, parts.join(first_users, "part_id"), items, *[own.join(items, ITEM_ID) for own in item_details]]
-    labelled = union_all(own.select(VERSION_ID, F.lit(name).alias("kind")) for name, own in zip(INSERTED_COUNTS, owned))
-    return labelled.groupBy(VERSION_ID).agg(*[F.expr(f"count_if(kind = '{name}') {name}") for name in INSERTED_COUNTS])
+    per_part = tally(parts.join(first_users, "part_id"), of_parts, VERSION_ID)
+    return union_all([tally(sections, of_sections, VERSION_ID), per_part, per_item]).groupBy(VERSION_ID).agg(*totals)
 
 
 def with_nothing_inserted(counts: DataFrame) -> DataFrame:
@@ -98,31 +109,33 @@ def _append_rows(
             options.on_written(table)
         return written
 
-    def number_and_add_details() -> list[DataFrame]:
+    def add_items(numbered: DataFrame) -> list[DataFrame]:
+        sections, parts = run_together(
+            spark,
+            lambda: append("pricebook_sections", rows.sections(records, after["section_id"])),
+            lambda: append("catalog_parts", rows.parts(records, known_parts, after["part_id"])),
+        )
+        all_parts = parts if known_parts is None else parts.union(known_parts)
+        return [sections, parts, append("pricebook_items", rows.items(numbered, sections, all_parts))]
+
+    def add_rows() -> DataFrame:
         numbered = rows.number_records(records, after=after)
-        details = run_together(
+        linked, *details = run_together(
             spark,
+            lambda: add_items(numbered),
             lambda: append("item_attributes", rows.attributes(numbered, _definition_ids(draft.target))),
             lambda: append("item_search_index", rows.search_rows(numbered, options.search_text_version)),
         )
-        return [numbered, *details]
-
-    sections, parts, (numbered, *details), counts = run_together(
-        spark,
-        lambda: append("pricebook_sections", rows.sections(records, after["section_id"])),
-        lambda: append("catalog_parts", rows.parts(records, known_parts, after["part_id"])),
-        number_and_add_details,
-        lambda: materialize(rows.load_counts(records), "load-counts"),
-    )
-    all_parts = parts if known_parts is None else parts.union(known_parts)
-    new_runs, items, _ = run_together(
-        spark,
-        lambda: runs.new_runs(counts, intake.registry, after["ingestion_run_id"]),
-        lambda: append("pricebook_items", rows.items(numbered, sections, all_parts)),
-        lambda: _add_missing(draft, seed_tables(spark, started_at)),
+        return _inserted_counts(*linked, *details)
+
+    def count_runs() -> tuple[DataFrame, DataFrame]:
+        counts = materialize(rows.load_counts(records), "load-counts")
+        return counts, runs.new_runs(counts, intake.registry, after["ingestion_run_id"])
+
+    inserted, (counts, new_runs), _ = run_together(
+        spark, add_rows, count_runs, lambda: _add_missing(draft, seed_tables(spark, started_at))
     )
-    counts = counts.join(new_runs.select(VERSION_ID, "ingestion_run_id"), VERSION_ID)
-    counts = counts.join(_inserted_counts(sections, parts, items, *details), VERSION_ID, "left")
+    counts = counts.join(new_runs.select(VERSION_ID, "ingestion_run_id"), VERSION_ID).join(inserted, VERSION_ID, "left")
     return counts, new_runs.withColumns({"started_at": started_at, "finished_at": utc_now()})
 
 
