@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import builders as make
 from tests.builders import values
@@ -38,6 +39,21 @@ def test_a_rerun_replaces_while_an_earlier_reader_keeps_its_view(spark, tmp_path
     assert earlier.count() == 1
 
 
+def test_compacting_keeps_rows_progress_and_partitions(spark, tmp_path):
+    target = Publication(spark, tmp_path)
+    for batch in range(3):
+        with target.draft(stream=batch) as draft:
+            draft.write("appended", spark.range(batch + 1), append=True)
+            draft.replace_partitions("daily", spark.range(batch, batch + 1), F.col("id"), [batch])
+    earlier, days = target.read("appended"), target.paths("daily")
+    for table in ("appended", "daily", "appended"):
+        target.compact(table)
+    after = Publication(spark, tmp_path)
+    assert (after.manifest.number, after.manifest.progress) == (4, {"stream": 2})
+    assert len(after.paths("appended")) == 1 and after.paths("daily") == days
+    assert values(after.read("appended"), "id") == values(earlier, "id") == [0, 0, 0, 1, 1, 2]
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     slower = Publication(spark, tmp_path)
     Publication(spark, tmp_path).publish("numbers", spark.range(1))

@@ -35,9 +35,13 @@ Location = str | PathLike
 _PARTITION = "partition"
 
 
-def _among(folder: str, partitions: Collection[int]) -> bool:
+def _partition_of(folder: str) -> int | None:
     _, marked, number = folder.rpartition(f"/{_PARTITION}=")
-    return bool(marked) and int(number) in partitions
+    return int(number) if marked else None
+
+
+def _among(folder: str, partitions: Collection[int]) -> bool:
+    return _partition_of(folder) in partitions
 
 
 @dataclass
@@ -93,6 +97,16 @@ class Publication:
         with self.draft() as draft:
             return draft.write(table, rows, file_format)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that has grown by appends as one folder of well-sized files, with the same rows.
+
+        A table in one folder, or stored by partition, is left as it is. Writers' ``progress`` carries over, so a stream
+        that was stopped for this goes on where it was.
+        """
+        paths = self.paths(table)
+        if len(paths) > 1 and _partition_of(self.manifest.tables[table].folders[0]) is None:
+            self.publish(table, self.read(table).hint("rebalance"), self.manifest.tables[table].file_format)
+
     def _manifest_path(self, number: int) -> str:
         return f"{self.location}/_manifests/{number:08d}.json"
 
