@@ -70,11 +70,16 @@ def _later_copies(passages: DataFrame) -> DataFrame:
 
 
 def _shared_segments(anchoring: DataFrame, crowded_bytes: int) -> DataFrame:
-    """Per passage, only those ``segments`` whose anchor occurs more than once, and whether that is ``crowded``."""
+    """Per passage, only those ``segments`` whose anchor occurs more than once, and whether that is ``crowded``.
+
+    The shared anchors are stored first, so that the shuffles for counting and for joining never take disk together.
+    They grow with the corpus and are not broadcast.
+    """
     with freeing_shuffles(anchoring.sparkSession), scratch_table(anchoring, "anchors") as anchored:
         segments = anchored.select(*_PLACE, F.inline("segments"))
         totals = segments.groupBy("anchor").agg(F.count("*").alias("uses"), F.sum("size").alias("bytes"))
         shared = totals.where("uses > 1").select("anchor", (F.col("bytes") > crowded_bytes).alias("crowded"))
+        shared = save(shared, "shared-anchors").hint("merge")
         listed = F.collect_list(F.struct("anchor", "crowded", "offset", "size")).alias("segments")
         return save(skew_join(segments, shared, "anchor").groupBy(_PLACE).agg(listed), "shared-segments")
 
