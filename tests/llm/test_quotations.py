@@ -1,6 +1,7 @@
 """Threading by quotations. Every message here is made up for the test."""
 
 import random
+from itertools import batched
 
 from tests.llm.corpora import prose
 from toolcrib.llm import jobs
@@ -53,7 +54,36 @@ def test_a_large_random_thread_is_walked_depth_first_and_linked_across_parts(spa
     assert links(threaded(spark, rows)[0]) == walk(0)
     parts = threaded(spark, rows, part_turns=64)
     assert [len(part.messages) for part in parts] == [64, 64, 64, 64, 44]
-    assert sorted(link for part in parts for link in links(part)) == list(enumerate(parents))
+    assert [link for part in parts for link in links(part)] == walk(0)
+
+
+def quoting(conv_id: int, quoted: dict[int, int | None]) -> list[tuple]:
+    quotes = {turn: "" if parent is None else f"> message number {parent}\n" for turn, parent in quoted.items()}
+    return [(conv_id, turn, "user", f"{quote}message number {turn}") for turn, quote in quotes.items()]
+
+
+def depth_first(quoted: dict[int, int | None]) -> list[tuple]:
+    """The links in the order of each message's path from the first one."""
+    paths, previous = {None: ()}, None
+    for turn, parent in sorted(quoted.items()):
+        paths[turn], previous = (*paths[previous if parent is None else parent], turn), turn
+    return sorted(quoted.items(), key=lambda link: paths[link[0]])
+
+
+def test_reply_order_spans_all_parts_of_a_long_conversation(spark):
+    draw = random.Random(1)
+    turns = sorted(draw.sample(range(-50_000, 50_000), 1100))
+    scattered = {turn: draw.choice([None, draw.choice(turns[:at] or [None])]) for at, turn in enumerate(turns)}
+    late_reply = dict.fromkeys(range(700)) | {4: 2, 600: 3}
+    all_to_one = {0: None} | dict.fromkeys(range(20, 20 * 513, 20), 0)
+    short_with_gaps = {3: None, 4: None, 600: 3, 9000: 4}
+    threads = [scattered, late_reply, all_to_one, short_with_gaps, dict.fromkeys(range(1, 513))]
+    parts = threaded(spark, [row for conv_id, quoted in enumerate(threads) for row in quoting(conv_id, quoted)])
+    for conv_id, quoted in enumerate(threads):
+        found = [(part.part, tuple(links(part))) for part in parts if part.conv_id == conv_id]
+        assert found == list(enumerate(batched(depth_first(quoted), 512)))
+    for part in parts:
+        assert part.text == "".join(f"<|user|>\nmessage number {turn}<|end|>\n" for turn, _ in links(part))
 
 
 def test_odd_rows(spark):

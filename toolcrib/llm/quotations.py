@@ -2,7 +2,8 @@
 
 Quoted passages are matched by hash to the message that first wrote them, which tells what each message replies to.
 The quotes are then removed, and every reply is put after the message that it answers. Only hashes are shuffled for
-the linking, and each text once for the ordering. Everything here is built from Spark's own functions.
+the linking. Each text is shuffled once for the ordering, and once more if the positions within long conversations are
+too many to broadcast. Everything here is built from Spark's own functions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from toolcrib.errors import InvalidOption
 from toolcrib.functions.binding import let
-from toolcrib.llm.corpus import one_row_per_key
+from toolcrib.llm.corpus import one_row_per_key, save
+from toolcrib.llm.reply_order import reply_positions
 from toolcrib.operators.joins import skew_join
 from toolcrib.operators.ranking import first_row
 
@@ -90,7 +92,7 @@ def reply_links(messages: DataFrame) -> DataFrame:
 
 
 def _in_reply_order(messages: Column) -> Column:
-    """Messages that are sorted by turn, rearranged depth first.
+    """All messages of a conversation, sorted by turn, rearranged depth first.
 
     Each is inserted behind its parent and the replies to that parent so far, which are the run of deeper messages
     that follows the parent.
@@ -112,6 +114,25 @@ def _in_reply_order(messages: Column) -> Column:
     return F.aggregate(messages, F.array().cast(f"array<{entry}>"), insert)["message"]
 
 
+def _entries(rows: DataFrame, part_turns: int) -> DataFrame:
+    """A row for what each message ``said`` and one for its ``link``.
+
+    Both have the message's ``position`` in reply order if its conversation takes several parts. Any other conversation
+    ends up in a single row and is ordered there.
+    """
+    keys, links, positions = rows.select(_MESSAGE), reply_links(rows), None
+    long = keys.groupBy("conv_id").count().where(F.col("count") > part_turns).drop("count")
+    if not long.isEmpty():
+        links = save(links, "reply-links")
+        positions = reply_positions(skew_join(keys, long, "conv_id", "semi").join(links, _MESSAGE, "left"))
+    said = rows.select(*_MESSAGE, F.struct("turn", "role", own_text(F.col("text")).alias("text")).alias("said"))
+    linked = links.select(*_MESSAGE, F.struct("turn", "reply_to").alias("link"))
+    entries = said.unionByName(linked, allowMissingColumns=True)
+    if positions is None:
+        return entries.withColumn("position", F.lit(None).cast("bigint"))
+    return entries.join(positions, _MESSAGE, "left")
+
+
 def thread_messages(messages: DataFrame, part_turns: int = PART_TURNS, template: str = TEMPLATE) -> DataFrame:
     """Conversations in reply order and without quotes, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -119,8 +140,8 @@ def thread_messages(messages: DataFrame, part_turns: int = PART_TURNS, template:
     ``template`` makes of their roles and texts. Replies follow their parent depth first, earlier ones first. A message
     that quotes no known one has a null ``reply_to`` and follows the turn before it.
 
-    So that no row grows without bound, each ``part_turns`` turn numbers of a conversation are one ``part``. Links are
-    found across parts; a reply to an earlier part opens a new branch in its own.
+    So that no row grows without bound, a conversation is cut into parts of ``part_turns`` messages once it is ordered.
+    Its parts, numbered from 0 and read one after the other, are the whole conversation in reply order.
 
     A null text is empty and a null role is ``UNKNOWN_ROLE``. A message with no text of its own stays in ``messages``
     but is not rendered. Rows without a ``conv_id`` or ``turn`` are left out, rows that share both count once with the
@@ -131,13 +152,11 @@ def thread_messages(messages: DataFrame, part_turns: int = PART_TURNS, template:
     filled = messages.selectExpr(
         "conv_id", "bigint(turn) AS turn", f"coalesce(role, '{UNKNOWN_ROLE}') AS role", "coalesce(text, '') AS text"
     )
-    rows = one_row_per_key(filled, *_MESSAGE)
-    said = rows.select(*_MESSAGE, F.struct("turn", "role", own_text(F.col("text")).alias("text")).alias("said"))
-    links = reply_links(rows).select(*_MESSAGE, F.struct("turn", "reply_to").alias("link"))
+    placed = F.when(F.col("said").isNotNull(), F.struct("position", "said.turn", "said.role", "said.text"))
     parts = (
-        said.unionByName(links, allowMissingColumns=True)
-        .groupBy("conv_id", F.floor(F.col("turn") / part_turns).alias("part"))
-        .agg(F.expr("sort_array(collect_list(said)) AS said"), F.expr("map_from_entries(collect_list(link)) AS links"))
+        _entries(one_row_per_key(filled, *_MESSAGE), part_turns)
+        .groupBy("conv_id", F.floor(F.coalesce("position", F.lit(0)) / part_turns).alias("part"))
+        .agg(F.sort_array(F.collect_list(placed)).alias("said"), F.expr("map_from_entries(collect_list(link)) links"))
     )
 
     def linked(message: Column, parents: Column) -> Column:
@@ -147,6 +166,7 @@ def thread_messages(messages: DataFrame, part_turns: int = PART_TURNS, template:
     def rendered(message: Column) -> Column:
         return F.when(message["text"] != "", F.format_string(template, message["role"], message["text"]))
 
-    by_turn = let(F.col("links"), lambda parents: F.transform("said", lambda message: linked(message, parents)))
-    ordered = parts.select("conv_id", "part", _in_reply_order(by_turn).alias("messages"))
+    listed = let(F.col("links"), lambda parents: F.transform("said", lambda message: linked(message, parents)))
+    in_order = F.when(F.col("said")[0]["position"].isNull(), _in_reply_order(listed)).otherwise(listed)
+    ordered = parts.select("conv_id", "part", in_order.alias("messages"))
     return ordered.withColumn("text", F.array_join(F.transform("messages", rendered), ""))
