@@ -39,6 +39,22 @@ def test_replies_follow_what_they_quote(spark):
     assert links(other) == [(9, None)]
 
 
+def test_short_quotes_are_linked(spark):
+    texts = [
+        "The bit must be replaced.\n\nThanks",
+        "> The bit must be replaced.\nWhy?\n\nThanks",
+        "钻头已经磨损了",
+        "> > The bit must be replaced.\n> Why?\n?",
+        "> 钻头已经磨损了\nAgreed, it is worn.",
+        "> ?\nSee above.",
+        "> Why?\n>\n> Thanks\nIt is blunt.",
+        "> Thanks\nYou are welcome.",
+        ">\n> \nNothing is quoted here.",
+    ]
+    (thread,) = threaded(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)])
+    assert links(thread) == [(0, None), (1, 0), (2, None), (4, 2), (3, 1), (5, 3), (6, 1), (7, 0), (8, None)]
+
+
 def test_a_large_random_thread_is_walked_depth_first_and_linked_across_parts(spark):
     draw = random.Random(0)
     parents = [None, *[draw.randrange(max(0, turn - 12), turn) for turn in range(1, 300)]]

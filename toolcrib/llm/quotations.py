@@ -20,7 +20,8 @@ QUOTE_MARKS = r"^[ \t]*>[> \t]*"
 # A line such as "On Monday, Kim wrote:" directly before a deeper quote belongs to that quote.
 ATTRIBUTION = r"(?iu)\b(wrote|writes|schrieb|a écrit|escribió)\b.{0,80}:\s*$"
 
-MIN_PASSAGE_CHARS = 8
+# Shorter passages that several messages have, such as "Thanks", say little about which of them is quoted.
+DISTINCTIVE_CHARS = 8
 PART_TURNS = 512
 TEMPLATE = "<|%s|>\n%s<|end|>\n"
 UNKNOWN_ROLE = "unknown"
@@ -68,11 +69,11 @@ def _paragraphs(lines: Column) -> Column:
 
 
 def _passages(messages: DataFrame) -> DataFrame:
-    """The ``level``, ``digest`` and length of every line and paragraph, whatever its case and wrapping."""
+    """The ``level``, ``digest`` and length of every filled line and paragraph, whatever its case and wrapping."""
     units = let(_lines(F.col("text")), lambda lines: F.concat(lines, _paragraphs(lines)))
     wording = F.lower(F.trim(F.regexp_replace("body", r"[\s\p{Z}]+", " ")))
     normalized = messages.select(*_MESSAGE, F.inline(units)).withColumn("wording", wording)
-    return normalized.where(F.length("wording") >= MIN_PASSAGE_CHARS).select(
+    return normalized.where(F.col("wording") != "").select(
         *_MESSAGE, "level", F.xxhash64("wording").alias("digest"), F.length("wording").alias("chars")
     )
 
@@ -81,14 +82,21 @@ def reply_links(messages: DataFrame) -> DataFrame:
     """``conv_id``, ``turn`` and ``reply_to`` of each message that quotes an earlier one of its conversation.
 
     A passage comes from the first message that has it outside quotes. Among the messages quoted, the one on the
-    shallowest level is replied to; of several there, the one quoted most, and then the latest.
+    shallowest level is replied to; of several there, the one quoted most, and then the latest. A passage of any length
+    makes a link, but within a level short ones that several messages have count only after all others.
     """
     own = _passages(messages).where("level = 0")
-    originals = own.groupBy("conv_id", "digest").agg(F.min("turn").alias("reply_to"))
+    originals = own.groupBy("conv_id", "digest").agg(
+        F.min("turn").alias("reply_to"), (F.min("turn") < F.max("turn")).alias("is_shared")
+    )
     quoted = _passages(messages.where(F.col("text").contains(">"))).where("level > 0")
     traced = skew_join(quoted, originals, ["conv_id", "digest"]).where("reply_to < turn")
-    evidence = traced.groupBy(*_MESSAGE, "reply_to", "level").agg(F.sum("chars").alias("chars"))
-    return first_row(evidence, _MESSAGE, ["level", F.desc("chars"), F.desc("reply_to")]).select(*_MESSAGE, "reply_to")
+    evidence = traced.groupBy(*_MESSAGE, "reply_to", "level").agg(
+        F.expr(f"sum(IF(is_shared AND chars < {DISTINCTIVE_CHARS}, 0, chars)) AS distinctive"),
+        F.sum("chars").alias("chars"),
+    )
+    strongest = ["level", F.desc("distinctive"), F.desc("chars"), F.desc("reply_to")]
+    return first_row(evidence, _MESSAGE, strongest).select(*_MESSAGE, "reply_to")
 
 
 def _in_reply_order(messages: Column) -> Column:
