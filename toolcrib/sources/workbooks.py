@@ -1,4 +1,4 @@
-"""Workbook files: their checksums and their rows. Spark deals the files out, and each is opened by one task."""
+"""Workbook files: their checksums and their rows. Each file is unzipped by one task and decoded by many."""
 
 from typing import NamedTuple
 
@@ -13,6 +13,7 @@ from toolcrib.operators.joins import skew_join
 from toolcrib.operators.reshape import conform
 from toolcrib.session import shuffle_partitions
 from toolcrib.sources import xlsx
+from toolcrib.sources.cells import decode_rows
 from toolcrib.sources.constants import local_table
 from toolcrib.sources.files import Files
 from toolcrib.sources.publication import Location
@@ -68,8 +69,10 @@ def decode_for_versions(files: DataFrame, versions: DataFrame) -> Decoded:
     is_workbook = F.col(NAME).rlike(WORKBOOK_NAME)
     contents = wanted.where(is_workbook).select("file_id", "content")
     dealt = contents.repartition(shuffle_partitions(files.sparkSession), "file_id")
-    decoded = materialize(dealt.mapInArrow(xlsx.decode_workbooks, xlsx.ROW_SCHEMA), "decoded-rows")
-    damaged = decoded.where("problem IS NOT NULL").select("file_id", "problem")
+    fragments = materialize(dealt.mapInArrow(xlsx.unzip_workbooks, xlsx.FRAGMENT_SCHEMA), "workbook-fragments")
+    decoded = materialize(decode_rows(fragments), "decoded-rows")
+    problems = fragments.select("file_id", "problem").union(decoded.select("file_id", "problem"))
+    damaged = problems.where("problem IS NOT NULL").groupBy("file_id").agg(F.min("problem").alias("problem"))
     sound = versions.select(VERSION_ID, "file_id", "workbook_path").join(damaged, "file_id", "left_anti")
     foreign = wanted.where(~is_workbook).select("file_id", F.lit("the name ends in neither .xlsx nor .xlsm"))
     return Decoded(conform(skew_join(decoded, sound, "file_id"), "sheet_rows"), damaged.union(foreign))

@@ -1,126 +1,114 @@
-"""The cells of an Office Open XML workbook as text, streamed row by row inside a task.
+"""Unzipping Office Open XML workbooks into the XML of their rows, shared texts and styles, streamed inside a task.
 
 This module imports nothing from the package, so that it can travel to the executors with the task.
 """
 
 import posixpath
-import re
 import zlib
 from collections.abc import Iterator
-from datetime import datetime, timedelta
-from decimal import Decimal
-from functools import reduce
 from io import BytesIO
 from itertools import batched
+from typing import IO
 from xml.etree import ElementTree
+from xml.parsers import expat
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 
-ROW_SCHEMA = (
-    "file_id bigint, problem string, sheet_name string, sheet_state string, row_idx bigint, cells array<string>"
+FRAGMENT_SCHEMA = (
+    "file_id bigint, problem string, serial bigint, kind string, position bigint, xml string, "
+    "sheet_name string, sheet_state string, from_1904 boolean"
 )
-ROWS_PER_BATCH = 5000
-MAX_COLUMNS = 16_384
-
-# The built-in number formats that show a date or a time, and the last day that Excel can show.
-DATE_FORMAT_IDS = {*range(14, 23), *range(45, 48)}
-LAST_DAY = datetime(9999, 12, 31)
+FRAGMENTS_PER_BATCH = 5000
+BYTES_PER_READ = 1 << 16
 
 # What reading a damaged, encrypted or foreign file can raise.
-_UNREADABLE = (BadZipFile, ElementTree.ParseError, zlib.error, EOFError, OSError, LookupError, RuntimeError, ValueError)
-
-_ROW_TYPE = pa.struct(
-    [("file_id", pa.int64())]
-    + [(name, pa.string()) for name in ("problem", "sheet_name", "sheet_state")]
-    + [("row_idx", pa.int64()), ("cells", pa.list_(pa.string()))]
+_MALFORMED = (BadZipFile, ElementTree.ParseError, expat.ExpatError, zlib.error)
+_UNREADABLE = (*_MALFORMED, EOFError, OSError, LookupError, RuntimeError, ValueError)
+
+# The lists that cells refer to: the member that holds each, its tag, and the tag of its entries.
+_LISTS = [
+    ("xl/sharedStrings.xml", "sst", "si"),
+    ("xl/styles.xml", "numFmts", "numFmt"),
+    ("xl/styles.xml", "cellXfs", "xf"),
+]
+
+_FRAGMENT_TYPE = pa.struct(
+    [("file_id", pa.int64()), ("problem", pa.string()), ("serial", pa.int64())]
+    + [("kind", pa.string()), ("position", pa.int64()), ("xml", pa.string())]
+    + [("sheet_name", pa.string()), ("sheet_state", pa.string()), ("from_1904", pa.bool_())]
 )
 
 
-def _text(element: ElementTree.Element) -> str:
-    """Plain or formatted text, without pronunciation hints."""
-    return "".join(piece.text or "" for path in ("{*}t", "{*}r/{*}t") for piece in element.iterfind(path))
-
-
-def _date_styles(styles: ElementTree.Element) -> set[int]:
-    """The cell styles whose number format has a date or time field outside its literal text."""
-    codes = {int(entry.attrib["numFmtId"]): entry.get("formatCode", "") for entry in styles.iterfind("{*}numFmts/*")}
-    dated = DATE_FORMAT_IDS - codes.keys()
-    dated |= {key for key, code in codes.items() if re.search("(?i)[dmyhs]", re.sub(r'".*?"|[\\_*].|\[.*?]', "", code))}
-    return {at for at, style in enumerate(styles.iterfind("{*}cellXfs/*")) if int(style.get("numFmtId", 0)) in dated}
-
-
-class _Workbook:
-    def __init__(self, content: bytes):
-        self._archive = ZipFile(BytesIO(content))
-        self._book, links = self._part("xl/workbook.xml"), self._part("xl/_rels/workbook.xml.rels")
-        self._members = {link.get("Id"): posixpath.join("/xl", link.attrib["Target"]) for link in links}
-        has = self._archive.namelist().__contains__
-        shared = self._elements("xl/sharedStrings.xml", "si") if has("xl/sharedStrings.xml") else ()
-        self._shared_texts = list(map(_text, shared))
-        self._date_styles = _date_styles(self._part("xl/styles.xml")) if has("xl/styles.xml") else set()
-        self._from_1904 = any(entry.get("date1904") in ("1", "true") for entry in self._book.iterfind("{*}workbookPr"))
-
-    def _part(self, member: str) -> ElementTree.Element:
-        return ElementTree.fromstring(self._archive.read(member))
-
-    def _elements(self, member: str, tag: str) -> Iterator[ElementTree.Element]:
-        for _, element in ElementTree.iterparse(self._archive.open(member.lstrip("/"))):
-            if element.tag.rpartition("}")[2] == tag:
-                yield element
-                element.clear()
-
-    def _number(self, value: float, style: int) -> str:
-        # Excel counts a 29 February 1900 as day 60.
-        epoch = datetime(1904, 1, 1) if self._from_1904 else datetime(1899, 12, 31 if value < 60 else 30)
-        if style in self._date_styles and 0 <= value <= (LAST_DAY - epoch).days:
-            return str(epoch + timedelta(seconds=round(value * 86_400)))
-        return str(int(value)) if value.is_integer() else format(Decimal(repr(value)), "f")
-
-    def _value(self, cell: ElementTree.Element) -> str | None:
-        if (inline := cell.find("{*}is")) is not None:
-            return _text(inline)
-        stored, kind = cell.findtext("{*}v"), cell.get("t", "n")
-        if not stored or kind == "e":
-            return None
-        if kind == "s":
-            return self._shared_texts[int(stored)]
-        if kind == "b":
-            return str(stored in ("1", "true"))
-        if kind == "d":
-            return f"{datetime.fromisoformat(stored):%Y-%m-%d %H:%M:%S}"
-        return self._number(float(stored), int(cell.get("s", 0))) if kind == "n" else stored
-
-    def _cells(self, row: ElementTree.Element) -> list[str | None]:
-        filled, column = {}, 0
-        for cell in row.iterfind("{*}c"):
-            letters = cell.get("r", "").rstrip("0123456789").upper()
-            column = reduce(lambda number, letter: number * 26 + ord(letter) - 64, letters, 0) or column + 1
-            if not 0 < column <= MAX_COLUMNS:
-                raise ValueError(f"no such cell: {cell.get('r')}")
-            if value := self._value(cell):
-                filled[column] = value
-        return [filled.get(column) for column in range(1, max(filled, default=0) + 1)]
-
-    def rows(self) -> Iterator[tuple]:
-        for sheet in self._book.iterfind("{*}sheets/*"):
-            member, number = self._members[next(value for name, value in sheet.items() if name.endswith("}id"))], 0
-            for row in self._elements(member, "row"):
-                number = int(row.get("r", number + 1))
-                if cells := self._cells(row):
-                    yield sheet.attrib["name"], sheet.get("state", "visible"), number - 1, cells
-
-
-def _decoded(file_id: int, content: bytes | None) -> Iterator[tuple]:
+def _entries(member: IO[bytes], parent: str, tag: str) -> Iterator[tuple[dict[str, str], str]]:
+    """The attributes and the unchanged XML of each ``tag`` directly in a ``parent``. Raises if the XML is malformed."""
+    parser = expat.ParserCreate(namespace_separator="}")
+    path, found, held = [None], [], bytearray()
+    encoding, passed, start, depth, attributes = "utf-8", 0, 0, 0, None
+
+    def declared(_version: str, name: str | None, _standalone: int) -> None:
+        nonlocal encoding
+        encoding = name or encoding
+
+    def cut() -> None:
+        nonlocal depth
+        xml, depth = bytes(held[start - passed : parser.CurrentByteIndex - passed]), 0
+        found.append((attributes, xml.decode({b"<\0": "utf-16-le", b"\0<": "utf-16-be"}.get(xml[:2], encoding))))
+
+    def opened(name: str, given: dict[str, str]) -> None:
+        nonlocal start, depth, attributes
+        if len(path) == depth:
+            cut()
+        if not depth and (name := name.rpartition("}")[2]) == tag and path[-1] == parent:
+            start, depth, attributes = parser.CurrentByteIndex, len(path), given
+        path.append(name)
+
+    def closed(_name: str) -> None:
+        if len(path) == depth:
+            cut()
+        path.pop()
+
+    parser.XmlDeclHandler, parser.StartElementHandler, parser.EndElementHandler = declared, opened, closed
+    while chunk := member.read(BYTES_PER_READ):
+        held += chunk
+        parser.Parse(chunk)
+        yield from found
+        del found[:], held[: start - passed]
+        passed = start
+    parser.Parse(b"", True)
+    yield from found
+
+
+def _fragments(content: bytes) -> Iterator[tuple]:
+    archive = ZipFile(BytesIO(content))
+    book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
+    links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
+    members = {link.get("Id"): posixpath.join("/xl", link.attrib["Target"]).lstrip("/") for link in links}
+    from_1904 = any(entry.get("date1904") in ("1", "true") for entry in book.iterfind("{*}workbookPr"))
+    for member, parent, tag in _LISTS:
+        if member in archive.namelist():
+            for position, (_, xml) in enumerate(_entries(archive.open(member), parent, tag)):
+                yield tag, position, xml, None, None, None
+    for sheet in book.iterfind("{*}sheets/*"):
+        member, number = members[[value for name, value in sheet.items() if name.endswith("}id")][0]], 0
+        for attributes, xml in _entries(archive.open(member), "sheetData", "row"):
+            number = int(attributes.get("r", number + 1))
+            yield "row", number - 1, xml, sheet.attrib["name"], sheet.get("state", "visible"), from_1904
+
+
+def _unzipped(file_id: int, content: bytes | None) -> Iterator[tuple]:
     try:
-        for row in _Workbook(content or b"").rows():
-            yield file_id, None, *row
+        for serial, fragment in enumerate(_fragments(content or b"")):
+            yield file_id, None, serial, *fragment
     except _UNREADABLE as error:
-        yield file_id, f"{type(error).__name__}: {error}", None, None, None, None
+        yield file_id, f"{type(error).__name__}: {error}", *[None] * (len(_FRAGMENT_TYPE) - 2)
+
 
+def unzip_workbooks(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn batches of ``file_id`` and ``content`` into fragments of ``xml``. A file that fails ends in a ``problem``.
 
-def decode_workbooks(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``file_id`` and ``content`` into their filled rows. A file that fails ends in a ``problem``."""
-    rows = (row for batch in files for file in batch.to_pylist() for row in _decoded(**file))
-    for chunk in batched(rows, ROWS_PER_BATCH):
-        yield pa.RecordBatch.from_struct_array(pa.array(chunk, _ROW_TYPE))
+    ``kind`` is a fragment's tag. ``serial`` numbers it in its file and ``position`` in its list or sheet, both from 0.
+    """
+    rows = (row for batch in files for file in batch.to_pylist() for row in _unzipped(**file))
+    for chunk in batched(rows, FRAGMENTS_PER_BATCH):
+        yield pa.RecordBatch.from_struct_array(pa.array(chunk, _FRAGMENT_TYPE))
