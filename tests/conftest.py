@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.builders import write_tables
+from tests.plans import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -64,3 +65,18 @@ def settings(spark):
                 spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
     return changed
+
+
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plans of all that is written or collected during a test."""
+    frame, seen = type(spark.range(0)), []
+    collect, write = frame.collect, frame.write.fget
+
+    def noted(rows):
+        seen.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(frame, "collect", lambda rows: collect(noted(rows)))
+    monkeypatch.setattr(frame, "write", property(lambda rows: write(noted(rows))))
+    return seen

@@ -60,25 +60,31 @@ def repeated_groups(rows: DataFrame, rule: Unique) -> DataFrame:
 def missing_targets(read: Reader, keys: Sequence[ForeignKey]) -> DataFrame:
     """Per referring column, each value that its target lacks and the number of rows that hold it.
 
-    Values are counted before they are looked up, so a popular one is looked up once, and all columns that
-    refer to one table share a single join with it.
+    A target's keys and all columns that refer to it meet in one aggregation. A popular value leaves each task as one
+    row, and there is no join for which Spark could broadcast the keys, which look far smaller on disk than they are.
     """
 
     def target_of(key: ForeignKey) -> tuple[str, str]:
         return key.target, key.target_column
 
     found = []
-    for (target, target_column), referring in groupby(sorted(keys, key=target_of), target_of):
+    for target, referring in groupby(sorted(keys, key=target_of), target_of):
+        sources = list(enumerate([target, *[(key.table, key.column) for key in referring]]))
         values = union_all(
-            read(key.table).selectExpr(
-                f"'{key.table}' AS table_name", f"'{key.column}' AS column_name", f"{key.column} AS value"
-            )
-            for key in referring
+            read(table).selectExpr(f"{column} AS value", f"{at} AS source") for at, (table, column) in sources
+        )
+        uses = ", ".join(
+            f"struct('{table}' AS table_name, '{column}' AS column_name, count_if(source = {at}) AS row_count)"
+            for at, (table, column) in sources[1:]
         )
-        counted = values.dropna().groupBy("table_name", "column_name", "value").agg(F.count("*").alias("row_count"))
-        missing = counted.join(read(target).selectExpr(f"{target_column} AS value"), "value", "left_anti")
         found.append(
-            missing.selectExpr("table_name", "column_name", "CAST(value AS STRING) AS missing_value", "row_count")
+            values.dropna()
+            .groupBy("value")
+            .agg(F.expr("bool_or(source = 0) AS is_known"), F.expr(f"array({uses}) AS uses"))
+            .where("NOT is_known")
+            .select("value", F.inline("uses"))
+            .where("row_count > 0")
+            .selectExpr("table_name", "column_name", "CAST(value AS STRING) AS missing_value", "row_count")
         )
     return union_all(found)
 
