@@ -4,8 +4,9 @@ import pytest
 
 from tests import builders as make
 from tests.builders import values
-from tests.plans import inputs_of
+from tests.plans import inputs_of, plan_of
 from toolcrib.plans.audit import jobs as audit
+from toolcrib.plans.search import jobs as search
 
 
 @pytest.fixture
@@ -23,3 +24,11 @@ def test_the_scorecard_broadcasts_no_keys(spark, catalog, plans):
     broken = audit.catalog_rule_scorecard(spark, source).where("kind = 'foreign_key' AND NOT passed")
     assert values(broken, "table_name", "rule", "violation_count") == [("item_attributes", "pricebook_item_id", 2)]
     assert all("_block" in columns for columns in inputs_of("BroadcastExchange", *plans))
+
+
+def test_mistyped_numbers_are_found_without_broadcasting_numbers_or_their_edits(spark, catalog):
+    lines = [make.line(1, part_query="7411"), make.line(2, part_query="4711")]
+    found = search.fuzzy_part_search(spark, catalog(request_lines=lines))
+    broadcast = inputs_of("BroadcastExchange", plan_of(found))
+    assert not any("_key" in columns or columns <= {"query", "_bit"} for columns in broadcast)
+    assert values(found, "line_id", "part_number") == [(1, "4711")]

@@ -60,6 +60,8 @@ def one_edit_join(typed: DataFrame, typed_text: str, known: DataFrame, known_tex
     A known text is keyed whole and with each character blanked out. A typed text probes with each character
     blanked out, a blank put in, a character deleted, and two swapped. A key names the blank's position, so
     it leads to at most one text per letter of the alphabet, however many texts there are.
+
+    Neither side is broadcast: Spark would size it by its texts, not by the dozens of keys that each one has.
     """
     positions = f"sequence(0, length({typed_text}) - 1)"
     deleted = f"left({typed_text}, at) || substring({typed_text}, at + 2)"
@@ -68,6 +70,6 @@ def one_edit_join(typed: DataFrame, typed_text: str, known: DataFrame, known_tex
                      transform({positions}, at -> {_whole(_swapped(typed_text))})))"""
     keys = f"array_append({_gaps(known_text, 1)}, {_whole(known_text)})"
     pairs = typed.withColumn("_key", F.explode(F.expr(probes))).join(
-        known.withColumn("_key", F.explode(F.expr(keys))), "_key"
+        known.withColumn("_key", F.explode(F.expr(keys))).hint("merge"), "_key"
     )
     return pairs.drop("_key").where(is_one_edit(typed_text, known_text)).distinct()

@@ -79,8 +79,8 @@ def by_cross_reference(lines: DataFrame, items: DataFrame, limit: int = DEFAULT_
 def by_mistyped_number(lines: DataFrame, items: DataFrame, parts: DataFrame, limit: int = SUGGESTIONS) -> Answers:
     """For a typed number that none of ``parts`` has, the offered parts one edit away, the most listed first."""
     asked = part_queries(lines).where(F.length("query") >= SHORTEST_LOOSE_QUERY)
-    known = parts.selectExpr("part_number_normalized AS query")
-    unknown = asked.select("query").distinct().join(known, "query", "left_anti")
+    known = parts.selectExpr("part_number_normalized AS query").hint("merge")
+    unknown = skew_join(asked.select("query").distinct(), known, "query", "left_anti")
     offered = items.groupBy("part_id", "part_number", "part_number_normalized").agg(F.count("*").alias("item_count"))
     near = one_edit_join(unknown, "query", offered.where("part_number_normalized <> ''"), "part_number_normalized")
     return Answers(asked, top_k(near, ["query"], [F.desc("item_count"), "part_id"], limit))
