@@ -32,3 +32,16 @@ def test_mistyped_numbers_are_found_without_broadcasting_numbers_or_their_edits(
     broadcast = inputs_of("BroadcastExchange", plan_of(found))
     assert not any("_key" in columns or columns <= {"query", "_bit"} for columns in broadcast)
     assert values(found, "line_id", "part_number") == [(1, "4711")]
+
+
+def test_references_to_one_table_are_counted_apart_and_without_a_broadcast(spark, catalog):
+    links = [make.link(1, 9, 9), make.link(1, 9, 9), make.link(2, 1, 9), make.link(3, None, 8)]
+    source = catalog(part_relationships=links, item_aliases=[make.alias(1, "sub", part_id=8)])
+    missing = audit.violations_foreign_key(spark, source)
+    assert not inputs_of("BroadcastExchange", plan_of(missing))
+    assert values(missing, *missing.columns) == [
+        ("item_aliases", "part_id", "8", 1),
+        ("part_relationships", "child_part_id", "8", 1),
+        ("part_relationships", "child_part_id", "9", 3),
+        ("part_relationships", "parent_part_id", "9", 2),
+    ]
