@@ -6,6 +6,7 @@ from tests import builders as make
 from tests.builders import values
 from tests.plans import inputs_of, plan_of
 from toolcrib.plans.audit import jobs as audit
+from toolcrib.plans.catalog.jobs import publish_relationships
 from toolcrib.plans.search import jobs as search
 
 
@@ -45,3 +46,23 @@ def test_references_to_one_table_are_counted_apart_and_without_a_broadcast(spark
         ("part_relationships", "child_part_id", "9", 3),
         ("part_relationships", "parent_part_id", "9", 2),
     ]
+
+
+def test_links_are_admitted_without_a_task_holding_all_keys(spark, catalog, plans):
+    links = [
+        make.link(1, 1, 2),
+        make.link(2, 1, 2),
+        *[make.link(3, 8, 9, child_pricebook_item_id=9)] * 2,
+        make.link(4, 2, 1),
+        make.link(4, 2, 9),
+        make.link(5, 2, 1, relationship_type_code="resembles"),
+    ]
+    outcomes = publish_relationships(spark, catalog(part_relationships=links))
+    assert values(outcomes, *outcomes.columns) == [
+        (1, "published", 1),
+        (2, "duplicate_context", 1),
+        (3, "unknown_reference", 2),
+        (4, "id_conflict", 2),
+        (5, "unknown_reference", 1),
+    ]
+    assert not inputs_of("BroadcastExchange", *plans)

@@ -1,5 +1,7 @@
 """Links between parts: derived from assembly numbers, or kept by hand and admitted rule by rule."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from toolcrib.model import rules
 from toolcrib.model.fields import CONTAINS_COMPONENT, RELATIONSHIP_TYPES
 from toolcrib.model.schemas import ITEM_ID, SEED_TABLES, VERSION_ID
 from toolcrib.operators.joins import skew_join
+from toolcrib.operators.reshape import union_all
 from toolcrib.plans.audit.constraints import broken_checks
 from toolcrib.sources.catalog import Catalog
 from toolcrib.sources.scratch import materialize
@@ -84,41 +87,51 @@ def derived_links(catalog: Catalog) -> DataFrame:
     )
 
 
-def _with_dangling_flag(links: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add ``dangles``: whether any id or code of a link points to nothing."""
-    links = links.withColumn(
-        "dangles", ~F.col("relationship_type_code").isin([code for code, *_ in RELATIONSHIP_TYPES])
-    )
+def _dangling_ids(links: DataFrame, catalog: Catalog) -> DataFrame:
+    """The ``relationship_id`` of a link, once for each of its ids that points to nothing."""
+    referring = defaultdict(list)
     for key in rules.FOREIGN_KEYS:
         if key.table == TABLE and key.target not in SEED_TABLES:
-            known = catalog.read(key.target).selectExpr(f"{key.target_column} AS {key.column}", "true AS found")
-            dangles = F.expr(f"dangles OR {key.column} IS NOT NULL AND found IS NULL")
-            links = skew_join(links, known, key.column, "left").withColumn("dangles", dangles).drop("found")
-    return links
+            referring[key.target, key.target_column].append(key.column)
+    found = []
+    for (target, target_column), columns in referring.items():
+        references = links.select("relationship_id", F.explode(F.array(*columns)).alias("value")).dropna()
+        known = catalog.read(target).selectExpr(f"{target_column} AS value").hint("merge")
+        found.append(skew_join(references, known, "value", "left_anti").select("relationship_id"))
+    return union_all(found)
 
 
 def admission(links: DataFrame, catalog: Catalog) -> DataFrame:
     """Each distinct hand-kept link with its ``outcome``, and the ``received_count`` of its id.
 
     A link is judged by itself first. Of the sound links that share a context, the lowest id is published.
+    All that is looked up grows with the catalog, so it is merged by partition and no task holds any of it whole.
     """
     distinct = links.groupBy(*links.columns).agg(F.count("*").alias("copies"))
-    ids = distinct.groupBy("relationship_id").agg(
-        F.expr("count(*) AS variants"), F.expr("sum(copies) AS received_count")
+    dangling = _dangling_ids(links, catalog).withColumn("dangles", F.lit(True))
+    ids = (
+        union_all([distinct.select("relationship_id", "copies"), dangling], allow_missing=True)
+        .groupBy("relationship_id")
+        .agg(
+            F.expr("count(copies) AS variants"),
+            F.expr("sum(copies) AS received_count"),
+            F.expr("count(dangles) > 0 AS dangles"),
+        )
     )
+    unknown_type = ~F.col("relationship_type_code").isin([code for code, *_ in RELATIONSHIP_TYPES])
     lacks_value = " OR ".join(f"{name} IS NULL" for name in rules.required_columns(TABLE))
     too_long = " OR ".join(f"length({name}) > {limit}" for name, limit in rules.MAX_LENGTHS[TABLE].items())
     fault = (
         F.when(F.col("variants") > 1, "id_conflict")
         .when(F.expr(lacks_value), "null_value")
         .when(F.expr(too_long), "too_long")
-        .when(F.col("dangles"), "unknown_reference")
+        .when(F.col("dangles") | unknown_type, "unknown_reference")
         .when(F.size(broken_checks(check for check in rules.CHECKS if check.table == TABLE)) > 0, "failed_check")
     )
-    judged = _with_dangling_flag(skew_join(distinct, ids, "relationship_id"), catalog).withColumn("fault", fault)
+    judged = skew_join(distinct, ids.hint("merge"), "relationship_id").withColumn("fault", fault)
     judged = materialize(judged, "judged-links").withColumn("context", F.struct(*rules.RELATIONSHIP_CONTEXT))
     owners = judged.where("fault IS NULL").groupBy("context").agg(F.min("relationship_id").alias("owner_id"))
-    return skew_join(judged, owners, "context", "left").selectExpr(
+    return skew_join(judged, owners.hint("merge"), "context", "left").selectExpr(
         *links.columns,
         f"coalesce(fault, IF(relationship_id = owner_id, '{PUBLISHED}', 'duplicate_context')) AS outcome",
         "received_count",
