@@ -1,5 +1,6 @@
 """What jobs broadcast, shuffle and store. Small tables show the same plans that would swamp a large catalog."""
 
+import numpy as np
 import pytest
 
 from tests import builders as make
@@ -7,7 +8,11 @@ from tests.builders import values
 from tests.plans import inputs_of, plan_of
 from toolcrib.plans.audit import jobs as audit
 from toolcrib.plans.catalog.jobs import publish_relationships
+from toolcrib.plans.learning import vector_index
 from toolcrib.plans.search import jobs as search
+from toolcrib.sources import scratch
+from toolcrib.sources.constants import local_table
+from toolcrib.sources.publication import Publication
 
 
 @pytest.fixture
@@ -35,6 +40,36 @@ def test_mistyped_numbers_are_found_without_broadcasting_numbers_or_their_edits(
     assert values(found, "line_id", "part_number") == [(1, "4711")]
 
 
+def test_a_vector_search_stores_no_copy_of_a_query_per_cell(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(0)
+    items, asked = (rng.integers(-9, 10, (count, 32)).astype(float) for count in (900, 40))
+    items[::3] = asked[0]
+    vectors = local_table(spark, enumerate(items.tolist()), "item_id bigint, features array<float>")
+    queries = local_table(spark, enumerate(asked.tolist()), "query_id bigint, features array<float>")
+    index = vector_index.VectorIndex.build(vectors, Publication(spark, tmp_path), max_passes=3, cell_vectors=8)
+    stored, written = [], scratch._written
+
+    def counted(rows, *place):
+        stored.append(rows.count())
+        return written(rows, *place)
+
+    def nearest(**options):
+        return values(index.search(queries, 5, **options), "query_id", "result_rank", "item_id", "score")
+
+    monkeypatch.setattr(scratch, "_written", counted)
+    from_one_shard = nearest()
+    assert max(stored, default=0) <= len(asked)
+
+    monkeypatch.setattr(vector_index, "SHARD_VECTORS", 200)
+    assert nearest() == from_one_shard
+
+    monkeypatch.setattr(vector_index, "DIRECTORY_CELLS", 30)
+    cosines = asked @ items.T / np.outer(np.linalg.norm(asked, axis=1), np.linalg.norm(items, axis=1))
+    best = np.argsort(-cosines, axis=1, kind="stable")[:, :5]
+    exact = [(query, at + 1, item, cosines[query, item]) for (query, at), item in np.ndenumerate(best)]
+    assert nearest(breadth=100) == exact
+
+
 def test_references_to_one_table_are_counted_apart_and_without_a_broadcast(spark, catalog):
     links = [make.link(1, 9, 9), make.link(1, 9, 9), make.link(2, 1, 9), make.link(3, None, 8)]
     source = catalog(part_relationships=links, item_aliases=[make.alias(1, "sub", part_id=8)])

@@ -1,17 +1,22 @@
 """Matrix arithmetic on Arrow batches, inside tasks. It travels to the executors with the task."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from toolcrib.operators.kernels import QUERY_CHUNK, list_column, top_per_row, unit_rows
+from toolcrib.operators.kernels import QUERY_CHUNK, cell_searcher, list_column, top_per_row, unit_rows
 
 Batches = Iterator[pa.RecordBatch]
 
 HASHED_WIDTH = 1024
 TEXT_CHUNK = 1024
+PROBING_CHUNK = 10_000
+
+# Unit vectors in whole steps of this fineness have exact products in single precision, whatever the batch.
+GRID_STEPS = 2048
 
 
 def _chunks(batches: Batches, size: int) -> Batches:
@@ -60,17 +65,62 @@ def closeness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return vectors @ centres.T - (centres * centres).sum(axis=1) / 2
 
 
-def region_finder(centres: np.ndarray, numbers: np.ndarray, regions_per_row: int):
-    """Repeats each row for each of the numbered regions whose centres are nearest to its ``features``."""
+def region_finder(centres: np.ndarray, numbers: np.ndarray, regions_per_row: int, name: str):
+    """Repeats each row for each distinct number, as ``name``, of the regions that are nearest to its ``features``."""
 
     def find(batches: Batches) -> Batches:
+        width = numbers.max(initial=0) + 1
         for chunk in _chunks(batches, QUERY_CHUNK):
             rows, nearest, _ = top_per_row(closeness(unit_rows(chunk["features"]), centres), regions_per_row)
-            yield chunk.take(rows).append_column("region", pa.array(numbers[nearest], pa.int32()))
+            rows, found = np.divmod(np.unique(rows * width + numbers[nearest]), width)
+            yield chunk.take(rows).append_column(name, pa.array(found, pa.int32()))
 
     return find
 
 
+def _on_grid(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.rint(unit_rows(vectors) * GRID_STEPS).astype(np.float32)
+
+
+def stocked(batches: Batches, serve: Callable[[pa.Table, Batches], Batches]) -> Batches:
+    """Keeps the rows that come before the first with ``is_query``, and has ``serve`` pass the queries by them."""
+    stock = []
+    for batch in batches:
+        first_query = batch["is_query"].false_count
+        stock.append(batch[:first_query])
+        if first_query < batch.num_rows:
+            yield from serve(pa.Table.from_batches(stock), chain([batch[first_query:]], batches))
+
+
+def route_queries(cells: pa.Table, queries: Batches, probes: int) -> Batches:
+    """Gives each query the ``reach`` that takes in its nearest cells, and repeats it for each ``shard`` of those."""
+    cells = cells.sort_by("shard")
+    centres, probes = _on_grid(cells["features"]).T, min(probes, cells.num_rows)
+    shards, starts = np.unique(cells["shard"], return_index=True)
+    for chunk in _chunks(queries, QUERY_CHUNK):
+        scores = _on_grid(chunk["features"]) @ centres
+        nearest = np.maximum.reduceat(scores, starts, axis=1)
+        scores.partition(-probes, axis=1)
+        rows, visited = np.nonzero(nearest >= scores[:, [-probes]])
+        visits = chunk.select(["query_id", "features"]).take(rows).append_column("shard", pa.array(shards[visited]))
+        yield visits.append_column("reach", pa.array(scores[rows, -probes]))
+
+
+def search_shard(shard: pa.Table, queries: Batches, k: int) -> Batches:
+    """Lists each query's best ``matches`` in the cells within its ``reach``. Rows without an id are their centres."""
+    cells = shard.filter(pc.is_null(shard["item_id"])).sort_by("cell")
+    by_id = pc.sort_indices(shard["item_id"])[: shard.num_rows - cells.num_rows]
+    ids, vectors, homes = (shard[name].take(by_id).combine_chunks() for name in ("item_id", "features", "cell"))
+    search = cell_searcher(vectors, np.searchsorted(cells["cell"], homes), k)
+    centres = np.split(_on_grid(cells["features"]), range(QUERY_CHUNK, cells.num_rows, QUERY_CHUNK))
+    for chunk in _chunks(queries, PROBING_CHUNK):
+        asked, reach = _on_grid(chunk["features"]).T, np.asarray(chunk["reach"])
+        rows, columns, scores = search(chunk["features"], np.vstack([some @ asked >= reach for some in centres]))
+        matches = pa.StructArray.from_arrays([-scores, ids.take(columns)], ["negated_score", "item_id"])
+        bounds = pa.array(np.searchsorted(rows, np.arange(chunk.num_rows + 1)), pa.int32())
+        yield chunk.select(["query_id"]).append_column("matches", pa.ListArray.from_arrays(bounds, matches))
+
+
 def cell_splitter(cell_size: int):
     """Divides a bounded table of vectors into cells by k-means, run until it stops gaining.
 

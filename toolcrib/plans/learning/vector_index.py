@@ -3,9 +3,15 @@
 All vectors are clustered into regions, and each region into cells of about ``CELL_VECTORS``. A query is compared with
 the regions' centres, then with the cells' centres in its nearest regions, and then exactly with the vectors in its
 nearest cells. How far it looks depends on the index alone, so a line gets the same answer in any batch.
+
+For a search, the cells' centres are packed by region into directories, and their vectors into shards, both of a size
+that a task can hold. A query travels once to each that it needs, however many cells it looks into there.
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -14,15 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from toolcrib.operators import kernels as tile_kernels
 from toolcrib.operators.joins import skew_join
-from toolcrib.operators.kernels import cosine_matches
-from toolcrib.operators.tiles import best_matches
+from toolcrib.operators.reshape import union_all
 from toolcrib.plans.learning import clusters, kernels
 from toolcrib.sources.constants import local_table
 from toolcrib.sources.publication import Publication
 from toolcrib.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(kernels)
+cloudpickle.register_pickle_by_value(tile_kernels)
 
 CELL_VECTORS = 128
 # A region with more vectors than this is dealt into several lots, each of which one task divides into cells.
@@ -30,10 +37,40 @@ LOT_VECTORS = 65_536
 # Of n regions or cells, a query looks into this many times the square root of n.
 BREADTH = 3.0
 
+# About how much a task holds, and how many queries pass through it.
+DIRECTORY_CELLS = 1 << 17
+SHARD_VECTORS = 1 << 19
+TASK_QUERIES = 1 << 20
+
+
+def _in_regions(
+    rows: DataFrame, centres: list[list[float]], numbers: list[int], regions_per_row: int, name: str
+) -> DataFrame:
+    find = kernels.region_finder(np.array(centres), np.array(numbers), regions_per_row, name)
+    return rows.mapInArrow(find, StructType([*rows.schema, StructField(name, IntegerType())]))
+
+
+def _visit(
+    stock: DataFrame, visits: DataFrame, place: str, places: int, query_count: int, serve: Callable, schema: str
+) -> DataFrame:
+    """Stream ``visits`` past the ``stock`` of their numbered ``place``, of which each task has exactly one."""
+    for_all_cores = 2 * stock.sparkSession.sparkContext.defaultParallelism // places
+    lanes = max(math.ceil(query_count / TASK_QUERIES), min(for_all_cores, query_count // kernels.QUERY_CHUNK))
+    sides = [
+        stock.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane", "false AS is_query"),
+        visits.selectExpr("*", f"INT(pmod(xxhash64(query_id), {lanes})) AS lane", "true AS is_query"),
+    ]
+    dealt = union_all(sides, allow_missing=True).repartitionById(places * lanes, F.col(place) * lanes + F.col("lane"))
+    return dealt.sortWithinPartitions("is_query").mapInArrow(partial(kernels.stocked, serve=serve), schema)
 
-def _in_regions(rows: DataFrame, centres: dict[int, list[float]], regions_per_row: int) -> DataFrame:
-    find = kernels.region_finder(np.array(list(centres.values())), np.array(list(centres)), regions_per_row)
-    return rows.mapInArrow(find, StructType([*rows.schema, StructField("region", IntegerType())]))
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of all the lists of ``matches`` that each query has, as rows."""
+    best = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list("matches")))), 1, k)
+    merged = found.repartition("query_id").groupBy("query_id").agg(best.alias("best"))
+    return merged.select("query_id", F.posexplode("best").alias("at", "match")).selectExpr(
+        "query_id", "match.item_id", "-match.negated_score AS score", "at + 1 AS result_rank"
+    )
 
 
 def _in_cells(placed: DataFrame, cell_vectors: int) -> DataFrame:
@@ -60,7 +97,7 @@ class VectorIndex(NamedTuple):
         if region_count:
             model = clusters.fit(clusters.with_unit_vector(vectors, "features"), region_count, max_passes)
             centres = dict(enumerate(np.array(model.clusterCenters()).tolist()))
-        placed = materialize(_in_regions(vectors, centres, 1), "placed")
+        placed = materialize(_in_regions(vectors, list(centres.values()), list(centres), 1, "region"), "placed")
         entries = materialize(_in_cells(placed, cell_vectors), "entries")
         cells = clusters.with_unit_vector(entries, "features").groupBy("region", "cell").agg(clusters.mean_vector())
         regions = local_table(target.spark, centres.items(), "region int, centre array<double>")
@@ -74,18 +111,45 @@ class VectorIndex(NamedTuple):
     def load(cls, stored: Publication) -> "VectorIndex":
         return cls(*map(stored.read, ("vector_index_regions", "vector_index_cells", "vector_index")))
 
+    def _packed_cells(self) -> tuple[DataFrame, dict[int, int], int]:
+        """Each cell with its ``directory`` and ``shard``, the directory of each region, and the number of shards.
+
+        Regions are laid end to end. One that is larger than a shard has its cells dealt over several.
+        """
+        sized = self.cells.join(self.entries.groupBy("cell").agg(F.count("*").alias("size")), "cell")
+        sizes = sized.groupBy("region").agg(F.count("*"), F.sum("size")).collect()
+        regions, cell_counts, vector_counts = zip(*sorted(sizes))
+        directories = [before // DIRECTORY_CELLS for before in accumulate(cell_counts, initial=0)]
+        shards = math.ceil(sum(vector_counts) / SHARD_VECTORS)
+        layout = local_table(
+            self.cells.sparkSession,
+            zip(regions, directories, accumulate(vector_counts, initial=0), vector_counts),
+            "region int, directory int, start bigint, size bigint",
+        )
+        shard = f"INT((start + pmod(xxhash64(cell), size)) DIV {math.ceil(sum(vector_counts) / shards)}) AS shard"
+        cells = self.cells.join(F.broadcast(layout), "region")
+        packed = cells.selectExpr("cell", "CAST(centre AS ARRAY<FLOAT>) AS features", "directory", shard)
+        return packed, dict(zip(regions, directories)), shards
+
     def search(self, queries: DataFrame, k: int, breadth: float = BREADTH) -> DataFrame:
         """About the ``k`` nearest entries for each row of ``query_id`` and usable ``features``, with true cosines.
 
         The regions' centres travel with the tasks. They number the square root of the cells: 28,000 for 10^11 vectors.
         """
-        regions = dict(self.regions.orderBy("region").collect())
-        if not regions:
+        regions, query_count = dict(self.regions.orderBy("region").collect()), queries.count()
+        if not regions or not query_count:
             columns = "query_id bigint, item_id bigint, score double, result_rank int"
             return local_table(queries.sparkSession, [], columns)
         region_probes, cell_probes = (max(1, math.ceil(breadth * n**0.5)) for n in (len(regions), self.cells.count()))
-        centres = self.cells.selectExpr("region", "cell AS item_id", "centre AS features")
-        visits = _in_regions(queries, regions, region_probes)
-        near = best_matches(visits, centres, "region", cosine_matches, cell_probes)
-        probes = near.selectExpr("query_id", "item_id AS cell").join(queries, "query_id")
-        return best_matches(probes, self.entries, "cell", cosine_matches, k)
+        cells, directory_of, shards = self._packed_cells()
+        directories = [directory_of[region] for region in regions]
+        asking = _in_regions(queries, list(regions.values()), directories, region_probes, "directory")
+        route = partial(kernels.route_queries, probes=cell_probes)
+        routed = f"query_id bigint, features {dict(queries.dtypes)['features']}, shard int, reach float"
+        visits = _visit(cells.drop("cell"), asking, "directory", max(directories) + 1, query_count, route, routed)
+
+        entries = skew_join(self.entries, cells.select("cell", "shard"), "cell", "left")
+        stock = union_all([entries, cells.drop("directory")], allow_missing=True)
+        listed = "query_id bigint, matches array<struct<negated_score: double, item_id: bigint>>"
+        found = _visit(stock, visits, "shard", shards, query_count, partial(kernels.search_shard, k=k), listed)
+        return _ranked(found, k)
