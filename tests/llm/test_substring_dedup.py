@@ -18,7 +18,7 @@ from toolcrib.llm import jobs
 from toolcrib.llm.anchors import anchored_segments
 from toolcrib.llm.ragged import bytes_of
 from toolcrib.llm.run_index import RunIndex, repeated_starts
-from toolcrib.llm.substring_dedup import cut_repeats, remove_repeats
+from toolcrib.llm.substring_dedup import _later_copies, cut_repeats, remove_repeats
 from toolcrib.llm.suffixes import SuffixArray
 
 REPETITIVE_TEXTS = st.lists(st.text("ab\x00é", min_size=8, max_size=60).map(str.encode), min_size=1, max_size=5)
@@ -126,3 +126,11 @@ def test_the_job_on_the_sample_documents(spark, sample_data):
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, (size, spans, kept) in by_all_windows(texts).items()
     ]
+
+
+def test_a_large_group_of_copies_is_reduced_to_its_first_without_a_join(spark, plans):
+    content = "binary(IF(id < 3000, 'same', string(id))) AS content"
+    passages = spark.range(3010).selectExpr("id DIV 2 AS doc_id", "id % 2 * 10 AS start", content)
+    copies = sorted(map(tuple, _later_copies(passages).collect()))
+    assert copies == [(doc_id, start, start + 4) for doc_id in range(1500) for start in (0, 10)][1:]
+    assert not any("Join" in plan for plan in plans)

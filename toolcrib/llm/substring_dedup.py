@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from toolcrib.errors import InvalidOption
@@ -37,6 +37,7 @@ CROWDED_BYTES = 16 << 10
 PASSAGE_BYTES = 1 << 20
 # Small enough for the arrays of one shard to stay in the processor's cache.
 SHARD_BYTES = 96 << 10
+LOTS_PER_PARTITION = 4
 
 _PLACE = ["doc_id", "start"]
 _SEGMENTS = "segments array<struct<anchor: bigint, offset: int, size: int>>"
@@ -61,12 +62,18 @@ def _anchor_passages(contents: pa.Array, min_length: int, anchor_bytes: int) ->
 
 
 def _later_copies(passages: DataFrame) -> DataFrame:
-    """The spans of the passages that equal an earlier passage."""
+    """The spans of the passages that equal an earlier passage: all but the first with each content.
+
+    Copies are dealt into lots, and only the first of each lot goes on to meet the others. Nothing is joined, and no
+    group of copies comes together in one task.
+    """
     digests = passages.selectExpr(*_PLACE, "start + length(content) AS end", "unhex(sha2(content, 256)) AS digest")
-    digests, place = save(digests, "digests"), F.struct(*_PLACE)
-    copied = digests.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    copies = skew_join(digests, copied.where("copies > 1"), "digest").where(place > F.col("first"))
-    return save(copies.select(*_PLACE, "end"), "copies")
+    lot = F.pmod(F.xxhash64(*_PLACE), F.lit(LOTS_PER_PARTITION * shuffle_partitions(passages.sparkSession)))
+    is_later = F.row_number().over(Window.partitionBy("digest", "lot").orderBy(*_PLACE)) > 1
+    dealt = save(digests.withColumn("lot", lot).withColumn("is_later", is_later).drop("lot"), "digests")
+    is_later = F.row_number().over(Window.partitionBy("digest").orderBy(*_PLACE)) > 1
+    leaders = dealt.where("NOT is_later").withColumn("is_later", is_later)
+    return save(dealt.union(leaders).where("is_later").select(*_PLACE, "end"), "copies")
 
 
 def _shared_segments(anchoring: DataFrame, crowded_bytes: int) -> DataFrame:
