@@ -8,11 +8,13 @@ from tests.builders import values
 from tests.plans import inputs_of, plan_of
 from toolcrib.plans.audit import jobs as audit
 from toolcrib.plans.catalog.jobs import publish_relationships
-from toolcrib.plans.learning import vector_index
+from toolcrib.plans.learning import ranker, vector_index
 from toolcrib.plans.search import jobs as search
 from toolcrib.sources import scratch
+from toolcrib.sources.catalog import Catalog
 from toolcrib.sources.constants import local_table
 from toolcrib.sources.publication import Publication
+from toolcrib.sources.tables import Tables
 
 
 @pytest.fixture
@@ -101,3 +103,16 @@ def test_links_are_admitted_without_a_task_holding_all_keys(spark, catalog, plan
         (5, "unknown_reference", 1),
     ]
     assert not inputs_of("BroadcastExchange", *plans)
+
+
+def test_a_line_is_not_shuffled_once_per_option(spark, catalog, plans):
+    line = make.line(1, line_text="top", retrieved_numbers=["4712", "4711"], embedding=[1.0] * 32)
+    rows = [make.search_row(1, "Top Sub", embedding=[2.0] * 32)]
+    read = Tables(spark, catalog(request_lines=[line], item_search_index=rows)).read
+    options = ranker.options(read("request_lines"), Catalog(read))
+    assert values(options, "part_id", "logged_order", "shared_words", "similarity") == [
+        (1, 0.5, 0.5, 1.0),
+        (2, 1.0, 0.5, 0.0),
+    ]
+    per_option = [columns for columns in inputs_of("Exchange", *plans) if "logged_position" in columns]
+    assert per_option and not any(columns & {"clues", "embedding"} for columns in per_option)

@@ -33,42 +33,52 @@ LOGGED_ORDER_WEIGHTS = {name: float(name == "logged_order") for name in FEATURES
 
 _LISTING = ["part_id", "product_family"]
 
+# A clue is a text behind the letter of its kind.
+_CLUE_MARKS = {"term": "t", "number": "n", "assembly": "a"}
+
 
 def _clues(text: str, number: str, assembly: str) -> Column:
-    """What a line and an item can have in common, as a list of ``kind`` and ``value``."""
+    """What a line and an item can have in common, as a list."""
 
     def clue(kind: str, value: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), value.alias("value"))
+        return F.concat(F.lit(_CLUE_MARKS[kind]), value)
 
     numbers = F.array(clue("number", normalize_number(number)), clue("assembly", normalize_assembly_query(assembly)))
     found = F.concat(numbers, F.transform(terms(text), lambda term: clue("term", term)))
-    return F.filter(found, lambda entry: entry["value"] != "")
+    return F.filter(found, lambda entry: F.length(entry) > 1)
+
 
+def _count_of(kind: str) -> Column:
+    return F.count_if(F.col("clue").startswith(_CLUE_MARKS[kind]))
 
-def _part_clues(catalog: Catalog) -> DataFrame:
-    """The distinct clues in all items that each offered part has in each family."""
-    clues = _clues("description", "logan_part_number", "complete_assembly_number")
-    return catalog.candidates.select(*_LISTING, F.inline(clues)).distinct()
 
+def _part_profiles(catalog: Catalog) -> tuple[DataFrame, DataFrame]:
+    """Each offered part summed up per family, so that a line meets one row per option however many items it has.
 
-def _part_profiles(catalog: Catalog, part_clues: DataFrame) -> DataFrame:
-    """Each offered part summed up per family, so that a line meets one row per option however many items it has."""
+    Such a ``listing`` is named after its lowest item. Returns the listings, and the distinct clues in their items.
+    """
     vectors = catalog.search_rows.where(is_usable("embedding")).selectExpr(ITEM_ID, "embedding AS features")
-    centres = catalog.candidates.join(vectors, ITEM_ID, "left").groupBy(_LISTING).agg(mean_vector())
-    term_counts = part_clues.groupBy(_LISTING).agg(F.expr("count_if(kind = 'term') AS term_count"))
-    return centres.join(term_counts, _LISTING, "left")
+    items = catalog.candidates.join(vectors, ITEM_ID, "left")
+    listings = materialize(items.groupBy(_LISTING).agg(F.min(ITEM_ID).alias("listing"), mean_vector()), "listings")
+    listed = skew_join(catalog.candidates, listings.drop("centre").hint("merge"), _LISTING)
+    clue = F.explode(_clues("description", "logan_part_number", "complete_assembly_number")).alias("clue")
+    return listings, materialize(listed.select("listing", clue).distinct(), "part-clues")
 
 
-def _shared_clues(option_rows: DataFrame, part_clues: DataFrame) -> DataFrame:
-    """For each line and option, how many clues of each kind they share."""
-    asked = option_rows.select("line_id", *_LISTING, F.inline("clues"))
-    counts = [F.expr(f"count_if(kind = '{kind}') AS shared_{kind}_count") for kind in ("term", "number", "assembly")]
-    return skew_join(asked, part_clues, [*_LISTING, "kind", "value"]).groupBy("line_id", "part_id").agg(*counts)
+def _shared_clues(option_rows: DataFrame, lines: DataFrame, part_clues: DataFrame) -> DataFrame:
+    """For each line and option in its family, how many clues of each kind they share."""
+    listed = option_rows.select("line_id", "listing").dropna().join(lines.hint("merge"), "line_id")
+    asked = listed.select("line_id", "listing", F.explode("clues").alias("clue"))
+    counts = [_count_of(kind).alias(f"shared_{kind}_count") for kind in _CLUE_MARKS]
+    return skew_join(asked, part_clues.hint("merge"), ["listing", "clue"]).groupBy("line_id", "listing").agg(*counts)
 
 
 def options(distinct_lines: DataFrame, catalog: Catalog) -> DataFrame:
-    """One row per line and offered part among its retrieved numbers, with the features and the line's label."""
-    retrieved = distinct_lines.select(
+    """One row per line and offered part among its retrieved numbers, with the features and the line's label.
+
+    Options travel as ids. A line's clues and embedding move once, not once for each of its options.
+    """
+    asking = distinct_lines.select(
         "line_id",
         "product_family",
         "golden_set",
@@ -78,16 +88,22 @@ def options(distinct_lines: DataFrame, catalog: Catalog) -> DataFrame:
         null_if_empty(normalize_number("part_query")).alias("typed"),
         normalize_number("expected_part_number").alias("expected"),
         F.array_distinct(normalize_numbers("retrieved_numbers")).alias("numbers"),
-    ).select("*", F.posexplode_outer("numbers").alias("logged_position", "number"))
-    retrieved = retrieved.withColumn("quoted", F.expr("array_contains(quoted, lower(number))"))
-    offered = catalog.candidates.selectExpr("part_id", "part_number_normalized AS number").distinct()
-    rows, part_clues = run_together(
-        distinct_lines.sparkSession,
-        lambda: materialize(skew_join(retrieved, offered.where("number <> ''"), "number"), "retrieved"),
-        lambda: materialize(_part_clues(catalog), "part-clues"),
     )
-    rows = rows.drop("clues").join(_shared_clues(rows, part_clues), ["line_id", "part_id"], "left")
-    rows = skew_join(rows, _part_profiles(catalog, part_clues), _LISTING, "left")
+    lines, (listings, part_clues) = run_together(
+        distinct_lines.sparkSession, lambda: materialize(asking, "lines"), lambda: _part_profiles(catalog)
+    )
+    retrieved = lines.selectExpr(
+        "line_id", "product_family", "quoted", "posexplode(numbers) AS (logged_position, number)"
+    ).withColumn("quoted", F.expr("array_contains(quoted, lower(number))"))
+    offered = catalog.candidates.selectExpr("part_id", "part_number_normalized AS number").distinct()
+    rows = skew_join(retrieved, offered.where("number <> ''").hint("merge"), "number")
+    rows = skew_join(rows, listings.drop("centre").hint("merge"), _LISTING, "left")
+    rows = materialize(rows.drop("product_family"), "retrieved")
+    term_counts = part_clues.groupBy("listing").agg(_count_of("term").alias("term_count"))
+    profiles = listings.select("listing", "centre").join(term_counts.hint("merge"), "listing", "left")
+    rows = rows.join(_shared_clues(rows, lines, part_clues).hint("merge"), ["line_id", "listing"], "left")
+    rows = skew_join(rows, profiles.hint("merge"), "listing", "left")
+    rows = rows.join(lines.select("line_id", "golden_set", "embedding", "typed", "expected").hint("merge"), "line_id")
     values = {
         "logged_order": F.expr("1 / (logged_position + 1)"),
         "typed_number": F.expr("typed = number"),
