@@ -9,6 +9,8 @@ from tests.plans import inputs_of, plan_of
 from toolcrib.plans.audit import jobs as audit
 from toolcrib.plans.catalog.jobs import publish_relationships
 from toolcrib.plans.learning import ranker, vector_index
+from toolcrib.plans.matching import tracing
+from toolcrib.plans.matching.evidence import Retrieval
 from toolcrib.plans.search import jobs as search
 from toolcrib.sources import scratch
 from toolcrib.sources.catalog import Catalog
@@ -116,3 +118,18 @@ def test_a_line_is_not_shuffled_once_per_option(spark, catalog, plans):
     ]
     per_option = [columns for columns in inputs_of("Exchange", *plans) if "logged_position" in columns]
     assert per_option and not any(columns & {"clues", "embedding"} for columns in per_option)
+
+
+def test_words_are_traced_without_shuffling_search_texts_per_line(spark, catalog, settings):
+    source = catalog(
+        request_lines=[make.line(1, line_text="ts; a=b|pls nut")],
+        item_search_index=[make.search_row(1, "Sub | a=b pls")],
+        domain_synonyms=[make.synonym(1, "ts", "top sub"), make.synonym(2, "pls", "")],
+    )
+    shop = Catalog(Tables(spark, source).read)
+    found = "line_id bigint, pricebook_item_id bigint, retrieval_method string, score double"
+    retrieval = Retrieval(local_table(spark, [(1, 1, "keyword", 2.0)], found), shop.candidates, shop.search_rows)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        traces = tracing.matched_values(retrieval, shop.read("request_lines"), shop)
+        assert not any({"line_id", "held"} <= columns for columns in inputs_of("Exchange", plan_of(traces)))
+    assert values(traces, "query_term", "matched_value", "via_synonym") == [("a=b", "a=b", False), ("ts", "sub", True)]

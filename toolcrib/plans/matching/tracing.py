@@ -53,16 +53,26 @@ def _through_attributes(hits: DataFrame, lines: DataFrame, attributes: DataFrame
 
 
 def _through_words(hits: DataFrame, lines: DataFrame, search_rows: DataFrame, synonyms: DataFrame) -> DataFrame:
+    """A line's terms go to each of its items packed into one text, by signs that no word can hold.
+
+    A term is a word, or ``word|words that replace it``. The far longer search texts are never copied into a shuffle.
+    """
+
     def first_shared(term: Column) -> Column:
-        return term.withField("shared", F.get(F.array_intersect(term["yields"], "held"), 0))
+        yields = F.split(F.substring_index(term, "|", -1), " ")
+        return F.struct(
+            F.substring_index(term, "|", 1).alias("word"),
+            term.contains("|").alias("replaced"),
+            F.get(F.filter(yields, lambda word: F.array_contains("held", word)), 0).alias("shared"),
+        )
 
     word_rows = lines.select("line_id", "scope_key", F.explode(F.array_distinct(words("line_text"))).alias("word"))
-    yields, replaced = words(F.coalesce("replacement", "word")), F.isnotnull("replacement")
-    term = F.struct("word", yields.alias("yields"), replaced.alias("replaced"))
-    spoken = with_replacement(word_rows, synonyms).groupBy("line_id").agg(F.collect_list(term).alias("terms"))
+    term = F.concat_ws("|", "word", F.when(F.isnotnull("replacement"), F.array_join(words("replacement"), " ")))
+    packed = F.array_join(F.collect_list(term), ";").alias("terms")
+    spoken = with_replacement(word_rows, synonyms).groupBy("line_id").agg(packed)
     texts = search_rows.select(ITEM_ID, "item_search_index_id", words("search_text").alias("held"))
-    paired = skew_join(hits, texts, ITEM_ID).join(spoken, "line_id")
-    met = paired.select("*", F.inline(F.transform("terms", first_shared)))
+    paired = skew_join(hits.join(spoken.hint("merge"), "line_id"), texts.hint("merge"), ITEM_ID)
+    met = paired.select("*", F.inline(F.transform(F.split("terms", ";"), first_shared)))
     return _traced(met.where("shared IS NOT NULL"), "word", "shared", "item_search_index", "replaced")
 
 
