@@ -9,7 +9,7 @@ from tests.plans import inputs_of, plan_of
 from toolcrib.plans.audit import jobs as audit
 from toolcrib.plans.catalog.jobs import publish_relationships
 from toolcrib.plans.learning import ranker, vector_index
-from toolcrib.plans.matching import tracing
+from toolcrib.plans.matching import recommendations, tracing
 from toolcrib.plans.matching.evidence import Retrieval
 from toolcrib.plans.search import jobs as search
 from toolcrib.sources import scratch
@@ -133,3 +133,13 @@ def test_words_are_traced_without_shuffling_search_texts_per_line(spark, catalog
         traces = tracing.matched_values(retrieval, shop.read("request_lines"), shop)
         assert not any({"line_id", "held"} <= columns for columns in inputs_of("Exchange", plan_of(traces)))
     assert values(traces, "query_term", "matched_value", "via_synonym") == [("a=b", "a=b", False), ("ts", "sub", True)]
+
+
+def test_recommendations_are_chosen_before_they_get_their_texts(spark, catalog):
+    items = [make.item(1, 1, source_sheet=" "), make.item(2, 1, description="Nut"), make.item(3, 1)]
+    shop = Catalog(Tables(spark, catalog(pricebook_items=items, request_lines=[make.line(1), make.line(2)])).read)
+    ranked = "line_id bigint, pricebook_item_id bigint, result_rank int, part_id bigint, part_number string"
+    ranking = local_table(spark, [(1, at, at, 1, "4711", 1.0) for at in (1, 2, 3)], f"{ranked}, total_score double")
+    review = recommendations.review_table(shop.read("request_lines"), ranking, shop.candidates)
+    assert not any({"line_id", "description"} <= columns for columns in inputs_of("Exchange", plan_of(review)))
+    assert values(review, "line_id", "recommendation_rank", "description") == [(1, 1, "Nut"), (2, 0, None)]

@@ -47,18 +47,27 @@ class Retrieval(NamedTuple):
     search_rows: DataFrame
 
     def ranking(self, limit: int = RANKED_ITEMS) -> DataFrame:
-        """Each line's best items by the sum of their contributions, with the methods that found them."""
-        totals = self.evidence.groupBy("line_id", ITEM_ID).agg(
-            F.expr("CAST(sum(rank_contribution) AS DECIMAL(10, 4)) AS total_score"),
-            F.array_compact(
-                F.array(
-                    *[F.expr(f"IF(bool_or(retrieval_method = '{name}'), '{name}', NULL)") for name in sorted(METHODS)]
-                )
-            ).alias("methods"),
+        """Each line's best items by the sum of their contributions, with the methods that found them.
+
+        Each method limits its results, so a line's evidence is gathered once for both summing and ranking. The methods
+        travel as one bit each.
+        """
+        bits = {name: 1 << at for at, name in enumerate(sorted(METHODS))}
+        cases = " ".join(f"WHEN '{name}' THEN {bit}" for name, bit in bits.items())
+        names = ", ".join(f"IF(found_by & {bit} > 0, '{name}', NULL)" for name, bit in bits.items())
+        totals = (
+            self.evidence.withColumn("bit", F.expr(f"CASE retrieval_method {cases} END"))
+            .repartition("line_id")
+            .groupBy("line_id", ITEM_ID)
+            .agg(
+                F.expr("CAST(sum(rank_contribution) AS DECIMAL(10, 4)) AS total_score"),
+                F.expr("bit_or(bit) AS found_by"),
+            )
         )
         ranked = top_k(totals, ["line_id"], [F.desc("total_score"), ITEM_ID], limit)
-        return skew_join(ranked, self.candidates, ITEM_ID).select(
-            "line_id", ITEM_ID, "result_rank", "total_score", "methods", "part_id", "part_number"
+        methods = f"array_compact(array({names})) AS methods"
+        return skew_join(ranked, self.candidates.hint("merge"), ITEM_ID).selectExpr(
+            "line_id", ITEM_ID, "result_rank", "total_score", methods, "part_id", "part_number"
         )
 
 

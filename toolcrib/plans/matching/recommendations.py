@@ -7,7 +7,7 @@ from toolcrib.errors import ChecksFailed
 from toolcrib.functions.numbers import normalize_number, normalize_numbers
 from toolcrib.model.schemas import ITEM_ID
 from toolcrib.operators.joins import skew_join
-from toolcrib.operators.ranking import top_k
+from toolcrib.operators.ranking import first_row, top_k
 from toolcrib.plans.audit.post_load import LACKS_SOURCE
 
 RECOMMENDATIONS = 5
@@ -17,34 +17,34 @@ ACCEPTED = "accepted"
 def review_table(
     lines: DataFrame, ranking: DataFrame, candidates: DataFrame, limit: int = RECOMMENDATIONS
 ) -> DataFrame:
-    """Each line's best parts, one traceable item per part. A line left with none gets a ``no_match`` row."""
-    traceable = candidates.where(f"NOT ({LACKS_SOURCE})").drop("part_id", "part_number")
+    """Each line's best parts, one traceable item per part. A line left with none gets a ``no_match`` row.
+
+    The choice is made on ids alone; only the chosen rows get their item's texts.
+    """
+    traceable = candidates.where(f"NOT ({LACKS_SOURCE})").drop("part_id", "part_number").hint("merge")
     best_of_part = F.min("result_rank").over(Window.partitionBy("line_id", "part_id"))
     per_part = (
-        skew_join(ranking, traceable, ITEM_ID)
+        skew_join(ranking, traceable.select(ITEM_ID), ITEM_ID)
         .repartition("line_id")
         .withColumn("best_of_part", best_of_part)
         .where("result_rank = best_of_part")
     )
     chosen = top_k(per_part, ["line_id"], ["result_rank"], limit, "recommendation_rank")
-    return (
-        lines.select("line_id", "request_id")
-        .join(chosen, "line_id", "left")
-        .selectExpr(
-            "line_id",
-            "coalesce(recommendation_rank, 0) AS recommendation_rank",
-            "request_id",
-            "IF(recommendation_rank IS NULL, 'no_match', 'for_review') AS status",
-            ITEM_ID,
-            "part_number",
-            "total_score",
-            "description",
-            "version_name",
-            "source_workbook",
-            "source_sheet",
-            "source_row_number",
-            "created_at AS loaded_at",
-        )
+    listed = lines.select("line_id", "request_id").join(chosen, "line_id", "left")
+    return skew_join(listed, first_row(traceable, [ITEM_ID], ["created_at"]), ITEM_ID, "left").selectExpr(
+        "line_id",
+        "coalesce(recommendation_rank, 0) AS recommendation_rank",
+        "request_id",
+        "IF(recommendation_rank IS NULL, 'no_match', 'for_review') AS status",
+        ITEM_ID,
+        "part_number",
+        "total_score",
+        "description",
+        "version_name",
+        "source_workbook",
+        "source_sheet",
+        "source_row_number",
+        "created_at AS loaded_at",
     )
 
 
