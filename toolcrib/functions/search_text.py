@@ -5,16 +5,23 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from toolcrib.functions.numbers import is_placeholder, squeeze
-from toolcrib.functions.text import strings
+from toolcrib.functions.numbers import PLACEHOLDERS, is_placeholder, squeeze
+from toolcrib.functions.text import cut, strings
 from toolcrib.model.fields import SEARCH_TEXT_LABELS
 
+_PLACEHOLDER_STARTS = sorted({" ", *[case(word[:1]) for word in PLACEHOLDERS for case in (str.upper, str.lower)]})
+
+
+def _says_nothing(value: Column) -> Column:
+    """The first character rules most values out, which saves upper-casing and copying them."""
+    return cut(value, 1).isin(*_PLACEHOLDER_STARTS) & is_placeholder(squeeze(value))
+
 
 def search_text(labels: Mapping[str, str] = SEARCH_TEXT_LABELS) -> Column:
     """``Label: value | Label: value`` over a row's cleaned fields, skipping blanks and placeholders."""
     pieces = F.zip_with(
         strings(f"{label}: " for label in labels.values()),
         F.array(*labels),
-        lambda label, value: F.when(~is_placeholder(squeeze(value)), F.concat(label, value)),
+        lambda label, value: F.when((value != "") & ~_says_nothing(value), F.concat(label, value)),
     )
     return F.array_join(pieces, " | ")

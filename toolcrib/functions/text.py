@@ -17,8 +17,9 @@ TRUE_FLAGS = ("true", "1", "yes", "y")
 
 WORD_SEPARATORS = f'[,;:|()"{WHITE_SPACE}]+'
 
-# Printable ASCII words with single spaces between them, not starting like an empty word.
-_ALREADY_CLEAN = r"^(?![nN][aAoO][nN])[!-~]++(?: [!-~]++)*+\z"
+# No white space but inner spaces, and no start like an empty word. Java runs through printable ASCII fastest as a
+# greedy repeat of one range, which the atomic groups keep from backtracking.
+_PLAINLY_SPACED = rf"^(?! |[nN][aAoO][nN])(?>[ -~]*)(?:[^{WHITE_SPACE}](?>[ -~]*))*+(?<! )\z"
 
 
 def column(value: Column | str) -> Column:
@@ -43,7 +44,8 @@ def clean(text: Column | str) -> Column:
     """
     text = column(text)
     rewritten = F.regexp_replace(collapse(text), rf"^{EMPTY_WORDS}\z", "")
-    return F.coalesce(F.when((text == "") | text.rlike(_ALREADY_CLEAN), text), rewritten, F.lit(""))
+    is_clean = ~text.contains("  ") & text.rlike(_PLAINLY_SPACED)
+    return F.coalesce(F.when(text.isNull() | (text == ""), "").when(is_clean, text), rewritten, F.lit(""))
 
 
 def clean_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -98,15 +100,23 @@ def parse_row_number(text: Column | str) -> Column:
     return null_if_empty(digits).cast("bigint").try_cast("int")
 
 
+def _with_words_cut(lowered: Column) -> Column:
+    consonant = "(?:[aeiou-]*+([a-z]))?+"
+    return F.regexp_replace(lowered, f"([a-z]){consonant * 3}[a-z-]*+", "$1$2$3$4")
+
+
 def skeletons(text: Column | str) -> Column:
     """The distinct words of a text, each cut down to its first letter and next three consonants.
 
     That is what a word shares with most abbreviations of it: ``washer`` and ``wshr`` both give ``wshr``.
     """
-    consonant = "(?:[aeiou-]*+([a-z]))?+"
-    return F.array_distinct(words(F.regexp_replace(F.lower(text), f"([a-z]){consonant * 3}[a-z-]*+", "$1$2$3$4")))
+    return F.array_distinct(words(_with_words_cut(F.lower(text))))
 
 
 def terms(text: Column | str) -> Column:
-    """The distinct whole words of a text, and beside them their skeletons, through which abbreviations match."""
-    return F.array_union(words(text), skeletons(text))
+    """The distinct whole words of a text, and beside them their skeletons, through which abbreviations match.
+
+    The text is searched for separators once, and a word that it repeats is cut once.
+    """
+    whole = F.array_distinct(words(text))
+    return F.array_union(whole, F.array_remove(F.split(_with_words_cut(F.concat_ws(" ", whole)), " "), ""))

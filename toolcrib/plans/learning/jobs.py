@@ -12,7 +12,8 @@ from toolcrib.model.schemas import ITEM_ID
 from toolcrib.operators.kernels import cosine_matches
 from toolcrib.operators.tiles import best_matches
 from toolcrib.plans.learning import clusters, ranker, text_vectors, tool_family
-from toolcrib.plans.learning.text_vectors import Projection
+from toolcrib.plans.learning.kernels import WEIGHTED_COLUMNS
+from toolcrib.plans.learning.text_vectors import Projection, Vocabulary
 from toolcrib.plans.learning.vector_index import BREADTH, VectorIndex
 from toolcrib.plans.search.answers import check_limit
 from toolcrib.plans.search.similarity import FAMILY, SIMILAR_ITEMS, indexed, named_matches, with_details
@@ -90,20 +91,23 @@ def embed_search_text(
         lambda: materialize(text_vectors.with_terms(search_texts, "search_text"), "item-terms"),
     )
     earlier = None if model is None else Publication(spark, model)
-    weights = earlier.read("term_weights") if earlier else text_vectors.term_weights(item_terms, line_terms)
+    counts = materialize(text_vectors.term_counts(item_terms, line_terms), "term-counts")
+    weights = earlier.read("term_weights") if earlier else text_vectors.term_weights(counts, item_terms.count())
     with open_output(spark, output, "embed_search_text").draft() as draft:
-        weights = draft.write("term_weights", weights)
+        vocabulary = Vocabulary.of(draft.write("term_weights", weights), counts)
         asked, listed = run_together(
             spark,
-            lambda: materialize(text_vectors.weighted(line_terms, weights), "weighted-lines"),
-            lambda: materialize(text_vectors.weighted(item_terms, weights), "weighted-items"),
+            lambda: materialize(vocabulary.weighted(line_terms), "weighted-lines"),
+            lambda: materialize(vocabulary.weighted(item_terms), "weighted-items"),
         )
-        texts = asked.select("terms").union(listed.select("terms"))
-        projection = Projection.load(earlier) if earlier else Projection.fit(texts)
+        texts = asked.select(*WEIGHTED_COLUMNS).union(listed.select(*WEIGHTED_COLUMNS))
+        projection = Projection.load(earlier) if earlier else Projection.fit(texts, vocabulary)
         projection.save(draft)
-        vectors = one_row_per_item(draft.write("item_vectors", projection.embed(listed)))
-    items = catalog.candidates.join(vectors, ITEM_ID).selectExpr(FAMILY, f"{ITEM_ID} AS item_id", "vector AS features")
-    queries = projection.embed(asked).selectExpr(FAMILY, "line_id AS query_id", "vector AS features")
+        draft.write("item_vectors", projection.embed(listed, vocabulary))
+    # A text's terms are far smaller than its vector, so they go through the join and candidates are embedded after it.
+    offered = catalog.candidates.join(one_row_per_item(listed), ITEM_ID).select(FAMILY, ITEM_ID, *WEIGHTED_COLUMNS)
+    items = projection.embed(offered, vocabulary).selectExpr(FAMILY, f"{ITEM_ID} AS item_id", "vector AS features")
+    queries = projection.embed(asked, vocabulary).selectExpr(FAMILY, "line_id AS query_id", "vector AS features")
     return named_matches(best_matches(queries, items, FAMILY, cosine_matches, check_limit(limit)))
 
 

@@ -13,8 +13,17 @@ Batches = Iterator[pa.RecordBatch]
 
 HASHED_WIDTH = 1024
 TEXT_CHUNK = 1024
+TERM_CHUNK = 128
 PROBING_CHUNK = 10_000
 
+# Products are summed on the coordinates and on one further axis for each of this many of the most used terms.
+TERM_AXES = 1024
+
+# A text on more axes than this has so many pairs that a dense product is faster.
+SPARSE_TEXT_AXES = 100
+
+WEIGHTED_COLUMNS = ("common_terms", "rare_terms")
+
 # Unit vectors in whole steps of this fineness have exact products in single precision, whatever the batch.
 GRID_STEPS = 2048
 
@@ -23,39 +32,134 @@ def _chunks(batches: Batches, size: int) -> Batches:
     return (batch.slice(start, size) for batch in batches for start in range(0, batch.num_rows, size))
 
 
-def _coordinates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each weighted term, its row, and the four coordinates and signed values that its hash's quarters give."""
-    terms = pc.list_flatten(texts)
+def _chosen(lists: pa.Array, values: pa.Array, wanted: np.ndarray) -> pa.ListArray:
+    """Of ``values``, which stand for the elements of ``lists``, the ``wanted`` ones as lists again."""
+    rows = np.asarray(pc.list_parent_indices(lists))[wanted]
+    bounds = pa.array(np.searchsorted(rows, np.arange(len(lists) + 1)), pa.int32())
+    return pa.ListArray.from_arrays(bounds, values.filter(wanted))
+
+
+def code_terms(batches: Batches, common: pa.Array) -> Batches:
+    """Replaces ``terms`` by ``common_terms``, as their places in ``common``, and the remaining ``rare_terms``."""
+    for batch in batches:
+        terms = pc.list_flatten(batch["terms"])
+        places = pc.index_in(terms, common)
+        is_common = np.asarray(places.is_valid())
+        coded = batch.drop_columns(["terms"]).append_column("common_terms", _chosen(batch["terms"], places, is_common))
+        yield coded.append_column("rare_terms", _chosen(batch["terms"], terms, ~is_common))
+
+
+def _uses(texts: pa.RecordBatch, common: pa.StructArray) -> tuple[np.ndarray, np.ndarray, pa.StructArray]:
+    """By row, the row and place of each use of a weighted term, and the terms: ``common``, then the rare ones."""
+    terms = pa.concat_arrays([common, pc.list_flatten(texts["rare_terms"]).cast(common.type)])
+    rows = np.concatenate([pc.list_parent_indices(texts[name]) for name in WEIGHTED_COLUMNS])
+    places = np.concatenate([pc.list_flatten(texts["common_terms"]), np.arange(len(common), len(terms))])
+    by_row = np.argsort(rows, kind="stable")
+    return rows[by_row], places[by_row], terms
+
+
+def _coordinates(terms: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """For each weighted term, the four coordinates and signed values that its hash's quarters give."""
     quarters = np.asarray(terms.field("hash")).view(np.int16).reshape(-1, 4)
-    values = np.where(quarters < 0, -0.5, 0.5) * np.asarray(terms.field("weight"))[:, None]
-    return np.asarray(pc.list_parent_indices(texts)), quarters % HASHED_WIDTH, values
+    return quarters % HASHED_WIDTH, np.where(quarters < 0, -0.5, 0.5) * np.asarray(terms.field("weight"))[:, None]
+
+
+def _hashed(space: np.ndarray, rows: np.ndarray, coordinates: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Overwrites ``space`` with the sum of the terms of each of its rows."""
+    space.fill(0)
+    np.add.at(space.ravel(), (rows[:, None] * HASHED_WIDTH + coordinates).ravel(), values.ravel())
+    return space
 
 
-def coordinate_products(batches: Batches) -> Batches:
-    """Sums, over a partition's texts as unit vectors of the hashed space, the product of each pair of coordinates."""
-    products = np.zeros((HASHED_WIDTH, HASHED_WIDTH))
+def _turns(counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Runs of these lengths, longest first, and in that order the places of their first elements, their second, ..."""
+    longest_first = np.argsort(-counts)
+    starts = (np.cumsum(counts) - counts)[longest_first]
+    unfinished = len(counts) - np.cumsum(np.bincount(counts))[:-1]
+    return longest_first, [starts[:runs] + turn for turn, runs in enumerate(unfinished)]
+
+
+def _add_pairs(pairs: np.ndarray, rows: np.ndarray, axes: np.ndarray, values: np.ndarray) -> None:
+    """Add the products of each sparse row's values, so that ``pairs`` and its transpose together hold them all."""
+    by_row = np.argsort(rows, kind="stable")
+    runs, turns = _turns(np.bincount(rows))
+    seen_axes, seen_values = (np.empty((len(turns), len(runs)), kind) for kind in (np.int64, np.float64))
+    for turn, due in enumerate(turns):
+        axis, value, seen = axes[by_row[due]], values[by_row[due]], np.s_[: turn + 1, : len(due)]
+        seen_axes[turn, : len(due)], seen_values[turn, : len(due)] = axis, value
+        products = value * seen_values[seen]
+        products[turn] /= 2
+        np.add.at(pairs.ravel(), (axis * len(pairs) + seen_axes[seen]).ravel(), products.ravel())
+
+
+def coordinate_products(batches: Batches, common: pa.StructArray) -> Batches:
+    """Sums, over a partition's texts as unit vectors of the hashed space, the product of each pair of coordinates.
+
+    A short text adds only the pairs that it has, and its most used terms are spread over their coordinates at the end.
+    """
+    leading = common[:TERM_AXES]
+    pairs = np.zeros((HASHED_WIDTH + len(leading),) * 2)
+    space, long_texts = np.empty((TEXT_CHUNK, HASHED_WIDTH)), []
+
+    def add_long_texts() -> None:
+        dense = np.vstack([space[:0], *long_texts])
+        pairs[:HASHED_WIDTH, :HASHED_WIDTH] += dense.T @ dense / 2
+        long_texts.clear()
+
     for chunk in _chunks(batches, TEXT_CHUNK):
-        rows, coordinates, values = _coordinates(chunk["terms"])
-        texts = np.zeros((chunk.num_rows, HASHED_WIDTH))
-        np.add.at(texts, (rows[:, None], coordinates), values)
-        texts /= np.maximum(np.linalg.norm(texts, axis=1, keepdims=True), 1e-30)
-        products += texts.T @ texts
-    cells = np.flatnonzero(np.tril(products))
+        rows, places, terms = _uses(chunk, common)
+        coordinates, values = (part.take(places, axis=0) for part in _coordinates(terms))
+        texts = _hashed(space[: chunk.num_rows], rows, coordinates, values)
+        lengths = np.sqrt(np.vecdot(texts, texts))
+        scales = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > 0)
+        has_axis = places < len(leading)
+        is_long = np.bincount(rows, np.where(has_axis, 1, 4), chunk.num_rows) > SPARSE_TEXT_AXES
+        long_texts.extend(texts[is_long] * scales[is_long, None])
+        if len(long_texts) >= TEXT_CHUNK:
+            add_long_texts()
+        whole, spread = has_axis & ~is_long[rows], ~has_axis & ~is_long[rows]
+        _add_pairs(
+            pairs,
+            np.concatenate([rows[whole], rows[spread].repeat(4)]),
+            np.concatenate([HASHED_WIDTH + places[whole], coordinates[spread].ravel()]),
+            np.concatenate([scales[rows[whole]], (values[spread] * scales[rows[spread], None]).ravel()]),
+        )
+    add_long_texts()
+    spreads = _hashed(np.empty((len(leading), HASHED_WIDTH)), np.arange(len(leading)), *_coordinates(leading))
+    pairs = pairs[:HASHED_WIDTH] + spreads.T @ pairs[HASHED_WIDTH:]
+    pairs = pairs[:, :HASHED_WIDTH] + pairs[:, HASHED_WIDTH:] @ spreads
+    products = np.tril(pairs + pairs.T)
+    cells = np.flatnonzero(products)
     yield pa.record_batch({"cell": cells, "product": products.ravel()[cells]})
 
 
-def text_embedder(directions: np.ndarray):
-    """Replaces the column ``terms`` by ``vector``, the sum of the projections of its terms."""
+def _run_sums(vectors: np.ndarray, places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sum of ``vectors[places]`` over each run of ``counts`` places, added in order so that equal runs tie."""
+    runs, turns = _turns(counts)
+    sums = np.zeros((len(counts), vectors.shape[1]))
+    for due in turns:
+        sums[: len(due)] += vectors.take(places[due], axis=0)
+    return sums[np.argsort(runs)]
+
+
+def text_embedder(directions: np.ndarray, common: pa.StructArray):
+    """Replaces a text's weighted terms by ``vector``, the sum of their projections."""
+
+    def project(terms: pa.StructArray) -> np.ndarray:
+        coordinates, values = _coordinates(terms)
+        projected = np.zeros((len(terms), directions.shape[1]))
+        for start in range(0, len(terms), TERM_CHUNK):
+            some = slice(start, start + TERM_CHUNK)
+            for at, value in zip(coordinates[some].T, values[some].T):
+                projected[some] += directions[at] * value[:, None]
+        return projected
 
     def embed(batches: Batches) -> Batches:
         for chunk in _chunks(batches, TEXT_CHUNK):
-            rows, coordinates, values = _coordinates(chunk["terms"])
-            vectors = np.zeros((chunk.num_rows, directions.shape[1]), dtype=np.float32)
-            filled, starts = np.unique(rows, return_index=True)
-            if len(filled):
-                projected = sum(directions[at] * value[:, None] for at, value in zip(coordinates.T, values.T))
-                vectors[filled] = np.add.reduceat(projected, starts)
-            yield chunk.drop_columns(["terms"]).append_column("vector", list_column(vectors))
+            rows, places, terms = _uses(chunk, common)
+            used, counts = pc.dictionary_encode(places), np.bincount(rows, minlength=chunk.num_rows)
+            vectors = _run_sums(project(terms.take(used.dictionary)), np.asarray(used.indices), counts)
+            yield chunk.drop_columns(WEIGHTED_COLUMNS).append_column("vector", list_column(vectors.astype(np.float32)))
 
     return embed
 

@@ -5,13 +5,15 @@ Spark sums the products of those coordinates over all texts, and the leading eig
 directions that the embedding keeps. Common terms shape the directions; a rare one still has a projection of its own.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
+from pyspark.sql.types import ArrayType, FloatType, IntegerType, StringType, StructField, StructType
 
 from toolcrib.functions.text import terms
 from toolcrib.operators.joins import skew_join
@@ -26,27 +28,67 @@ DIMENSIONS = 128
 # A term that no request has used yet counts as if this share of one had.
 UNASKED_TERM_USES = 0.3
 
+# Every task holds the weights of this many of the most used terms. Those of all others are found by a join.
+COMMON_TERMS = 8192
+
+_WEIGHTED_TERM = pa.struct({"hash": pa.int64(), "weight": pa.float64()})
+_CODED_TERMS = StructType().add("common_terms", ArrayType(IntegerType())).add("rare_terms", ArrayType(StringType()))
+
 
 def with_terms(rows: DataFrame, text: str) -> DataFrame:
     """Replace a text column by its ``terms``."""
     return rows.withColumn("terms", terms(text)).drop(text)
 
 
-def term_weights(item_terms: DataFrame, line_terms: DataFrame) -> DataFrame:
-    """A ``weight`` for every ``term`` of the catalog: higher if few items have it, and if requests use it."""
+def term_counts(item_terms: DataFrame, line_terms: DataFrame) -> DataFrame:
+    """For every ``term``, the ``item_count`` and ``line_count`` of the texts that have it."""
     texts = item_terms.selectExpr("terms", "true AS is_item").union(line_terms.selectExpr("terms", "false"))
-    uses = F.count_if(~F.col("is_item")) + UNASKED_TERM_USES
-    rarity = F.log(F.try_divide(F.lit(item_terms.count() + 1), F.count_if("is_item")))
     by_term = texts.selectExpr("is_item", "explode(terms) AS term").groupBy("term")
-    return by_term.agg((rarity * uses / (uses + 1)).alias("weight")).where("weight IS NOT NULL")
+    return by_term.agg(F.expr("count_if(is_item) AS item_count"), F.expr("count_if(NOT is_item) AS line_count"))
+
+
+def term_weights(counts: DataFrame, item_total: int) -> DataFrame:
+    """A ``weight`` for every ``term`` of the catalog: higher if few items have it, and if requests use it."""
+    uses = F.col("line_count") + UNASKED_TERM_USES
+    rarity = F.log(F.try_divide(F.lit(item_total + 1), "item_count"))
+    return counts.select("term", (rarity * uses / (uses + 1)).alias("weight")).where("weight IS NOT NULL")
+
+
+class Vocabulary(NamedTuple):
+    """The ``weights`` of all terms. ``names`` lists the most used ones, and ``common`` their hashes and weights.
 
+    A few terms make up most of every text. Tasks look them up in place, so only uses of rare terms become rows.
+    """
 
-def weighted(rows: DataFrame, weights: DataFrame) -> DataFrame:
-    """Distinct rows with each of their ``terms`` that has a weight as a ``hash`` and that ``weight``."""
-    key = rows.drop("terms").columns
-    found = skew_join(rows.select(*key, F.explode_outer("terms").alias("term")), weights, "term", "left")
-    entry = F.when(F.col("weight").isNotNull(), F.struct(F.xxhash64("term").alias("hash"), "weight"))
-    return found.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias("terms"))
+    weights: DataFrame
+    names: pa.Array
+    common: pa.StructArray
+
+    @classmethod
+    def of(cls, weights: DataFrame, counts: DataFrame) -> "Vocabulary":
+        by_use = F.expr("item_count + line_count").desc(), "term"
+        held = weights.join(F.broadcast(counts.orderBy(*by_use).limit(COMMON_TERMS)), "term")
+        found = held.orderBy(*by_use).limit(COMMON_TERMS).select("term", F.xxhash64("term"), "weight").collect()
+        names = pa.array([row.term for row in found], pa.string())
+        return cls(weights, names, pa.array([row[1:] for row in found], _WEIGHTED_TERM))
+
+    def weighted(self, rows: DataFrame) -> DataFrame:
+        """Distinct rows with the places of their ``common_terms``, and the hash and weight of their ``rare_terms``."""
+        key = rows.drop("terms").schema
+        coded = rows.mapInArrow(partial(kernels.code_terms, common=self.names), StructType([*key, *_CODED_TERMS]))
+        # No term has a space, so this one matches nothing and spreads the texts without rare terms over all tasks.
+        no_term = F.concat(F.lit(" "), F.hash(*key.names).cast("string"))
+        uses = coded.select("*", F.posexplode_outer("rare_terms").alias("position", "term")).select(
+            *key.names,
+            F.expr("IF(position > 0, NULL, common_terms) AS common_terms"),
+            F.coalesce("term", no_term).alias("term"),
+        )
+        by_row = skew_join(uses, self.weights, "term", "left").groupBy(key.names)
+        entry = F.when(F.col("weight").isNotNull(), F.struct(F.xxhash64("term").alias("hash"), "weight"))
+        return by_row.agg(
+            F.sort_array(F.flatten(F.collect_list("common_terms"))).alias("common_terms"),
+            F.sort_array(F.collect_list(entry)).alias("rare_terms"),
+        )
 
 
 class Projection(NamedTuple):
@@ -55,9 +97,10 @@ class Projection(NamedTuple):
     directions: np.ndarray
 
     @classmethod
-    def fit(cls, texts: DataFrame) -> "Projection":
+    def fit(cls, texts: DataFrame, vocabulary: Vocabulary) -> "Projection":
         """Learn from the ``weighted`` terms of search texts and requests."""
-        partial_sums = texts.mapInArrow(kernels.coordinate_products, "cell bigint, product double")
+        multiply = partial(kernels.coordinate_products, common=vocabulary.common)
+        partial_sums = texts.mapInArrow(multiply, "cell bigint, product double")
         sums = partial_sums.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
         products = np.zeros((kernels.HASHED_WIDTH, kernels.HASHED_WIDTH))
         products.put(np.asarray(sums["cell"]), np.asarray(sums["product"]))
@@ -71,7 +114,8 @@ class Projection(NamedTuple):
         rows = enumerate(self.directions.tolist())
         draft.write("text_projection", local_table(draft.target.spark, rows, "coordinate int, vector array<double>"))
 
-    def embed(self, rows: DataFrame) -> DataFrame:
-        """Replace the ``weighted`` column ``terms`` by ``vector``."""
-        schema = StructType([*rows.drop("terms").schema, StructField("vector", ArrayType(FloatType()))])
-        return rows.mapInArrow(kernels.text_embedder(self.directions), schema)
+    def embed(self, rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+        """Replace the ``weighted`` terms by ``vector``."""
+        kept = rows.drop(*kernels.WEIGHTED_COLUMNS).schema
+        schema = StructType([*kept, StructField("vector", ArrayType(FloatType()))])
+        return rows.mapInArrow(kernels.text_embedder(self.directions, vocabulary.common), schema)

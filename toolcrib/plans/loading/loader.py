@@ -98,6 +98,7 @@ def _append_rows(
 ) -> tuple[DataFrame, DataFrame]:
     """Append the sections, parts, items, attributes and search rows.
 
+    A table is begun once those it refers to are written, so a load that fails does not go on to write the rest.
     Returns each version's prepared and inserted counts with its run id, and its run.
     """
     records, spark = intake.accepted, draft.target.spark
@@ -109,32 +110,26 @@ def _append_rows(
             options.on_written(table)
         return written
 
-    def add_items(numbered: DataFrame) -> list[DataFrame]:
-        sections, parts = run_together(
-            spark,
-            lambda: append("pricebook_sections", rows.sections(records, after["section_id"])),
-            lambda: append("catalog_parts", rows.parts(records, known_parts, after["part_id"])),
-        )
-        all_parts = parts if known_parts is None else parts.union(known_parts)
-        return [sections, parts, append("pricebook_items", rows.items(numbered, sections, all_parts))]
-
-    def add_rows() -> DataFrame:
-        numbered = rows.number_records(records, after=after)
-        linked, *details = run_together(
-            spark,
-            lambda: add_items(numbered),
-            lambda: append("item_attributes", rows.attributes(numbered, _definition_ids(draft.target))),
-            lambda: append("item_search_index", rows.search_rows(numbered, options.search_text_version)),
-        )
-        return _inserted_counts(*linked, *details)
-
     def count_runs() -> tuple[DataFrame, DataFrame]:
         counts = materialize(rows.load_counts(records), "load-counts")
         return counts, runs.new_runs(counts, intake.registry, after["ingestion_run_id"])
 
-    inserted, (counts, new_runs), _ = run_together(
-        spark, add_rows, count_runs, lambda: _add_missing(draft, seed_tables(spark, started_at))
+    numbered, sections, parts, _ = run_together(
+        spark,
+        lambda: rows.number_records(records, after=after),
+        lambda: append("pricebook_sections", rows.sections(records, after["section_id"])),
+        lambda: append("catalog_parts", rows.parts(records, known_parts, after["part_id"])),
+        lambda: _add_missing(draft, seed_tables(spark, started_at)),
+    )
+    all_parts = parts if known_parts is None else parts.union(known_parts)
+    items = append("pricebook_items", rows.items(numbered, sections, all_parts))
+    (counts, new_runs), *details = run_together(
+        spark,
+        count_runs,
+        lambda: append("item_attributes", rows.attributes(numbered, _definition_ids(draft.target))),
+        lambda: append("item_search_index", rows.search_rows(numbered, options.search_text_version)),
     )
+    inserted = _inserted_counts(sections, parts, items, *details)
     counts = counts.join(new_runs.select(VERSION_ID, "ingestion_run_id"), VERSION_ID).join(inserted, VERSION_ID, "left")
     return counts, new_runs.withColumns({"started_at": started_at, "finished_at": utc_now()})
 

@@ -4,10 +4,12 @@ Cleaning is the costly part of a load, so it is done once, here. Every later ste
 columns it needs.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toolcrib.functions.text import clean, clean_columns, cut, is_blank, is_true_flag, parse_row_number
+from toolcrib.functions.text import clean, cut, is_blank, is_true_flag, parse_row_number
 from toolcrib.model.fields import ATTRIBUTES, RECORD_KEYS, SECTION_DEFAULTS
 from toolcrib.model.rules import MAX_LENGTHS
 
@@ -24,18 +26,25 @@ SEARCH_COLUMNS = ("search_text", "is_searchable")
 COUNTED_COLUMNS = (*SECTION_COLUMNS, "uncut_number", "is_valid_candidate", "attribute_count", "is_searchable")
 ALL_COLUMNS = (*ITEM_COLUMNS, *ATTRIBUTE_COLUMNS, *SEARCH_COLUMNS, "uncut_number")
 
+# A record's attribute values travel as one text. Cleaning leaves no tab inside a value.
+VALUE_SEPARATOR = "\t"
+
 _LENGTHS = {**MAX_LENGTHS["pricebook_sections"], **MAX_LENGTHS["catalog_parts"], **MAX_LENGTHS["pricebook_items"]}
 
 
-def record_faults() -> Column:
-    """The faults that a raw record has by itself, whatever the other records are, as a list of names."""
+def _faults(blank: Callable[[str], Column], row_number: Column) -> Column:
     faults = {
-        "blank_part_number": is_blank("part_number"),
-        "blank_normalized_number": is_blank("part_number_normalized"),
-        "blank_source_workbook": is_blank("source_workbook"),
-        "bad_row_number": parse_row_number("source_row_number").isNull(),
+        "blank_part_number": blank("part_number"),
+        "blank_normalized_number": blank("part_number_normalized"),
+        "blank_source_workbook": blank("source_workbook"),
+        "bad_row_number": row_number.isNull(),
     }
-    return F.array_compact(F.array(*[F.when(found, name) for name, found in faults.items()]))
+    return F.array_remove(F.array(*[F.when(found, name).otherwise("") for name, found in faults.items()]), "")
+
+
+def record_faults() -> Column:
+    """The faults that a raw record has by itself, whatever the other records are, as a list of names."""
+    return _faults(is_blank, parse_row_number("source_row_number"))
 
 
 def is_valid() -> Column:
@@ -54,17 +63,15 @@ def prepare(records: DataFrame) -> DataFrame:
     Invalid records stay auditable as items, but are not searchable.
     """
     item_texts = (*ITEM_TEXTS, "invalid_reason", "source_workbook")
-    judged = records.withColumns(
+    texts = (*SECTION_DEFAULTS, *PART_COLUMNS, *ITEM_TEXTS, *ATTRIBUTES, "source_workbook", "search_text")
+    typed = {"source_row_number": parse_row_number("source_row_number"), "is_valid_candidate": is_valid()}
+    judged = records.withColumns({**typed, **{name: clean(name) for name in texts}}).withColumns(
         {
-            "faults": record_faults(),
-            "source_row_number": parse_row_number("source_row_number"),
-            "is_valid_candidate": is_valid(),
-            "lacks_text": is_blank("search_text"),
-            "attribute_values": F.transform(F.array(*ATTRIBUTES), clean),
-            **{name: clean(name) for name in (*PART_COLUMNS, "source_workbook", "search_text")},
+            "faults": _faults(lambda name: F.col(name) == "", F.col("source_row_number")),
+            "attribute_values": F.concat_ws(VALUE_SEPARATOR, *ATTRIBUTES),
         }
     )
-    stored = clean_columns(clean_columns(judged, list(SECTION_DEFAULTS)), ITEM_TEXTS).selectExpr(
+    stored = judged.selectExpr(
         *RECORD_KEYS,
         "faults",
         "source_row_number",
@@ -77,9 +84,9 @@ def prepare(records: DataFrame) -> DataFrame:
         "part_number_normalized AS uncut_number",
         "is_valid_candidate",
         "attribute_values",
-        "size(array_remove(attribute_values, '')) AS attribute_count",
+        " + ".join(f"INT({name} <> '')" for name in ATTRIBUTES) + " AS attribute_count",
         "search_text",
-        "is_valid_candidate AND NOT lacks_text AS is_searchable",
+        "is_valid_candidate AND search_text <> '' AS is_searchable",
     )
     normalized = [f"left(lower(trim({name})), {_LENGTHS[name]}) AS {name}_normalized" for name in SECTION_NAMES]
     return stored.selectExpr("*", *normalized)

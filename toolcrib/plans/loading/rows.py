@@ -17,7 +17,7 @@ from toolcrib.model.rules import MAX_LENGTHS, SECTION_CONTEXT
 from toolcrib.model.schemas import ITEM_ID, VERSION_ID
 from toolcrib.operators.joins import skew_join
 from toolcrib.operators.numbering import dense_ids, running_totals
-from toolcrib.plans.loading.prepared import ITEM_TEXTS, SECTION_COLUMNS, SECTION_NAMES
+from toolcrib.plans.loading.prepared import ITEM_TEXTS, PART_COLUMNS, SECTION_COLUMNS, SECTION_NAMES, VALUE_SEPARATOR
 from toolcrib.sources.scratch import materialize
 
 ATTRIBUTE_IDS = {name: number for number, name in enumerate(ATTRIBUTES, 1)}
@@ -26,10 +26,19 @@ ATTRIBUTE_IDS = {name: number for number, name in enumerate(ATTRIBUTES, 1)}
 IDS_PER_RECORD = {ITEM_ID: "1", "item_attribute_id": "attribute_count", "item_search_index_id": "INT(is_searchable)"}
 
 
+def _spellings(records: DataFrame, *columns: str) -> DataFrame:
+    """Each combination of ``columns`` with its first ``record_id`` and its ``record_count``.
+
+    Spark sorts all rows to pick a text per group, but only hashes them for this, which leaves far fewer to sort.
+    """
+    return records.groupBy(*columns).agg(F.expr("min(record_id) AS record_id"), F.expr("count(*) AS record_count"))
+
+
 def sections(records: DataFrame, after: int = 0) -> DataFrame:
     """One row per section context, numbered from ``after + 1``."""
     spellings = [F.expr(f"min_by({name}, record_id) AS {name}") for name in SECTION_NAMES]
-    found = records.groupBy(*SECTION_CONTEXT).agg(*spellings, F.expr("min(record_id) AS first_record_id"))
+    contexts = _spellings(records, *SECTION_CONTEXT, *SECTION_NAMES).groupBy(*SECTION_CONTEXT)
+    found = contexts.agg(*spellings, F.expr("min(record_id) AS first_record_id"))
     numbered = dense_ids(materialize(found, "sections"), "first_record_id", "section_id", after)
     return numbered.selectExpr("section_id", VERSION_ID, *SECTION_COLUMNS, "source_sheet", "first_record_id")
 
@@ -38,12 +47,13 @@ def distinct_parts(records: DataFrame) -> DataFrame:
     """One row per normalized number, still without an id."""
     placeholder = F.expr("invalid_reason <=> 'placeholder_part_number'") | is_placeholder(squeeze("part_number"))
     return (
-        records.groupBy("part_number_normalized")
+        _spellings(records, *PART_COLUMNS)
+        .groupBy("part_number_normalized")
         .agg(
             F.expr("min_by(part_number, record_id) AS part_number"),
             F.expr("min_by(invalid_reason, record_id) AS invalid_reason"),
             F.expr("min(record_id) AS first_record_id"),
-            F.expr("count(*) AS incoming_count"),
+            F.expr("sum(record_count) AS incoming_count"),
         )
         .withColumn("is_placeholder", placeholder)
     )
@@ -93,11 +103,12 @@ def attributes(numbered: DataFrame, definition_ids: Mapping[str, int] = ATTRIBUT
     entries = F.arrays_zip(
         F.lit([definition_ids[name] for name in ATTRIBUTES]).cast("array<bigint>").alias("id"),
         strings(ATTRIBUTES).alias("name"),
-        F.col("attribute_values").alias("value"),
+        F.split("attribute_values", VALUE_SEPARATOR).alias("value"),
     )
     filled = F.reverse(F.filter(entries, lambda entry: entry["value"] != ""))
     length = MAX_LENGTHS["item_attributes"]["attribute_value_text"]
-    return numbered.select(ITEM_ID, "item_attribute_id", F.posexplode(filled).alias("from_last", "entry")).selectExpr(
+    owners = numbered.where("attribute_count > 0")
+    return owners.select(ITEM_ID, "item_attribute_id", F.posexplode(filled).alias("from_last", "entry")).selectExpr(
         ITEM_ID,
         "entry.id AS attribute_definition_id",
         "item_attribute_id - from_last AS item_attribute_id",

@@ -138,7 +138,7 @@ def build_item_records(
     with target.draft() as draft:
         _, summary = run_together(
             spark,
-            lambda: draft.write("item_records", in_order, "csv", partition_by=[VERSION_ID]),
+            lambda: draft.store("item_records", in_order, "csv", partition_by=[VERSION_ID]),
             lambda: materialize(records.build_report(built, sample_limit), "build-report"),
         )
     open_output(spark, report or target.location, "build_item_records").publish("item_build_report", summary, "json")
