@@ -17,6 +17,9 @@ TRUE_FLAGS = ("true", "1", "yes", "y")
 
 WORD_SEPARATORS = f'[,;:|()"{WHITE_SPACE}]+'
 
+# A run of letters, with its first letter and next three consonants as groups.
+SKELETON = "([a-z])" + "(?:[aeiou-]*+([a-z]))?+" * 3 + "[a-z-]*+"
+
 # No white space but inner spaces, and no start like an empty word. Java runs through printable ASCII fastest as a
 # greedy repeat of one range, which the atomic groups keep from backtracking.
 _PLAINLY_SPACED = rf"^(?! |[nN][aAoO][nN])(?>[ -~]*)(?:[^{WHITE_SPACE}](?>[ -~]*))*+(?<! )\z"
@@ -101,8 +104,7 @@ def parse_row_number(text: Column | str) -> Column:
 
 
 def _with_words_cut(lowered: Column) -> Column:
-    consonant = "(?:[aeiou-]*+([a-z]))?+"
-    return F.regexp_replace(lowered, f"([a-z]){consonant * 3}[a-z-]*+", "$1$2$3$4")
+    return F.regexp_replace(lowered, SKELETON, "$1$2$3$4")
 
 
 def skeletons(text: Column | str) -> Column:

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from toolcrib.functions.text import is_blank
 from toolcrib.functions.vectors import is_usable
 from toolcrib.model.schemas import ITEM_ID
-from toolcrib.operators.kernels import cosine_matches
 from toolcrib.operators.tiles import best_matches
 from toolcrib.plans.learning import clusters, ranker, text_vectors, tool_family
-from toolcrib.plans.learning.kernels import WEIGHTED_COLUMNS
+from toolcrib.plans.learning.kernels import WEIGHTED_COLUMNS, packed_cosine_matches
 from toolcrib.plans.learning.text_vectors import Projection, Vocabulary
 from toolcrib.plans.learning.vector_index import BREADTH, VectorIndex
 from toolcrib.plans.search.answers import check_limit
@@ -106,9 +105,10 @@ def embed_search_text(
         draft.write("item_vectors", projection.embed(listed, vocabulary))
     # A text's terms are far smaller than its vector, so they go through the join and candidates are embedded after it.
     offered = catalog.candidates.join(one_row_per_item(listed), ITEM_ID).select(FAMILY, ITEM_ID, *WEIGHTED_COLUMNS)
-    items = projection.embed(offered, vocabulary).selectExpr(FAMILY, f"{ITEM_ID} AS item_id", "vector AS features")
-    queries = projection.embed(asked, vocabulary).selectExpr(FAMILY, "line_id AS query_id", "vector AS features")
-    return named_matches(best_matches(queries, items, FAMILY, cosine_matches, check_limit(limit)))
+    item_vectors, line_vectors = (projection.embed(side, vocabulary, packed=True) for side in (offered, asked))
+    items = item_vectors.selectExpr(FAMILY, f"{ITEM_ID} AS item_id", "vector AS features")
+    queries = line_vectors.selectExpr(FAMILY, "line_id AS query_id", "vector AS features")
+    return named_matches(best_matches(queries, items, FAMILY, packed_cosine_matches, check_limit(limit)))
 
 
 def cluster_item_vectors(

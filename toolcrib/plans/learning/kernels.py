@@ -1,5 +1,6 @@
 """Matrix arithmetic on Arrow batches, inside tasks. It travels to the executors with the task."""
 
+import re
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -7,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from toolcrib.operators.kernels import QUERY_CHUNK, cell_searcher, list_column, top_per_row, unit_rows
+from toolcrib.operators.kernels import QUERY_CHUNK, cell_searcher, cosine_matches, list_column, top_per_row, unit_rows
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -24,6 +25,10 @@ SPARSE_TEXT_AXES = 100
 
 WEIGHTED_COLUMNS = ("common_terms", "rare_terms")
 
+# The forms in which the places of a text's common terms, and the components of its vector, are packed.
+PLACE = np.dtype("<u2")
+COMPONENT = np.dtype("<f4")
+
 # Unit vectors in whole steps of this fineness have exact products in single precision, whatever the batch.
 GRID_STEPS = 2048
 
@@ -32,28 +37,73 @@ def _chunks(batches: Batches, size: int) -> Batches:
     return (batch.slice(start, size) for batch in batches for start in range(0, batch.num_rows, size))
 
 
-def _chosen(lists: pa.Array, values: pa.Array, wanted: np.ndarray) -> pa.ListArray:
-    """Of ``values``, which stand for the elements of ``lists``, the ``wanted`` ones as lists again."""
-    rows = np.asarray(pc.list_parent_indices(lists))[wanted]
-    bounds = pa.array(np.searchsorted(rows, np.arange(len(lists) + 1)), pa.int32())
-    return pa.ListArray.from_arrays(bounds, values.filter(wanted))
+def _bounds(rows: np.ndarray, count: int) -> np.ndarray:
+    """Where each of ``count`` rows starts and ends in the ascending ``rows``."""
+    return np.searchsorted(rows, np.arange(count + 1)).astype(np.int32)
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the values between each two ``bounds``. Spark moves them as one value, and a list one by one."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _unpacked(packed: pa.Array | pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), kind)
+
+
+def _pieces(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """What stands between the spaces of some texts, and the row that each piece is from."""
+    lists = pc.split_pattern(texts, " ")
+    pieces = pc.list_flatten(lists)
+    filled = np.asarray(pc.binary_length(pieces)) > 0
+    return np.asarray(pc.list_parent_indices(lists))[filled], pieces.filter(filled)
+
+
+def find_terms(batches: Batches, separators: str, skeleton: str) -> Batches:
+    """Replaces the lower-cased ``text`` by ``terms``: its distinct words and their skeletons, with spaces between.
+
+    Texts share most of their words, so the patterns are run only on the distinct pieces of a batch.
+    """
+    for batch in batches:
+        rows, pieces = _pieces(batch["text"])
+        pieces = pc.dictionary_encode(pieces)
+        spaced = pc.replace_substring_regex(pieces.dictionary, separators, " ").to_numpy(zero_copy_only=False)
+        shortened = re.sub(skeleton, r"\1\2\3\4", "\n".join(spaced)).split("\n")
+        owners, terms = _pieces(pa.array([" ".join(forms) for forms in zip(spaced, shortened)], pa.string()))
+        terms = pc.dictionary_encode(terms)
+        uses = pa.ListArray.from_arrays(_bounds(owners, len(spaced)), terms.indices).take(pieces.indices)
+        pairs = np.sort(rows[np.asarray(pc.list_parent_indices(uses))] << 32 | np.asarray(pc.list_flatten(uses)))
+        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        found = pa.ListArray.from_arrays(_bounds(pairs >> 32, len(batch)), terms.dictionary.take(pairs & 0xFFFFFFFF))
+        yield batch.append_column("terms", pc.binary_join(found, " ")).drop_columns(["text"])
+
+
+def count_terms(batches: Batches) -> Batches:
+    """Each ``term`` of a batch, with the number of ``texts`` that have it."""
+    for batch in batches:
+        yield pa.record_batch(pc.value_counts(_pieces(batch["terms"])[1]).flatten(), ["term", "texts"])
 
 
 def code_terms(batches: Batches, common: pa.Array) -> Batches:
-    """Replaces ``terms`` by ``common_terms``, as their places in ``common``, and the remaining ``rare_terms``."""
+    """Replaces ``terms`` by ``common_terms``, as their packed places in ``common``, and the other ``rare_terms``."""
     for batch in batches:
-        terms = pc.list_flatten(batch["terms"])
-        places = pc.index_in(terms, common)
-        is_common = np.asarray(places.is_valid())
-        coded = batch.drop_columns(["terms"]).append_column("common_terms", _chosen(batch["terms"], places, is_common))
-        yield coded.append_column("rare_terms", _chosen(batch["terms"], terms, ~is_common))
+        rows, terms = _pieces(batch["terms"])
+        places = np.asarray(pc.index_in(terms, common).fill_null(-1))
+        is_rare = places < 0
+        held = np.sort((rows << 32 | places)[~is_rare])
+        packed = _packed(held.astype(PLACE), _bounds(held >> 32, len(batch)))
+        rare = pa.ListArray.from_arrays(_bounds(rows[is_rare], len(batch)), terms.filter(is_rare))
+        yield batch.drop_columns(["terms"]).append_column("common_terms", packed).append_column("rare_terms", rare)
 
 
 def _uses(texts: pa.RecordBatch, common: pa.StructArray) -> tuple[np.ndarray, np.ndarray, pa.StructArray]:
     """By row, the row and place of each use of a weighted term, and the terms: ``common``, then the rare ones."""
     terms = pa.concat_arrays([common, pc.list_flatten(texts["rare_terms"]).cast(common.type)])
-    rows = np.concatenate([pc.list_parent_indices(texts[name]) for name in WEIGHTED_COLUMNS])
-    places = np.concatenate([pc.list_flatten(texts["common_terms"]), np.arange(len(common), len(terms))])
+    held = np.frombuffer(b"".join(texts["common_terms"].to_numpy(zero_copy_only=False)), PLACE)
+    holders = np.arange(len(texts)).repeat(np.asarray(pc.binary_length(texts["common_terms"])) // PLACE.itemsize)
+    rows = np.concatenate([holders, pc.list_parent_indices(texts["rare_terms"])])
+    places = np.concatenate([held, np.arange(len(common), len(terms))])
     by_row = np.argsort(rows, kind="stable")
     return rows[by_row], places[by_row], terms
 
@@ -142,7 +192,18 @@ def _run_sums(vectors: np.ndarray, places: np.ndarray, counts: np.ndarray) -> np
     return sums[np.argsort(runs)]
 
 
-def text_embedder(directions: np.ndarray, common: pa.StructArray):
+def packed_column(matrix: np.ndarray) -> pa.BinaryArray:
+    """The rows of a matrix as a column of packed vectors."""
+    return _packed(matrix.astype(COMPONENT).ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def packed_cosine_matches(queries: pa.ChunkedArray, items: pa.ChunkedArray, k: int):
+    """``cosine_matches`` of packed vectors."""
+    sides = [list_column(_unpacked(side, COMPONENT).reshape(len(side), -1)) for side in (queries, items)]
+    return cosine_matches(*sides, k)
+
+
+def text_embedder(directions: np.ndarray, common: pa.StructArray, as_column: Callable[[np.ndarray], pa.Array]):
     """Replaces a text's weighted terms by ``vector``, the sum of their projections."""
 
     def project(terms: pa.StructArray) -> np.ndarray:
@@ -159,7 +220,7 @@ def text_embedder(directions: np.ndarray, common: pa.StructArray):
             rows, places, terms = _uses(chunk, common)
             used, counts = pc.dictionary_encode(places), np.bincount(rows, minlength=chunk.num_rows)
             vectors = _run_sums(project(terms.take(used.dictionary)), np.asarray(used.indices), counts)
-            yield chunk.drop_columns(WEIGHTED_COLUMNS).append_column("vector", list_column(vectors.astype(np.float32)))
+            yield chunk.drop_columns(WEIGHTED_COLUMNS).append_column("vector", as_column(vectors.astype(np.float32)))
 
     return embed
 

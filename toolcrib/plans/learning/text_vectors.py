@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, FloatType, StringType, StructField, StructType
 
-from toolcrib.functions.text import terms
+from toolcrib.functions.text import SKELETON, WORD_SEPARATORS
 from toolcrib.operators.joins import skew_join
+from toolcrib.operators.kernels import list_column
 from toolcrib.plans.learning import kernels
 from toolcrib.sources.constants import local_table
 from toolcrib.sources.publication import Draft, Publication
@@ -32,19 +33,25 @@ UNASKED_TERM_USES = 0.3
 COMMON_TERMS = 8192
 
 _WEIGHTED_TERM = pa.struct({"hash": pa.int64(), "weight": pa.float64()})
-_CODED_TERMS = StructType().add("common_terms", ArrayType(IntegerType())).add("rare_terms", ArrayType(StringType()))
+_CODED_TERMS = StructType().add("common_terms", BinaryType()).add("rare_terms", ArrayType(StringType()))
 
 
 def with_terms(rows: DataFrame, text: str) -> DataFrame:
-    """Replace a text column by its ``terms``."""
-    return rows.withColumn("terms", terms(text)).drop(text)
+    """Replace a text column by its ``terms``, with spaces between: one text is far cheaper to move than a list."""
+    kept = rows.drop(text).schema
+    lowered = rows.select(*kept.names, F.lower(F.coalesce(text, F.lit(""))).alias("text"))
+    find = partial(kernels.find_terms, separators=WORD_SEPARATORS, skeleton=SKELETON)
+    return lowered.mapInArrow(find, StructType([*kept, StructField("terms", StringType())]))
 
 
 def term_counts(item_terms: DataFrame, line_terms: DataFrame) -> DataFrame:
     """For every ``term``, the ``item_count`` and ``line_count`` of the texts that have it."""
-    texts = item_terms.selectExpr("terms", "true AS is_item").union(line_terms.selectExpr("terms", "false"))
-    by_term = texts.selectExpr("is_item", "explode(terms) AS term").groupBy("term")
-    return by_term.agg(F.expr("count_if(is_item) AS item_count"), F.expr("count_if(NOT is_item) AS line_count"))
+    items, lines = (
+        texts.select("terms").mapInArrow(kernels.count_terms, "term string, texts bigint")
+        for texts in (item_terms, line_terms)
+    )
+    counts = items.selectExpr("term", "texts AS items", "0L AS lines").union(lines.selectExpr("term", "0L", "texts"))
+    return counts.groupBy("term").agg(F.sum("items").alias("item_count"), F.sum("lines").alias("line_count"))
 
 
 def term_weights(counts: DataFrame, item_total: int) -> DataFrame:
@@ -86,7 +93,7 @@ class Vocabulary(NamedTuple):
         by_row = skew_join(uses, self.weights, "term", "left").groupBy(key.names)
         entry = F.when(F.col("weight").isNotNull(), F.struct(F.xxhash64("term").alias("hash"), "weight"))
         return by_row.agg(
-            F.sort_array(F.flatten(F.collect_list("common_terms"))).alias("common_terms"),
+            F.first("common_terms", ignorenulls=True).alias("common_terms"),
             F.sort_array(F.collect_list(entry)).alias("rare_terms"),
         )
 
@@ -114,8 +121,9 @@ class Projection(NamedTuple):
         rows = enumerate(self.directions.tolist())
         draft.write("text_projection", local_table(draft.target.spark, rows, "coordinate int, vector array<double>"))
 
-    def embed(self, rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-        """Replace the ``weighted`` terms by ``vector``."""
+    def embed(self, rows: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+        """Replace the ``weighted`` terms by ``vector``: a list, or ``packed`` into bytes, which are cheaper to move."""
         kept = rows.drop(*kernels.WEIGHTED_COLUMNS).schema
-        schema = StructType([*kept, StructField("vector", ArrayType(FloatType()))])
-        return rows.mapInArrow(kernels.text_embedder(self.directions, vocabulary.common), schema)
+        kind, as_column = (BinaryType(), kernels.packed_column) if packed else (ArrayType(FloatType()), list_column)
+        schema = StructType([*kept, StructField("vector", kind)])
+        return rows.mapInArrow(kernels.text_embedder(self.directions, vocabulary.common, as_column), schema)
