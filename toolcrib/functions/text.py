@@ -99,8 +99,8 @@ def base_name(path: Column | str) -> Column:
 
 def parse_row_number(text: Column | str) -> Column:
     """ASCII digits, with any white space around them, as an integer; null for anything else or too large."""
-    digits = F.regexp_extract(text, rf"^[{WHITE_SPACE}]*+0*([0-9]{{1,10}})[{WHITE_SPACE}]*+\z", 1)
-    return null_if_empty(digits).cast("bigint").try_cast("int")
+    digits = F.regexp_extract_all(text, F.lit(rf"^[{WHITE_SPACE}]*+0*([0-9]{{1,10}})[{WHITE_SPACE}]*+\z"), 1)
+    return F.get(digits, 0).cast("bigint").try_cast("int")
 
 
 def _with_words_cut(lowered: Column) -> Column:

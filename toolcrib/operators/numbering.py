@@ -18,12 +18,26 @@ from toolcrib.sources.scratch import materialize
 BLOCK_BITS = 12
 MAX_COLLECTED_BLOCKS = 20_000
 
+# A span is 64 neighbouring keys, so one long can tell which of them are present.
+SPAN_BITS = 6
+MAX_BROADCAST_SPANS = 1_000_000
+
 
 def block_of(key: Column | str) -> Column:
     """The block of an integer key; a block holds at most ``2 ** BLOCK_BITS`` different keys."""
     return F.shiftright(key, BLOCK_BITS)
 
 
+def span_of(key: str) -> Column:
+    """The span of an integer key."""
+    return F.shiftright(key, SPAN_BITS)
+
+
+def bit_in_span(key: str, pattern: int = 1) -> Column:
+    """The bits of ``pattern``, moved up to a key's place in its span."""
+    return F.expr(f"shiftleft({pattern}L, INT({key} & {2**SPAN_BITS - 1}))")
+
+
 def running_totals(rows: DataFrame, order: str, weights: Mapping[str, Column]) -> DataFrame:
     """Add, under each name in ``weights``, that weight's sum over all rows up to and including this one.
 
@@ -51,6 +65,35 @@ def _block_offsets(totals: DataFrame, names: Sequence[str]) -> DataFrame:
     return summed.selectExpr("_key AS _block", *[f"{name} - _size_{name} AS _offset_{name}" for name in names])
 
 
+def running_counts(rows: DataFrame, order: str, weights: Mapping[str, tuple[Column, int]]) -> DataFrame:
+    """``running_totals`` of small counts, each given with the most it can be, without moving the rows.
+
+    Every binary digit of a count has a bit mask per span. A row's total is that of its span less the bits above its
+    own. If the spans are too many to send to every task, or a key repeats, the rows are sorted by block instead.
+    """
+    digits = {name: [f"_{name}_{at}" for at in range(most.bit_length())] for name, (_, most) in weights.items()}
+    masks = [
+        F.bit_or(F.getbit(weight, F.lit(at)) * bit_in_span(order)).alias(mask)
+        for name, (weight, _) in weights.items()
+        for at, mask in enumerate(digits[name])
+    ]
+    sums = [F.sum(weight).alias(name) for name, (weight, _) in weights.items()]
+    repeats = (F.count("*") > F.bit_count(F.bit_or(bit_in_span(order)))).alias("_repeats")
+    placed = rows.withColumn("_span", span_of(order))
+    spans = materialize(placed.groupBy("_span").agg(repeats, *sums, *masks), "spans")
+    span_count, has_repeats = spans.agg(F.count("*"), F.bool_or("_repeats")).first()
+    if has_repeats or span_count > MAX_BROADCAST_SPANS:
+        return running_totals(rows, order, {name: weight for name, (weight, _) in weights.items()})
+
+    def later(name: str) -> Column:
+        above = bit_in_span(order, -2)
+        return sum(F.bit_count(above.bitwiseAND(F.col(mask))) * 2**at for at, mask in enumerate(digits[name]))
+
+    ends = running_totals(spans, "_span", {name: F.col(name) for name in weights})
+    totals = [(F.col(name) - later(name)).alias(name) for name in weights]
+    return placed.join(F.broadcast(ends), "_span").select(*rows.columns, *totals)
+
+
 def dense_ids(rows: DataFrame, order: str, name: str, after: int = 0) -> DataFrame:
     """Number rows ``after + 1``, ``after + 2`` and so on by the unique integer column ``order``."""
     return running_totals(rows, order, {name: F.lit(1)}).withColumn(name, F.col(name) + after)

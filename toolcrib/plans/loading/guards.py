@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from toolcrib.model.rules import SOURCE_ROW
 from toolcrib.model.schemas import VERSION_ID
 from toolcrib.operators.joins import skew_join
+from toolcrib.operators.numbering import bit_in_span, span_of
 from toolcrib.plans.loading.prepared import ALL_COLUMNS, GUARD_COLUMNS, prepare
 from toolcrib.sources.catalog import Catalog
 from toolcrib.sources.scratch import materialize
@@ -30,12 +31,17 @@ def findings(records: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def _verdicts(prepared: DataFrame, registry: DataFrame) -> DataFrame:
-    """Agrees with ``findings``, but needs only one pass because it does not have to name offenders."""
+    """Agrees with ``findings``, but needs only one pass because it does not have to name offenders.
+
+    The claimed rows of a sheet are marked in bit masks, so a task sends one row per span of them.
+    """
+    *sheet, row = SOURCE_ROW
+    claimed = F.bit_count(F.bit_or(bit_in_span(row))).alias("claimed")
     return (
-        prepared.groupBy(*SOURCE_ROW)
-        .agg(F.expr("count(*) AS claims"), F.expr("max(size(faults)) AS faults"))
+        prepared.groupBy(*sheet, span_of(row))
+        .agg(F.expr("count(*) AS claims"), claimed, F.expr("max(size(faults)) AS faults"))
         .groupBy(VERSION_ID)
-        .agg(F.expr("sum(claims) AS record_count"), F.expr("bool_and(claims = 1 AND faults = 0) AS is_sound"))
+        .agg(F.expr("sum(claims) AS record_count"), F.expr("bool_and(claims = claimed AND faults = 0) AS is_sound"))
         .join(registry.selectExpr(VERSION_ID, "true AS is_registered"), VERSION_ID, "left")
         .selectExpr(VERSION_ID, "record_count", "is_sound AND is_registered IS NOT NULL AS is_accepted")
     )

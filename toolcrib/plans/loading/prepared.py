@@ -57,6 +57,11 @@ def stored_number(name: str) -> Column:
     return cut(clean(name), _LENGTHS[name])
 
 
+def _fitted(name: str) -> str:
+    """SQL that cuts a column to its stored length. Counting bytes first spares nearly every text a copy."""
+    return f"IF(octet_length({name}) > {_LENGTHS[name]}, left({name}, {_LENGTHS[name]}), {name})"
+
+
 def prepare(records: DataFrame) -> DataFrame:
     """One prepared row per record. Blank item texts become null, and blank section fields get their default.
 
@@ -71,22 +76,20 @@ def prepare(records: DataFrame) -> DataFrame:
             "attribute_values": F.concat_ws(VALUE_SEPARATOR, *ATTRIBUTES),
         }
     )
-    stored = judged.selectExpr(
+    sections = {name: f"IF({name} = '', '{blank}', {_fitted(name)})" for name, blank in SECTION_DEFAULTS.items()}
+    # Every further projection copies the whole wide row, and ``nullif`` would add one.
+    return judged.selectExpr(
         *RECORD_KEYS,
         "faults",
         "source_row_number",
-        *[
-            f"IF({name} = '', '{blank}', left({name}, {_LENGTHS[name]})) AS {name}"
-            for name, blank in SECTION_DEFAULTS.items()
-        ],
-        *[f"nullif(left({name}, {_LENGTHS[name]}), '') AS {name}" for name in item_texts],
-        *[f"left({name}, {length}) AS {name}" for name, length in MAX_LENGTHS["catalog_parts"].items()],
+        *[f"{text} AS {name}" for name, text in sections.items()],
+        *[f"IF({name} = '', NULL, {_fitted(name)}) AS {name}" for name in item_texts],
+        *[f"{_fitted(name)} AS {name}" for name in MAX_LENGTHS["catalog_parts"]],
         "part_number_normalized AS uncut_number",
         "is_valid_candidate",
         "attribute_values",
         " + ".join(f"INT({name} <> '')" for name in ATTRIBUTES) + " AS attribute_count",
         "search_text",
         "is_valid_candidate AND search_text <> '' AS is_searchable",
+        *[f"left(lower(trim({sections[name]})), {_LENGTHS[name]}) AS {name}_normalized" for name in SECTION_NAMES],
     )
-    normalized = [f"left(lower(trim({name})), {_LENGTHS[name]}) AS {name}_normalized" for name in SECTION_NAMES]
-    return stored.selectExpr("*", *normalized)

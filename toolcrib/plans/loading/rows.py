@@ -16,14 +16,18 @@ from toolcrib.model.fields import ATTRIBUTES, SEARCH_TEXT_VERSION
 from toolcrib.model.rules import MAX_LENGTHS, SECTION_CONTEXT
 from toolcrib.model.schemas import ITEM_ID, VERSION_ID
 from toolcrib.operators.joins import skew_join
-from toolcrib.operators.numbering import dense_ids, running_totals
+from toolcrib.operators.numbering import dense_ids, running_counts
 from toolcrib.plans.loading.prepared import ITEM_TEXTS, PART_COLUMNS, SECTION_COLUMNS, SECTION_NAMES, VALUE_SEPARATOR
 from toolcrib.sources.scratch import materialize
 
 ATTRIBUTE_IDS = {name: number for number, name in enumerate(ATTRIBUTES, 1)}
 
-# The ids that follow record order, and how many of each a record uses up.
-IDS_PER_RECORD = {ITEM_ID: "1", "item_attribute_id": "attribute_count", "item_search_index_id": "INT(is_searchable)"}
+# The ids that follow record order, with how many of each a record uses up, and at most.
+IDS_PER_RECORD = {
+    ITEM_ID: ("1", 1),
+    "item_attribute_id": ("attribute_count", len(ATTRIBUTES)),
+    "item_search_index_id": ("INT(is_searchable)", 1),
+}
 
 
 def _spellings(records: DataFrame, *columns: str) -> DataFrame:
@@ -72,7 +76,8 @@ def number_records(
     records: DataFrame, ids: Sequence[str] = tuple(IDS_PER_RECORD), after: Mapping[str, int] | None = None
 ) -> DataFrame:
     """Give each record the last of each of ``ids`` that its rows use; one counting pass serves them all."""
-    numbered = running_totals(records, "record_id", {name: F.expr(IDS_PER_RECORD[name]) for name in ids})
+    used = {name: (F.expr(count), most) for name, (count, most) in IDS_PER_RECORD.items() if name in ids}
+    numbered = running_counts(records, "record_id", used)
     return numbered.withColumns({name: F.expr(f"{name} + {after[name]}") for name in ids}) if after else numbered
 
 
