@@ -17,3 +17,8 @@ def inputs_of(step: str, *plans: str) -> list[set[str]]:
     """The names of the columns that enter each step of one kind, such as ``Exchange``."""
     listed = re.findall(rf"^\(\d+\) {step}\b.*\nInput \[\d+\]: (.*)", "\n".join(plans), re.MULTILINE)
     return [set(re.findall(r"(\w+)#\d+", columns)) for columns in listed]
+
+
+def rows_shuffled(rows: DataFrame) -> list[float]:
+    """How many rows went through each shuffle of a table that has been collected."""
+    return [float(count) for count in re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_of(rows))]

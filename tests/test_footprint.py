@@ -5,7 +5,8 @@ import pytest
 
 from tests import builders as make
 from tests.builders import values
-from tests.plans import inputs_of, plan_of
+from tests.plans import inputs_of, plan_of, rows_shuffled
+from toolcrib.plans.audit import constraints
 from toolcrib.plans.audit import jobs as audit
 from toolcrib.plans.catalog.jobs import publish_relationships
 from toolcrib.plans.learning import ranker, vector_index
@@ -87,6 +88,35 @@ def test_references_to_one_table_are_counted_apart_and_without_a_broadcast(spark
     ]
 
 
+def test_sound_ids_are_not_counted_one_by_one(spark, catalog, plans):
+    items = [make.item(at, 1) for at in range(5000)]
+    attributes = [make.attribute(at, at, "size", "4") for at in range(5001)]
+    missing = audit.violations_foreign_key(spark, catalog(pricebook_items=items, item_attributes=attributes))
+    assert missing.collect() == [("item_attributes", "pricebook_item_id", "5000", 1)]
+    assert 0 < sum(rows_shuffled(missing)) < 50
+    assert not inputs_of("BroadcastExchange", *plans)
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_missing_ids_are_exact_wherever_they_lie(spark, catalog, monkeypatch, crowded):
+    if crowded:
+        monkeypatch.setattr(constraints, "SIEVE_WORDS", 1)
+    scattered = np.random.default_rng(0).integers(-(2**63), 2**63, 100).tolist()
+    ids = [-(2**63), 2**63 - 1, *range(-130, 130), *scattered]
+    parts, items = ids[::2], ids[::3]
+    source = catalog(
+        catalog_parts=[make.part(at, "4711") for at in parts],
+        pricebook_items=[make.item(at, parts[0]) for at in items],
+        item_aliases=[make.alias(1, "sub", part_id=at, pricebook_item_id=at) for at in [*ids, *ids, None]],
+    )
+    missing = audit.violations_foreign_key(spark, source)
+    assert values(missing, *missing.columns) == sorted(
+        ("item_aliases", column, str(at), 2)
+        for column, known in [("part_id", parts), ("pricebook_item_id", items)]
+        for at in set(ids) - set(known)
+    )
+
+
 def test_links_are_admitted_without_a_task_holding_all_keys(spark, catalog, plans):
     links = [
         make.link(1, 1, 2),

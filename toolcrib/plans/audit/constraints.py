@@ -1,17 +1,25 @@
 """Each kind of integrity rule as a query that finds its violations."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from toolcrib.model.rules import MAX_LENGTHS, Check, ForeignKey, Unique, required_columns
 from toolcrib.model.schemas import key_of
 from toolcrib.operators.reshape import union_all
+from toolcrib.sources.scratch import materialize
 
 Reader = Callable[[str], DataFrame]
 
+# A key column and then the columns that refer to it, each as table and column name.
+Family = list[tuple[str, str]]
+
+# The size of the sieve for missing ids in 64-bit words: 256 KB, however large the catalog is.
+SIEVE_WORDS = 1 << 15
+
 
 def _per_column(rows: DataFrame, table: str, figures: dict[str, str]) -> DataFrame:
     """One row of aggregates per column, all from a single pass over the table."""
@@ -57,35 +65,79 @@ def repeated_groups(rows: DataFrame, rule: Unique) -> DataFrame:
     )
 
 
+def _values(read: Reader, families: Sequence[Family]) -> DataFrame:
+    """Each non-null ``value`` in the columns of some families, from one pass over each table.
+
+    ``family`` and ``source`` are positions in the lists, so source 0 is a key and any other a reference.
+    """
+    entries = defaultdict(list)
+    for family, columns in enumerate(families):
+        for source, (table, column) in enumerate(columns):
+            entries[table].append(f"struct({family} AS family, {source} AS source, {column} AS value)")
+    rows = union_all(read(table).selectExpr(f"array({', '.join(own)}) AS entries") for table, own in entries.items())
+    return rows.select(F.inline("entries")).where("value IS NOT NULL")
+
+
+def _suspect_ids(values: DataFrame) -> DataFrame:
+    """All rows of every id that is no key, and all rows of the few other ids that share a bit of the sieve with one.
+
+    Ids are compared exactly as bit masks, one row for up to 64 neighbours. The unmatched ones are then folded into a
+    sieve of fixed size. A fuller sieve lets more sound ids through, but never holds back a missing one.
+    """
+    block = F.shiftright("value", 6)
+    bit = F.expr("shiftleft(1L, CAST(value & 63 AS INT))")
+
+    def word_of(block: Column) -> Column:
+        return F.pmod(F.hash("family", block), F.lit(SIEVE_WORDS))
+
+    unmatched = (
+        values.groupBy("family", block.alias("block"))
+        .agg(F.bit_or(bit).alias("seen"), F.bit_or(F.when(F.col("source") == 0, bit).otherwise(0)).alias("known"))
+        .where("seen <> known")
+        .select(word_of(F.col("block")).alias("word"), F.expr("seen ^ known AS bits"))
+    )
+    blank = values.sparkSession.range(SIEVE_WORDS, numPartitions=1).selectExpr("id AS word", "0L AS bits")
+    words = unmatched.unionByName(blank).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    sieve = materialize(words.selectExpr("sort_array(collect_list(struct(word, bits))).bits AS words"), "id-sieve")
+    return values.where(F.get(sieve.scalar(), word_of(block)).bitwiseAND(bit) != 0)
+
+
+def _unknown_values(values: DataFrame, families: Sequence[Family]) -> DataFrame:
+    """Per referring column, the number of rows with each of the ``values`` that is no key in its family."""
+    references = ", ".join(
+        f"struct('{table}' AS table_name, '{column}' AS column_name,"
+        f" IF(family = {family}, count_if(source = {source}), 0) AS row_count)"
+        for family, columns in enumerate(families)
+        for source, (table, column) in enumerate(columns[1:], 1)
+    )
+    return (
+        values.groupBy("family", "value")
+        .agg(F.expr("bool_or(source = 0) AS is_known"), F.expr(f"array({references}) AS uses"))
+        .where("NOT is_known")
+        .select("value", F.inline("uses"))
+        .where("row_count > 0")
+        .selectExpr("table_name", "column_name", "CAST(value AS STRING) AS missing_value", "row_count")
+    )
+
+
 def missing_targets(read: Reader, keys: Sequence[ForeignKey]) -> DataFrame:
     """Per referring column, each value that its target lacks and the number of rows that hold it.
 
-    A target's keys and all columns that refer to it meet in one aggregation. A popular value leaves each task as one
+    Keys and the columns that refer to them meet in one aggregation per type. A popular value leaves each task as one
     row, and there is no join for which Spark could broadcast the keys, which look far smaller on disk than they are.
+    Sound ids are sifted out first, since counters for each of them would fill the heap.
     """
-
-    def target_of(key: ForeignKey) -> tuple[str, str]:
-        return key.target, key.target_column
+    referring = defaultdict(list)
+    for key in keys:
+        referring[key.target, key.target_column].append((key.table, key.column))
+    by_type = defaultdict(list)
+    for (table, column), columns in referring.items():
+        by_type[read(table).schema[column].dataType].append([(table, column), *columns])
 
     found = []
-    for target, referring in groupby(sorted(keys, key=target_of), target_of):
-        sources = list(enumerate([target, *[(key.table, key.column) for key in referring]]))
-        values = union_all(
-            read(table).selectExpr(f"{column} AS value", f"{at} AS source") for at, (table, column) in sources
-        )
-        uses = ", ".join(
-            f"struct('{table}' AS table_name, '{column}' AS column_name, count_if(source = {at}) AS row_count)"
-            for at, (table, column) in sources[1:]
-        )
-        found.append(
-            values.dropna()
-            .groupBy("value")
-            .agg(F.expr("bool_or(source = 0) AS is_known"), F.expr(f"array({uses}) AS uses"))
-            .where("NOT is_known")
-            .select("value", F.inline("uses"))
-            .where("row_count > 0")
-            .selectExpr("table_name", "column_name", "CAST(value AS STRING) AS missing_value", "row_count")
-        )
+    for kind, families in by_type.items():
+        values = _values(read, families)
+        found.append(_unknown_values(_suspect_ids(values) if isinstance(kind, IntegralType) else values, families))
     return union_all(found)
 
 
