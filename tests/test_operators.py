@@ -130,15 +130,15 @@ def every_pair(queries, items, score):
     return expected
 
 
-@pytest.mark.parametrize("block_rows", [60, 10_000])
-def test_cosine_tiles_with_copies_ties_and_zero_vectors(spark, block_rows):
+@pytest.mark.parametrize(("block_rows", "distinct"), [(60, False), (10_000, False), (200, True)])
+def test_cosine_tiles_with_copies_ties_and_zero_vectors(spark, block_rows, distinct):
     rng = np.random.default_rng(2)
     queries, items = (rng.integers(-2, 3, (count, 3)).astype(float).tolist() + [[0.0] * 3] for count in (200, 500))
 
     def cosine(a, b):
         return float(np.dot(a, b) / (np.linalg.norm(a) * np.linalg.norm(b) or 1))
 
-    search = partial(best_matches, kernel=kernels.cosine_matches, block_rows=block_rows)
+    search = partial(best_matches, kernel=kernels.cosine_matches, block_rows=block_rows, distinct_queries=distinct)
     assert tile_results(spark, queries, items, "float", search) == every_pair(queries, items, cosine)
 
 
@@ -148,8 +148,10 @@ def test_cosine_tiles_with_copies_ties_and_zero_vectors(spark, block_rows):
         best_overlaps,
         partial(best_matches, kernel=kernels.overlap_matches, block_rows=200),
         partial(best_overlaps, large_group_rows=1000),
+        partial(best_overlaps, distinct_queries=True),
+        partial(best_overlaps, large_group_rows=1000, distinct_queries=True),
     ],
-    ids=["one tile", "many tiles", "by rarer words"],
+    ids=["one tile", "many tiles", "by rarer words", "ranked in the tile", "head ranked in the tile"],
 )
 def test_overlap_tiles_with_empty_and_very_long_texts(spark, monkeypatch, search):
     monkeypatch.setattr("toolcrib.operators.overlap.ITEMS_PER_SHELF", 4)

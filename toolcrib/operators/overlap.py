@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from toolcrib.operators.joins import skew_join
 from toolcrib.operators.kernels import overlap_matches
-from toolcrib.operators.tiles import BLOCK_ROWS, rank_matches, stage_sides, tile_matches
+from toolcrib.operators.tiles import BLOCK_ROWS, best_of_tiles, cut_into_tiles, rank_matches, stage_sides, tile_matches
 from toolcrib.sources.scratch import materialize
 
 # Below this size, scoring all tiles of a group is cheaper than sorting its items by word.
@@ -43,21 +43,25 @@ def _shelved(queries: DataFrame, tail: DataFrame, to_beat: DataFrame, group: str
 
 
 def best_overlaps(
-    queries: DataFrame, items: DataFrame, group: str, k: int, large_group_rows: int = LARGE_GROUP_ROWS
+    queries: DataFrame,
+    items: DataFrame,
+    group: str,
+    k: int,
+    large_group_rows: int = LARGE_GROUP_ROWS,
+    distinct_queries: bool = False,
 ) -> DataFrame:
     """Like ``best_matches``, for ``features`` that list distinct words; ``score`` counts the shared ones."""
     queries, items = stage_sides(queries, items)
     large = items.groupBy(group).agg(F.count("*").alias("group_rows")).where(F.col("group_rows") > large_group_rows)
     if large.isEmpty():
-        return rank_matches(tile_matches(queries, items, group, overlap_matches, k), k)
+        return best_of_tiles(*cut_into_tiles(queries, items, group), group, overlap_matches, k, distinct_queries)
 
     cuts = skew_join(items, large, group).groupBy(group, "group_rows")
     cuts = materialize(cuts.agg(F.percentile_approx("item_id", HEAD_SHARE).alias("last_head_id")), "cuts")
     items = skew_join(items, cuts, group, "left")
-    head = tile_matches(queries, items.where("(item_id > last_head_id) IS NOT TRUE"), group, overlap_matches, k)
-    head = materialize(rank_matches(head, k), "head-matches")
+    head_sides = cut_into_tiles(queries, items.where("(item_id > last_head_id) IS NOT TRUE"), group)
+    head = materialize(best_of_tiles(*head_sides, group, overlap_matches, k, distinct_queries), "head-matches")
     to_beat = head.where(F.col("result_rank") == k).select("query_id", "score")
-    rest = tile_matches(
-        *_shelved(queries, items.where("item_id > last_head_id"), to_beat, group), "shelf", overlap_matches, k
-    )
-    return rank_matches(head.drop("result_rank").union(rest).distinct(), k)
+    shelved = _shelved(queries, items.where("item_id > last_head_id"), to_beat, group)
+    rest = tile_matches(*cut_into_tiles(*shelved, "shelf"), "shelf", overlap_matches, k)
+    return rank_matches(head.unionByName(rest).drop("result_rank").distinct(), k)

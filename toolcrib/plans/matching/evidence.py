@@ -104,15 +104,18 @@ def retrieve(
         lambda: materialize(distinct_lines.select(*inputs, "wanted_attributes", "embedding"), "lines"),
         lambda: materialize(catalog.candidates, "candidates"),
     )
-    search_rows = materialize(one_row_per_item(catalog.search_index.join(items, ITEM_ID, "left_semi")), "search-rows")
+    # One shuffle and sort by item both picks an item's search row and gives it its family.
+    first_rows = one_row_per_item(catalog.search_index.repartition(ITEM_ID))
+    indexed = materialize(similarity.indexed(items, first_rows, "item_search_index_id"), "search-rows")
+    search_rows = one_row_per_item(indexed.withColumnRenamed("item_id", ITEM_ID))
     ranked = (ITEM_ID, "result_rank", "part_number")
     searches = {
         "exact": lambda: numbers.by_part_number(lines, items).per_line(*ranked),
         "assembly": lambda: numbers.by_assembly_number(lines, items).per_line(*ranked, "complete_assembly_number"),
         "alias": lambda: numbers.by_alias(lines, items, catalog.read("item_aliases")).per_line(*ranked),
         "attribute": lambda: attributes.by_attribute_values(lines, items, catalog.attributes).per_line(*ranked),
-        "keyword": lambda: similarity.by_keywords(lines, items, search_rows, catalog.read("domain_synonyms")),
-        "semantic": lambda: similarity.by_meaning(lines, items, search_rows),
+        "keyword": lambda: similarity.by_keywords(lines, indexed, catalog.read("domain_synonyms")),
+        "semantic": lambda: similarity.by_meaning(lines, indexed),
     }
 
     def gather(name: str) -> DataFrame:
