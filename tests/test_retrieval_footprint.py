@@ -5,7 +5,8 @@ import pytest
 from tests import builders as make
 from tests.builders import values
 from tests.plans import inputs_of, plan_of, rows_shuffled
-from toolcrib.operators import kernels
+from toolcrib.operators import kernels, tiles
+from toolcrib.operators.overlap import best_overlaps
 from toolcrib.operators.tiles import best_matches
 from toolcrib.plans.matching import jobs
 from toolcrib.sources.constants import local_table
@@ -93,3 +94,30 @@ def test_repeated_ids_and_nulls_do_not_multiply_what_is_traced(spark, shop):
     )
     traces = jobs.trace_matched_values(spark, source)
     assert values(traces, "line_id", "pricebook_item_id", "source_record_id") == [(1, 1, 1)] * 2
+
+
+def test_a_ranking_shuffles_neither_item_details_nor_numbered_words(spark, shop, plans):
+    ranking = jobs.candidate_ranking(spark, shop())
+    assert values(ranking, "part_number", "methods") == [
+        ("4711", ["assembly", "keyword", "semantic"]),
+        ("4712", ["keyword"]),
+    ]
+    moved = inputs_of("(?:Broadcast)?Exchange", *plans)
+    assert not any(columns & {"description", "logan_description", "source_workbook"} for columns in moved)
+    # Spark calls the list that an aggregation has collected so far "buf".
+    assert not any({"line_id", "buf"} <= columns for columns in moved)
+
+
+def test_words_travel_as_text_and_rows_without_any_match_nothing(spark, monkeypatch):
+    rows = [(0, at, words) for at, words in enumerate([["top", "süb"], ["süb"], ["top süb"], [], None])]
+    queries = local_table(spark, rows, "family int, query_id bigint, features array<string>")
+    shuffled, tile_matches = set(), tiles.tile_matches
+
+    def noted(tiled_queries, tiled_items, *options):
+        shuffled.update(dict(side.dtypes)["features"] for side in (tiled_queries, tiled_items))
+        return tile_matches(tiled_queries, tiled_items, *options)
+
+    monkeypatch.setattr(tiles, "tile_matches", noted)
+    found = best_overlaps(queries, queries.withColumnRenamed("query_id", "item_id"), "family", 5)
+    assert values(found, "query_id", "item_id", "score") == [(0, 0, 2), (0, 1, 1), (1, 0, 1), (1, 1, 1), (2, 2, 1)]
+    assert shuffled == {"string"}

candidate_ranking: shuffle narrower rows in the searches

Symptom: candidate_ranking shuffled 440 MB for 0.057 GB of input.
Evidence: 104 MB were rows far wider than their content: word lists on the way to their tiles (44 MB), numbered words regrouped after synonyms (27 MB), and candidates with descriptions and sources that no search reads (33 MB).
Fix: Rows travel in their narrow form. Words go to a tile as one text, a line is moved before it is split into words, and candidates keep only the searched columns and the details that a job asks for.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1444 -> 1392 s, shuffle 5.15 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.57 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 1007 -> 1007 MB; at 6 GB of input CPU 5565 -> 4603 s, shuffle 38.58 -> 24.76 GB, spill 0.00 -> 0.00 GB, read 10.18 -> 9.57 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 1342 -> 1342 MB; with hot keys, at 1 GB of input CPU 1659 -> 1531 s, shuffle 5.11 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.55 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 1007 -> 1007 MB.

@@ -8,8 +8,9 @@ the items that hold one of those rarer words are looked at.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from toolcrib.functions.text import null_if_empty
 from toolcrib.operators.joins import skew_join
-from toolcrib.operators.kernels import overlap_matches
+from toolcrib.operators.kernels import text_overlap_matches
 from toolcrib.operators.tiles import BLOCK_ROWS, best_of_tiles, cut_into_tiles, rank_matches, stage_sides, tile_matches
 from toolcrib.sources.scratch import materialize
 
@@ -42,6 +43,12 @@ def _shelved(queries: DataFrame, tail: DataFrame, to_beat: DataFrame, group: str
     )
 
 
+def _tiled_texts(queries: DataFrame, items: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides cut into tiles, with each row's words as one text. In a list, a word takes 16 bytes or more."""
+    text = null_if_empty(F.array_join("features", "\n"))
+    return cut_into_tiles(queries.withColumn("features", text), items.withColumn("features", text), group)
+
+
 def best_overlaps(
     queries: DataFrame,
     items: DataFrame,
@@ -50,18 +57,21 @@ def best_overlaps(
     large_group_rows: int = LARGE_GROUP_ROWS,
     distinct_queries: bool = False,
 ) -> DataFrame:
-    """Like ``best_matches``, for ``features`` that list distinct words; ``score`` counts the shared ones."""
+    """Like ``best_matches``, for ``features`` that list distinct words; ``score`` counts the shared ones.
+
+    A word is not empty and holds no line break.
+    """
     queries, items = stage_sides(queries, items)
     large = items.groupBy(group).agg(F.count("*").alias("group_rows")).where(F.col("group_rows") > large_group_rows)
     if large.isEmpty():
-        return best_of_tiles(*cut_into_tiles(queries, items, group), group, overlap_matches, k, distinct_queries)
+        return best_of_tiles(*_tiled_texts(queries, items, group), group, text_overlap_matches, k, distinct_queries)
 
     cuts = skew_join(items, large, group).groupBy(group, "group_rows")
     cuts = materialize(cuts.agg(F.percentile_approx("item_id", HEAD_SHARE).alias("last_head_id")), "cuts")
     items = skew_join(items, cuts, group, "left")
-    head_sides = cut_into_tiles(queries, items.where("(item_id > last_head_id) IS NOT TRUE"), group)
-    head = materialize(best_of_tiles(*head_sides, group, overlap_matches, k, distinct_queries), "head-matches")
+    head_sides = _tiled_texts(queries, items.where("(item_id > last_head_id) IS NOT TRUE"), group)
+    head = materialize(best_of_tiles(*head_sides, group, text_overlap_matches, k, distinct_queries), "head-matches")
     to_beat = head.where(F.col("result_rank") == k).select("query_id", "score")
     shelved = _shelved(queries, items.where("item_id > last_head_id"), to_beat, group)
-    rest = tile_matches(*cut_into_tiles(*shelved, "shelf"), "shelf", overlap_matches, k)
+    rest = tile_matches(*_tiled_texts(*shelved, "shelf"), "shelf", text_overlap_matches, k)
     return rank_matches(head.unionByName(rest).drop("result_rank").distinct(), k)

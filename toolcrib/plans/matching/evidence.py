@@ -12,12 +12,24 @@ from toolcrib.operators.joins import skew_join
 from toolcrib.operators.ranking import top_k
 from toolcrib.operators.reshape import union_all
 from toolcrib.plans.search import attributes, numbers, similarity
-from toolcrib.session import run_together
+from toolcrib.session import run_together, shuffle_partitions
 from toolcrib.sources.catalog import Catalog, one_row_per_item
 from toolcrib.sources.scratch import materialize
 
 RANKED_ITEMS = 10
 
+# What the searches and the ranking need to know of a candidate.
+SEARCHED_COLUMNS = (
+    ITEM_ID,
+    "part_id",
+    "part_number",
+    "part_number_normalized",
+    "complete_assembly_number",
+    "product_family",
+    "is_valid_candidate",
+    "version_created_at",
+)
+
 
 class Method(NamedTuple):
     """A search as a source of evidence. Its ``finding`` has a place for the value of its result column ``matched``."""
@@ -91,19 +103,25 @@ def retrieve(
     catalog: Catalog,
     store: Callable[[DataFrame], DataFrame] | None = None,
     methods: Sequence[str] = tuple(METHODS),
+    details: Sequence[str] | None = None,
 ) -> Retrieval:
     """Run the searches side by side on one copy of the candidates and of their search rows.
 
     ``store`` writes the evidence of one method and returns it as written; by default it goes to scratch.
+    ``details`` names the columns that the candidates keep besides ``SEARCHED_COLUMNS``; by default they keep all.
     """
     spark = distinct_lines.sparkSession
     store = store or partial(materialize, label="evidence")
     inputs = ("line_id", "product_family", "scope_key", "line_text", "part_query", "assembly_query")
-    lines, items = run_together(
+    kept = catalog.candidates.columns if details is None else (*SEARCHED_COLUMNS, *details)
+    lines, candidates = run_together(
         spark,
         lambda: materialize(distinct_lines.select(*inputs, "wanted_attributes", "embedding"), "lines"),
-        lambda: materialize(catalog.candidates, "candidates"),
+        lambda: materialize(catalog.candidates.select(*kept), "candidates"),
     )
+    items = candidates.select(*SEARCHED_COLUMNS)
+    # Synonyms take a line apart and group its words again. Moving the text first spares moving the numbered words.
+    texts = lines.repartition(shuffle_partitions(spark), "line_id")
     # One shuffle and sort by item both picks an item's search row and gives it its family.
     first_rows = one_row_per_item(catalog.search_index.repartition(ITEM_ID))
     indexed = materialize(similarity.indexed(items, first_rows, "item_search_index_id"), "search-rows")
@@ -114,11 +132,12 @@ def retrieve(
         "assembly": lambda: numbers.by_assembly_number(lines, items).per_line(*ranked, "complete_assembly_number"),
         "alias": lambda: numbers.by_alias(lines, items, catalog.read("item_aliases")).per_line(*ranked),
         "attribute": lambda: attributes.by_attribute_values(lines, items, catalog.attributes).per_line(*ranked),
-        "keyword": lambda: similarity.by_keywords(lines, indexed, catalog.read("domain_synonyms")),
+        "keyword": lambda: similarity.by_keywords(texts, indexed, catalog.read("domain_synonyms")),
         "semantic": lambda: similarity.by_meaning(lines, indexed),
     }
 
     def gather(name: str) -> DataFrame:
         return store(_as_evidence(name, searches[name]()))
 
-    return Retrieval(union_all(run_together(spark, *[partial(gather, name) for name in methods])), items, search_rows)
+    evidence = union_all(run_together(spark, *[partial(gather, name) for name in methods]))
+    return Retrieval(evidence, candidates, search_rows)

@@ -61,7 +61,7 @@ def answer_relationship_questions(spark: SparkSession, source: Source) -> DataFr
 
 def candidate_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Combine the evidence of all retrieval methods into one ranking of ten items per line."""
-    return retrieve(*_open(spark, source)).ranking()
+    return retrieve(*_open(spark, source), details=()).ranking()
 
 
 def validate_candidates(spark: SparkSession, source: Source) -> DataFrame:
@@ -92,7 +92,8 @@ def match_requests(
     lines, catalog = _open(spark, source, requests)
     with open_output(spark, output, "match_requests").draft() as draft:
         draft.clear("candidate_evidence")
-        retrieval = retrieve(lines, catalog, partial(draft.write, "candidate_evidence", append=True))
+        store = partial(draft.write, "candidate_evidence", append=True)
+        retrieval = retrieve(lines, catalog, store, details=recommendations.ITEM_DETAILS)
         ranking = draft.write("candidate_ranking", retrieval.ranking())
         review = draft.write("review_table", recommendations.review_table(lines, ranking, retrieval.candidates))
         recommendations.require_retrieved(review, ranking)
@@ -127,4 +128,4 @@ def evaluate_retrieval_methods(spark: SparkSession, source: Source) -> DataFrame
     """Replay the lines with a known answer through each retrieval method and the combined ranking."""
     lines, catalog = _open(spark, source)
     golden = evaluation.golden_lines(lines)
-    return evaluation.method_metrics(golden, retrieve(golden, catalog))
+    return evaluation.method_metrics(golden, retrieve(golden, catalog, details=()))

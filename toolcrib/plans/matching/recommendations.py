@@ -13,6 +13,9 @@ from toolcrib.plans.audit.post_load import LACKS_SOURCE
 RECOMMENDATIONS = 5
 ACCEPTED = "accepted"
 
+# What the review table shows of an item.
+ITEM_DETAILS = ("description", "version_name", "source_workbook", "source_sheet", "source_row_number", "created_at")
+
 
 def review_table(
     lines: DataFrame, ranking: DataFrame, candidates: DataFrame, limit: int = RECOMMENDATIONS
