@@ -8,7 +8,8 @@ from tests.plans import inputs_of, plan_of, rows_shuffled
 from toolcrib.operators import kernels, tiles
 from toolcrib.operators.overlap import best_overlaps
 from toolcrib.operators.tiles import best_matches
-from toolcrib.plans.matching import jobs
+from toolcrib.plans.matching import evaluation, jobs
+from toolcrib.plans.matching.evidence import Retrieval
 from toolcrib.sources.constants import local_table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -121,3 +122,36 @@ def test_words_travel_as_text_and_rows_without_any_match_nothing(spark, monkeypa
     found = best_overlaps(queries, queries.withColumnRenamed("query_id", "item_id"), "family", 5)
     assert values(found, "query_id", "item_id", "score") == [(0, 0, 2), (0, 1, 1), (1, 0, 1), (1, 1, 1), (2, 2, 1)]
     assert shuffled == {"string"}
+
+
+def keyword_metrics(spark, expected, numbers, found):
+    """The metrics for lines with an ``expected`` number, items with their ``numbers``, and the items ``found``."""
+    rows = [(line, item, "keyword", at, 1 / at) for line, items in found.items() for at, item in enumerate(items, 1)]
+    result = "line_id bigint, pricebook_item_id bigint, retrieval_method string, method_rank int"
+    evidence = local_table(spark, rows, f"{result}, rank_contribution double")
+    items = local_table(spark, numbers, "pricebook_item_id bigint, part_number_normalized string")
+    items = items.selectExpr("*", "pricebook_item_id AS part_id", "part_number_normalized AS part_number")
+    golden = local_table(spark, expected.items(), "line_id bigint, expected string")
+    return evaluation.method_metrics(golden, Retrieval(evidence, items, None))
+
+
+def answering(metrics):
+    return {row.retrieval_method: row[1:] for row in metrics.collect() if row.answered_count}
+
+
+def test_results_that_cannot_be_right_are_not_shuffled_to_their_items(spark, settings):
+    lines, items = range(20), range(50)
+    with settings(NO_BROADCAST):
+        numbers = [(at, f"K{at}") for at in items]
+        metrics = keyword_metrics(spark, dict.fromkeys(lines, "K3"), numbers, dict.fromkeys(lines, items))
+        assert answering(metrics) == dict.fromkeys(["keyword", "combined"], (20, 20, 0, 0, 1, 0.25))
+    # Once for the combined ranking, and once to meet the expected numbers.
+    assert sum(rows >= len(lines) * len(items) for rows in rows_shuffled(metrics)) == 2
+
+
+def test_metrics_with_scattered_repeated_unknown_and_null_numbers(spark):
+    numbers = [(1, "A"), (2, "B"), (3, None), (4, "A"), (4, "A"), (5, "B"), (5, "C"), (6, "A")]
+    expected = {1: "A", 2: "C", 3: "UNKNOWN", 4: "A", 5: "A", 6: "B", 7: None, None: "A"}
+    found = {1: [2, 3, 5, 4, 1], 2: [1, 5], 3: [1, 2], 5: [5, 2, 3], 6: [5], 7: [3], None: [1]}
+    metrics = answering(keyword_metrics(spark, expected, numbers, found))
+    assert metrics == dict.fromkeys(["keyword", "combined"], (8, 6, 1 / 8, 2 / 8, 3 / 8, 1.75 / 8))

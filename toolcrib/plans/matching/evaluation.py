evaluate_retrieval_methods: look up only results that can count

Symptom: evaluate_retrieval_methods shuffled 344 MB for 0.057 GB of input, 109 MB of it to turn the results into seven rows.
Evidence: All 2.19 million results were shuffled by item for their part number (28 MB) and then by line (41 MB). The combined ranking also joined in part columns that nothing read.
Fix: Results meet their line first. Only a method's first result and those whose item id can belong to the expected number go on to the item join, and the ranking leaves out the unused part join. Neither lines nor items are broadcast in these joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3481 -> 3437 s, shuffle 4.55 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.40 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 9839 -> 8398 s, shuffle 34.59 -> 21.77 GB, spill 0.00 -> 0.00 GB, read 8.71 -> 8.29 GB, longest task 29 -> 39 s, peak JVM execution memory of a task 1577 -> 1577 MB; with hot keys, at 1 GB of input CPU 3467 -> 3227 s, shuffle 4.52 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.38 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -48,15 +48,32 @@ def logged_metrics(distinct_lines: DataFrame) -> DataFrame:
     )
 
 
+def _decisive_results(results: DataFrame, golden: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The results that can change a metric, with their line's ``expected`` number.
+
+    A method's first result shows that it answered. Any other counts only if its item has the expected number. Its id
+    is then the lowest or the highest with that number or, if there are more, between them. Knowing that takes one row
+    per number, however many items share it.
+    """
+    spans = numbers.groupBy(F.col("part_number_normalized").alias("expected")).agg(
+        F.min(ITEM_ID).alias("lowest_id"), F.max(ITEM_ID).alias("highest_id"), F.expr("count(*) > 2 AS has_more")
+    )
+    wanted = skew_join(golden.select("line_id", "expected"), spans.hint("merge"), "expected", "left")
+    may_be_right = f"{ITEM_ID} IN (lowest_id, highest_id) OR has_more AND {ITEM_ID} BETWEEN lowest_id AND highest_id"
+    decisive = results.join(wanted.hint("merge"), "line_id").where(f"method_rank = 1 OR {may_be_right}")
+    return decisive.select(*results.columns, "expected")
+
+
 def method_metrics(golden: DataFrame, retrieval: Retrieval) -> DataFrame:
     """How good each retrieval method is on its own, and how good their combined ranking is."""
     methods = F.explode(strings([*METHODS, COMBINED])).alias("retrieval_method")
     results = retrieval.evidence.select("line_id", ITEM_ID, "retrieval_method", "method_rank").union(
-        retrieval.ranking().select("line_id", ITEM_ID, F.lit(COMBINED), "result_rank")
+        retrieval.ranking(with_part=False).select("line_id", ITEM_ID, F.lit(COMBINED), "result_rank")
     )
+    numbers = retrieval.candidates.select(ITEM_ID, "part_number_normalized")
     answers = (
-        skew_join(results, retrieval.candidates.select(ITEM_ID, "part_number_normalized"), ITEM_ID)
-        .join(golden.select("line_id", "expected"), "line_id")
+        skew_join(_decisive_results(results, golden, numbers), numbers.hint("merge"), ITEM_ID)
+        .where("method_rank = 1 OR part_number_normalized = expected")
         .groupBy("line_id", "retrieval_method")
         .agg(
             F.expr("min(IF(part_number_normalized = expected, method_rank, NULL)) AS rank"),

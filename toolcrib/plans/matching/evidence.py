@@ -58,11 +58,11 @@ class Retrieval(NamedTuple):
     candidates: DataFrame
     search_rows: DataFrame
 
-    def ranking(self, limit: int = RANKED_ITEMS) -> DataFrame:
+    def ranking(self, limit: int = RANKED_ITEMS, with_part: bool = True) -> DataFrame:
         """Each line's best items by the sum of their contributions, with the methods that found them.
 
         Each method limits its results, so a line's evidence is gathered once for both summing and ranking. The methods
-        travel as one bit each.
+        travel as one bit each. ``with_part`` adds each item's ``part_id`` and ``part_number``, which takes a join.
         """
         bits = {name: 1 << at for at, name in enumerate(sorted(METHODS))}
         cases = " ".join(f"WHEN '{name}' THEN {bit}" for name, bit in bits.items())
@@ -77,10 +77,10 @@ class Retrieval(NamedTuple):
             )
         )
         ranked = top_k(totals, ["line_id"], [F.desc("total_score"), ITEM_ID], limit)
-        methods = f"array_compact(array({names})) AS methods"
-        return skew_join(ranked, self.candidates.hint("merge"), ITEM_ID).selectExpr(
-            "line_id", ITEM_ID, "result_rank", "total_score", methods, "part_id", "part_number"
-        )
+        columns = ["line_id", ITEM_ID, "result_rank", "total_score", f"array_compact(array({names})) AS methods"]
+        if not with_part:
+            return ranked.selectExpr(*columns)
+        return skew_join(ranked, self.candidates.hint("merge"), ITEM_ID).selectExpr(*columns, "part_id", "part_number")
 
 
 def _as_evidence(name: str, results: DataFrame) -> DataFrame:
